@@ -1,0 +1,16 @@
+"""Reporting how well a model did."""
+
+import json
+import logging
+
+from pyspark.sql import SparkSession
+
+from noticemill.sources import files
+
+log = logging.getLogger(__name__)
+
+
+def report_metrics(spark: SparkSession, folder: str, metrics: dict[str, float | None]) -> None:
+    """Log the figures and keep them in ``metrics.json`` beside the model."""
+    log.info("%s: %s", folder, metrics)
+    files.write_text(spark, f"{folder}/metrics.json", json.dumps(metrics))
