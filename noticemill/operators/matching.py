@@ -99,11 +99,11 @@ def contained_names(
 
     if fits_broadcast(stored.rows):
         hits = windows.join(F.broadcast(beginnings), "window")
-        return cuts(hits).join(F.broadcast(wanted), name, "semi")
+        return cuts(hits).join(F.broadcast(wanted), name, "semi").select(*keys, name)
     # The positions are shuffled without their text, which is joined back to the hits alone.
     hits = lookup_join(windows.drop(text), beginnings, ["window"], "inner")
     candidates = stage(cuts(hits.join(texts, list(keys))), "cuts").rows
-    return lookup_join(candidates, wanted, [name], "semi")
+    return lookup_join(candidates, wanted, [name], "semi").select(*keys, name)
 
 
 def _anchor_width(length: Column) -> Column:

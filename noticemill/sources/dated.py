@@ -9,16 +9,29 @@ from pyspark.sql.types import StructType
 
 from noticemill.sources import files
 
+# Session setting: the catalog database in which tables are registered.
+CATALOG_DATABASE = "spark.noticemill.catalogDatabase"
+
 _DATE_FOLDERS = "dt=" + "[0-9]" * 8
 
 
-def catalog_name(table: str, path: str, database: str | None = None) -> str:
-    """``database.table``, or without a database a name that is particular to the location."""
-    if database:
+def catalog_name(spark: SparkSession, table: str, path: str) -> str:
+    """The table in the configured database, or else under a name particular to its location."""
+    if database := spark.conf.get(CATALOG_DATABASE, None):
         return f"{database}.{table}"
     return f"{table}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
 
 
+def catalog_dates(spark: SparkSession, name: str) -> list[str]:
+    """The registered dts of a table, in order; none unless it exists and is partitioned by dt."""
+    if not spark.catalog.tableExists(name):
+        return []
+    if [column.name for column in spark.catalog.listColumns(name) if column.isPartition] != ["dt"]:
+        return []
+    listed = spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": name})
+    return sorted(row.partition.removeprefix("dt=") for row in listed.collect())
+
+
 class DatedTable:
     """A Parquet table partitioned by dt. With a ``name``, it is also kept in the catalog."""
 
@@ -81,10 +94,7 @@ class DatedTable:
 
     def registered_dates(self) -> list[str]:
         """The dates that the catalog knows, in order."""
-        if not self.name or not self.spark.catalog.tableExists(self.name):
-            return []
-        listed = self.spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": self.name})
-        return sorted(row.partition.removeprefix("dt=") for row in listed.collect())
+        return catalog_dates(self.spark, self.name) if self.name else []
 
     def _overwrite(self, rows: DataFrame) -> list[str]:
         """Dynamic overwrite writes aside and swaps folders last, so a failed job changes nothing."""

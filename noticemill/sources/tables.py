@@ -1,16 +1,29 @@
-"""The input tables: ``<data_dir>/<name>.parquet``, each a file or a folder, perhaps split by dt."""
+"""The input tables, read with their declared schemas.
+
+``data_dir`` says where they are:
+
+* A folder holds each as ``<name>.parquet``, a file or a folder, perhaps split by dt. Where the
+  daily job has written to the same folder, its landing text and its exports stand in for a missing
+  ``landed_events`` and ``export_files``.
+* ``catalog:<database>`` names a catalog database that holds each as a table or view.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticemill.functions.dates import greatest_dt
 from noticemill.sources import files
+from noticemill.sources.dated import catalog_dates
 from noticemill.sources.schemas import INPUT_TABLES
+from noticemill.sources.warehouse import EXPORTS_FOLDER, LANDING_FOLDER, Warehouse
 
 # Session setting: how many bytes of new files one micro-batch of a stream takes at most.
 STREAM_BATCH_BYTES = "spark.noticemill.streamBatchBytes"
 _DEFAULT_STREAM_BATCH_BYTES = 256 * 1024**3
 
+_CATALOG = "catalog:"
+_STAND_INS = {"landed_events": LANDING_FOLDER, "export_files": EXPORTS_FOLDER}
+
 
 class NoPartitionError(LookupError):
     """A table that a job needs holds no date."""
@@ -20,28 +33,31 @@ class NoPartitionError(LookupError):
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where an input table lies."""
+    """Where an input table lies in a folder."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
-    schema = INPUT_TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(schema.names)
+    """An input table."""
+    if table := _catalog_table(data_dir, name):
+        return _conformed(spark.table(table), name)
+    if folder := _stand_in(spark, data_dir, name):
+        warehouse = Warehouse.under(spark, data_dir)
+        return warehouse.landing.read() if folder == LANDING_FOLDER else warehouse.read_exports()
+    return _conformed(spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name)), name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream of its files, with its declared schema."""
-    schema = INPUT_TABLES[name]
+    """An input table as a stream of its files."""
+    batch_bytes = spark.conf.get(STREAM_BATCH_BYTES, str(_DEFAULT_STREAM_BATCH_BYTES))
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    if table := _catalog_table(data_dir, name):
+        return _conformed(reader.table(table), name)
     path = table_path(data_dir, name)
-    if not files.is_folder(spark, path):
-        if not files.find(spark, data_dir, f"{name}.parquet"):
-            raise FileNotFoundError(path)
+    if files.exists(spark, path) and not files.is_folder(spark, path):
         # The file source watches a folder or a pattern, so a single file is named as a pattern.
         path = table_path(data_dir, f"{{{name}}}")
-    batch_bytes = spark.conf.get(STREAM_BATCH_BYTES, str(_DEFAULT_STREAM_BATCH_BYTES))
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path).select(schema.names)
+    return _conformed(reader.schema(INPUT_TABLES[name]).parquet(path), name)
 
 
 def dates_of(rows: DataFrame) -> list[str]:
@@ -50,20 +66,47 @@ def dates_of(rows: DataFrame) -> list[str]:
 
 
 def newest_dt(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    """A table's greatest dt, or None if it is empty. Dated folders are listed, not scanned."""
-    table = read_table(spark, data_dir, name)
-    folders = files.find(spark, table_path(data_dir, name), "dt=*")
-    if not folders:
-        return table.agg(greatest_dt(F.col("dt"))).first()[0]
-    newest_first = (folder.removeprefix("dt=") for folder in reversed(folders))
-    return next((dt for dt in newest_first if not table.where(F.col("dt") == dt).isEmpty()), None)
-
-
-def read_newest(
-    spark: SparkSession, data_dir: str, name: str, required: bool = False
-) -> DataFrame:
+    """A table's greatest dt, or None if it is empty. Partitions are listed and not scanned."""
+    rows = read_table(spark, data_dir, name)
+    if table := _catalog_table(data_dir, name):
+        partitions = catalog_dates(spark, table)
+    else:
+        folder = _stand_in(spark, data_dir, name)
+        path = f"{data_dir}/{folder}" if folder else table_path(data_dir, name)
+        partitions = [found.removeprefix("dt=") for found in files.find(spark, path, "dt=*")]
+    if not partitions:
+        return rows.agg(greatest_dt(F.col("dt"))).first()[0]
+    filled = (dt for dt in reversed(partitions) if not rows.where(F.col("dt") == dt).isEmpty())
+    return next(filled, None)
+
+
+def read_newest(spark: SparkSession, data_dir: str, name: str, required: bool = False) -> DataFrame:
     """The rows of a table's greatest dt. An empty table is an error only if ``required``."""
     dt = newest_dt(spark, data_dir, name)
     if dt is None and required:
-        raise NoPartitionError(table_path(data_dir, name))
+        raise NoPartitionError(f"{name} in {data_dir}")
     return read_table(spark, data_dir, name).where(F.col("dt") == dt)
+
+
+def _catalog_table(data_dir: str, name: str) -> str | None:
+    place = str(data_dir)
+    return f"{place.removeprefix(_CATALOG)}.{name}" if place.startswith(_CATALOG) else None
+
+
+def _stand_in(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    folder = _STAND_INS.get(name)
+    if folder and files.exists(spark, f"{data_dir}/{folder}"):
+        return None if files.exists(spark, table_path(data_dir, name)) else folder
+    return None
+
+
+def _conformed(rows: DataFrame, name: str) -> DataFrame:
+    """The declared columns. One stored under another type is converted, bad values to null."""
+    schema = INPUT_TABLES[name]
+    declared = rows.select(schema.names)
+    converted = {
+        wanted.name: F.col(wanted.name).try_cast(wanted.dataType)
+        for wanted, stored in zip(schema, declared.schema)
+        if wanted.dataType != stored.dataType
+    }
+    return declared.withColumns(converted) if converted else declared

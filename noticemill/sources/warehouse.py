@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from noticemill.sources import files
 from noticemill.sources.dated import DatedTable, catalog_name
@@ -10,8 +11,8 @@ from noticemill.sources.landing import LandingTable
 from noticemill.sources.schemas import EVENT_RESULT, EXPORT_MANIFEST
 from noticemill.sources.scratch import scratch_dir
 
-# Session setting: the catalog database in which the landing and result tables are registered.
-CATALOG_DATABASE = "spark.noticemill.catalogDatabase"
+LANDING_FOLDER = "landing"
+EXPORTS_FOLDER = "exports"
 
 
 def output_dir(spark: SparkSession, out_dir: str | None) -> str:
@@ -32,14 +33,12 @@ class Warehouse:
     def under(cls, spark: SparkSession, out_dir: str | None) -> "Warehouse":
         """The standard layout below one folder."""
         root = output_dir(spark, out_dir)
-        database = spark.conf.get(CATALOG_DATABASE, None)
-        landing_name = catalog_name("landing", root, database)
-        result_name = catalog_name("event_result", root, database)
+        landing, results = f"{root}/{LANDING_FOLDER}", f"{root}/event_result"
         return cls(
-            landing=LandingTable(spark, f"{root}/landing", landing_name),
-            results=DatedTable(spark, f"{root}/event_result", EVENT_RESULT, result_name),
+            landing=LandingTable(spark, landing, catalog_name(spark, "landing", landing)),
+            results=DatedTable(spark, results, EVENT_RESULT, catalog_name(spark, "event_result", results)),
             manifests=DatedTable(spark, f"{root}/export_manifest", EXPORT_MANIFEST),
-            exports=f"{root}/exports",
+            exports=f"{root}/{EXPORTS_FOLDER}",
         )
 
     def export_folder(self, dt: str) -> str:
@@ -49,3 +48,13 @@ class Warehouse:
     def export_files(self, dt: str) -> list[str]:
         """The names of the CSV files in one run date's export folder."""
         return files.find(self.results.spark, self.export_folder(dt), "*.csv")
+
+    def read_exports(self) -> DataFrame:
+        """(file_id, dt, csv_text): one row per exported file."""
+        whole_files = self.results.spark.read.text(f"{self.exports}/*/*.csv", wholetext=True)
+        path = F.col("_metadata.file_path")
+        return whole_files.select(
+            F.xxhash64(path).alias("file_id"),
+            F.element_at(F.split(path, "/"), -2).alias("dt"),
+            F.col("value").alias("csv_text"),
+        )

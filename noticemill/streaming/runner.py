@@ -32,7 +32,7 @@ def start(writer: DataStreamWriter, folder: str, every: str | None) -> Streaming
 def pin_setting(spark: SparkSession, folder: str, name: str, value: list[str]) -> None:
     """Record a setting that a stream's state depends on, and refuse to resume with another."""
     path = f"{folder}/{name}.json"
-    if not files.find(spark, folder, f"{name}.json"):
+    if not files.exists(spark, path):
         files.publish_text(spark, path, json.dumps(value))
     elif json.loads(files.read_text(spark, path)) != value:
         raise ValueError(f"{folder} was started with other {name}; start again in a new folder")

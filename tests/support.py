@@ -1,9 +1,11 @@
 """Helpers for building small tables and for comparing results."""
 
+import io
 import math
 import os
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,8 +14,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+import noticemill
 from noticemill.sources.schemas import INPUT_TABLES
 
+STATEMENTS = {
+    path.stem: path.read_text(encoding="utf-8")
+    for path in sorted(Path(noticemill.__file__).parent.rglob("*.sql"))
+}
+
 
 def sample_dir(size: str) -> str:
     """The folder of sample tables of one size, such as ``sf0.01``."""
@@ -35,9 +43,11 @@ def add_file(data_dir: Path, table: str, rows: Iterable[dict]) -> None:
 
 
 def write_tables(data_dir: Path, **tables: Iterable[dict]) -> str:
-    """Write every input table, empty unless rows are given, and return the folder."""
+    """Write every input table as two files, empty unless rows are given; return the folder."""
     for table in INPUT_TABLES:
-        add_file(data_dir, table, tables.get(table, []))
+        rows = list(tables.get(table, []))
+        add_file(data_dir, table, rows[::2])
+        add_file(data_dir, table, rows[1::2])
     return str(data_dir)
 
 
@@ -67,13 +77,14 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [f"{v:.6g}" if isinstance(v, float) else repr(v) for v in row])
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    """The result has the statement's columns, types and rows; floats may differ in the last bits."""
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
+    """Require the statement's columns, types and rows, and return the number of rows."""
     actual, expected = result.toArrow(), run_sql(data_dir, statement)
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(tuples(actual), tuples(expected)):
         assert all(map(_same, found, wanted)), f"{found} != {wanted}"
+    return actual.num_rows
 
 
 def _columns(table: pa.Table) -> list[tuple]:
@@ -89,6 +100,25 @@ def _same(found: object, wanted: object) -> bool:
     return found == wanted
 
 
+def assert_ranked(ranked: list[tuple], records: list[tuple]) -> None:
+    """``ranked`` holds the score records, numbered per company with live and newer ones first."""
+    expected = Counter(tuple(value or None for value in record) for record in records)
+    assert Counter(row[:4] for row in ranked) == expected
+    companies = defaultdict(list)
+    for company, status, published, _, rank in sorted(ranked, key=lambda row: row[4]):
+        companies[company].append(("存续" in (status or ""), published or ""))
+        assert rank == len(companies[company])
+    assert all(merits == sorted(merits, reverse=True) for merits in companies.values())
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with nothing cut short."""
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}):
+        with redirect_stdout(io.StringIO()) as printed:
+            rows.explain()
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change session settings for a block."""
