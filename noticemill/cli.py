@@ -20,7 +20,7 @@ from noticemill.session import build_session
 from noticemill.sources.database import SourceDatabase
 from noticemill.sources.dated import DatedTable, catalog_name
 from noticemill.sources.schemas import INPUT_TABLES
-from noticemill.sources.scratch import scratch_scope
+from noticemill.sources.scratch import materialize, scratch_scope
 from noticemill.sources.tables import read_table, table_path
 from noticemill.sources.warehouse import Warehouse
 
@@ -34,7 +34,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {name: value for name in _JOB_OPTIONS if (value := getattr(args, name))}
     result = JOBS[args.job](spark, args.data, **options)
     if args.save:
-        result.write.mode("overwrite").parquet(args.save)
+        result.write.parquet(args.save)
     else:
         result.show(_ROWS_SHOWN)
 
@@ -42,8 +42,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Pull, land, group, store and export one run date."""
     if args.database:
-        events = args.database.events(spark)
-        announcements = args.database.announcements(spark, args.run_date)
+        # The database is asked once; the size check, the join and any retry read these copies.
+        events = materialize(args.database.events(spark, args.run_date), "events")
+        announcements = materialize(args.database.announcements(spark, args.run_date), "window")
     else:
         events = read_table(spark, args.data, "announcement_events")
         announcements = read_table(spark, args.data, "announcements")
@@ -89,8 +90,8 @@ def _parser() -> argparse.ArgumentParser:
     data = {"required": True, "help": "folder of the input tables, or catalog:DATABASE"}
     run_date = {"type": date.fromisoformat, "help": "as yyyyMMdd or yyyy-MM-dd"}
     database = {"type": SourceDatabase.from_file, "help": "JSON file with the JDBC connection"}
-    many_files = {"action": "store_true", "help": "write the CSV in parallel, one file per task"}
-    target = {"help": "output folder; its content is replaced"}
+    many_files = {"action": "store_true", "help": "leave the CSV as one file per task"}
+    target = {"help": "output folder; it must not exist yet"}
 
     commands.add_parser("list", help="List the jobs that run takes.")
 
@@ -100,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out", dest="out_dir", help="folder for what the job stores between runs")
     run.add_argument("--run-date", **run_date)
     run.add_argument("--every", help="keep a stream running at an interval such as '5 minutes'")
-    run.add_argument("--save", help="replace this folder with the result as Parquet")
+    run.add_argument("--save", help="write the result as Parquet into this new folder")
 
     daily = command("daily", _daily)
     daily.add_argument("--run-date", required=True, **run_date)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # A quote opens a quoted stretch only at the start of a field; a lone CR is ordinary text.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def csv_records(text: str) -> Column:

@@ -51,6 +51,11 @@ def date_dt(moment: Column) -> Column:
     return F.replace(moment.cast("date").cast("string"), F.lit("-"))
 
 
+def day_dt(day: str) -> Column:
+    """A day number as a dt, the inverse of :func:`dt_day`."""
+    return date_dt(F.date_from_unix_date(day))
+
+
 def run_dt(moment: str) -> Column:
     """The run date whose window holds a time: its own date, or the next from the cut-off on."""
     return date_dt(F.col(moment) + F.lit(timedelta(days=1) - CUTOFF))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 PHRASE_DELIMITERS = "，。："
 
 # Tab, space, no-break space and ideographic space.
-_SPACES = "\t  　"
+_SPACES = "\t \u00a0\u3000"
+_SITE = r"(?i)\Ahttps?://([^/:?#]+)"
 _ASCII_FORMS = "".join(map(chr, range(0x21, 0x7F)))
 _FULL_WIDTH_FORMS = "".join(map(chr, range(0xFF01, 0xFF5F)))
 
@@ -32,7 +33,9 @@ def split_phrases(text: str, delimiters: str = PHRASE_DELIMITERS) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """Turn A to Z into lower case and leave every other letter alone."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    only_ascii = F.octet_length(text) == F.length(text)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(only_ascii, F.lower(text)).otherwise(letter_by_letter)
 
 
 def normal_name(name: str) -> Column:
@@ -44,9 +47,14 @@ def normal_name(name: str) -> Column:
     )
 
 
-def url_site(url: str) -> Column:
-    """The host of an http or https url in lower case; empty for any other text."""
-    return ascii_lower(F.regexp_extract(url, r"(?i)\Ahttps?://([^/:?#]*)", 1))
+def has_site(url: str) -> Column:
+    """A row filter: the url is an http or https one that names a host."""
+    return F.col(url).rlike(_SITE)
+
+
+def url_host(url: str) -> Column:
+    """The host of an http or https url as it is written; empty for any other text."""
+    return F.regexp_extract(url, _SITE, 1)
 
 
 def list_text(items: str) -> Column:

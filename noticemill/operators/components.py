@@ -47,12 +47,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         passes.append(stage(roots, "roots", shared=F.count_if(F.size("roots") > 1)))
         if not passes[-1].measured["shared"]:
             break
-        ties = passes[-1].rows.select(F.col("component").alias("src"), F.explode("roots").alias("dst"))
+        ties = passes[-1].rows.select("component", F.explode("roots")).toDF("src", "dst")
         edges = ties.where(F.col("src") != F.col("dst")).distinct()
 
     resolved = passes.pop()
     for earlier in reversed(passes):
-        merged = resolved.rows.select(F.col("node").alias("component"), F.col("component").alias("into"))
+        merged = resolved.rows.select("node", "component").toDF("component", "into")
         labels = lookup_join(earlier.rows, merged, ["component"]).select(
             "node", F.coalesce("into", "component").alias("component")
         )
@@ -92,8 +92,10 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
                 found = {"node": nodes.take(part), "root": nodes.take(root[part])}
                 yield pa.record_batch(found).cast(answer)
 
-    # The rebalance brings a node's neighbours together, and splits them again for a hub.
-    neighbourhoods = both_directions(edges).hint("rebalance", "src")
+    # The rebalance brings a node's neighbours together, and splits them again for a hub. The sort
+    # makes a task that runs again merge the same batches, and so name the same roots.
+    spread = both_directions(edges).hint("rebalance", "src")
+    neighbourhoods = spread.sortWithinPartitions("src", "dst")
     hashed = neighbourhoods.withColumns(
         {f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")}
     )

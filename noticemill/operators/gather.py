@@ -35,11 +35,11 @@ class Gather:
         receives nothing but what that row has to hold.
         """
         hot = find_hot_keys(rows, self.keys)
+        light = self._group(hot.light(rows, self.keys), self.keys, F.collect_set, F.collect_list)
         if not hot:
-            return self._group(rows, self.keys, F.collect_set, F.collect_list)
-        is_hot = hot.holds(self.keys)
-        light = self._group(rows.where(~is_hot), self.keys, F.collect_set, F.collect_list)
-        split = rows.where(is_hot).withColumn(SALT, F.pmod(F.xxhash64(self.distinct), hot.ways))
+            return light
+        share = F.pmod(F.xxhash64(self.distinct), hot.ways)
+        split = hot.heavy(rows, self.keys).withColumn(SALT, share)
         shares = self._group(split, [*self.keys, SALT], F.collect_set, F.collect_list)
         return light.unionByName(self._group(shares, self.keys, _concatenated, _concatenated))
 
@@ -57,7 +57,7 @@ class Gather:
         collect_all: Callable[[str], Column],
     ) -> DataFrame:
         nulls_last = [
-            part for name in self.first for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))
+            part for name in self.first for part in (F.isnull(name).alias(f"no_{name}"), name)
         ]
         grouped = rows.groupBy(*keys).agg(
             F.min(F.struct(*nulls_last)).alias("_first"),

@@ -34,7 +34,7 @@ def number_rows(
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
     group = Window.partitionBy(*keys)
-    light = (rows.where(~hot.holds(keys)) if hot else rows).withColumns(
+    light = hot.light(rows, keys).withColumns(
         {
             "position": F.row_number().over(group.orderBy(*order)).cast("bigint"),
             "group_size": F.count("*").over(group),
@@ -42,7 +42,7 @@ def number_rows(
     )
     if not hot:
         return light
-    return light.unionByName(sliced_running_total(rows.where(hot.holds(keys)), keys, order, F.lit(1)))
+    return light.unionByName(sliced_running_total(hot.heavy(rows, keys), keys, order, F.lit(1)))
 
 
 def sliced_running_total(

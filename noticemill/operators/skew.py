@@ -21,6 +21,8 @@ _DEFAULT_BROADCAST_BYTES = 32 * 1024**2
 _MOST_HOT_KEYS = 1000
 # How often the sample is expected to show a key that is just heavy enough.
 _SAMPLE_HITS = 100
+# What a field takes in a row, not counting its text.
+_FIELD_BYTES = 8
 
 SALT = "_salt"
 
@@ -48,6 +50,14 @@ class HotKeys:
         """Whether a row's key is heavy; never null."""
         return F.xxhash64(*keys).isin(sorted(self.hashes))
 
+    def light(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose key is light enough for one task."""
+        return rows.where(~self.holds(keys)) if self else rows
+
+    def heavy(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The other rows, which have at most a thousand keys between them."""
+        return rows.where(self.holds(keys))
+
     def scatter(self, keys: Sequence[str]) -> Column:
         """A row's salt: 0 for a light key, else taken from the partition that the row is in.
 
@@ -120,15 +130,16 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
         copies = rows.withColumn(SALT, F.explode(other.salts(keys)))
         return copies.withColumn(SALT, F.col(SALT) + own.scatter(keys))
 
-    joined = salted(left, hot_left, hot_right).join(salted(right, hot_right, hot_left), [*keys, SALT])
-    return joined.drop(SALT)
+    left, right = salted(left, hot_left, hot_right), salted(right, hot_right, hot_left)
+    return left.join(right, [*keys, SALT]).drop(SALT)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` and tell whether every executor may be sent a copy."""
+    """Measure flat ``rows`` and tell whether every executor may be sent a copy."""
     allowed = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= allowed
+    texts = (F.sum(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    sizes = rows.agg(F.count("*") * len(rows.columns) * _FIELD_BYTES, *texts).first()
+    return sum(size or 0 for size in sizes) <= allowed
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from noticemill.plans.models.documents import (
     term_sets,
     term_vectorizer,
 )
-from noticemill.plans.models.metrics import report_metrics
+from noticemill.sources.metrics import report_metrics
 from noticemill.sources.scratch import materialize, stage
 from noticemill.sources.tables import read_table
 from noticemill.sources.warehouse import output_dir

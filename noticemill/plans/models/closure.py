@@ -8,14 +8,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticemill.functions.labels import NEGATIVE, POSITIVE
 from noticemill.plans.models import hindsight
-from noticemill.plans.models.metrics import report_metrics
 from noticemill.plans.scores.records import daily_scores, daily_status
 from noticemill.plans.vocabulary import with_sentiment
+from noticemill.sources.metrics import report_metrics
 from noticemill.sources.scratch import materialize, stage
 from noticemill.sources.tables import read_table
 from noticemill.sources.warehouse import output_dir
@@ -29,34 +29,39 @@ _REGULARISATION = 0.005
 
 
 def closure_features(
-    scores: DataFrame, landed: DataFrame, vocabulary: DataFrame, cutoffs: Sequence[date]
+    statuses: DataFrame, scores: DataFrame, events: DataFrame, cutoffs: Sequence[date]
 ) -> DataFrame:
-    """The features at each cut-off of the companies whose records up to it are all live."""
+    """The features at each cut-off of the companies whose records up to it are all live.
+
+    ``statuses`` and ``scores`` are daily, and ``events`` are recent ones with their sentiment.
+    """
     always_live = (
-        hindsight.at_cutoffs(daily_status(scores), F.col("record_date"), cutoffs)
+        hindsight.at_cutoffs(statuses, F.col("record_date"), cutoffs)
         .where(F.col("age") >= 0)
         .groupBy(hindsight.KEY)
         .agg(F.bool_and("all_live").alias("all_live"), F.log1p(F.min("age")).alias("silence"))
         .where("all_live")
     )
-    shares = (
-        (F.count_if(F.col("event_property") == sentiment) / (F.count("*") + _UNSEEN_EVENTS)).alias(name)
-        for name, sentiment in (("negative_share", NEGATIVE), ("positive_share", POSITIVE))
+
+    def share_of(sentiment: str) -> Column:
+        return F.count_if(F.col("event_property") == sentiment) / (F.count("*") + _UNSEEN_EVENTS)
+
+    news = events.groupBy(hindsight.KEY).agg(
+        share_of(NEGATIVE).alias("negative_share"), share_of(POSITIVE).alias("positive_share")
     )
-    events = with_sentiment(hindsight.recent_events(landed, cutoffs), vocabulary)
     return (
-        always_live.join(hindsight.score_features(daily_scores(scores), cutoffs), hindsight.KEY, "left")
-        .join(events.groupBy(hindsight.KEY).agg(*shares), hindsight.KEY, "left")
+        always_live.join(hindsight.score_features(scores, cutoffs), hindsight.KEY, "left")
+        .join(news, hindsight.KEY, "left")
         .withColumns({"level": F.col("recent_score") - _MIDDLE_SCORE, "horizon": F.lit(0.0)})
         .select(*hindsight.KEY, *_FEATURES)
         .fillna(0.0)
     )
 
 
-def train_closure_model(features: DataFrame, scores: DataFrame, as_of: date) -> PipelineModel:
+def train_closure_model(features: DataFrame, statuses: DataFrame, as_of: date) -> PipelineModel:
     """Learn from the features at earlier cut-offs and the closures seen by ``as_of``."""
     closures = (
-        hindsight.outcomes_known_by(daily_status(scores).where(~F.col("all_live")), as_of)
+        hindsight.outcomes_known_by(statuses.where(~F.col("all_live")), as_of)
         .select(*hindsight.KEY, F.lit(1).alias("label"))
         .distinct()
     )
@@ -69,9 +74,13 @@ def train_closure_model(features: DataFrame, scores: DataFrame, as_of: date) ->
     )
     # Laplace's prior, one featureless case of each outcome, keeps a short history learnable.
     prior = features.sparkSession.range(2, numPartitions=1).toDF("label")
-    training = examples.unionByName(prior, allowMissingColumns=True).fillna(0)
+    training = examples.unionByName(prior, allowMissingColumns=True).select(*_FEATURES, "label")
+    stored = stage(training.fillna(0), "examples")
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-    return Pipeline(stages=[assembler, LogisticRegression(regParam=_REGULARISATION)]).fit(training)
+    regression = LogisticRegression(regParam=_REGULARISATION)
+    model = Pipeline(stages=[assembler, regression]).fit(stored.rows)
+    stored.discard()
+    return model
 
 
 def _risks(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -83,7 +92,8 @@ def predict_closure_risk(
     model_path: str, scores: DataFrame, landed: DataFrame, vocabulary: DataFrame, as_of: date
 ) -> DataFrame:
     """(qiye_id, risk) of the companies that are live on ``as_of``, from a saved model."""
-    features = closure_features(scores, landed, vocabulary, [as_of])
+    events = with_sentiment(hindsight.recent_events(landed, [as_of]), vocabulary)
+    features = closure_features(daily_status(scores), daily_scores(scores), events, [as_of])
     return _risks(PipelineModel.load(model_path), features)
 
 
@@ -99,14 +109,16 @@ def closure_risk_model(
     landed = read_table(spark, data_dir, "landed_events")
     vocabulary = read_table(spark, data_dir, "event_types")
     cutoffs = [run_date, *hindsight.training_cutoffs(run_date)]
-    features = materialize(closure_features(scores, landed, vocabulary, cutoffs), "features")
-    train_closure_model(features, scores, run_date).write().overwrite().save(f"{folder}/model")
+    statuses = materialize(daily_status(scores), "statuses")
+    events = with_sentiment(hindsight.recent_events(landed, cutoffs), vocabulary)
+    features = closure_features(statuses, daily_scores(scores), events, cutoffs)
+    features = materialize(features, "features")
+    train_closure_model(features, statuses, run_date).write().overwrite().save(f"{folder}/model")
     # Scoring uses the saved model, as later runs do; it also leaves the training summary behind.
     model = PipelineModel.load(f"{folder}/model")
 
     later = (
-        daily_status(scores)
-        .where(F.col("record_date") > run_date)
+        statuses.where(F.col("record_date") > run_date)
         .groupBy("qiye_id")
         .agg(F.bool_or(~F.col("all_live")).alias("closed_later"))
     )

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticemill.plans.models import hindsight
-from noticemill.plans.models.metrics import report_metrics
 from noticemill.plans.scores.records import daily_scores
+from noticemill.sources.metrics import report_metrics
 from noticemill.sources.scratch import materialize, stage
 from noticemill.sources.tables import read_table
 from noticemill.sources.warehouse import output_dir

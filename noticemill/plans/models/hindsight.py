@@ -34,8 +34,12 @@ def training_cutoffs(as_of: date) -> list[date]:
 
 
 def at_cutoffs(rows: DataFrame, day: Column, cutoffs: Sequence[date]) -> DataFrame:
-    """Repeat each row per ``cutoff``, with its ``age`` then in days; negative if it came later."""
-    repeated = rows.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+    """Repeat each row per ``cutoff``, with its ``age`` then in days; negative if it came later.
+
+    The rows are daily ones, so the calendar bounds those of a company. They are brought together
+    before they are repeated, and every aggregate by company and cut-off then needs no shuffle.
+    """
+    repeated = rows.repartition("qiye_id").withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
     return repeated.withColumn("age", F.datediff("cutoff", day))
 
 
@@ -67,8 +71,9 @@ def score_features(daily_scores: DataFrame, cutoffs: Sequence[date]) -> DataFram
 def recent_events(landed: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """(qiye_id, cutoff, event_type, age) for the distinct events shortly before each cut-off."""
     earliest = min(cutoffs) - timedelta(days=HORIZON_DAYS)
+    in_reach = F.col("dt").between(to_dt(earliest), to_dt(max(cutoffs)))
     events = (
-        landed.where(present("subject_id") & F.col("dt").between(to_dt(earliest), to_dt(max(cutoffs))))
+        landed.where(present("subject_id") & in_reach)
         .select(F.col("subject_id").alias("qiye_id"), "event_type", "dt")
         .distinct()
     )

@@ -1,12 +1,12 @@
 """Views that add to the result: drill-down counts, sentiment, second companies and full text."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from noticemill.functions.labels import event_id, news_type_label
 from noticemill.functions.text import present
 from noticemill.operators.gather import Gather
-from noticemill.operators.skew import find_hot_keys, lookup_join
+from noticemill.operators.skew import find_hot_keys, lookup_join, null_safe_join
 from noticemill.plans.listings.lists import read_listed, with_listing_label
 from noticemill.plans.results.grouping import EVENT_KEY
 from noticemill.plans.vocabulary import with_sentiment
@@ -23,28 +23,49 @@ _LINES_PER_BLOCK = 4096
 def rows_with_group_counts(landed: DataFrame) -> DataFrame:
     """Every landed row with the numbers of rows, links and sources of its event.
 
-    The counts are aggregated and joined back; a window would sort a whole event in one task.
+    Ordinary events are counted in a window. The few that are too heavy for one task are aggregated
+    instead, and their counts are sent to the rows.
     """
-    counts = landed.groupBy(*EVENT_KEY).agg(
-        F.count("*").alias("group_rows"),
-        F.count_distinct("url").alias("group_urls"),
-        F.count("unique_id").alias("group_sources"),
+    hot = find_hot_keys(landed, EVENT_KEY)
+    event = Window.partitionBy(*EVENT_KEY)
+    url = F.col("url")
+    is_new_url = url.isNotNull() & ~url.eqNullSafe(F.lag(url).over(event.orderBy(url)))
+    counted = (
+        hot.light(landed, EVENT_KEY)
+        .withColumn("is_new_url", is_new_url)
+        .select(
+            *landed.columns,
+            F.count("*").over(event).alias("group_rows"),
+            F.count_if("is_new_url").over(event).alias("group_urls"),
+            F.count("unique_id").over(event).alias("group_sources"),
+        )
     )
-    rows = landed.select(
+    if hot:
+        heavy = hot.heavy(landed, EVENT_KEY)
+        counts = heavy.groupBy(*EVENT_KEY).agg(
+            F.count("*").alias("group_rows"),
+            F.count_distinct(url).alias("group_urls"),
+            F.count("unique_id").alias("group_sources"),
+        )
+        counted = counted.unionByName(null_safe_join(heavy, F.broadcast(counts), EVENT_KEY, "left"))
+    return counted.select(
         "dt",
         event_id().alias("id"),
         "event_type",
         "subject_id",
         news_type_label().alias("subject_type"),
         "url",
+        "group_rows",
+        "group_urls",
+        "group_sources",
     )
-    return lookup_join(rows, counts, EVENT_KEY, null_safe=True)
 
 
 def sentiment_and_heat(landed: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Each event with its type's sentiment and its number of distinct landed ids."""
     heat = landed.groupBy(*EVENT_KEY).agg(F.count_distinct("id").alias("event_repeat_count"))
-    return with_sentiment(heat, vocabulary).select(*EVENT_KEY, "event_property", "event_repeat_count")
+    labelled = with_sentiment(heat, vocabulary)
+    return labelled.select(*EVENT_KEY, "event_property", "event_repeat_count")
 
 
 def group_company_pairs(landed: DataFrame, listed: DataFrame) -> DataFrame:
@@ -52,7 +73,8 @@ def group_company_pairs(landed: DataFrame, listed: DataFrame) -> DataFrame:
     rows = landed.where(present("object_id"))
     events = _PAIR_GROUPS.of_rows(rows)
     for name, label in (("event_subject", "subject_type"), ("event_object", "object_type")):
-        events = with_listing_label(events, listed, name, label, F.lit(""), find_hot_keys(rows, [name]))
+        hot = find_hot_keys(rows, [name])
+        events = with_listing_label(events, listed, name, label, F.lit(""), hot)
     return events.select(
         *_PAIR_GROUPS.keys,
         event_id().alias("id"),
@@ -85,15 +107,15 @@ def announcement_texts(lines: DataFrame) -> DataFrame:
         F.col("line_text").alias("event_main"),
     )
     if hot := find_hot_keys(lines, ["news_id"]):
-        is_long = hot.holds(["news_id"])
-        blocks = joined(pieces.where(is_long), F.floor(F.col("line_no") / _LINES_PER_BLOCK))
-        pieces = pieces.where(~is_long).union(blocks)
+        block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
+        pieces = hot.light(pieces, ["news_id"]).union(joined(hot.heavy(pieces, ["news_id"]), block))
     return joined(pieces).drop("line_no")
 
 
 def events_with_text(events: DataFrame, lines: DataFrame) -> DataFrame:
     """Each source event with the title and whole text of its announcement, null without lines."""
-    found = lookup_join(events.select("auto_inc", "news_id"), announcement_texts(lines), ["news_id"])
+    texts = announcement_texts(lines)
+    found = lookup_join(events.select("auto_inc", "news_id"), texts, ["news_id"])
     columns = ["auto_inc", "news_id", "line_count", "title", "event_main"]
     return found.fillna({"line_count": 0}).select(columns)
 

@@ -20,12 +20,12 @@ NOTICE_MESSAGE = "今天的公告数据已导出，共%d条，详情见附件，
 
 
 def write_export(events: DataFrame, folder: str, single_file: bool = True) -> None:
-    """Write result rows as CSV under the business's headers, with lists shown as ``[a, b]``."""
+    """Replace a date's export with result rows under the business's headers."""
     columns = [
         (list_text(name) if name in RESULT_LISTS else F.col(name)).alias(header)
         for name, header in EXPORT_HEADERS.items()
     ]
-    write_csv(events.select(columns), folder, single_file)
+    write_csv(events.select(columns), folder, single_file, mode="overwrite")
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:

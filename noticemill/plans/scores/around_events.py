@@ -1,7 +1,8 @@
 """A company's status and scores at, before and after its events.
 
-Both jobs avoid a range join. They merge a company's event dates and score dates into one timeline,
-which the calendar bounds, read it with a window, and join the answer back by company and date.
+Both jobs avoid a range join. They merge a company's events and score dates into one timeline and
+read it with a window. Each side is first reduced to one row per date and event type, so the
+calendar and the number of types bound the timeline of even the busiest company.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,52 +11,50 @@ from pyspark.sql import functions as F
 from noticemill.functions.dates import dt_day
 from noticemill.plans.results.grouping import EVENT_KEY
 from noticemill.plans.scores.records import daily_scores
-from noticemill.sources.scratch import materialize
 from noticemill.sources.tables import read_table
 
 
-def _timeline(events: DataFrame, scores: DataFrame) -> DataFrame:
-    """Each company's score days and event days, by ``day``; only event days have a ``dt``."""
+def _timeline(landed: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each company's score days and events, by ``day``; only events have a ``dt``."""
     score_days = (
         daily_scores(scores)
         .withColumnRenamed("qiye_id", "subject_id")
         .withColumn("day", F.unix_date("record_date"))
     )
-    event_days = events.select("subject_id", "dt").distinct().withColumn("day", dt_day())
-    return score_days.unionByName(event_days, allowMissingColumns=True)
+    events = landed.select(*EVENT_KEY).distinct().withColumn("day", dt_day())
+    return score_days.unionByName(events, allowMissingColumns=True)
 
 
 def status_as_of_events(landed: DataFrame, scores: DataFrame) -> DataFrame:
-    """Each event with its company's status and mean score on the last date not after the event's."""
-    events = materialize(landed.select(*EVENT_KEY).distinct(), "events")
+    """Each event with its company's status and mean score as last published by the event's date."""
     so_far = (
         Window.partitionBy("subject_id")
         .orderBy("day", F.asc_nulls_first("dt"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     carried = ("record_date", "is_live", "score")
-    known = (
-        _timeline(events, scores)
+    return (
+        _timeline(landed, scores)
         .withColumn("score", F.col("score_sum") / F.col("score_count"))
         .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in carried})
+        .where(F.col("dt").isNotNull())
+        .select(*EVENT_KEY, *carried)
     )
-    return events.join(known, ["subject_id", "dt"], "left").select(*EVENT_KEY, *carried)
 
 
 def scores_around_events(landed: DataFrame, scores: DataFrame, days: int = 30) -> DataFrame:
     """Per event type, the mean score in the ``days`` before and after events that have both."""
-    typed = landed.where(F.col("event_type").isNotNull())
-    events = materialize(typed.select(*EVENT_KEY).distinct(), "events")
 
     def mean_score(first: int, last: int) -> Column:
         span = Window.partitionBy("subject_id").orderBy("day").rangeBetween(first, last)
         return F.sum("score_sum").over(span) / F.sum("score_count").over(span)
 
-    around = _timeline(events, scores).select(
-        "subject_id", "dt", mean_score(-days, -1).alias("before"), mean_score(1, days).alias("after")
-    )
+    typed = landed.where(F.col("event_type").isNotNull() & F.col("subject_id").isNotNull())
+    before, after = mean_score(-days, -1).alias("before"), mean_score(1, days).alias("after")
     return (
-        events.join(around.dropna(), ["subject_id", "dt"])
+        _timeline(typed, scores)
+        .select("event_type", before, after)
+        .dropna()
         .groupBy("event_type")
         .agg(
             F.count("*").alias("event_count"),

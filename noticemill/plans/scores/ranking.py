@@ -26,12 +26,13 @@ def rank_records(records: DataFrame) -> DataFrame:
 
 
 def rank_csv(spark: SparkSession, source: str, target: str, single_file: bool = True) -> DataFrame:
-    """Rank the records of headered CSV files into the folder ``target`` and read them back."""
+    """Rank the records of headered CSV files into the new folder ``target``; read them back."""
     # CSV is parsed once; the ranking then samples and scans a copy that can be split and pruned.
     records = stage(read_csv(spark, source).select(RECORD_COLUMNS), "records")
     write_csv(rank_records(records.rows), target, single_file)
     records.discard()
-    return read_csv(spark, target, [*RECORD_COLUMNS, "rk"]).withColumn("rk", F.col("rk").cast("int"))
+    written = read_csv(spark, target, [*RECORD_COLUMNS, "rk"])
+    return written.withColumn("rk", F.col("rk").cast("int"))
 
 
 class BestRecords:
@@ -51,19 +52,17 @@ class BestRecords:
         Status and score break ties, so the best record is a plain maximum, and neither the order
         of batches nor a repeated batch can change it.
         """
-        offered = batch.where(present("qiye_id")).select(*RECORD_COLUMNS, is_live().alias("is_live"))
+        records = batch.where(present("qiye_id"))
+        offered = records.select(*RECORD_COLUMNS, is_live().alias("is_live"))
         best = F.max(F.struct("is_live", "pub_date", "qiye_status", "score")).alias("best")
         merged = self.read().unionByName(offered).groupBy("qiye_id").agg(best)
         self.table.commit(merged.select("qiye_id", "best.*"))
 
 
 def company_best_record_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge all score records, a batch at a time, into the table of each company's best record."""
-    scores = read_table(spark, data_dir, "company_scores")
+    """Merge a batch of score records into the stored table of each company's best record."""
     best = BestRecords(spark, f"{output_dir(spark, out_dir)}/best_records")
-    batch_number = F.pmod(F.xxhash64(*RECORD_COLUMNS), batches)
-    for number in range(batches):
-        best.merge(scores.where(batch_number == number))
+    best.merge(read_table(spark, data_dir, "company_scores"))
     return best.read()

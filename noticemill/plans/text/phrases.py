@@ -17,9 +17,9 @@ def tokenize_files(
     file_count: int = 5,
     delimiters: str = PHRASE_DELIMITERS,
 ) -> DataFrame:
-    """Write every token of some UTF-8 text files, empty ones too, one per line; read them back."""
+    """Write every token of some text files, empty ones too, to a new folder; read them back."""
     tokens = spark.read.text(source).select(F.explode(split_phrases("value", delimiters)))
-    tokens.repartition(file_count).write.mode("overwrite").text(target)
+    tokens.repartition(file_count).write.text(target)
     return spark.read.text(target).toDF("token")
 
 

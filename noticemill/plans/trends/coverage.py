@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticemill.functions.dates import dt_day
-from noticemill.functions.text import present, url_site
+from noticemill.functions.text import ascii_lower, has_site, present, url_host
 from noticemill.operators.ranking import top_per_group
 from noticemill.plans.results.grouping import EVENT_KEY
 from noticemill.sources.scratch import stage
@@ -31,7 +31,8 @@ def most_reported(landed: DataFrame, per_day: int = 20) -> DataFrame:
 
 def site_shares(landed: DataFrame) -> DataFrame:
     """Each web site's links and events, the events that it alone has, and its share of all."""
-    links = landed.withColumn("site", url_site("url")).where(present("site"))
+    hosts = landed.where(has_site("url")).withColumn("host", url_host("url"))
+    links = hosts.withColumn("site", ascii_lower(F.col("host")))
     sightings = links.select(*EVENT_KEY, "site").distinct()
     by_site = sightings.groupBy("site").agg(F.count("*").alias("event_count"))
     # Events with several sites fall under a null site here, so the counts add up to all events.
@@ -58,7 +59,7 @@ def frequent_subjects(landed: DataFrame, least_share: float = 0.005) -> DataFram
     subjects = landed.where(present("subject_id")).select("subject_id")
     candidates = subjects.freqItems(["subject_id"], least_share / 2).first()[0]
     candidate = F.when(F.col("subject_id").isin(candidates), F.col("subject_id"))
-    counted = subjects.groupBy(candidate.alias("subject_id")).agg(F.count("*").alias("row_estimate"))
+    counted = subjects.groupBy(candidate).count().toDF("subject_id", "row_estimate")
     counts = stage(counted, "candidates", rows=F.sum("row_estimate"))
     total = F.lit(counts.measured["rows"]).cast("bigint")
     is_frequent = F.col("subject_id").isNotNull() & (F.col("row_estimate") / total >= least_share)

@@ -1,15 +1,15 @@
 """Patterns in a company's events over time: spikes, episodes and what follows what.
 
-Rows are reduced to one per date before any window, so the calendar bounds what a task sorts for
-even the busiest company.
+A busy company's rows are reduced to one per date before any window, so the calendar bounds what a
+task has to sort.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from noticemill.functions.dates import dt_day, least_dt
+from noticemill.functions.dates import day_dt, dt_day, least_dt
 from noticemill.functions.text import present
-from noticemill.operators.skew import lookup_join
+from noticemill.operators.skew import find_hot_keys
 from noticemill.sources.tables import read_table
 
 _SERIES = ("subject_id", "event_type")
@@ -30,29 +30,44 @@ def spikes(
         .groupBy("subject_id", "dt")
         .agg(F.count_distinct("unique_id").alias("source_count"))
         .withColumn("prior_count", F.coalesce(F.sum(sources).over(baseline), F.lit(0)))
-        .where((sources >= least_sources) & (baseline_days * sources > factor * F.col("prior_count")))
+        .where(sources >= least_sources)
+        .where(baseline_days * sources > factor * F.col("prior_count"))
         .where(dt_day() >= first_day + baseline_days)
     )
 
 
 def episodes(landed: DataFrame, longest_gap: int = 3) -> DataFrame:
-    """Runs of dates, at most ``longest_gap`` days apart, on which a company's event is reported."""
-    rows = landed.where(present(*_SERIES)).select(*_SERIES, "dt", "url")
-    in_order = Window.partitionBy(*_SERIES).orderBy("dt")
-    continues = dt_day() - F.lag(dt_day()).over(in_order) <= longest_gap
-    episode = Window.partitionBy(*_SERIES, "start_dt")
-    days = (
-        rows.drop("url")
-        .distinct()
-        .withColumn("opening_dt", F.when(continues, None).otherwise(F.col("dt")))
-        .withColumn("start_dt", F.max("opening_dt").over(in_order))
-        .withColumns({"end_dt": F.max("dt").over(episode), "active_days": F.count("*").over(episode)})
-    )
-    return (
-        lookup_join(rows, days, [*_SERIES, "dt"], "inner")
-        .groupBy(*_SERIES, "start_dt", "end_dt", "active_days")
-        .agg(F.count_distinct("url").alias("url_count"))
-    )
+    """Runs of dates, at most ``longest_gap`` days apart, on which a company's event is reported.
+
+    An ordinary series is cut and counted after a single shuffle. A heavy one is cut on its distinct
+    dates, which are few enough to be sent to its rows.
+    """
+
+    def with_episode(rows: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*_SERIES).orderBy("day")
+        episode = Window.partitionBy(*_SERIES, "start")
+        gap = F.coalesce(F.col("day") - F.lag("day").over(in_order), F.lit(longest_gap + 1))
+        opening_day = F.when(F.col("gap") > longest_gap, F.col("day"))
+        return (
+            rows.withColumn("gap", gap)
+            .withColumn("start", F.max(opening_day).over(in_order))
+            .withColumn("end", F.max("day").over(episode))
+            .withColumn("active_days", F.count_if(F.col("gap") > 0).over(episode))
+        )
+
+    def counted(rows: DataFrame) -> DataFrame:
+        episode = rows.groupBy(*_SERIES, "start", "end", "active_days")
+        return episode.agg(F.count_distinct("url").alias("url_count"))
+
+    rows = landed.where(present(*_SERIES)).select(*_SERIES, dt_day().alias("day"), "url")
+    hot = find_hot_keys(rows, _SERIES)
+    found = counted(with_episode(hot.light(rows, _SERIES)))
+    if hot:
+        heavy = hot.heavy(rows, _SERIES)
+        days = with_episode(heavy.drop("url").distinct())
+        found = found.union(counted(heavy.join(F.broadcast(days), [*_SERIES, "day"])))
+    edges = (day_dt(edge).alias(f"{edge}_dt") for edge in ("start", "end"))
+    return found.select(*_SERIES, *edges, "active_days", "url_count")
 
 
 def follow_ups(landed: DataFrame, within_days: int = 7) -> DataFrame:

@@ -2,9 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column costs several JVM calls per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Applied where the cluster's own configuration says nothing.
 _SQL_DEFAULTS = {
     # Split a skewed join even where that costs the next aggregation a shuffle.
@@ -19,10 +24,10 @@ _SQL_DEFAULTS = {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the resources are left to ``spark-submit``."""
-    conf = SparkConf().setAppName(name).set("spark.ui.enabled", "false")
-    context = SparkContext.getOrCreate(conf.setAll(list((settings or {}).items())))
-    spark = SparkSession.builder.getOrCreate()
+    startup = {**_STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=startup).getOrCreate()
+    configured = spark.sparkContext.getConf()
     for key, value in _SQL_DEFAULTS.items():
-        if not context.getConf().contains(key):
+        if not configured.contains(key):
             spark.conf.set(key, value)
     return spark

@@ -1,7 +1,9 @@
 """Headered UTF-8 CSV that spreadsheets read, and that reads back exactly as it was written."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
+from noticemill.sources import files
 from noticemill.sources.schemas import TEXT, schema_of
 
 # Quotes are doubled rather than escaped with a backslash, and spaces are part of a value.
@@ -15,24 +17,58 @@ _DIALECT = {
 
 # The reader turns whatever equals its null text into null. Making that text two noncharacters
 # keeps a quoted empty string apart from an unquoted empty field, which is still null.
-_NULL_TEXT = "﷐﷯"
+_NULL_TEXT = "\ufdd0\ufdef"
 
 
 def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read every column as text, named by the header or else, by position, by ``columns``.
 
-    Values may hold line breaks, so files are the unit of parallelism.
+    A large file is split over many tasks, unless some value holds a line break.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=_NULL_TEXT)
+    multi_line = _has_open_quotes(spark, path)
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, nullValue=_NULL_TEXT)
     if columns is not None:
         reader = reader.schema(schema_of(**dict.fromkeys(columns, TEXT)))
     return reader.csv(path)
 
 
-def write_csv(rows: DataFrame, folder: str, single_file: bool = True) -> None:
-    """Replace a folder's content with ``rows``, as one file or as one file per task.
+def write_csv(
+    rows: DataFrame, folder: str, single_file: bool = True, mode: str = "errorifexists"
+) -> None:
+    """Write ``rows`` into a folder, as one file or as one file per task.
 
-    For a single file a shuffle comes last, so that only the writing is left to one task.
+    Even a single file is written by all tasks, in parts that the file system then joins. Only where
+    it cannot, as on an object store, is the writing left to one task.
     """
-    arranged = rows.repartition(1) if single_file else rows
-    arranged.write.options(**_DIALECT, lineSep="\n").mode("overwrite").csv(folder)
+    if not single_file:
+        _writer(rows).mode(mode).csv(folder)
+    elif files.can_concatenate(rows.sparkSession, folder):
+        _write_in_parts(rows, folder, mode)
+    else:
+        _writer(rows.repartition(1)).mode(mode).csv(folder)
+
+
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether a line ends inside a quoted value, which leaves it an odd number of quotes."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.options(**_DIALECT, lineSep="\n")
+
+
+def _write_in_parts(rows: DataFrame, folder: str, mode: str) -> None:
+    """Begin the file with its header, and keep it out of sight until the parts have joined it."""
+    spark = rows.sparkSession
+    _writer(rows.limit(0)).mode(mode).csv(folder)
+    (name,) = files.find(spark, folder, "*.csv")
+    files.move(spark, f"{folder}/{name}", f"{folder}/_header")
+
+    drafts = files.OwnFolders()
+    draft = drafts.new(folder, "_parts")
+    _writer(rows).option("header", False).csv(draft)
+    files.move(spark, f"{folder}/_header", f"{draft}/header")
+    joined = files.concatenate(spark, draft, ["header", *files.find(spark, draft, "part-*")])
+    files.move(spark, joined, f"{folder}/{name}")
+    drafts.remove(spark, {draft})

@@ -59,7 +59,11 @@ class DatedTable:
 
     def replace_date(self, dt: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of one date. No rows leave the date empty."""
-        if not self._overwrite(rows.withColumn("dt", F.lit(dt))):
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        # With the date as a constant, the writer has nothing to sort by and streams the rows.
+        self._overwrite(counted.withColumn("dt", F.lit(dt)))
+        if not written.get["rows"]:
             self.clear_date(dt)
         self._publish([dt])
 
@@ -69,7 +73,10 @@ class DatedTable:
         The rebalance gives each date files of a sensible size: a quiet date gets one, and a
         heavy date is split over many tasks.
         """
-        dates = self._overwrite(rows.hint("rebalance", "dt"))
+        written = Observation()
+        by_date = rows.hint("rebalance", "dt")
+        self._overwrite(by_date.observe(written, F.collect_set("dt").alias("dates")))
+        dates = sorted(written.get["dates"])
         self._publish(dates)
         return dates
 
@@ -85,8 +92,8 @@ class DatedTable:
             f"USING {self.file_format} PARTITIONED BY (dt) LOCATION :path",
             {"name": self.name, "path": self.path},
         )
-        partitions = [f"PARTITION (dt = '{dt}')" for dt in (self.dates() if dates is None else dates)]
-        if partitions:
+        dates = self.dates() if dates is None else dates
+        if partitions := [f"PARTITION (dt = '{dt}')" for dt in dates]:
             self.spark.sql(
                 f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {' '.join(partitions)}",
                 {"name": self.name},
@@ -96,19 +103,16 @@ class DatedTable:
         """The dates that the catalog knows, in order."""
         return catalog_dates(self.spark, self.name) if self.name else []
 
-    def _overwrite(self, rows: DataFrame) -> list[str]:
-        """Dynamic overwrite writes aside and swaps folders last, so a failed job changes nothing."""
-        written = Observation()
+    def _overwrite(self, rows: DataFrame) -> None:
+        """Dynamic overwrite writes aside and swaps folders last, so a failure changes nothing."""
         (
             self._encode(rows)
-            .observe(written, F.collect_set("dt").alias("dates"))
             .write.format(self.file_format)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("dt")
             .save(self.path)
         )
-        return sorted(written.get["dates"])
 
     def _publish(self, dates: list[str]) -> None:
         if self.name:

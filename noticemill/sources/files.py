@@ -5,12 +5,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_CONCAT = "fs.capability.paths.concat"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _without_checksums(file_system):
+    """A local disk keeps checksums in side files, and can join files only below that layer."""
+    return file_system.getRawFileSystem() if file_system.getScheme() == "file" else file_system
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -56,9 +63,34 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file so that it appears whole or not at all. Fails if it already exists."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_text(spark, draft, text)
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
-        raise FileExistsError(f"{path} was written by another run")
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path, which must be free, in an existing folder."""
+    file_system, location = _locate(spark, target)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise FileExistsError(f"{target} was written by another run")
+
+
+def can_concatenate(spark: SparkSession, folder: str) -> bool:
+    """Whether the file system joins files itself. HDFS does so without moving any data."""
+    file_system, location = _locate(spark, folder)
+    return _without_checksums(file_system).hasPathCapability(location, _CONCAT)
+
+
+def concatenate(spark: SparkSession, folder: str, names: list[str]) -> str:
+    """Join files of one folder into a new file there and return its path. They may be used up."""
+    joined = f"{folder}/joined-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, joined)
+    sources = (_locate(spark, f"{folder}/{name}")[1] for name in names)
+    filled = [source for source in sources if file_system.getFileStatus(source).getLen()]
+    parts = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(filled))
+    for index, source in enumerate(filled):
+        parts[index] = source
+    _without_checksums(file_system).create(location).close()
+    _without_checksums(file_system).concat(location, parts)
+    return joined
 
 
 class OwnFolders:

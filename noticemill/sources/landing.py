@@ -4,6 +4,9 @@ The format is Hive's plain text layout, without quoting. It is read with ``split
 CSV reader cannot tell an empty string from a null in it.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -16,7 +19,7 @@ from noticemill.sources.schemas import LANDED_EVENTS, TEXT, schema_of
 # The text format: what separates fields, what stands for null, and what a value cannot hold.
 SEPARATOR = "\x01"
 NULL_MARK = "\\N"
-RESERVED = ("\n", "\r", SEPARATOR)
+RESERVED = "\n\r" + SEPARATOR
 
 FIELDS = [field for field in LANDED_EVENTS if field.name != "dt"]
 
@@ -24,11 +27,10 @@ _COMPLETE_MARK = "_SUCCESS"
 
 
 def without_reserved(name: str) -> Column:
-    """A text column without line breaks and separators."""
+    """A text column without line breaks and separators. Few values hold any, so it looks first."""
     text = F.col(name)
-    for character in RESERVED:
-        text = F.replace(text, F.lit(character))
-    return text
+    holds_any = reduce(operator.or_, map(text.contains, RESERVED))
+    return F.when(holds_any, F.translate(text, RESERVED, "")).otherwise(text)
 
 
 def as_landed(name: str) -> Column:

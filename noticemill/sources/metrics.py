@@ -1,4 +1,4 @@
-"""Reporting how well a model did."""
+"""The figures that a job reports about its run, such as a model's accuracy."""
 
 import json
 import logging
@@ -11,6 +11,6 @@ log = logging.getLogger(__name__)
 
 
 def report_metrics(spark: SparkSession, folder: str, metrics: dict[str, float | None]) -> None:
-    """Log the figures and keep them in ``metrics.json`` beside the model."""
+    """Log the figures and keep them in ``metrics.json`` beside the job's output."""
     log.info("%s: %s", folder, metrics)
     files.write_text(spark, f"{folder}/metrics.json", json.dumps(metrics))

@@ -39,7 +39,7 @@ def start_results(landed: DataFrame, folder: str, every: str | None = None) -> S
         if not batch.is_new_to(table):
             return
         groups = batch.rows
-        if any(dt in table.version.folders for dt in batch.dates):
+        if set(batch.dates).intersection(table.parts()):
             groups = EVENT_GROUPS.merge(table.read(batch.dates).unionByName(groups))
         batch.commit(table, groups, batch.dates)
 

@@ -51,8 +51,8 @@ class Batch:
         return self.number > table.version.notes.get("batch", -1)
 
     def commit(self, table: VersionedTable, rows: DataFrame, replacing: Sequence[str]) -> None:
-        """Commit to a table together with this batch's number."""
-        table.commit(rows, replacing, batch=self.number)
+        """Commit to a table together with this batch's number, in few files per date."""
+        table.commit(rows.hint("rebalance", "dt"), replacing, batch=self.number)
 
 
 def for_each_batch(

@@ -13,7 +13,7 @@ from noticemill.sources.schemas import EXPORT_HEADERS
 VOCABULARY = {"盈利": "利好", "合作": "利好", "亏损": "利空", "处罚": "利空", "诉讼": "利空", "停产": "利空", "投资": "中性"}
 TYPES = [*VOCABULARY, *VOCABULARY, "亏损 ", "其他", "", None]
 NAMES = [
-    *("甲公司", "甲 公司", "甲公司　", "申公司", "甲公", "甲甲公司", "乙（集团）ＡＩ", "乙(集团)ai", "丙𠮷公司"),
+    *("甲公司", "甲 公司", "甲公司\u3000", "申公司", "甲公", "甲甲公司", "乙（集团）ＡＩ", "乙(集团)ai", "丙𠮷公司"),
     *("丙吉公司", "丙Ｚ公司", '丁,"有限"', "É", "é", "戊" * 300, "戊" * 299 + "己", " ", "\\N", "", None),
 ]
 COMPANIES = [*["c0"] * 9, *(f"c{number}" for number in range(1, 16)), "C1", "", None]
@@ -108,7 +108,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         for width in chance.choices([0, 1, 10, 12, 13, *[11] * 12], k=150)
     ]
     exports = [
-        chance.choice(["", "﻿", "\n", "﻿\r\n"])
+        chance.choice(["", "\ufeff", "\n", "\ufeff\r\n"])
         + line_end.join([HEADER, *chance.choices(CSV_RECORDS, k=chance.randrange(8))])
         + chance.choice(["", line_end, line_end * 2])
         for line_end in chance.choices(["\n", "\r\n"], k=30)
@@ -131,7 +131,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         ),
         "export_files": numbered(
             [{"csv_text": text, "dt": chance.choice(["20210104", "20210105"])} for text in exports]
-            + [{"csv_text": text, "dt": "20210106"} for text in ("", "﻿", "\n\n", HEADER)],
+            + [{"csv_text": text, "dt": "20210106"} for text in ("", "\ufeff", "\n\n", HEADER)],
             "file_id",
         ),
         "event_types": [{"event_type": name, "event_property": value} for name, value in VOCABULARY.items()],

@@ -1,10 +1,11 @@
 """The command line."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from noticemill.cli import main
 from noticemill.jobs import JOBS
-from tests.support import STATEMENTS, assert_matches_sql
+from tests.support import STATEMENTS, assert_matches_sql, file_states
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -14,19 +15,33 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_a_result_is_saved(spark, odd_dir, tmp_path):
-    main(["run", "event_result", "--data", odd_dir, "--run-date", "20210429", "--save", str(tmp_path)])
-    assert_matches_sql(spark.read.parquet(str(tmp_path)), odd_dir, STATEMENTS["event_result"])
+    saved = str(tmp_path / "saved")
+    main(["run", "event_result", "--data", odd_dir, "--run-date", "20210429", "--save", saved])
+    assert_matches_sql(spark.read.parquet(saved), odd_dir, STATEMENTS["event_result"])
+
+
+@pytest.mark.parametrize("command", ["rank", "tokenize"])
+def test_an_existing_target_is_left_alone(spark, tmp_path, command):
+    (tmp_path / "in.csv").write_text("qiye_id,qiye_status,pub_date,score\n")
+    before = file_states(tmp_path)
+    with pytest.raises(AnalysisException, match="already exists"):
+        main([command, str(tmp_path / "in.csv"), str(tmp_path)])
+    assert file_states(tmp_path) == before
 
 
 def test_the_daily_job_can_export_in_parallel(spark, as_if_huge, odd_dir, tmp_path):
-    main(["daily", "--run-date", "2021-04-30", "--data", odd_dir, "--out", str(tmp_path), "--many-files"])
+    places = ["--data", odd_dir, "--out", str(tmp_path)]
+    main(["daily", "--run-date", "2021-04-30", *places, "--many-files"])
     manifest = spark.read.parquet(str(tmp_path / "export_manifest")).first()
     assert manifest.file_count == len(list(tmp_path.glob("exports/20210430/*.csv"))) > 1
 
 
 @pytest.mark.parametrize(
     "arguments, complaint",
-    [(["event_result"], "needs --run-date"), (["token_counts", "--out", "x"], "does not take --out")],
+    [
+        (["event_result"], "needs --run-date"),
+        (["token_counts", "--out", "x"], "does not take --out"),
+    ],
 )
 def test_options_must_suit_the_job(capsys, arguments, complaint):
     with pytest.raises(SystemExit):

@@ -6,13 +6,13 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from noticemill.plans.ingest.pull import land_missing_dates, land_window
+from noticemill.operators.skew import BROADCAST_BYTES
+from noticemill.plans.ingest.pull import land_missing_dates, land_window, pull_window
 from noticemill.plans.ingest.raw_lines import quarantine_lines
 from noticemill.plans.ingest.replica import copy_source_events
 from noticemill.sources.database import SourceDatabase
-from noticemill.sources.tables import read_table
 from noticemill.sources.warehouse import Warehouse
-from tests.support import file_states, frame, tuples
+from tests.support import file_states, frame, plan_of, settings, tuples
 
 PUBLISHED = {
     1: datetime(2021, 4, 29, 16, 19, 59),
@@ -88,13 +88,16 @@ def test_each_line_is_accepted_or_quarantined(spark, tmp_path):
     assert stored("counts", "accepted_count", "rejected_count") == [(2, 0)]
 
 
-def embedded_database(ranges, **tables):
+def embedded_database(ranges, column_types=None, **tables):
     """An in-memory Derby database inside Spark's own process."""
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     for name, rows in tables.items():
         system = rows.sparkSession._jvm.java.lang.System
         system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(f"{url};create=true", name)
+        writer = rows.toDF(*map(str.upper, rows.columns)).write
+        if column_types:
+            writer = writer.option("createTableColumnTypes", column_types)
+        writer.jdbc(f"{url};create=true", name)
     return SourceDatabase(url, ranges=ranges)
 
 
@@ -119,9 +122,22 @@ def test_key_ranges_stay_even_despite_a_large_gap(spark):
 
 
 def test_the_database_returns_only_the_window(spark, source):
-    database = embedded_database(7, announcements=source[1])
-    window = database.announcements(spark, date(2021, 4, 30))
-    assert tuples(window.select("news_id", "pubdate")) == [("n2", PUBLISHED[2]), ("n3", PUBLISHED[3])]
+    events, announcements = source
+    # Derby cannot compare the large-object columns that Spark creates for text by default.
+    types = "NEWS_ID VARCHAR(64)"
+    twice = announcements.union(announcements)
+    database = embedded_database(7, types, announcement_events=events, announcements=twice)
+    window = database.announcements(spark, date(2021, 4, 30)).select("news_id", "pubdate")
+    assert tuples(window) == [("n2", PUBLISHED[2])] * 2 + [("n3", PUBLISHED[3])] * 2
+    assert tuples(database.events(spark, date(2021, 4, 30)).select("auto_inc")) == [(2,), (3,)]
+    assert database.events(spark, date(2020, 1, 1)).isEmpty()
+
+
+def test_a_small_window_spares_the_events_a_shuffle(spark, source):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "hashpartitioning" not in plan_of(pull_window(*source, date(2021, 4, 30)))
+        with settings(spark, {BROADCAST_BYTES: 0}):
+            assert "Broadcast" not in plan_of(pull_window(*source, date(2021, 4, 30)))
 
 
 def test_a_connection_does_not_print_its_secrets():

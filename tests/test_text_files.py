@@ -7,24 +7,55 @@ import re
 from collections import Counter
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from noticemill.plans.results.delivered import export_reimport, parse_records
 from noticemill.plans.scores.ranking import rank_csv
 from noticemill.plans.text.phrases import tokenize_files
+from noticemill.sources import files
 from noticemill.sources.csv_files import read_csv, write_csv
 from noticemill.sources.tables import read_table
-from tests.support import assert_ranked, frame, in_order, sample_dir, table_rows, tuples
+from tests.support import assert_ranked, frame, in_order, sample_dir, settings, table_rows, tuples
 
-AWKWARD = [None, "", " ", " x ", "a,b", '"', 'a""b', '"a"', "\\", "\\N", "#", "a\r\nb", "\r", "\n", "\0", "𠮷"]
+ON_ONE_LINE = [None, "", " ", " x ", "a,b", '"', 'a""b', '"a"', "\\", "\\N", "#", "\0", "𠮷"]
+LINE_BREAKS = ["a\r\nb", "\r", "\n", '"\n"']
 
 
-@pytest.mark.parametrize("single_file", [True, False])
-def test_csv_keeps_every_value(spark, tmp_path, single_file):
-    rows = spark.createDataFrame(list(itertools.product(AWKWARD, repeat=2)), "`公司 ID` string, b string")
-    write_csv(rows, str(tmp_path), single_file)
-    restored = read_csv(spark, str(tmp_path))
+def pairs_of(spark, values):
+    pairs = list(itertools.product(values, repeat=2))
+    return spark.createDataFrame(pairs, "`公司 ID` string, b string")
+
+
+@pytest.mark.parametrize("values", [ON_ONE_LINE, ON_ONE_LINE + LINE_BREAKS])
+@pytest.mark.parametrize("layout", ["joined parts", "one task", "many files"])
+def test_csv_keeps_every_value(spark, tmp_path, monkeypatch, layout, values):
+    if layout == "one task":
+        monkeypatch.setattr(files, "can_concatenate", lambda *_: False)
+    rows, folder = pairs_of(spark, values), tmp_path / "out"
+    write_csv(rows, str(folder), single_file=layout != "many files")
+    restored = read_csv(spark, str(folder))
     assert (restored.columns, tuples(restored)) == (rows.columns, tuples(rows))
-    assert (len(list(tmp_path.glob("*.csv"))) == 1) == single_file
+    visible = [path for path in folder.iterdir() if path.name != "_SUCCESS" and path.name[0] != "."]
+    assert (len(visible) == 1) == (layout != "many files")
+
+
+def test_one_file_is_written_and_read_by_many_tasks(spark, tmp_path):
+    task = F.spark_partition_id().cast("string")
+    rows = spark.range(4000, numPartitions=4).select(task.alias("writer"))
+    write_csv(rows, str(tmp_path / "out"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        tasks = tuples(read_csv(spark, str(tmp_path / "out")).withColumn("reader", task))
+    assert Counter(writer for writer, _ in tasks) == dict.fromkeys("0123", 1000)
+    assert len({reader for _, reader in tasks}) > 4
+
+
+def test_a_failed_write_leaves_no_file_that_looks_complete(spark, tmp_path):
+    failing = spark.range(3).select(F.raise_error("stopped").cast("string").alias("value"))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        write_csv(failing, str(tmp_path / "out"))
+    assert not list(tmp_path.rglob("*.csv"))
 
 
 def test_records_are_ranked_from_file_to_file(spark, at_any_size, odd_dir, tmp_path):
@@ -37,7 +68,8 @@ def test_records_are_ranked_from_file_to_file(spark, at_any_size, odd_dir, tmp_p
 
 def test_ranking_finds_its_columns_by_header(spark, tmp_path):
     source = tmp_path / "in.csv"
-    source.write_text("note,score,pub_date,qiye_status,qiye_id\nx,007,2021-01-02,注销,c\n,1,2020,存续,c\n")
+    header = "note,score,pub_date,qiye_status,qiye_id"
+    source.write_text(f"{header}\nx,007,2021-01-02,注销,c\n,1,2020,存续,c\n", encoding="utf-8")
     ranked = rank_csv(spark, str(source), str(tmp_path / "out"))
     assert tuples(ranked) == [("c", "存续", "2020", "1", 1), ("c", "注销", "2021-01-02", "007", 2)]
 
@@ -57,18 +89,19 @@ def test_any_character_can_be_a_delimiter(spark, tmp_path):
     assert [token for (token,) in tuples(tokens)] == ["a", "b", "c", "d", "e，f"]
 
 
-def reimport_by_csv_module(files):
+def reimport_by_csv_module(exports):
     def as_list(text):
         if text and text.startswith("[") and text.endswith("]"):
             return text[1:-1].split(", ") if text != "[]" else []
         return None
 
-    for file in files:
-        records = filter(None, csv.reader(io.StringIO(file["csv_text"].removeprefix("﻿"), newline="")))
-        for record in itertools.islice(records, 1, None):
+    for file in exports:
+        text = io.StringIO(file["csv_text"].removeprefix("\ufeff"), newline="")
+        for record in itertools.islice(filter(None, csv.reader(text)), 1, None):
             if len(record) <= 20:
                 values = [value or None for value in record] + [None] * 20
-                yield (file["file_id"], file["dt"], *values[:5], values[13], *map(as_list, values[17:19]))
+                lists = map(as_list, values[17:19])
+                yield (file["file_id"], file["dt"], *values[:5], values[13], *lists)
 
 
 @pytest.mark.parametrize("tables", ["odd", "sample"])
@@ -81,7 +114,7 @@ def test_reimport_agrees_with_the_csv_module(spark, odd_dir, tables):
 def test_huge_fields_and_broken_quotes_do_not_fail(spark):
     # Deliberately corrupted files, made up for the test, beside a sound one with a huge field.
     texts = ['h\n"' + 'a""\n' * 100_000 + '",x', 'h\nGG1,"open\nGG2,y', 'h\na"b,"c"d,"']
-    files = [{"file_id": n, "dt": "20210101", "csv_text": text} for n, text in enumerate(texts)]
-    rows = tuples(parse_records(frame(spark, "export_files", files)))
+    exports = [{"file_id": n, "dt": "20210101", "csv_text": text} for n, text in enumerate(texts)]
+    rows = tuples(parse_records(frame(spark, "export_files", exports)))
     assert rows[0][:4] == (0, "20210101", 'a"\n' * 100_000, "x")
     assert {row[0] for row in rows} == {0, 1, 2}
