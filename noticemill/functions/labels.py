@@ -28,9 +28,9 @@ def is_stock_news(news_type: Column | None = None) -> Column:
     return code.isin(A_SHARE_NEWS, HONG_KONG_NEWS)
 
 
-def event_id() -> Column:
-    """The published form of the ``id`` column; null stays null."""
-    return F.concat(F.lit(EVENT_ID_PREFIX), F.col("id").cast("string"))
+def event_id(number: str = "id") -> Column:
+    """The published form of an event's number; null stays null."""
+    return F.concat(F.lit(EVENT_ID_PREFIX), F.col(number).cast("string"))
 
 
 def news_type_label() -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from noticemill.plans.ingest.pull import ingest_catch_up, ingest_window
 from noticemill.plans.ingest.raw_lines import landing_quarantine, landing_text_read
 from noticemill.plans.ingest.replica import source_change_merge
+from noticemill.plans.listings.exits import delisting_precursors
 from noticemill.plans.listings.history import listing_history
 from noticemill.plans.listings.lists import listing_dimension
 from noticemill.plans.listings.names import (
@@ -26,8 +27,14 @@ from noticemill.plans.network.ownership import (
     associated_listed_company,
     company_group_members,
     group_event_rollup,
+    related_party_events,
 )
-from noticemill.plans.quality.landing_audit import landing_profile, landing_reconcile
+from noticemill.plans.quality.landing_audit import (
+    landing_profile,
+    landing_reconcile,
+    landing_volume_check,
+)
+from noticemill.plans.quality.repairs import event_type_suggestions, subject_id_recovery
 from noticemill.plans.quality.source_audit import (
     announcement_conflicts,
     approx_delay_quantiles,
@@ -36,6 +43,7 @@ from noticemill.plans.quality.source_audit import (
 )
 from noticemill.plans.results.daily import daily_announcement_run
 from noticemill.plans.results.delivered import export_manifest, export_reimport
+from noticemill.plans.results.enriched import event_result_enriched
 from noticemill.plans.results.enrichment import (
     event_original_text,
     event_row_context,
@@ -44,6 +52,7 @@ from noticemill.plans.results.enrichment import (
 )
 from noticemill.plans.results.export import event_export_csv
 from noticemill.plans.results.history import event_history_upsert, new_events_today
+from noticemill.plans.results.restatement import result_restatement
 from noticemill.plans.results.table import event_result, event_result_backfill
 from noticemill.plans.scores.around_events import event_status_asof, score_change_around_events
 from noticemill.plans.scores.history import company_score_summary, status_transitions
@@ -90,14 +99,20 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         new_events_today,
         event_result,
         event_result_backfill,
+        event_result_enriched,
+        result_restatement,
         listing_history,
         listing_dimension,
         listing_label_conflicts,
         listing_name_match,
         listing_fuzzy_match,
         company_name_history,
+        delisting_precursors,
         landing_reconcile,
         landing_profile,
+        landing_volume_check,
+        subject_id_recovery,
+        event_type_suggestions,
         late_event_audit,
         approx_delay_quantiles,
         ingest_loss_report,
@@ -125,6 +140,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         counterparty_influence,
         company_identity_clusters,
         company_group_members,
+        related_party_events,
         associated_listed_company,
         group_event_rollup,
         event_type_classifier,

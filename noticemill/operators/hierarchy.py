@@ -58,13 +58,15 @@ def shortest_paths(links: DataFrame) -> DataFrame:
         known = read_staged(found)
         if reach > 1 and (narrow := narrow and _has_few_ancestors(known)):
             shortcuts, stride = known, reach
-        tips = found[-1].rows.where(F.col("hops") == reach).select("child", F.col("parent").alias("via"))
+        farthest = found[-1].rows.where(F.col("hops") == reach)
+        tips = farthest.select("child", F.col("parent").alias("via"))
         extended = (
             balanced_join(tips, shortcuts.withColumnRenamed("child", "via"), ["via"])
             .where(F.col("child") != F.col("parent"))
             .select("child", "parent", (F.col("hops") + reach).alias("hops"))
         )
-        shortest = known.unionByName(extended).groupBy("child", "parent").agg(F.min("hops").alias("hops"))
+        offers = known.unionByName(extended)
+        shortest = offers.groupBy("child", "parent").agg(F.min("hops").alias("hops"))
         found.append(stage(shortest.where(F.col("hops") > reach), "paths", longest=longest))
         reach += stride
     return read_staged(found)

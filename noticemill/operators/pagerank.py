@@ -22,7 +22,9 @@ def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     degrees = (
         stored_links.rows.select(F.inline(ends))
         .groupBy("node")
-        .agg(F.count_if(~F.col("leaves")).alias("in_links"), F.count_if("leaves").alias("out_links"))
+        .agg(
+            F.count_if(~F.col("leaves")).alias("in_links"), F.count_if("leaves").alias("out_links")
+        )
     )
     # Ranks are kept multiplied by the number of nodes, so they start at 1.
     ranks = _store(degrees.withColumn("rank", F.lit(1.0)))
@@ -31,7 +33,8 @@ def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     with following(stored_links.rows) as step:
         for _ in range(iterations):
             senders = ranks.rows.where(F.col("out_links") > 0)
-            shares = step(senders.select("node", (F.col("rank") / F.col("out_links")).alias("share")))
+            share = (F.col("rank") / F.col("out_links")).alias("share")
+            shares = step(senders.select("node", share))
             for_all = 1 - damping + damping * (ranks.measured["unlinked"] or 0.0) / node_count
             received = F.coalesce(F.sum("share"), F.lit(0.0))
             updated = (

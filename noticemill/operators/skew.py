@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # Session settings: from how many rows a key is spread, and up to what size a table is broadcast.
 HOT_KEY_ROWS = "spark.noticemill.hotKeyRows"
 BROADCAST_BYTES = "spark.noticemill.broadcastBytes"
-_DEFAULT_HOT_KEY_ROWS = 250_000
+_DEFAULT_HOT_KEY_ROWS = 50_000
 _DEFAULT_BROADCAST_BYTES = 32 * 1024**2
 
 # A key that is not among this many heaviest holds less than a thousandth of the rows.

@@ -35,7 +35,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 
 def quarantine_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Store ``accepted`` rows, the ``quarantine`` and their ``counts`` by date; return the rejects."""
+    """Store ``accepted`` rows, the ``quarantine`` and their ``counts``; return the rejects."""
     spark = lines.sparkSession
     judged = judge_lines(lines)
     good = parse_lines(judged.where(F.col("reason").isNull()))

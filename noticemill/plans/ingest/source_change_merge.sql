@@ -1,7 +1,8 @@
 WITH stored AS (
     SELECT id, event_type, subject_id, event_subject
     FROM landed_events WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY dt DESC, event_type, subject_id, event_subject) = 1
+    QUALIFY row_number() OVER (PARTITION BY id
+                               ORDER BY dt DESC, event_type, subject_id, event_subject) = 1
 ), offered AS (
     SELECT auto_inc AS id,
            regexp_replace(event_type, '[\n\r\x01]', '', 'g') AS event_type,

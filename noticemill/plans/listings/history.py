@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticemill.plans.listings.lists import MARKET_TABLES
+from noticemill.plans.listings.lists import read_snapshots
 from noticemill.sources.schemas import INT, TEXT, TEXT_LIST, schema_of
-from noticemill.sources.tables import dates_of, read_table
+from noticemill.sources.tables import dates_of
 from noticemill.sources.versioned import VersionedTable
 from noticemill.sources.warehouse import output_dir
 
@@ -81,8 +81,7 @@ def listing_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Any backlog of snapshots is applied in one pass, and then the newest as in a weekly run.
     """
     history = ListingHistory(spark, f"{output_dir(spark, out_dir)}/listing_history")
-    for market, table in MARKET_TABLES.items():
-        listed = read_table(spark, data_dir, table)
+    for market, listed in read_snapshots(spark, data_dir).items():
         snapshots = dates_of(listed)
         history.apply(market, listed, snapshots[:-1])
         history.apply(market, listed, snapshots[-1:])

@@ -10,16 +10,19 @@ WITH lists AS (
 ), listed AS (
     SELECT DISTINCT company_name FROM lists WHERE company_name <> ''
 ), subject_cuts AS (
-    SELECT event_subject, place, left(event_subject, place - 1) || substr(event_subject, place + 1) AS rest
+    SELECT event_subject, place,
+           left(event_subject, place - 1) || substr(event_subject, place + 1) AS rest
     FROM unmatched, unnest(generate_series(1, length(event_subject))) AS places(place)
     WHERE length(event_subject) <= (SELECT max(length(company_name)) + 1 FROM listed)
 ), listed_cuts AS (
-    SELECT company_name, place, left(company_name, place - 1) || substr(company_name, place + 1) AS rest
+    SELECT company_name, place,
+           left(company_name, place - 1) || substr(company_name, place + 1) AS rest
     FROM listed, unnest(generate_series(1, length(company_name))) AS places(place)
 ), pairs AS (
     SELECT event_subject, company_name FROM subject_cuts JOIN listed_cuts USING (place, rest)
     UNION SELECT event_subject, company_name FROM subject_cuts JOIN listed ON rest = company_name
     UNION SELECT event_subject, company_name FROM unmatched JOIN listed_cuts ON rest = event_subject
 )
-SELECT event_subject, company_name, count(*) OVER (PARTITION BY event_subject) AS candidate_count, row_count
+SELECT event_subject, company_name, count(*) OVER (PARTITION BY event_subject) AS candidate_count,
+       row_count
 FROM pairs JOIN unmatched USING (event_subject)

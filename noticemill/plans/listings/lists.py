@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from noticemill.functions.labels import listing_label
 from noticemill.operators.skew import HotKeys, lookup_join
-from noticemill.sources.tables import read_newest
+from noticemill.sources.tables import read_newest, read_table
 
 # Each market's code and the table of its snapshots.
 MARKET_TABLES = {"a": "listed_a", "h": "listed_h"}
 
 
+def read_snapshots(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """All snapshots of each market's list."""
+    return {market: read_table(spark, data_dir, table) for market, table in MARKET_TABLES.items()}
+
+
 def newest_lists(spark: SparkSession, data_dir: str, required: bool = False) -> DataFrame:
     """(company_name, market) of both lists, each at its own newest snapshot, repeats kept."""
     a_shares, hong_kong = (
@@ -24,7 +29,7 @@ def newest_lists(spark: SparkSession, data_dir: str, required: bool = False) ->
 
 def listed_companies(lists: DataFrame) -> DataFrame:
     """One (company_name, in_a, in_h) row per non-null name, so that a join cannot repeat rows."""
-    flags = (F.bool_or(F.col("market") == market).alias(f"in_{market}") for market in MARKET_TABLES)
+    flags = (F.bool_or(F.col("market") == code).alias(f"in_{code}") for code in MARKET_TABLES)
     return lists.where(F.col("company_name").isNotNull()).groupBy("company_name").agg(*flags)
 
 

@@ -31,7 +31,8 @@ def _unmatched_names(landed: DataFrame, listed: DataFrame) -> DataFrame:
 
 def unconfirmed_markets(landed: DataFrame, listed: DataFrame) -> DataFrame:
     """Subjects whose announcements name a market whose list does not hold them."""
-    claims = _usage(landed.where(is_stock_news() & present("event_subject")), "event_subject", "news_type")
+    claiming = landed.where(is_stock_news() & present("event_subject"))
+    claims = _usage(claiming, "event_subject", "news_type")
     confirmed = F.when(F.col("news_type") == A_SHARE_NEWS, F.col("in_a")).otherwise(F.col("in_h"))
     return (
         claims.join(listed, F.col("event_subject") == F.col("company_name"), "left")
@@ -43,7 +44,8 @@ def unconfirmed_markets(landed: DataFrame, listed: DataFrame) -> DataFrame:
 
 def normal_form_matches(landed: DataFrame, listed: DataFrame) -> DataFrame:
     """Unmatched subjects with each listed name that has the same non-empty normal form."""
-    subjects = _unmatched_names(landed, listed).withColumn("normal_name", normal_name("event_subject"))
+    unmatched = _unmatched_names(landed, listed)
+    subjects = unmatched.withColumn("normal_name", normal_name("event_subject"))
     markets = F.concat_ws(",", *(F.when(F.col(f"in_{market}"), market) for market in MARKET_TABLES))
     names = listed.select(
         "company_name", normal_name("company_name").alias("normal_name"), markets.alias("markets")
@@ -68,7 +70,8 @@ def names_by_company(landed: DataFrame) -> DataFrame:
     named = landed.where(present("subject_id", "event_subject"))
     usage = _usage(named, "subject_id", "event_subject")
     most_used_first = [F.desc("row_count"), "event_subject"]
-    ranked = number_rows(usage, ["subject_id"], most_used_first, find_hot_keys(named, ["subject_id"]))
+    hot = find_hot_keys(named, ["subject_id"])
+    ranked = number_rows(usage, ["subject_id"], most_used_first, hot)
     return ranked.select(*usage.columns, (F.col("position") == 1).alias("is_main"))
 
 

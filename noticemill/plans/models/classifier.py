@@ -61,7 +61,8 @@ def train_classifier(documents: DataFrame, terms: list[str]) -> PipelineModel:
         raise ValueError("no announcement has both text and a known event type to learn from")
     vectorizer = term_vectorizer(terms)
     label = F.array_position(F.lit(types), F.col("known_type")) - 1
-    bayes = NaiveBayes(smoothing=_SMOOTHING).fit(vectorizer.transform(documents.withColumn("label", label)))
+    examples = vectorizer.transform(documents.withColumn("label", label))
+    bayes = NaiveBayes(smoothing=_SMOOTHING).fit(examples)
     namer = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
     return PipelineModel([vectorizer, bayes, namer])
 

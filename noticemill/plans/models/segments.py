@@ -20,7 +20,10 @@ def event_profiles(landed: DataFrame, types: list[str], least_events: int) -> Da
         .select(*EVENT_KEY)
         .distinct()
         .groupBy("subject_id")
-        .agg(F.count("*").alias("event_count"), F.array(*shares).cast("array<double>").alias("profile"))
+        .agg(
+            F.count("*").alias("event_count"),
+            F.array(*shares).cast("array<double>").alias("profile"),
+        )
         .where(F.col("event_count") >= least_events)
     )
 

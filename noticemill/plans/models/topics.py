@@ -62,8 +62,9 @@ def find_topics(
         vectors = Normalizer(inputCol="features", outputCol="direction").transform(counts)
         kmeans = KMeans(featuresCol="direction", k=most_topics, distanceMeasure="cosine", seed=0)
         model = kmeans.fit(vectors.where(has_terms & untyped))
-        clustered = model.transform(vectors.where(has_terms)).withColumnRenamed("prediction", "topic")
-        placed = materialize(placed.where(~has_terms).union(clustered.select(placed.columns)), "topics")
+        model.setPredictionCol("topic")
+        clustered = model.transform(vectors.where(has_terms)).select(placed.columns)
+        placed = materialize(placed.where(~has_terms).union(clustered), "topics")
     return _describe(placed.where(untyped), placed.where(~untyped))
 
 
@@ -71,7 +72,7 @@ def _describe(members: DataFrame, typed: DataFrame) -> DataFrame:
     sizes = members.groupBy("topic").agg(
         F.count("*").alias("announcement_count"), F.min("news_id").alias("example_news_id")
     )
-    term_counts = members.select("topic", F.explode("terms").alias("term")).groupBy("topic", "term").count()
+    term_counts = members.withColumn("term", F.explode("terms")).groupBy("topic", "term").count()
     top_terms = (
         top_per_group(term_counts, ["topic"], [F.desc("count"), "term"], _TERMS_SHOWN)
         .groupBy("topic")
@@ -87,7 +88,8 @@ def _describe(members: DataFrame, typed: DataFrame) -> DataFrame:
             (F.max("count") / F.sum("count")).alias("closest_type_share"),
         )
     )
-    return sizes.join(top_terms, "topic", "left").join(closest, "topic", "left").fillna({"typed_count": 0})
+    described = sizes.join(top_terms, "topic", "left").join(closest, "topic", "left")
+    return described.fillna({"typed_count": 0})
 
 
 def announcement_topics(spark: SparkSession, data_dir: str) -> DataFrame:

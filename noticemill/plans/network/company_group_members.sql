@@ -9,4 +9,5 @@ WITH RECURSIVE ties AS (
     WHERE l.label < known.label
     GROUP BY dst
 )
-SELECT node AS qiye_id, label AS group_id, count(*) OVER (PARTITION BY label) AS group_size FROM labels
+SELECT node AS qiye_id, label AS group_id, count(*) OVER (PARTITION BY label) AS group_size
+FROM labels

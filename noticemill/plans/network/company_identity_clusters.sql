@@ -11,7 +11,8 @@ WITH RECURSIVE names AS (
     WHERE l.label < known.label
     GROUP BY dst
 ), clusters AS (
-    SELECT label, count(DISTINCT subject_id) AS id_count, count(DISTINCT event_subject) AS name_count
+    SELECT label, count(DISTINCT subject_id) AS id_count,
+           count(DISTINCT event_subject) AS name_count
     FROM names JOIN labels ON node = subject_id
     GROUP BY label
 )

@@ -24,7 +24,8 @@ def identity_clusters(landed: DataFrame) -> DataFrame:
         F.concat(F.lit(_NAME), "event_subject").alias("dst"),
     )
     subject_id = F.when(F.col("node").startswith(_ID), F.substr("node", F.lit(len(_ID) + 1)))
-    nodes = connected_components(edges.distinct()).select("component", subject_id.alias("subject_id"))
+    components = connected_components(edges.distinct())
+    nodes = components.select("component", subject_id.alias("subject_id"))
     clusters = nodes.groupBy("component").agg(
         F.min("subject_id").alias("canonical_id"),
         F.count("subject_id").alias("id_count"),

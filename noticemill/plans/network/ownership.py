@@ -1,4 +1,4 @@
-"""Who owns whom: corporate groups, listed owners, and bad news anywhere below an owner."""
+"""Who owns whom: corporate groups and their deals, listed owners, and bad news below an owner."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from noticemill.operators.hierarchy import descendant_totals
 from noticemill.operators.nearest import nearest_other_origin
 from noticemill.operators.skew import find_hot_keys, lookup_join
 from noticemill.plans.listings.lists import read_listed
+from noticemill.plans.results.grouping import EVENT_KEY
 from noticemill.plans.vocabulary import negative_types, of_types
 from noticemill.sources.scratch import materialize
 from noticemill.sources.tables import read_table
@@ -16,7 +17,8 @@ from noticemill.sources.tables import read_table
 
 def _holdings(register: DataFrame) -> DataFrame:
     """The register rows that link a company to another that owns it."""
-    return register.where(present("qiye_id", "parent_id") & (F.col("qiye_id") != F.col("parent_id")))
+    linked = register.where(present("qiye_id", "parent_id"))
+    return linked.where(F.col("qiye_id") != F.col("parent_id"))
 
 
 def corporate_groups(register: DataFrame) -> DataFrame:
@@ -34,6 +36,42 @@ def corporate_groups(register: DataFrame) -> DataFrame:
     return found.select(F.col("node").alias("qiye_id"), "group_id", "group_size")
 
 
+def events_within_groups(landed: DataFrame, register: DataFrame) -> DataFrame:
+    """The events between two companies of one corporate group, and how the two are related.
+
+    The second company is the first's direct ``owner`` or ``subsidiary``, both at once
+    (``cross_holding``), or another member of the group (``affiliate``).
+    """
+    pair = ["subject_id", "object_id"]
+    rows = landed.where(present(*pair) & (F.col("subject_id") != F.col("object_id")))
+    events = rows.groupBy(*EVENT_KEY, "object_id").agg(
+        F.count_distinct("unique_id").alias("source_count")
+    )
+    groups = materialize(corporate_groups(register).select("qiye_id", "group_id"), "groups")
+    for side, group in zip(pair, ("group_id", "object_group")):
+        hot = find_hot_keys(rows, [side])
+        events = lookup_join(events, groups.toDF(side, group), [side], "inner", hot=hot)
+
+    holdings = _holdings(register)
+    upward = holdings.select("qiye_id", "parent_id", F.lit(True))
+    downward = holdings.select("parent_id", "qiye_id", F.lit(False))
+    direct = (
+        upward.union(downward)
+        .toDF(*pair, "upward")
+        .groupBy(pair)
+        .agg(
+            F.when(F.bool_and("upward"), "owner")
+            .when(F.bool_or("upward"), "cross_holding")
+            .otherwise("subsidiary")
+            .alias("object_role")
+        )
+    )
+    related = events.where(F.col("group_id") == F.col("object_group")).join(direct, pair, "left")
+    return related.fillna({"object_role": "affiliate"}).select(
+        *EVENT_KEY, "object_id", "group_id", "object_role", "source_count"
+    )
+
+
 def nearest_listed_owners(register: DataFrame, listed: DataFrame) -> DataFrame:
     """Each company, as ``subject_id``, with the nearest listed company above it other than itself.
 
@@ -61,7 +99,7 @@ def negative_events_by_owner(
     register: DataFrame, landed: DataFrame, vocabulary: DataFrame
 ) -> DataFrame:
     """Each owner with its own negative events and those of all companies below it."""
-    links = _holdings(register).select(F.col("qiye_id").alias("child"), F.col("parent_id").alias("parent"))
+    links = _holdings(register).select("qiye_id", "parent_id").toDF("child", "parent")
     events = (
         of_types(landed.where(present("subject_id")), negative_types(vocabulary))
         .groupBy(F.col("subject_id").alias("node"))
@@ -77,10 +115,16 @@ def negative_events_by_owner(
 
 
 def company_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every company's corporate group: all companies tied to it by ownership in either direction."""
+    """Every company's corporate group: all that ownership ties it to, in either direction."""
     return corporate_groups(read_table(spark, data_dir, "company_groups"))
 
 
+def related_party_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events between two companies of one corporate group, which are not at arm's length."""
+    landed = read_table(spark, data_dir, "landed_events")
+    return events_within_groups(landed, read_table(spark, data_dir, "company_groups"))
+
+
 def associated_listed_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result's associated-company columns: each event subject's nearest listed owner."""
     register = read_table(spark, data_dir, "company_groups")

@@ -4,7 +4,8 @@ SELECT news_id, count(*) AS row_count,
                    if(count(DISTINCT [news_type]) > 1, ['news_type'], []),
                    if(count(DISTINCT [url]) > 1, ['url'], []),
                    if(count(DISTINCT [pubdate]) > 1, ['pubdate'], [])) AS differing,
-       count(DISTINCT strftime(a.pubdate::DATE + (a.pubdate::TIME >= TIME '16:20:00')::INT, '%Y%m%d')) AS run_dates
+       count(DISTINCT strftime(a.pubdate::DATE + (a.pubdate::TIME >= TIME '16:20:00')::INT,
+                               '%Y%m%d')) AS run_dates
 FROM announcements a
 WHERE news_id IS NOT NULL
 GROUP BY news_id HAVING count(*) > 1

@@ -1,14 +1,14 @@
-"""Checks of the landing table: against the source, and column by column."""
+"""Checks of the landing table: against the source, against earlier weeks, and column by column."""
 
 import operator
 from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from noticemill.functions.dates import in_run_window, to_dt
+from noticemill.functions.dates import day_dt, dt_day, in_run_window, to_dt
 from noticemill.operators.skew import lookup_join
 from noticemill.plans.ingest.pull import stock_announcements
 from noticemill.plans.results.table import DEFAULT_RUN_DATE
@@ -78,6 +78,36 @@ def profile_by_date(rows: DataFrame) -> DataFrame:
     )
 
 
+def unusual_volumes(landed: DataFrame, weeks: int = 4, factor: float = 2.0) -> DataFrame:
+    """Every calendar date from the first landed to the last, with a verdict on its number of rows.
+
+    Weekends are quiet, so a date is compared with the median of the same weekday in the ``weeks``
+    before, leaving out missing dates. It is low or high if it is off by more than ``factor``.
+    """
+    counts = landed.groupBy("dt").count().select(dt_day().alias("day"), "count")
+    calendar = counts.agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
+    earlier = Window.partitionBy(F.col("day") % 7).orderBy("day").rangeBetween(-7 * weeks, -7)
+    rows, usual = F.col("count"), F.col("usual_count")
+    verdict = (
+        F.when(rows.isNull(), "missing")
+        .when(usual.isNull(), "no_baseline")
+        .when(rows * factor < usual, "low")
+        .when(rows > usual * factor, "high")
+        .otherwise("ok")
+    )
+    return (
+        calendar.select(F.explode("days").alias("day"))
+        .join(counts, "day", "left")
+        .withColumn("usual_count", F.percentile(rows, 0.5).over(earlier))
+        .select(
+            day_dt("day").alias("dt"),
+            F.coalesce(rows, F.lit(0)).alias("row_count"),
+            usual,
+            verdict.alias("verdict"),
+        )
+    )
+
+
 def landing_reconcile(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -93,3 +123,8 @@ def landing_reconcile(
 def landing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of every landed date, so that a broken load shows before delivery."""
     return profile_by_date(read_table(spark, data_dir, "landed_events"))
+
+
+def landing_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the dates that were never landed, or with far fewer or more rows than is usual."""
+    return unusual_volumes(read_table(spark, data_dir, "landed_events"))

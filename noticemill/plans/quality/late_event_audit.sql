@@ -8,5 +8,6 @@ WITH events AS (
     FROM events
 )
 SELECT dt, count(*) AS event_count, count(*) FILTER (overdue >= 0) AS late_count,
-       late_count / event_count AS late_share, max(overdue) FILTER (overdue >= 0) AS max_late_seconds
+       late_count / event_count AS late_share,
+       max(overdue) FILTER (overdue >= 0) AS max_late_seconds
 FROM timed GROUP BY dt

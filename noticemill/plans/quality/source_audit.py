@@ -74,7 +74,8 @@ def repeated_announcements(announcements: DataFrame) -> DataFrame:
         some_null = F.count(name).between(1, F.count("*") - 1)
         return some_null | (F.min(name) != F.max(name))
 
-    versions = announcements.where(F.col("news_id").isNotNull()).groupBy("news_id", *_COMPARED).count()
+    identified = announcements.where(F.col("news_id").isNotNull())
+    versions = identified.groupBy("news_id", *_COMPARED).count()
     differing = F.array_compact(F.array(*(F.when(differs(name), name) for name in _COMPARED)))
     summary = versions.groupBy("news_id").agg(
         F.sum("count").alias("row_count"),
@@ -96,7 +97,7 @@ def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and worst extraction delays, to judge how long after the cut-off to start the pull."""
+    """Typical and worst extraction delays, to judge how long after the cut-off to pull."""
     return delay_quantiles(*_source_tables(spark, data_dir))
 
 

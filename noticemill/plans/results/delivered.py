@@ -48,7 +48,8 @@ def parse_records(export_files: DataFrame) -> DataFrame:
         return value.alias(name)
 
     records = _records(export_files).where((F.col("number") > 0) & ~_has_too_many_fields())
-    values = records.select("file_id", "dt", *(column(name) for name in CORE_COLUMNS if name != "dt"))
+    exported = (column(name) for name in CORE_COLUMNS if name != "dt")
+    values = records.select("file_id", "dt", *exported)
     return values.withColumns({name: parse_list(F.col(name)) for name in RESULT_LISTS})
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from noticemill.functions.labels import event_id, news_type_label
 from noticemill.functions.text import present
 from noticemill.operators.gather import Gather
-from noticemill.operators.skew import find_hot_keys, lookup_join, null_safe_join
+from noticemill.operators.skew import HotKeys, find_hot_keys, lookup_join, null_safe_join
 from noticemill.plans.listings.lists import read_listed, with_listing_label
 from noticemill.plans.results.grouping import EVENT_KEY
 from noticemill.plans.vocabulary import with_sentiment
@@ -86,7 +86,7 @@ def group_company_pairs(landed: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def announcement_texts(lines: DataFrame) -> DataFrame:
+def announcement_texts(lines: DataFrame, hot: HotKeys) -> DataFrame:
     """(news_id, line_count, title, event_main): each announcement's lines joined in order."""
 
     def joined(pieces: DataFrame, *block: Column) -> DataFrame:
@@ -106,7 +106,7 @@ def announcement_texts(lines: DataFrame) -> DataFrame:
         F.col("line_text").alias("title"),
         F.col("line_text").alias("event_main"),
     )
-    if hot := find_hot_keys(lines, ["news_id"]):
+    if hot:
         block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
         pieces = hot.light(pieces, ["news_id"]).union(joined(hot.heavy(pieces, ["news_id"]), block))
     return joined(pieces).drop("line_no")
@@ -114,7 +114,7 @@ def announcement_texts(lines: DataFrame) -> DataFrame:
 
 def events_with_text(events: DataFrame, lines: DataFrame) -> DataFrame:
     """Each source event with the title and whole text of its announcement, null without lines."""
-    texts = announcement_texts(lines)
+    texts = announcement_texts(lines, find_hot_keys(lines, ["news_id"]))
     found = lookup_join(events.select("auto_inc", "news_id"), texts, ["news_id"])
     columns = ["auto_inc", "news_id", "line_count", "title", "event_main"]
     return found.fillna({"line_count": 0}).select(columns)

@@ -7,7 +7,8 @@ WITH grouped AS (
                unnest(first(struct_pack(id, event_subject, stock_name, news_type)
                             ORDER BY id, event_subject, stock_name, news_type)),
                list_sort(list_distinct(list(url))) AS related_news_url,
-               list_sort(coalesce(list(unique_id) FILTER (unique_id IS NOT NULL), [])) AS news_source
+               list_sort(coalesce(list(unique_id) FILTER (unique_id IS NOT NULL), []))
+                   AS news_source
         FROM landed_events WHERE dt = (SELECT max(dt) FROM landed_events)
         GROUP BY dt, event_type, subject_id
     )

@@ -7,7 +7,8 @@ WITH grouped AS (
                unnest(first(struct_pack(id, event_subject, stock_name, news_type)
                             ORDER BY id, event_subject, stock_name, news_type)),
                list_sort(list_distinct(list(url))) AS related_news_url,
-               list_sort(coalesce(list(unique_id) FILTER (unique_id IS NOT NULL), [])) AS news_source
+               list_sort(coalesce(list(unique_id) FILTER (unique_id IS NOT NULL), []))
+                   AS news_source
         FROM landed_events
         GROUP BY dt, event_type, subject_id
     )
@@ -17,7 +18,8 @@ WITH grouped AS (
            (SELECT max(h.dt) FROM listed_h h WHERE h.dt <= landed.dt) AS h_dt
     FROM (SELECT DISTINCT dt FROM landed_events) landed
 )
-SELECT grouped.* REPLACE (coalesce(nullif(concat_ws(',', a.label, h.label), ''), subject_type) AS subject_type)
+SELECT grouped.* REPLACE (coalesce(nullif(concat_ws(',', a.label, h.label), ''), subject_type)
+                          AS subject_type)
 FROM grouped JOIN snapshots ON grouped.dt = snapshots.dt
 LEFT JOIN (SELECT DISTINCT *, 'A股上市公司' AS label FROM listed_a) a
        ON a.company_name = event_subject AND a.dt = a_dt

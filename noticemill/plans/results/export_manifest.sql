@@ -1,9 +1,11 @@
 -- With every quoted stretch blanked out, line breaks end records and commas separate fields.
 WITH blanked AS (
-    SELECT dt, regexp_replace(regexp_replace(csv_text, '^\x{FEFF}', ''), '"[^"]*"', 'q', 'g') AS text
+    SELECT dt, regexp_replace(regexp_replace(csv_text, '^\x{FEFF}', ''), '"[^"]*"', 'q', 'g')
+               AS text
     FROM export_files
 ), files AS (
-    SELECT dt, [len(string_split(line, ',')) FOR line IN string_split_regex(text, '\r?\n') IF line <> ''][2:] AS widths
+    SELECT dt, [len(string_split(line, ',')) FOR line IN string_split_regex(text, '\r?\n')
+                IF line <> ''][2:] AS widths
     FROM blanked
 )
 SELECT dt, count(*) AS file_count,

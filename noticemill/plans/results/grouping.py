@@ -1,5 +1,7 @@
 """From landed rows to result rows: one per date, event type and company."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,19 +33,20 @@ CORE_COLUMNS = (
 )
 
 
-def result_rows(groups: DataFrame) -> DataFrame:
+def result_rows(groups: DataFrame, also_filled: Sequence[str] = ()) -> DataFrame:
     """Gathered groups in the layout of the result table, labelled by their news type.
 
-    Columns that the daily job does not fill are empty strings.
+    Columns that the daily job does not fill are empty strings, unless they are ``also_filled`` in
+    ``groups``.
     """
     filled = {
-        **{name: F.col(name) for name in (*EVENT_KEY, "event_subject")},
         "id": event_id(),
         "event_subject_short": F.col("stock_name"),
         "subject_type": news_type_label(),
         "source_type": F.lit(ANNOUNCEMENT_SOURCE),
         "related_news_url": F.col("url"),
         "news_source": F.col("unique_id"),
+        **{name: F.col(name) for name in (*EVENT_KEY, "event_subject", *also_filled)},
     }
     return groups.select([filled.get(name, F.lit("")).alias(name) for name in EVENT_RESULT.names])
 

@@ -5,4 +5,5 @@ SELECT newest AS dt, event_type, subject_id,
 FROM dated
 GROUP BY newest, event_type, subject_id
 HAVING row_count > 0
-   AND coalesce(strptime(last_seen_dt, '%Y%m%d') < strptime(newest, '%Y%m%d') - INTERVAL 7 DAY, true)
+   AND coalesce(strptime(last_seen_dt, '%Y%m%d') < strptime(newest, '%Y%m%d') - INTERVAL 7 DAY,
+                true)

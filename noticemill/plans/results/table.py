@@ -10,7 +10,7 @@ from noticemill.functions.dates import to_dt
 from noticemill.functions.labels import listing_label
 from noticemill.operators.skew import find_hot_keys, lookup_join
 from noticemill.plans.listings.history import listing_periods
-from noticemill.plans.listings.lists import MARKET_TABLES, read_listed, with_listing_label
+from noticemill.plans.listings.lists import read_listed, read_snapshots, with_listing_label
 from noticemill.plans.results.grouping import CORE_COLUMNS, group_events
 from noticemill.sources.tables import dates_of, read_newest, read_table
 from noticemill.sources.warehouse import Warehouse
@@ -32,8 +32,7 @@ def results_as_of_each_date(landed: DataFrame, snapshots: Mapping[str, DataFrame
     markets need a single join by name.
     """
     a_shares, hong_kong = (
-        listing_periods(market, snapshots[market], dates_of(snapshots[market]))
-        for market in MARKET_TABLES
+        listing_periods(market, listed, dates_of(listed)) for market, listed in snapshots.items()
     )
     periods = (
         a_shares.union(hong_kong)
@@ -50,7 +49,8 @@ def results_as_of_each_date(landed: DataFrame, snapshots: Mapping[str, DataFrame
         )
 
     events = group_events(landed)
-    found = lookup_join(events, periods, ["event_subject"], hot=find_hot_keys(landed, ["event_subject"]))
+    hot = find_hot_keys(landed, ["event_subject"])
+    found = lookup_join(events, periods, ["event_subject"], hot=hot)
     label = listing_label(listed_on("a"), listed_on("h"), F.col("subject_type"))
     return found.withColumn("subject_type", label).select(events.columns)
 
@@ -74,7 +74,6 @@ def event_result_backfill(
 ) -> DataFrame:
     """Rebuild the result of every landed date, with the listing labels that held on that date."""
     landed = read_table(spark, data_dir, "landed_events")
-    snapshots = {market: read_table(spark, data_dir, name) for market, name in MARKET_TABLES.items()}
     results = Warehouse.under(spark, out_dir).results
-    dates = results.replace_dates(results_as_of_each_date(landed, snapshots))
+    dates = results.replace_dates(results_as_of_each_date(landed, read_snapshots(spark, data_dir)))
     return results.read(dates).select(*CORE_COLUMNS)

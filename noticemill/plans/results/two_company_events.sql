@@ -1,6 +1,7 @@
 WITH grouped AS (
     SELECT dt, event_type, subject_id, object_id,
-           unnest(first(struct_pack(id, event_subject, event_object) ORDER BY id, event_subject, event_object)),
+           unnest(first(struct_pack(id, event_subject, event_object)
+                        ORDER BY id, event_subject, event_object)),
            list_sort(list_distinct(list(url))) AS related_news_url
     FROM landed_events WHERE object_id <> ''
     GROUP BY dt, event_type, subject_id, object_id

@@ -3,7 +3,8 @@ WITH usable AS (
            try_cast(score AS DOUBLE) AS score
     FROM company_scores
     WHERE qiye_id <> ''
-      AND regexp_full_match(pub_date, '\d{4}-\d{2}-\d{2}') AND try_cast(pub_date AS DATE) >= DATE '0001-01-01'
+      AND regexp_full_match(pub_date, '\d{4}-\d{2}-\d{2}')
+      AND try_cast(pub_date AS DATE) >= DATE '0001-01-01'
       AND regexp_full_match(score, '\d+(\.\d+)?') AND try_cast(score AS DOUBLE) <= 100
 ), companies AS (
     SELECT qiye_id, count(*) AS record_count, min(record_date) AS first_date,

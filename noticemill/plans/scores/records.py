@@ -10,7 +10,7 @@ from noticemill.sources.warehouse import output_dir
 
 
 def scored_records(scores: DataFrame) -> DataFrame:
-    """(qiye_id, record_date, is_live, score) of the records with an id, ISO date and valid score."""
+    """(qiye_id, record_date, is_live, score) of records with an id, ISO date and valid score."""
     typed = scores.where(present("qiye_id")).select(
         "qiye_id",
         iso_date("pub_date").alias("record_date"),

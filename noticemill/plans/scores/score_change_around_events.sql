@@ -3,13 +3,15 @@ WITH usable AS (
            try_cast(score AS DOUBLE) AS score
     FROM company_scores
     WHERE qiye_id <> ''
-      AND regexp_full_match(pub_date, '\d{4}-\d{2}-\d{2}') AND try_cast(pub_date AS DATE) >= DATE '0001-01-01'
+      AND regexp_full_match(pub_date, '\d{4}-\d{2}-\d{2}')
+      AND try_cast(pub_date AS DATE) >= DATE '0001-01-01'
       AND regexp_full_match(score, '\d+(\.\d+)?') AND try_cast(score AS DOUBLE) <= 100
 ), around AS (
     SELECT event_type,
            avg(score) FILTER (day - record_date BETWEEN 1 AND 30) AS earlier,
            avg(score) FILTER (record_date - day BETWEEN 1 AND 30) AS later
-    FROM (SELECT DISTINCT subject_id, event_type, strptime(dt, '%Y%m%d')::DATE AS day FROM landed_events)
+    FROM (SELECT DISTINCT subject_id, event_type, strptime(dt, '%Y%m%d')::DATE AS day
+          FROM landed_events)
     JOIN usable ON subject_id = qiye_id
     GROUP BY subject_id, event_type, day
 )

@@ -1,6 +1,7 @@
 WITH held AS (
     SELECT news_id, token, count(*) OVER (PARTITION BY token) AS token_announcements
-    FROM (SELECT news_id, unnest(string_split_regex(line_text, '[，。：]')) AS token FROM announcement_lines)
+    FROM (SELECT news_id, unnest(string_split_regex(line_text, '[，。：]')) AS token
+          FROM announcement_lines)
     WHERE token <> ''
     GROUP BY news_id, token
 ), shares AS (

@@ -15,10 +15,13 @@ def find_mentions(lines: DataFrame, listed: DataFrame, events: DataFrame) -> Dat
     mentions = (
         contained_names(lines, ["news_id", "line_no"], "line_text", names)
         .groupBy("news_id", "company_name")
-        .agg(F.count_distinct("line_no").alias("line_count"), F.min("line_no").alias("first_line_no"))
+        .agg(
+            F.count_distinct("line_no").alias("line_count"), F.min("line_no").alias("first_line_no")
+        )
     )
     covered = (
-        events.select("news_id", F.explode(F.array("event_subject", "event_object")).alias("company_name"))
+        events.withColumn("company_name", F.explode(F.array("event_subject", "event_object")))
+        .select("news_id", "company_name")
         .distinct()
         .withColumn("has_event", F.lit(True))
     )

@@ -49,7 +49,8 @@ def telling_phrases(
     least_announcements: int = 3,
 ) -> DataFrame:
     """For each known event type, the phrases whose announcements most often have that type."""
-    types = of_types(events, vocabulary).groupBy("news_id").agg(F.collect_set("event_type").alias("types"))
+    typed = of_types(events, vocabulary)
+    types = typed.groupBy("news_id").agg(F.collect_set("event_type").alias("types"))
     held = phrases(lines).select("news_id", "token").distinct()
     # Every announcement also counts under a null type, which gives each phrase's total in one pass.
     counted_under = F.array_append(F.coalesce("types", F.array()), F.lit(None).cast("string"))

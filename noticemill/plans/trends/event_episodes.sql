@@ -3,7 +3,8 @@ WITH reports AS (
     FROM landed_events WHERE subject_id <> '' AND event_type <> ''
 ), starts AS (
     SELECT * FROM (SELECT DISTINCT subject_id, event_type, day FROM reports)
-    QUALIFY coalesce(day - lag(day) OVER (PARTITION BY subject_id, event_type ORDER BY day) > 3, true)
+    QUALIFY coalesce(day - lag(day) OVER (PARTITION BY subject_id, event_type ORDER BY day) > 3,
+                     true)
 )
 SELECT r.subject_id, r.event_type, min(dt) AS start_dt, max(dt) AS end_dt,
        count(DISTINCT dt) AS active_days, count(DISTINCT url) AS url_count

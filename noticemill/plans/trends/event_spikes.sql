@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT subject_id, dt, strptime(dt, '%Y%m%d')::DATE AS day, count(DISTINCT unique_id) AS source_count
+    SELECT subject_id, dt, strptime(dt, '%Y%m%d')::DATE AS day,
+           count(DISTINCT unique_id) AS source_count
     FROM landed_events WHERE subject_id <> '' AND unique_id <> ''
     GROUP BY subject_id, dt
 )

@@ -77,7 +77,8 @@ def most_negative_companies(
     )
     markets = lists.groupBy("company_name").agg(F.collect_set("market").alias("markets"))
     listed = companies.join(markets, "company_name").withColumn("market", F.explode("markets"))
-    worst = top_per_group(listed, ["market"], [F.desc("negative_events"), "company_name"], per_market)
+    worst_first = [F.desc("negative_events"), "company_name"]
+    worst = top_per_group(listed, ["market"], worst_first, per_market)
     return worst.select("market", "rk", *companies.columns)
 
 

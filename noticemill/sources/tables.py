@@ -44,7 +44,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if folder := _stand_in(spark, data_dir, name):
         warehouse = Warehouse.under(spark, data_dir)
         return warehouse.landing.read() if folder == LANDING_FOLDER else warehouse.read_exports()
-    return _conformed(spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name)), name)
+    stored = spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    return _conformed(stored, name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

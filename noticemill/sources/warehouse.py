@@ -36,7 +36,9 @@ class Warehouse:
         landing, results = f"{root}/{LANDING_FOLDER}", f"{root}/event_result"
         return cls(
             landing=LandingTable(spark, landing, catalog_name(spark, "landing", landing)),
-            results=DatedTable(spark, results, EVENT_RESULT, catalog_name(spark, "event_result", results)),
+            results=DatedTable(
+                spark, results, EVENT_RESULT, catalog_name(spark, "event_result", results)
+            ),
             manifests=DatedTable(spark, f"{root}/export_manifest", EXPORT_MANIFEST),
             exports=f"{root}/{EXPORTS_FOLDER}",
         )

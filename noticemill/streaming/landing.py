@@ -27,8 +27,8 @@ def start_landing(
     is skewed, and the file sink's log makes every row appear exactly once.
     """
     landed = landed_form(events.join(stock_announcements(announcements), "news_id"))
-    writer = landed.writeStream.format("parquet").partitionBy("dt").option("path", table_path(folder))
-    return start(writer, folder, every)
+    writer = landed.writeStream.format("parquet").option("path", table_path(folder))
+    return start(writer.partitionBy("dt"), folder, every)
 
 
 def start_dedup(events: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -43,7 +43,8 @@ def start_dedup(events: DataFrame, folder: str, every: str | None = None) -> Str
     linked = events.where(F.col("news_id").isNotNull()).select(_PASSED_COLUMNS)
     # Streaming deduplication has no map-side step, so a flood of copies is thinned out before it.
     passed = linked.mapInArrow(thin_out, linked.schema).dropDuplicates(_COPY_KEY)
-    return start(passed.writeStream.format("parquet").option("path", table_path(folder)), folder, every)
+    writer = passed.writeStream.format("parquet").option("path", table_path(folder))
+    return start(writer, folder, every)
 
 
 def stream_ingest_landing(

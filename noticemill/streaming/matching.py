@@ -35,7 +35,8 @@ def _matches_table(spark: SparkSession, folder: str) -> VersionedTable:
 def _match_days(arrivals: VersionedTable, days: list[str]) -> DataFrame:
     """The matches and unmatched announcements of some publication days."""
     is_event = F.col("auto_inc").isNotNull()
-    announcements = arrivals.read(days).where(~is_event).select("news_id", F.col("at").alias("pubdate"), "dt")
+    published = arrivals.read(days).where(~is_event)
+    announcements = published.select("news_id", F.col("at").alias("pubdate"), "dt")
     events = arrivals.read({*days, *(shift_dt(dt, 1) for dt in days)}).where(is_event).drop("dt")
     matched = (
         balanced_join(announcements, events, ["news_id"])

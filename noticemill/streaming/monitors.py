@@ -62,7 +62,8 @@ def negative_alerts(events: DataFrame, types: list[str]) -> DataFrame:
         for name in types
     )
     seen = F.filter(F.array(*sightings), lambda sighting: sighting["at"].isNotNull())
-    watched = present("subject_id") & F.col("created_at").isNotNull() & F.col("event_type").isin(types)
+    is_dated = F.col("created_at").isNotNull()
+    watched = present("subject_id") & is_dated & F.col("event_type").isin(types)
     return (
         events.where(watched)
         .groupBy("subject_id", F.col("created_at").cast("date").alias("alert_date"))
@@ -77,7 +78,9 @@ def negative_alerts(events: DataFrame, types: list[str]) -> DataFrame:
     )
 
 
-def start_volumes(announcements: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_volumes(
+    announcements: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Keep :func:`hourly_volume` of a stream in a stored table."""
     volumes = hourly_volume(announcements).withColumn("dt", date_dt(F.col("window_start")))
     table = _volumes_table(announcements.sparkSession, folder)
@@ -125,5 +128,6 @@ def stream_negative_alerts(
     """Raise one alert when a company collects three kinds of negative event in a day."""
     folder = f"{output_dir(spark, out_dir)}/negative_alerts"
     events = stream_table(spark, data_dir, "announcement_events")
-    start_alerts(events, read_table(spark, data_dir, "event_types"), folder, every).awaitTermination()
+    vocabulary = read_table(spark, data_dir, "event_types")
+    start_alerts(events, vocabulary, folder, every).awaitTermination()
     return read_alerts(spark, folder)

@@ -19,7 +19,8 @@ NAMES = [
 COMPANIES = [*["c0"] * 9, *(f"c{number}" for number in range(1, 16)), "C1", "", None]
 URLS = [
     *(f"https://a.example/{number}" for number in range(8)),
-    *("HTTP://A.Example:80/x", "http://b.example?q", "http://É.example#f", "http:///x", "/relative", "", None),
+    *("HTTP://A.Example:80/x", "http://b.example?q", "http://É.example#f", "http:///x"),
+    *("/relative", "", None),
 ]
 STATUSES = ["存续", "存续（在营）", '存续,"迁址"', " 存续 ", "注销", "吊销", "", None]
 DATES = [
@@ -32,14 +33,21 @@ SCORES = [
     *("100.01", "-1", "1e1", "71,5", "80分", ".5", "5.", "５", "5\n", "N/A", "", None),
 ]
 TIMES = [
-    *(datetime(2021, 4, day, 16, 20) + timedelta(seconds=shift) for day in (27, 28, 29, 30) for shift in (-1, 0)),
+    *(
+        datetime(2021, 4, day, 16, 20) + timedelta(seconds=shift)
+        for day in (27, 28, 29, 30)
+        for shift in (-1, 0)
+    ),
     *(datetime(2021, 4, 30, hour) for hour in (0, 3, 9, 12)),
     *(datetime(2021, 3, 14, 1, 30), datetime(2021, 3, 14, 2, 30), datetime(2021, 3, 14, 3, 30)),
     *(datetime(2021, 12, 31, 23, 59, 59), None),
 ]
 NEWS_IDS = [*["n0"] * 12, *(f"n{number}" for number in range(1, 30)), "N1", "", None]
 NEWS_TYPES = [5, 5, 5, 6, 6, 4, None]
-LANDED_DATES = [to_dt(date(2021, 4, 29) - timedelta(days=age)) for age in (0, 0, 0, 1, 4, 7, 8, 12, 29, 30, 43, 44)]
+LANDED_DATES = [
+    to_dt(date(2021, 4, 29) - timedelta(days=age))
+    for age in (0, 0, 0, 1, 4, 7, 8, 12, 29, 30, 43, 44)
+]
 
 HEADER = ",".join(EXPORT_HEADERS.values())
 CSV_RECORDS = [
@@ -92,19 +100,32 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     )
     # A chain of companies that deal with and are renamed into one another, apart from the rest.
     landed += [
-        {"subject_id": f"d{n}", "object_id": f"d{n + 1}", "event_subject": f"链{n + side}", "dt": "20210429"}
+        {
+            "subject_id": f"d{n}",
+            "object_id": f"d{n + 1}",
+            "event_subject": f"链{n + side}",
+            "dt": "20210429",
+        }
         for n in range(4)
         for side in (0, 1)
     ]
     pieces = [*filter(None, NAMES), "关于", "公告", "a,b", *"，。：，。："]
     lines = [
-        {"news_id": news_id, "line_no": line_no, "line_text": "".join(chance.choices(pieces, k=chance.randrange(9)))}
+        {
+            "news_id": news_id,
+            "line_no": line_no,
+            "line_text": "".join(chance.choices(pieces, k=chance.randrange(9))),
+        }
         for news_id in ("", *(f"n{number}" for number in range(24)))
         for line_no in chance.sample(range(1, 20_000), 40 if news_id == "n0" else 3)
     ]
-    fields = ["5", "5", "06", "-0", "-7", "+5", " 5", "5.0", "9" * 19, "2147483648", "abc", "\\N", ""]
+    fields = ["5", "5", "06", "-0", "-7", "+5", " 5", "5.0", "9" * 19, "2147483648"]
+    fields += ["abc", "\\N", ""]
     landing_lines = [
-        {"line_text": "\x01".join(chance.choices(fields, k=width)), "dt": chance.choice(["20210201", "20210203"])}
+        {
+            "line_text": "\x01".join(chance.choices(fields, k=width)),
+            "dt": chance.choice(["20210201", "20210203"]),
+        }
         for width in chance.choices([0, 1, 10, 12, 13, *[11] * 12], k=150)
     ]
     exports = [
@@ -114,25 +135,45 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         for line_end in chance.choices(["\n", "\r\n"], k=30)
     ]
     scores = draw(300, qiye_id=COMPANIES, qiye_status=STATUSES, pub_date=DATES, score=SCORES)
-    scores += [{"qiye_id": company, "qiye_status": status} for company, status in (("d0", "注销"), ("x", ""), ("y", None))]
+    scores += [
+        {"qiye_id": company, "qiye_status": status}
+        for company, status in (("d0", "注销"), ("x", ""), ("y", None))
+    ]
     return {
         "announcements": with_copies(
-            draw(60, news_id=NEWS_IDS, stock_name=[*NAMES, "甲\r\n"], news_type=NEWS_TYPES, url=URLS, pubdate=TIMES)
+            draw(
+                60,
+                news_id=NEWS_IDS,
+                stock_name=[*NAMES, "甲\r\n"],
+                news_type=NEWS_TYPES,
+                url=URLS,
+                pubdate=TIMES,
+            )
         ),
         "announcement_events": numbered(events, "auto_inc", first=90, step=2),
         "announcement_lines": lines,
         "landed_events": with_copies(landed),
         "landing_lines": numbered(landing_lines, "line_id"),
-        "listed_a": draw(45, company_name=NAMES, dt=["20210317", "20210401", "20210415", "20210422", "20210429"]),
+        "listed_a": draw(
+            45, company_name=NAMES, dt=["20210317", "20210401", "20210415", "20210422", "20210429"]
+        ),
         "listed_h": draw(25, company_name=NAMES, dt=["20210331", "20210412", "20210426"]),
         "company_scores": with_copies(scores),
         "company_groups": with_copies(
-            draw(30, qiye_id=COMPANIES[8:], qiye_name=NAMES, parent_id=COMPANIES, relation=["子公司", "分公司", "", None])
+            draw(
+                30,
+                qiye_id=COMPANIES[8:],
+                qiye_name=NAMES,
+                parent_id=COMPANIES,
+                relation=["子公司", "分公司", "", None],
+            )
         ),
         "export_files": numbered(
             [{"csv_text": text, "dt": chance.choice(["20210104", "20210105"])} for text in exports]
             + [{"csv_text": text, "dt": "20210106"} for text in ("", "\ufeff", "\n\n", HEADER)],
             "file_id",
         ),
-        "event_types": [{"event_type": name, "event_property": value} for name, value in VOCABULARY.items()],
+        "event_types": [
+            {"event_type": name, "event_property": value} for name, value in VOCABULARY.items()
+        ],
     }

@@ -74,7 +74,11 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sort tuples by their text, in which floats are shortened."""
-    return sorted(rows, key=lambda row: [f"{v:.6g}" if isinstance(v, float) else repr(v) for v in row])
+
+    def as_text(row: tuple) -> list[str]:
+        return [f"{value:.6g}" if isinstance(value, float) else repr(value) for value in row]
+
+    return sorted(rows, key=as_text)
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:

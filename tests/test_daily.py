@@ -25,7 +25,8 @@ def outputs(spark, folder):
     with export.open(encoding="utf-8", newline="") as text:
         header, *records = csv.reader(text)
     assert ",".join(header) == HEADER
-    results, manifests = (table.read(["20210430"]) for table in (warehouse.results, warehouse.manifests))
+    results = warehouse.results.read(["20210430"])
+    manifests = warehouse.manifests.read(["20210430"])
     return tuples(results), sorted(records), tuples(manifests)
 
 
@@ -35,18 +36,23 @@ def fail(*_):
 
 def test_table_export_and_manifest_agree_and_other_dates_stay(spark, odd_dir, tmp_path):
     daily.daily_announcement_run(spark, odd_dir, str(tmp_path), date(2021, 4, 29))
-    earlier = {path: state for path, state in file_states(tmp_path).items() if "20210429" in str(path)}
+    states = file_states(tmp_path)
+    earlier = {path: state for path, state in states.items() if "20210429" in str(path)}
     daily.daily_announcement_run(spark, odd_dir, str(tmp_path), date(2021, 4, 30))
 
     results, records, manifest = outputs(spark, tmp_path)
-    assert sorted([value or "" for value in row[:4]] for row in results) == [row[:4] for row in records]
+    stored = sorted([value or "" for value in row[:4]] for row in results)
+    assert stored == [row[:4] for row in records]
     message = f"今天的公告数据已导出，共{len(records)}条，详情见附件，请查收，谢谢"
     assert manifest == [("20210430", 1, len(records), 0, "20210430-公告数据导出", message)]
     assert earlier and earlier.items() <= file_states(tmp_path).items()
-    assert spark.table(Warehouse.under(spark, str(tmp_path)).results.name).columns == EVENT_RESULT.names
+    registered = spark.table(Warehouse.under(spark, str(tmp_path)).results.name)
+    assert registered.columns == EVENT_RESULT.names
 
 
-def test_a_failed_export_withdraws_the_manifest_until_a_rerun(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_failed_export_withdraws_the_manifest_until_a_rerun(
+    spark, odd_dir, tmp_path, monkeypatch
+):
     daily.daily_announcement_run(spark, odd_dir, str(tmp_path))
     first = outputs(spark, tmp_path)
     with monkeypatch.context() as patch, pytest.raises(OSError):

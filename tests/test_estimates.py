@@ -51,10 +51,12 @@ def test_delay_quantiles(spark, data_dir):
     for event in table_rows(data_dir, "announcement_events"):
         for row in published[event["news_id"]] if event["created_at"] else []:
             dt = to_dt((row["pubdate"] + timedelta(hours=7, minutes=40)).date())
-            delays[dt, row["news_type"]].append((event["created_at"] - row["pubdate"]).total_seconds())
+            delay = event["created_at"] - row["pubdate"]
+            delays[dt, row["news_type"]].append(delay.total_seconds())
 
     estimates = tuples(JOBS["approx_delay_quantiles"](spark, data_dir))
-    assert {row[:2]: row[2] for row in estimates} == {key: len(found) for key, found in delays.items()}
+    pair_counts = {key: len(found) for key, found in delays.items()}
+    assert {row[:2]: row[2] for row in estimates} == pair_counts
     for dt, news_type, count, *quantiles in estimates:
         ordered = sorted(delays[dt, news_type])
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
@@ -63,12 +65,14 @@ def test_delay_quantiles(spark, data_dir):
 
 
 def test_frequent_subjects(spark, data_dir):
-    counts = Counter(row["subject_id"] for row in table_rows(data_dir, "landed_events") if row["subject_id"])
+    landed = table_rows(data_dir, "landed_events")
+    counts = Counter(row["subject_id"] for row in landed if row["subject_id"])
     total = counts.total()
-    expected = {(subject, count, total) for subject, count in counts.items() if count * 200 >= total}
+    expected = {(key, count, total) for key, count in counts.items() if count * 200 >= total}
     assert set(tuples(JOBS["approx_frequent_subjects"](spark, data_dir))) == expected
 
 
 def test_a_subject_on_the_threshold_survives_a_flood_of_others(spark):
-    subjects = spark.range(200_000).selectExpr("IF(id % 200 = 0, 'heavy', string(id)) AS subject_id")
+    subject = "IF(id % 200 = 0, 'heavy', string(id)) AS subject_id"
+    subjects = spark.range(200_000).selectExpr(subject)
     assert tuples(frequent_subjects(subjects)) == [("heavy", 1000, 200_000)]

@@ -67,7 +67,8 @@ def test_nearest_origin_over_ties(spark, at_any_size):
 
 
 def test_an_origin_on_a_cycle_finds_another(spark, at_any_size):
-    cycle = [("a", "x"), ("x", "a"), ("far", "y"), ("y", "z"), ("z", "x"), ("only", "w"), ("w", "only")]
+    cycle = [("a", "x"), ("x", "a"), ("far", "y"), ("y", "z"), ("z", "x")]
+    cycle += [("only", "w"), ("w", "only")]
     links, origins = cycle + tangle(25, 45), ["a", "far", "only", "t1", "t2", "t3"]
     found = nearest_other_origin(edges(spark, links), nodes(spark, origins))
     assert tuples(found) == nearest_by_brute_force(links, origins, itself=False)
@@ -112,7 +113,8 @@ def test_paths_stay_whole_when_a_node_has_very_many_ancestors(spark):
 
 def test_pagerank(spark, at_any_size):
     links = tangle(12, 20) + [("hub", f"t{n}") for n in range(12)] + [("t1", "sink")] * 2
-    targets = {node: {end for start, end in links if start == node} for link in links for node in link}
+    names = {node for link in links for node in link}
+    targets = {node: {end for start, end in links if start == node} for node in names}
     ranks = dict.fromkeys(targets, 1 / len(targets))
     for _ in range(3):
         received = dict.fromkeys(targets, 0.0)

@@ -24,7 +24,10 @@ PUBLISHED = {
 
 @pytest.fixture
 def source(spark):
-    events = [{"auto_inc": key, "news_id": f"n{key}", "event_subject": "甲\r\n\x01公司"} for key in PUBLISHED]
+    events = [
+        {"auto_inc": key, "news_id": f"n{key}", "event_subject": "甲\r\n\x01公司"}
+        for key in PUBLISHED
+    ]
     announcements = [
         {"news_id": f"n{key}", "news_type": 5, "pubdate": moment, "url": ""}
         for key, moment in PUBLISHED.items()
@@ -80,7 +83,8 @@ def test_each_line_is_accepted_or_quarantined(spark, tmp_path):
     good = "\x01".join(["7", "", "", "", "05", *[""] * 6])
     quarantine_lines(lines(good, "", good + "\x01"), str(tmp_path))
     assert stored("accepted", "line_id", "id", "news_type") == [(0, 7, 5)]
-    assert stored("quarantine", "line_id", "reason") == [(1, "too_few_fields"), (2, "too_many_fields")]
+    reasons = [(1, "too_few_fields"), (2, "too_many_fields")]
+    assert stored("quarantine", "line_id", "reason") == reasons
     assert stored("counts", "accepted_count", "rejected_count") == [(1, 2)]
 
     quarantine_lines(lines(good, good), str(tmp_path))
@@ -106,7 +110,10 @@ def test_the_database_copy_is_exact(spark, tmp_path, ranges):
     texts = [None, "", "\\N", " x ", "a\x01\r\nb", "𠮷", "长" * 40_000]
     times = [None, datetime(2021, 3, 14, 2, 30), datetime(1999, 12, 31, 23, 59, 59)] * 3
     keys = [-(2**63), -1, 0, 5, 2**53 + 1, 2**53 + 2, 2**63 - 1]
-    rows = [dict(auto_inc=k, event_subject=text, created_at=at) for k, text, at in zip(keys, texts, times)]
+    rows = [
+        {"auto_inc": key, "event_subject": text, "created_at": moment}
+        for key, text, moment in zip(keys, texts, times)
+    ]
     events = frame(spark, "announcement_events", rows)
     database = embedded_database(ranges, announcement_events=events)
     assert tuples(copy_source_events(spark, database, str(tmp_path))) == tuples(events)
@@ -116,7 +123,8 @@ def test_the_database_copy_is_exact(spark, tmp_path, ranges):
 
 
 def test_key_ranges_stay_even_despite_a_large_gap(spark):
-    events = frame(spark, "announcement_events", [{"auto_inc": key} for key in [*range(99), 10**15]])
+    keys = [*range(99), 10**15]
+    events = frame(spark, "announcement_events", [{"auto_inc": key} for key in keys])
     pulled = embedded_database(4, announcement_events=events).events(spark)
     assert max(count for _, count in tuples(pulled.groupBy(F.spark_partition_id()).count())) <= 26
 

@@ -19,7 +19,8 @@ def one_edit_apart(left, right):
 
 
 def test_every_pair_at_one_edit_is_found(spark, at_any_size):
-    words = ["".join(word) for size in (1, 2, 3, 4) for word in itertools.product("a甲𠮷", repeat=size)]
+    spellings = (itertools.product("a甲𠮷", repeat=size) for size in (1, 2, 3, 4))
+    words = ["".join(word) for word in itertools.chain.from_iterable(spellings)]
     long = "长" * 1500 + "名" * 1500
     left = [*words, long, "A", "a "]
     right = [*words[::2], long[1:], long + "x", "x" + long[1:], long[2:]]
@@ -30,15 +31,17 @@ def test_every_pair_at_one_edit_is_found(spark, at_any_size):
 
 def test_every_contained_name_is_found(spark, at_any_size):
     chance = random.Random(0)
-    texts = ["".join(chance.choices("a甲𠮷 ", k=size)) for size in (0, 1, 7, 8, 127, 128, 129, 135, 700)]
+    lengths = (0, 1, 7, 8, 127, 128, 129, 135, 700)
+    texts = ["".join(chance.choices("a甲𠮷 ", k=length)) for length in lengths]
     # Names of all lengths, lying across block boundaries and at the very end of a text.
-    spans = [(start, start + size) for start in (0, 120, 127, 128, 690) for size in (1, 3, 7, 8, 10, 300)]
-    names = {texts[-1][start:end] for start, end in spans} | {texts[3], texts[4][-9:] + "a", "A", "a.*"}
+    spans = itertools.product((0, 120, 127, 128, 690), (1, 3, 7, 8, 10, 300))
+    names = {texts[-1][start : start + size] for start, size in spans}
+    names |= {texts[3], texts[4][-9:] + "a", "A", "a.*"}
     found = contained_names(
         spark.createDataFrame(list(enumerate(texts)), "number int, text string"),
         ["number"],
         "text",
         column(spark, "name", names),
     )
-    expected = [(number, name) for number, text in enumerate(texts) for name in names if name in text]
+    expected = [(n, name) for n, text in enumerate(texts) for name in names if name in text]
     assert tuples(found.distinct()) == in_order(expected)

@@ -33,7 +33,8 @@ def first_known_types(data_dir):
     known = {row["event_type"] for row in table_rows(data_dir, "event_types")}
     events = sorted(table_rows(data_dir, "announcement_events"), key=lambda row: -row["auto_inc"])
     types = {row["news_id"]: row["event_type"] for row in events if row["event_type"] in known}
-    return {row["news_id"]: types.get(row["news_id"]) for row in table_rows(data_dir, "announcement_lines")}
+    lines = table_rows(data_dir, "announcement_lines")
+    return {row["news_id"]: types.get(row["news_id"]) for row in lines}
 
 
 def held_out(news_id):
@@ -47,7 +48,8 @@ def test_the_classifier_beats_the_commonest_type_and_can_be_reloaded(spark, tmp_
     asked = {key: name for key, name in types.items() if held_out(key) or name is None}
     assert {row[0]: row[1] for row in rows} == asked
 
-    ((commonest, _),) = Counter(name for key, name in types.items() if key not in asked).most_common(1)
+    trained_on = Counter(name for key, name in types.items() if key not in asked)
+    ((commonest, _),) = trained_on.most_common(1)
     checked = [row for row in rows if row[1]]
     accuracy = np.mean([known == predicted for _, known, predicted, _ in checked])
     assert accuracy >= np.mean([row[1] == commonest for row in checked]) + 0.25
@@ -74,7 +76,8 @@ def test_held_out_types_do_not_reach_the_classifier(spark, odd_dir, tmp_path):
 def test_closure_risk_ranks_closing_companies_higher_and_can_be_reloaded(spark, tmp_path):
     data_dir = sample_dir("sf0.1")
     rows = tuples(JOBS["closure_risk_model"](spark, data_dir, str(tmp_path)))
-    closed, live = (np.array([risk for _, later, risk in rows if later == side]) for side in (True, False))
+    closed = np.array([risk for _, later, risk in rows if later])
+    live = np.array([risk for _, later, risk in rows if not later])
     area = np.mean(np.sign(closed[:, None] - live[None, :]) + 1) / 2
     assert area >= 0.7
     assert metrics(tmp_path)["area_under_roc"] == pytest.approx(area, abs=0.005)
@@ -89,7 +92,8 @@ def test_the_forecast_beats_the_last_score(spark, tmp_path):
     last, actual, predicted = np.array([row[1:] for row in rows if row[2] is not None]).T
     errors = [math.sqrt(np.mean((estimate - actual) ** 2)) for estimate in (predicted, last)]
     assert errors[0] <= 0.9 * errors[1]
-    assert [metrics(tmp_path)[name] for name in ("forecast_rmse", "last_score_rmse")] == pytest.approx(errors)
+    reported = metrics(tmp_path)
+    assert [reported["forecast_rmse"], reported["last_score_rmse"]] == pytest.approx(errors)
 
 
 KNOWN_FACTS = {
@@ -102,7 +106,8 @@ KNOWN_FACTS = {
         SELECT qiye_id, avg(score::DOUBLE) FILTER (pub_date = last_date),
                avg(score::DOUBLE) FILTER (pub_date > '2021-04-30')
         FROM (
-            SELECT *, max(pub_date) FILTER (pub_date <= '2021-04-30') OVER (PARTITION BY qiye_id) AS last_date
+            SELECT *, max(pub_date) FILTER (pub_date <= '2021-04-30')
+                      OVER (PARTITION BY qiye_id) AS last_date
             FROM ({ISO_DATED})
             WHERE regexp_full_match(score, '\d+(\.\d+)?') AND try_cast(score AS DOUBLE) <= 100
         )
@@ -114,7 +119,8 @@ KNOWN_FACTS = {
 @pytest.mark.parametrize("name", KNOWN_FACTS)
 def test_the_future_does_not_reach_a_prediction(spark, tmp_path, name):
     odd = odd_tables()
-    tables = {table: table_rows(sample_dir("sf0.01"), table) + odd[table] for table in OUTLOOK_TABLES}
+    sample = sample_dir("sf0.01")
+    tables = {table: table_rows(sample, table) + odd[table] for table in OUTLOOK_TABLES}
     data_dir = write_tables(tmp_path / "original", **tables)
     original = tuples(JOBS[name](spark, data_dir))
     facts = tuples(run_sql(data_dir, KNOWN_FACTS[name]))
@@ -131,14 +137,16 @@ def test_the_future_does_not_reach_a_prediction(spark, tmp_path, name):
 @pytest.mark.parametrize("name", KNOWN_FACTS)
 @pytest.mark.parametrize("dates", [["2021-04-30"], ["2021-03-15", "2021-04-15"]])
 def test_a_history_too_short_to_learn_from_still_gives_a_value(spark, tmp_path, name, dates):
-    records = [{"qiye_id": "c", "qiye_status": "存续", "pub_date": day, "score": "1"} for day in dates]
+    record = {"qiye_id": "c", "qiye_status": "存续", "score": "1"}
+    records = [{**record, "pub_date": day} for day in dates]
     ((*_, value),) = tuples(JOBS[name](spark, write_tables(tmp_path, company_scores=records)))
     assert 0 <= value <= 1
 
 
 def profiles_by_brute_force(data_dir):
     types = [row["event_type"] for row in table_rows(data_dir, "event_types")]
-    events = {(row["subject_id"], row["event_type"], row["dt"]) for row in table_rows(data_dir, "landed_events")}
+    landed = table_rows(data_dir, "landed_events")
+    events = {(row["subject_id"], row["event_type"], row["dt"]) for row in landed}
     counts = defaultdict(lambda: np.zeros(len(types)))
     for subject, name, _ in events:
         if subject and name in types:
@@ -149,10 +157,12 @@ def profiles_by_brute_force(data_dir):
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
 def test_segments_are_tighter_than_the_whole(spark, size):
     counts = profiles_by_brute_force(sample_dir(size))
-    subjects, totals, segments, distances = zip(*tuples(JOBS["company_segments"](spark, sample_dir(size))))
-    assert dict(zip(subjects, totals)) == {subject: found.sum() for subject, found in counts.items()}
+    rows = tuples(JOBS["company_segments"](spark, sample_dir(size)))
+    subjects, totals, segments, distances = zip(*rows)
+    assert dict(zip(subjects, totals)) == {key: found.sum() for key, found in counts.items()}
     profiles = np.array([counts[subject] / counts[subject].sum() for subject in subjects])
-    centres = np.array([profiles[np.array(segments) == segment].mean(axis=0) for segment in segments])
+    members = (profiles[np.array(segments) == segment] for segment in segments)
+    centres = np.array([peers.mean(axis=0) for peers in members])
     assert distances == pytest.approx(np.linalg.norm(profiles - centres, axis=1))
     assert set(segments) == set(range(6))
     assert np.square(distances).sum() <= 0.8 * np.square(profiles - profiles.mean(axis=0)).sum()
@@ -166,11 +176,18 @@ def test_a_planted_theme_is_found_and_told_from_known_types(spark, tmp_path):
         name = list(subjects)[number % 3]
         title, body = chance.sample(subjects[name], 2)
         texts = [f"甲乙丙丁：关于{title}的公告", f"甲乙丙丁公司董事会已经审阅，{body}详见下文。"]
-        lines += [{"news_id": f"n{number}", "line_no": n, "line_text": text} for n, text in enumerate(texts, 1)]
+        lines += [
+            {"news_id": f"n{number}", "line_no": line_no, "line_text": text}
+            for line_no, text in enumerate(texts, 1)
+        ]
         known = name if number % 4 else None
-        events.append({"auto_inc": number, "news_id": f"n{number}", "event_type": known, "event_subject": "甲乙丙丁公司"})
+        event = {"auto_inc": number, "news_id": f"n{number}", "event_type": known}
+        events.append({**event, "event_subject": "甲乙丙丁公司"})
     data_dir = write_tables(
-        tmp_path, announcement_lines=lines, announcement_events=events, event_types=odd_tables()["event_types"]
+        tmp_path,
+        announcement_lines=lines,
+        announcement_events=events,
+        event_types=odd_tables()["event_types"],
     )
     topics = JOBS["announcement_topics"](spark, data_dir).collect()
     assert {row.closest_type: sorted(row.top_terms) for row in topics} == {
@@ -189,4 +206,5 @@ def test_topics_account_for_every_untyped_announcement(spark, odd_dir, tables):
 
 @pytest.mark.parametrize("name", [*KNOWN_FACTS, "company_segments", "announcement_topics"])
 def test_empty_tables_give_no_rows(spark, tmp_path, name):
-    assert JOBS[name](spark, write_tables(tmp_path, event_types=odd_tables()["event_types"])).isEmpty()
+    data_dir = write_tables(tmp_path, event_types=odd_tables()["event_types"])
+    assert JOBS[name](spark, data_dir).isEmpty()

@@ -7,7 +7,12 @@ from noticemill.sources.tables import NoPartitionError
 from tests.odd_tables import odd_tables
 from tests.support import STATEMENTS, assert_matches_sql, sample_dir, write_tables
 
-NEED_A_PARTITION = ["daily_announcement_run", "event_result", "event_export_csv"]
+NEED_A_PARTITION = [
+    "daily_announcement_run",
+    "event_result",
+    "event_result_enriched",
+    "event_export_csv",
+]
 
 
 @pytest.fixture(scope="module")

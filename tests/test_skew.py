@@ -20,7 +20,8 @@ def keyed(spark, column, keys):
 
 def copies_of_zero(spark, *columns):
     """Equal rows in many partitions, made so that the optimizer cannot see that they are equal."""
-    return spark.range(6400, numPartitions=16).select([F.shiftright("id", 20).alias(c) for c in columns])
+    zeros = [F.shiftright("id", 20).alias(name) for name in columns]
+    return spark.range(6400, numPartitions=16).select(zeros)
 
 
 def largest_task_share(rows):
@@ -40,7 +41,8 @@ def test_a_sample_finds_the_heavy_key_alone(spark):
 def test_lookup_join_equals_a_plain_join(spark, as_if_huge, how):
     rows = keyed(spark, "left", ["hot"] * 30 + [None] * 20 + ["lone"] * 10 + ["a", "b", ""])
     lookup = keyed(spark, "right", ["hot", "hot", None, "a", "", "unused"])
-    assert tuples(skew.lookup_join(rows, lookup, ["key"], how)) == tuples(rows.join(lookup, "key", how))
+    found = skew.lookup_join(rows, lookup, ["key"], how)
+    assert tuples(found) == tuples(rows.join(lookup, "key", how))
 
 
 def test_lookup_join_can_match_nulls(spark, at_any_size):

@@ -59,7 +59,8 @@ def test_outside_folders_are_registered_once(spark, tmp_path):
     assert tuples(catalog_partitions(tables)) == expected
     assert tuples(catalog_partitions(tables)) == expected
 
-    listed(spark, ("b", "20210103")).write.mode("append").partitionBy("dt").parquet(str(tmp_path / "t"))
+    later = listed(spark, ("b", "20210103"))
+    later.write.mode("append").partitionBy("dt").parquet(str(tmp_path / "t"))
     assert tuples(catalog_partitions(tables))[-1] == ("listed", "20210103", 1, 1, True)
 
 
@@ -79,7 +80,8 @@ def test_the_newest_filled_folder_is_read_alone(spark, tmp_path):
 
 def test_inputs_can_be_catalog_tables_of_other_types(spark):
     spark.sql("CREATE DATABASE inputs")
-    rows = spark.createDataFrame([("old", 20210101), ("new", 20210108)], "company_name string, dt int")
+    snapshots = [("old", 20210101), ("new", 20210108)]
+    rows = spark.createDataFrame(snapshots, "company_name string, dt int")
     rows.write.partitionBy("dt").saveAsTable("inputs.listed_a")
     spark.sql("CREATE VIEW inputs.listed_h AS SELECT * FROM inputs.listed_a WHERE dt < 20210108")
     assert tuples(read_newest(spark, "catalog:inputs", "listed_a")) == [("new", "20210108")]

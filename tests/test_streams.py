@@ -29,7 +29,7 @@ STREAMED_TABLES = {
 
 
 def forget_last_commit(out_dir):
-    """Make it look as if the stream had stopped after writing its last batch but before noting it."""
+    """As if the stream had stopped after writing its last batch but before noting it."""
     (commits,) = out_dir.glob("*/checkpoint/commits")
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     for name in (f"{last}", f".{last}.crc"):
@@ -39,7 +39,7 @@ def forget_last_commit(out_dir):
 def run_in_instalments(spark, tmp_path, name, streamed):
     """Deliver the unordered rows in three files, with a stop and a replayed batch in between."""
     tables, data_dir, out_dir = odd_tables(), tmp_path / "data", tmp_path / "out"
-    write_tables(data_dir, **{table: rows for table, rows in tables.items() if table not in streamed})
+    write_tables(data_dir, **{name: tables[name] for name in tables.keys() - streamed})
     for table in streamed:
         add_file(data_dir, table, tables[table][0::3])
     JOBS[name](spark, str(data_dir), str(out_dir))
@@ -53,7 +53,8 @@ def run_in_instalments(spark, tmp_path, name, streamed):
 
 def assert_one_copy_of_each(passed, data_dir):
     events = table_rows(data_dir, "announcement_events")
-    copies = {tuple(row[name] for name in passed.columns) for row in events if row["news_id"] is not None}
+    linked = (row for row in events if row["news_id"] is not None)
+    copies = {tuple(row[name] for name in passed.columns) for row in linked}
     rows = tuples(passed)
     assert set(rows) <= copies
     assert len(rows) == len({row[:4] for row in rows}) == len({row[:4] for row in copies})
@@ -66,7 +67,8 @@ def test_instalments_add_up_to_the_batch_answer(spark, tmp_path, name):
 
 
 def test_copies_are_dropped_across_a_restart(spark, tmp_path):
-    assert_one_copy_of_each(*run_in_instalments(spark, tmp_path, "stream_event_dedup", ["announcement_events"]))
+    streamed = ["announcement_events"]
+    assert_one_copy_of_each(*run_in_instalments(spark, tmp_path, "stream_event_dedup", streamed))
 
 
 def test_copies_are_dropped_from_the_sample_table(spark):
@@ -79,7 +81,12 @@ def test_an_alert_appears_with_the_third_type_and_is_corrected(spark, tmp_path):
 
     def alerts_after(**hours):
         events = [
-            {"auto_inc": hour, "subject_id": "c", "event_type": name, "created_at": datetime(2021, 5, 1, hour)}
+            {
+                "auto_inc": hour,
+                "subject_id": "c",
+                "event_type": name,
+                "created_at": datetime(2021, 5, 1, hour),
+            }
             for name, hour in hours.items()
         ]
         add_file(tmp_path / "data", "announcement_events", events)
@@ -100,7 +107,8 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     query = start_volumes(stream_table(spark, data_dir, "announcements"), folder, every="1 second")
     try:
         query.processAllAvailable()
-        add_file(tmp_path / "data", "announcements", [{"news_type": 5, "pubdate": datetime(2021, 5, 1)}])
+        announcement = {"news_type": 5, "pubdate": datetime(2021, 5, 1)}
+        add_file(tmp_path / "data", "announcements", [announcement])
         query.processAllAvailable()
     finally:
         query.stop()

@@ -53,7 +53,8 @@ def test_the_replica_follows_the_source(spark, tmp_path):
     landed = [{"id": key, "event_type": "a", "dt": "20210101"} for key in (1, 2, 3, 4, 5)]
     replica.seed(frame(spark, "landed_events", landed))
 
-    assert replica.merge(source(e3="a\n", e5=None, e6="b")) == {"inserted": 1, "updated": 1, "deleted": 1}
+    counts = replica.merge(source(e3="a\n", e5=None, e6="b"))
+    assert counts == {"inserted": 1, "updated": 1, "deleted": 1}
     kept = [(key, "a", "kept") for key in (1, 2, 3)]
     assert state() == [*kept, (5, None, "updated"), (6, "b", "inserted")]
 
