@@ -50,12 +50,14 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
         announcements = read_table(spark, args.data, "announcements")
     listed = read_listed(spark, args.data, required=True)
     warehouse = Warehouse.under(spark, args.out)
-    run_day(args.run_date, events, announcements, listed, warehouse, not args.many_files)
+    options = {"single_file": not args.many_files, "export_listing_labels": args.listing_labels}
+    run_day(args.run_date, events, announcements, listed, warehouse, **options)
 
 
 def _rank(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rank each company's records, from CSV to CSV."""
-    rank_csv(spark, args.source, args.target, not args.many_files)
+    options = {"single_file": not args.many_files, "parse_dates": args.parse_dates}
+    rank_csv(spark, args.source, args.target, **options)
 
 
 def _tokenize(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,11 +111,13 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--out", required=True, help="folder of the landing, result and exports")
     daily.add_argument("--database", **database)
     daily.add_argument("--many-files", **many_files)
+    daily.add_argument("--listing-labels", action="store_true", help="label the CSV like the table")
 
     rank = command("rank", _rank)
     rank.add_argument("source", help="headered CSV file or folder")
     rank.add_argument("target", **target)
     rank.add_argument("--many-files", **many_files)
+    rank.add_argument("--parse-dates", action="store_true", help="compare dates, not their text")
 
     tokenize = command("tokenize", _tokenize)
     tokenize.add_argument("source", help="UTF-8 text file or folder")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 # A registration status that contains this word ("in existence") is live.
 LIVE_STATUS = "存续"
@@ -40,8 +39,3 @@ def any_date(text: str) -> Column:
 def score_value(text: str) -> Column:
     """A plain decimal number from 0 to 100."""
     return F.when(F.col(text).rlike(_SCORE), F.col(text).try_cast("double"))
-
-
-def whole_number(text: Column, data_type: DataType) -> Column:
-    """ASCII digits with an optional leading minus, if the number fits ``data_type``."""
-    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast(data_type))

@@ -10,7 +10,8 @@ PHRASE_DELIMITERS = "，。："
 
 # Tab, space, no-break space and ideographic space.
 _SPACES = "\t \u00a0\u3000"
-_SITE = r"(?i)\Ahttps?://([^/:?#]+)"
+_WEB_SCHEMES = ("http://", "https://")
+_HOST_ENDS = "/:?#"
 _ASCII_FORMS = "".join(map(chr, range(0x21, 0x7F)))
 _FULL_WIDTH_FORMS = "".join(map(chr, range(0xFF01, 0xFF5F)))
 
@@ -47,14 +48,22 @@ def normal_name(name: str) -> Column:
     )
 
 
-def has_site(url: str) -> Column:
-    """A row filter: the url is an http or https one that names a host."""
-    return F.col(url).rlike(_SITE)
+def url_host(url: str) -> Column:
+    """The host of an http or https url as it is written, perhaps empty; null for other text."""
+    after_scheme = (
+        F.when(F.lower(F.left(url, F.lit(len(scheme)))) == scheme, F.lit(len(scheme) + 1))
+        for scheme in _WEB_SCHEMES
+    )
+    host = F.substr(url, F.coalesce(*after_scheme))
+    for end in _HOST_ENDS:
+        host = F.substring_index(host, end, 1)
+    return host
 
 
-def url_host(url: str) -> Column:
-    """The host of an http or https url as it is written; empty for any other text."""
-    return F.regexp_extract(url, _SITE, 1)
+def names_that_hold(**conditions: Column) -> Column:
+    """The list of the names whose condition is true, in the order given."""
+    named = (F.when(condition, name).otherwise("") for name, condition in conditions.items())
+    return F.array_remove(F.array(*named), "")
 
 
 def list_text(items: str) -> Column:

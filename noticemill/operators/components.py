@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from noticemill.operators.links import both_directions
 from noticemill.operators.skew import lookup_join
 from noticemill.sources.scratch import stage
 
@@ -22,12 +23,6 @@ from noticemill.sources.scratch import stage
 _BATCHES_PER_MERGE = 100
 
 
-def both_directions(edges: DataFrame) -> DataFrame:
-    """Every (src, dst) edge together with its reverse."""
-    reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return edges.select(F.inline(F.array(F.struct("src", "dst"), reverse)))
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of the non-null (src, dst) text edges to a ``component``.
 

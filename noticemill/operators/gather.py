@@ -38,8 +38,7 @@ class Gather:
         light = self._group(hot.light(rows, self.keys), self.keys, F.collect_set, F.collect_list)
         if not hot:
             return light
-        share = F.pmod(F.xxhash64(self.distinct), hot.ways)
-        split = hot.heavy(rows, self.keys).withColumn(SALT, share)
+        split = hot.heavy(rows, self.keys).withColumn(SALT, hot.scatter(self.keys, self.distinct))
         shares = self._group(split, [*self.keys, SALT], F.collect_set, F.collect_list)
         return light.unionByName(self._group(shares, self.keys, _concatenated, _concatenated))
 

@@ -6,30 +6,39 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noticemill.operators.skew import SALT, find_hot_keys, shuffle_partitions
+from noticemill.operators.sizes import is_small, shuffle_partitions
+from noticemill.operators.skew import SALT, find_hot_keys
+
+
+def both_directions(links: DataFrame) -> DataFrame:
+    """Every (src, dst) link together with its reverse."""
+    reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return links.select(F.inline(F.array(F.struct("src", "dst"), reverse)))
 
 
 @contextmanager
 def following(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function that moves rows from their ``node`` along every (src, dst) link out of it.
 
-    The links are cached, partitioned and sorted by their start, so a step shuffles only the moving
-    rows. A hub's links are spread over all tasks. ``links`` should be a stored table, from which
-    Spark rebuilds any part of the cache that is lost.
+    Unless they are very few, the links are cached, partitioned and sorted by their start, so a step
+    shuffles only the moving rows. A hub's links are spread over all tasks. ``links`` should be a
+    stored table, from which Spark rebuilds any part of the cache that is lost.
     """
     hot = find_hot_keys(links, ["src"])
     keys = ["src", SALT] if hot else ["src"]
-    spread = links.withColumn(SALT, hot.scatter(["src"])) if hot else links
-    partitions = shuffle_partitions(links.sparkSession)
-    cached = spread.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+    if hot:
+        links = links.withColumn(SALT, hot.scatter(["src"], by="dst"))
+    if not is_small(links):
+        partitions = shuffle_partitions(links.sparkSession)
+        links = links.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
 
     def step(rows: DataFrame) -> DataFrame:
         leaving = rows.withColumnRenamed("node", "src")
         if hot:
             leaving = leaving.withColumn(SALT, F.explode(hot.salts(["src"])))
-        return cached.join(leaving, keys).drop(*keys).withColumnRenamed("dst", "node")
+        return links.join(leaving, keys).drop(*keys).withColumnRenamed("dst", "node")
 
     try:
         yield step
     finally:
-        cached.unpersist()
+        links.unpersist()

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noticemill.operators.skew import fits_broadcast, lookup_join
+from noticemill.operators.sizes import fits_broadcast, total_bytes
+from noticemill.operators.skew import lookup_join
 from noticemill.sources.scratch import stage
 
 # A name is looked up by as many of its first characters as the greatest of these that it has.
@@ -15,14 +16,14 @@ _BLOCK = 128
 
 
 def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """All pairs of names that differ by exactly one inserted, deleted or replaced code point.
+    """Join rows whose names differ by exactly one inserted, deleted or replaced code point.
 
-    Each side is one column of distinct, non-empty names, and is scanned more than once. Two such
-    names agree before and after the edit, so each name is keyed by what is left of it around every
-    possible edit. Only true matches share a key, however alike the names are, and the keys travel
-    as hashes, however long the names are.
+    Each side has distinct, non-empty names in its first column, and is scanned more than once. Two
+    such names agree before and after the edit, so each name is keyed by what is left of it around
+    every possible edit. Only true matches share a key, however alike the names are, and the keys
+    travel as hashes, however long the names are.
     """
-    (left_name,), (right_name,) = left.columns, right.columns
+    left_name, right_name = left.columns[0], right.columns[0]
     pairs = (
         _edit_keys(left, _lengths_near(right), "left")
         .join(_edit_keys(right, _lengths_near(left), "right"), "edit_key")
@@ -33,7 +34,7 @@ def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
         pairs.join(left, F.col("left_hash") == F.xxhash64(left_name))
         .join(right, F.col("right_hash") == F.xxhash64(right_name))
         .where(F.levenshtein(left_name, right_name, threshold=1) == 1)
-        .select(left_name, right_name)
+        .select(*left.columns, *right.columns)
     )
 
 
@@ -51,10 +52,12 @@ def _edit_keys(names: DataFrame, lengths: DataFrame, side: str) -> DataFrame:
     )
     before = F.substring(name, F.lit(1), F.shiftright("slot", 1))
     after = F.substring(name, F.shiftright(F.col("slot") + 1, 1) + 1, length)
-    return slots.select(
+    keys = slots.select(
         F.xxhash64(before, F.length(before), after).alias("edit_key"),
         F.xxhash64(name).alias(f"{side}_hash"),
     )
+    # Spark takes the keys to be as few as the names, and would broadcast far too many of them.
+    return keys.hint("merge")
 
 
 def text_windows(rows: DataFrame, text: str, widths: Sequence[int]) -> DataFrame:
@@ -88,7 +91,8 @@ def contained_names(
     """
     (name,) = names.columns
     anchored = names.withColumn("window", F.left(name, _anchor_width(F.length(name))))
-    stored = stage(anchored, "names", widths=F.collect_set(F.length("window")))
+    widths = F.collect_set(F.length("window"))
+    stored = stage(anchored, "names", widths=widths, size=total_bytes(anchored))
     beginnings = stored.rows.groupBy("window").agg(F.collect_set(F.length(name)).alias("lengths"))
     wanted = stored.rows.select(name)
     windows = text_windows(texts.select(*keys, text), text, stored.measured["widths"] or [1])
@@ -97,7 +101,7 @@ def contained_names(
         sized = hits.withColumn("length", F.explode("lengths"))
         return sized.select(*keys, F.substring(text, F.col("start"), F.col("length")).alias(name))
 
-    if fits_broadcast(stored.rows):
+    if fits_broadcast(stored.rows, stored.measured["size"]):
         hits = windows.join(F.broadcast(beginnings), "window")
         return cuts(hits).join(F.broadcast(wanted), name, "semi").select(*keys, name)
     # The positions are shuffled without their text, which is joined back to the hits alone.

@@ -1,54 +1,121 @@
-"""Breadth-first search from many origins at once."""
+"""Shortest distances from many origins at once.
+
+Only the newest finds move on at each step, and what arrives at a hub is cut down before it is
+shuffled.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noticemill.operators.components import both_directions
-from noticemill.operators.links import following
+from noticemill.operators.links import both_directions, following
 from noticemill.operators.ranking import top_per_group
+from noticemill.operators.skew import find_hot_keys, lookup_join
 from noticemill.sources.scratch import read_staged, stage
 
+_NEAREST_FIRST = ["hops", "origin"]
+
 
 def nearest_origin(ties: DataFrame, origins: DataFrame) -> DataFrame:
     """(node, origin, hops) for every node that undirected (src, dst) ties connect to an origin.
 
     ``origins`` holds distinct nodes. Equally near origins go to the least, and an origin is its
-    own nearest.
+    own nearest. The search is breadth-first, so each tie is followed once in either direction.
     """
-    return _search(both_directions(ties), origins, per_node=1, undirected=True)
+    links = stage(both_directions(ties).distinct(), "links")
+    start = _at_distance_zero(origins)
+    levels = [stage(start, "level", size=F.count("*"))]
+    with following(links.rows) as step:
+        while levels[-1].measured["size"]:
+            arrivals = step(levels[-1].rows).withColumn("hops", F.col("hops") + 1)
+            # Over undirected ties a search can only fall back to the last two distances.
+            offers = _marked(read_staged(levels[-2:]), arrivals)
+            found = top_per_group(offers, ["node"], _NEAREST_FIRST, 1).where("is_new")
+            levels.append(stage(found.select(start.columns), "level", size=F.count("*")))
+    links.discard()
+    return read_staged(levels)
 
 
 def nearest_other_origin(links: DataFrame, origins: DataFrame) -> DataFrame:
     """(node, origin, hops) for every node that (src, dst) links lead to from another origin.
 
-    Each node passes on its two nearest origins, so that one is left for an origin whose own name
-    comes back to it over a cycle.
+    This is made for hierarchies, where most nodes have one link into them and chains are long.
+    Such chains are skipped first, so the search runs only among the origins and the nodes where
+    several links meet, and one last join reaches all the others.
     """
-    reached = _search(links, origins, per_node=2, undirected=False)
-    others = reached.where(F.col("node") != F.col("origin"))
-    return top_per_group(others, ["node"], ["hops", "origin"], 1).drop("rk")
+    paths = _skip_chains(links, origins)
+    starts = paths.select(F.col("src").alias("dst")).distinct()
+    junctions = _two_nearest(lookup_join(paths, starts, ["dst"], "semi"), origins)
+    arrivals = lookup_join(paths, junctions.withColumnRenamed("node", "src"), ["src"], "inner")
+    others = arrivals.where(F.col("dst") != F.col("origin")).select(
+        F.col("dst").alias("node"), "origin", (F.col("hops") + F.col("length")).alias("hops")
+    )
+    return top_per_group(others, ["node"], _NEAREST_FIRST, 1).drop("rk")
+
+
+def _at_distance_zero(origins: DataFrame) -> DataFrame:
+    return origins.select("node", F.col("node").alias("origin"), F.lit(0).alias("hops"))
+
+
+def _marked(known: DataFrame, arrivals: DataFrame) -> DataFrame:
+    old, new = known.withColumn("is_new", F.lit(False)), arrivals.withColumn("is_new", F.lit(True))
+    return old.unionByName(new)
 
 
-def _search(links: DataFrame, origins: DataFrame, per_node: int, undirected: bool) -> DataFrame:
-    """The ``per_node`` nearest origins of each node, found one distance at a time.
+def _skip_chains(links: DataFrame, origins: DataFrame) -> DataFrame:
+    """(src, dst, length): each link, extended backward over relays until it starts at none.
 
-    Only the newest finds move on, so a link is followed at most ``per_node`` times in all, and
-    what arrives at a hub is cut down before it is shuffled.
+    A relay is a node that is no origin and has one link into it. Each pass doubles the stretch that
+    is skipped. When a pass finishes no path, the rest hang from rings of relays, which no origin
+    reaches.
     """
-    stored_links = stage(links.distinct(), "links")
-    start = origins.select("node", F.col("node").alias("origin"), F.lit(0).alias("hops"))
-    levels = [stage(start, "level", size=F.count("*"))]
-    with following(stored_links.rows) as step:
-        while levels[-1].measured["size"]:
-            hops = len(levels)
-            arrivals = step(levels[-1].rows).withColumn("hops", F.col("hops") + 1)
-            # Over undirected ties a search can only fall back to the last two distances.
-            known = read_staged(levels[-2:] if undirected else levels)
-            offers = known.unionByName(arrivals)
-            if per_node > 1:
-                offers = offers.groupBy("node", "origin").agg(F.min("hops").alias("hops"))
-            nearest = top_per_group(offers, ["node"], ["hops", "origin"], per_node)
-            found = nearest.where(F.col("hops") == hops).select(start.columns)
-            levels.append(stage(found, "level", size=F.count("*")))
-    stored_links.discard()
-    return read_staged(levels)
+    distinct = stage(links.distinct(), "links")
+    entered_once = distinct.rows.groupBy(F.col("dst").alias("node")).count().where("count = 1")
+    relays = stage(entered_once.join(origins, "node", "anti").select("node"), "relays")
+    marked = distinct.rows.withColumn("length", F.lit(1))
+    for end in ("src", "dst"):
+        flags = relays.rows.select(F.col("node").alias(end), F.lit(True).alias(f"{end}_relays"))
+        marked = lookup_join(marked, flags, [end], hot=find_hot_keys(distinct.rows, [end]))
+
+    unfinished = F.count_if("src_relays")
+    paths, before = stage(marked.fillna(False), "paths", open=unfinished), None
+    while paths.measured["open"] not in (0, before):
+        earlier = paths.rows.where("dst_relays").select(
+            F.col("dst").alias("src"), F.struct("src", "src_relays", "length").alias("earlier")
+        )
+        extended = lookup_join(paths.rows.where("src_relays"), earlier, ["src"], "inner").select(
+            "earlier.src",
+            "earlier.src_relays",
+            "dst",
+            "dst_relays",
+            (F.col("earlier.length") + F.col("length")).alias("length"),
+        )
+        longer = paths.rows.where(~F.col("src_relays")).unionByName(extended)
+        shorter, paths = paths, stage(longer, "paths", open=unfinished)
+        before = shorter.measured["open"]
+        shorter.discard()
+    return paths.rows.where(~F.col("src_relays")).select("src", "dst", "length")
+
+
+def _two_nearest(paths: DataFrame, origins: DataFrame) -> DataFrame:
+    """(node, origin, hops) for the two nearest origins of each node, over (src, dst, length) paths.
+
+    Two are kept so that one is left for an origin whose own name comes back to it over a cycle.
+    """
+    stored = stage(paths, "junction_paths")
+    start = _at_distance_zero(origins).withColumn("is_new", F.lit(True))
+    best, changed = start, True
+    # Doubling the distance makes room for the flag, so an equally near find does not count as new.
+    least = F.min(2 * F.col("hops") + F.col("is_new").cast("int"))
+    with following(stored.rows) as step:
+        while changed:
+            moved = step(best.where("is_new")).withColumn("hops", F.col("hops") + F.col("length"))
+            offers = (
+                _marked(best, moved.drop("length"))
+                .groupBy("node", "origin")
+                .agg(F.shiftright(least, 1).alias("hops"), (least % 2 == 1).alias("is_new"))
+            )
+            nearest = top_per_group(offers, ["node"], _NEAREST_FIRST, 2).drop("rk")
+            found = stage(nearest, "nearest", new=F.count_if("is_new"))
+            best, changed = found.rows, found.measured["new"]
+    stored.discard()
+    return best.drop("is_new")

@@ -4,55 +4,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noticemill.operators.links import following
-from noticemill.sources.scratch import Staged, stage
+from noticemill.operators.skew import find_hot_keys, lookup_join
+from noticemill.sources.scratch import stage
+
+# The name of an extra node, which holds the combined rank of all nodes without outgoing links.
+_POOL = ""
+# Lineage is cut after this many iterations, so a lost executor costs no more than these.
+_ITERATIONS_PER_QUERY = 5
 
 
 def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """(node, in_links, out_links, rank) after a fixed number of iterations from equal ranks.
 
-    Repeated (src, dst) links count once. A node without outgoing links shares its rank among all
-    nodes, so the ranks add up to 1. That share is summed while an iteration is being written, which
-    makes each iteration a single query.
+    Nodes are non-empty text, and repeated (src, dst) links count once. A sink, a node without
+    outgoing links, shares its rank among all nodes, so the ranks add up to 1. That share travels
+    over weighted links like any other, which makes an iteration one join and one sum.
     """
-    stored_links = stage(links.distinct(), "links")
+    distinct = stage(links.distinct(), "links")
+    is_sink = F.col("out_links") == 0
+    degrees = stage(_degrees(distinct.rows), "degrees", all=F.count("*"), sinks=F.count_if(is_sink))
+    node_count, sink_count = degrees.measured["all"] or 1, degrees.measured["sinks"]
+    weighted = stage(_weighted_links(distinct.rows, degrees.rows, node_count), "weights")
+    distinct.discard()
+
+    # Ranks are kept multiplied by the number of nodes, so they start at 1 per node.
+    members = F.when(F.col("node") == _POOL, float(sink_count)).otherwise(1.0)
+    nodes = weighted.rows.select(F.col("dst").alias("node")).distinct()
+    ranks, stored = nodes.withColumn("rank", members), None
+    updated = (1 - damping) * members + damping * F.sum(F.col("rank") * F.col("weight"))
+    with following(weighted.rows) as step:
+        for done in range(1, iterations + 1):
+            ranks = step(ranks).groupBy("node").agg(updated.alias("rank"))
+            if done % _ITERATIONS_PER_QUERY == 0 or done == iterations:
+                previous, stored = stored, stage(ranks, "ranks")
+                ranks = stored.rows
+                if previous:
+                    previous.discard()
+    return degrees.rows.join(ranks, "node").withColumn("rank", F.col("rank") / node_count)
+
+
+def _degrees(links: DataFrame) -> DataFrame:
     ends = F.array(
         F.struct(F.col("src").alias("node"), F.lit(True).alias("leaves")),
         F.struct(F.col("dst").alias("node"), F.lit(False).alias("leaves")),
     )
-    degrees = (
-        stored_links.rows.select(F.inline(ends))
-        .groupBy("node")
-        .agg(
-            F.count_if(~F.col("leaves")).alias("in_links"), F.count_if("leaves").alias("out_links")
-        )
+    arriving, leaving = F.count_if(~F.col("leaves")), F.count_if("leaves")
+    by_node = links.select(F.inline(ends)).groupBy("node")
+    return by_node.agg(arriving.alias("in_links"), leaving.alias("out_links"))
+
+
+def _weighted_links(links: DataFrame, degrees: DataFrame, node_count: int) -> DataFrame:
+    """(src, dst, weight): the pool links to every node, and receives whatever a sink receives."""
+    senders = degrees.where(F.col("out_links") > 0)
+    shares = senders.select(F.col("node").alias("src"), (1 / F.col("out_links")).alias("weight"))
+    targets = degrees.select(F.col("node").alias("dst"), (F.col("out_links") == 0).alias("to_sink"))
+    own = lookup_join(links, shares, ["src"], "inner")
+    own = lookup_join(own, targets, ["dst"], "inner", hot=find_hot_keys(links, ["dst"]))
+    pooled = targets.withColumns({"src": F.lit(_POOL), "weight": F.lit(1 / node_count)})
+    receivers = F.when(F.col("to_sink"), F.array("dst", F.lit(_POOL))).otherwise(F.array("dst"))
+    return (
+        own.unionByName(pooled)
+        .withColumn("dst", F.explode(receivers))
+        .groupBy("src", "dst")
+        .agg(F.sum("weight").alias("weight"))
     )
-    # Ranks are kept multiplied by the number of nodes, so they start at 1.
-    ranks = _store(degrees.withColumn("rank", F.lit(1.0)))
-    node_count = ranks.measured["nodes"] or 1
-
-    with following(stored_links.rows) as step:
-        for _ in range(iterations):
-            senders = ranks.rows.where(F.col("out_links") > 0)
-            share = (F.col("rank") / F.col("out_links")).alias("share")
-            shares = step(senders.select("node", share))
-            for_all = 1 - damping + damping * (ranks.measured["unlinked"] or 0.0) / node_count
-            received = F.coalesce(F.sum("share"), F.lit(0.0))
-            updated = (
-                ranks.rows.drop("rank")
-                .unionByName(shares, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(
-                    F.max("in_links").alias("in_links"),
-                    F.max("out_links").alias("out_links"),
-                    (for_all + damping * received).alias("rank"),
-                )
-            )
-            previous, ranks = ranks, _store(updated)
-            previous.discard()
-    stored_links.discard()
-    return ranks.rows.withColumn("rank", F.col("rank") / node_count)
-
-
-def _store(ranks: DataFrame) -> Staged:
-    unlinked = F.sum(F.when(F.col("out_links") == 0, F.col("rank")))
-    return stage(ranks, "ranks", nodes=F.count("*"), unlinked=unlinked)

@@ -8,30 +8,20 @@ sample and spread explicitly. Where there are none, every operator here gives th
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session settings: from how many rows a key is spread, and up to what size a table is broadcast.
-HOT_KEY_ROWS = "spark.noticemill.hotKeyRows"
-BROADCAST_BYTES = "spark.noticemill.broadcastBytes"
-_DEFAULT_HOT_KEY_ROWS = 50_000
-_DEFAULT_BROADCAST_BYTES = 32 * 1024**2
+from noticemill import settings
+from noticemill.operators.sizes import is_small, shuffle_partitions
 
 # A key that is not among this many heaviest holds less than a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
 # How often the sample is expected to show a key that is just heavy enough.
 _SAMPLE_HITS = 100
-# What a field takes in a row, not counting its text.
-_FIELD_BYTES = 8
 
 SALT = "_salt"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle is spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of the heavy values of some key, and how many ways each is spread.
@@ -58,13 +48,14 @@ class HotKeys:
         """The other rows, which have at most a thousand keys between them."""
         return rows.where(self.holds(keys))
 
-    def scatter(self, keys: Sequence[str]) -> Column:
-        """A row's salt: 0 for a light key, else taken from the partition that the row is in.
+    def scatter(self, keys: Sequence[str], by: str | None = None) -> Column:
+        """A row's salt: 0 for a light key, else taken from the hash of the column ``by``.
 
-        Unlike a hash of the row this also spreads exact copies, and unlike a random number it is
-        the same when a lost task runs again.
+        Without such a column it is taken from the partition that the row is in. That also spreads
+        exact copies, and unlike a random number it is the same when a lost task runs again.
         """
-        return F.when(self.holds(keys), F.spark_partition_id() % self.ways).otherwise(0)
+        source = F.xxhash64(by) if by else F.spark_partition_id()
+        return F.when(self.holds(keys), F.pmod(source, self.ways).cast("int")).otherwise(0)
 
     def salts(self, keys: Sequence[str]) -> Column:
         """Every salt that :meth:`scatter` may give to the rows of this row's key."""
@@ -74,7 +65,9 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Sample the key columns of ``rows``, which should be cheap to scan, for heavy values."""
     spark = rows.sparkSession
-    heavy = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    if is_small(rows):
+        return HotKeys(frozenset(), shuffle_partitions(spark))
+    heavy = settings.HOT_KEY_ROWS.of(spark)
     hits = min(heavy, _SAMPLE_HITS)
     heaviest = (
         rows.select(*keys)
@@ -132,16 +125,3 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 
     left, right = salted(left, hot_left, hot_right), salted(right, hot_right, hot_left)
     return left.join(right, [*keys, SALT]).drop(SALT)
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure flat ``rows`` and tell whether every executor may be sent a copy."""
-    allowed = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-    texts = (F.sum(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
-    sizes = rows.agg(F.count("*") * len(rows.columns) * _FIELD_BYTES, *texts).first()
-    return sum(size or 0 for size in sizes) <= allowed
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark ``rows`` for broadcast if their measured size allows; otherwise they are shuffled."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows

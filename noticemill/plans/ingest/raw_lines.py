@@ -1,50 +1,55 @@
 """Raw landing files: read them leniently, or judge each line and set the bad ones aside."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticemill.functions.labels import is_stock_news
-from noticemill.functions.records import whole_number
+from noticemill.operators.projection import with_computed
+from noticemill.session import side_by_side
 from noticemill.sources.dated import DatedTable, store_by_date
-from noticemill.sources.landing import FIELDS, field_text, split_line, typed_fields
-from noticemill.sources.schemas import BIGINT, INT
+from noticemill.sources.landing import FIELDS, split_lines, typed_field, typed_fields
 from noticemill.sources.tables import read_table
 from noticemill.sources.warehouse import output_dir
 
 
+def _typed(split: DataFrame) -> DataFrame:
+    return split.selectExpr("line_id", *typed_fields(), "dt")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One typed row per line. Missing and malformed fields are null; extra ones are ignored."""
-    split = lines.withColumn("fields", split_line("line_text"))
-    return split.select("line_id", *typed_fields("fields"), "dt")
+    return _typed(split_lines(lines))
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Give each line its ``field_count`` and the first ``reason`` to reject it, null if none."""
-    id_text = field_text("fields", "id")
-    news_type = whole_number(field_text("fields", "news_type"), INT)
-    reason = (
+def _first_flaw() -> Column:
+    is_bad_id = F.col("line_text").startswith("-") | F.expr(typed_field("id")).isNull()
+    return (
         F.when(F.size("fields") < len(FIELDS), "too_few_fields")
         .when(F.size("fields") > len(FIELDS), "too_many_fields")
-        .when(id_text.startswith("-") | whole_number(id_text, BIGINT).isNull(), "bad_id")
-        .when(is_stock_news(news_type), None)
+        .when(is_bad_id, "bad_id")
+        .when(is_stock_news(F.expr(typed_field("news_type"))), None)
         .otherwise("bad_news_type")
     )
-    return lines.withColumn("fields", split_line("line_text")).select(
-        "line_id", "dt", reason.alias("reason"), F.size("fields").alias("field_count"), "line_text"
+
+
+def judge_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sound lines as typed rows, and the others with the first ``reason`` to reject them."""
+    judged = with_computed(split_lines(lines), reason=_first_flaw())
+    flawed = judged.where(F.col("reason").isNotNull()).select(
+        "line_id", "dt", "reason", F.size("fields").alias("field_count"), "line_text"
     )
+    return _typed(judged.where(F.col("reason").isNull())), flawed
 
 
 def quarantine_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Store ``accepted`` rows, the ``quarantine`` and their ``counts``; return the rejects."""
     spark = lines.sparkSession
-    judged = judge_lines(lines)
-    good = parse_lines(judged.where(F.col("reason").isNull()))
-    accepted = DatedTable(spark, f"{folder}/accepted", good.schema)
-    quarantine = DatedTable(spark, f"{folder}/quarantine", judged.schema)
-    written = {
-        accepted: accepted.replace_dates(good),
-        quarantine: quarantine.replace_dates(judged.where(F.col("reason").isNotNull())),
-    }
+    sound, flawed = judge_lines(lines)
+    accepted = DatedTable(spark, f"{folder}/accepted", sound.schema)
+    quarantine = DatedTable(spark, f"{folder}/quarantine", flawed.schema)
+    rows = {accepted: sound, quarantine: flawed}
+    replaced = side_by_side(spark, lambda table: table.replace_dates(rows[table]), rows)
+    written = dict(zip(rows, replaced))
     # A date whose lines now all fall on one side must not keep an earlier run's rows on the other.
     judged_dates = {*written[accepted], *written[quarantine]}
     for table, dates in written.items():

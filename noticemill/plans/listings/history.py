@@ -35,6 +35,25 @@ def listing_periods(market: str, listed: DataFrame, snapshots: list[str]) -> Dat
     return runs.withColumn("market", F.lit(market)).select(_PERIODS.names)
 
 
+def _continued(stored: DataFrame, added: DataFrame, first_new: str) -> DataFrame:
+    """All periods: an open stored one goes on in one added from ``first_new``, or ends there."""
+    closed = stored.withColumns(
+        {
+            "period": F.when(F.col("valid_to").isNull(), first_new).otherwise(F.col("valid_from")),
+            "valid_to": F.coalesce("valid_to", F.lit(first_new)),
+        }
+    )
+    return (
+        closed.unionByName(added.withColumn("period", F.col("valid_from")))
+        .groupBy("market", "company_name", "period")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by("valid_to", "valid_from").alias("valid_to"),
+            F.sum("snapshot_count").cast("int").alias("snapshot_count"),
+        )
+    )
+
+
 class ListingHistory:
     """The stored periods of all markets, advanced by each new snapshot."""
 
@@ -45,44 +64,30 @@ class ListingHistory:
         """The periods."""
         return self.table.read()
 
-    def apply(self, market: str, listed: DataFrame, snapshots: list[str]) -> None:
-        """Close, extend and open periods from those of ``snapshots`` that are not applied yet."""
-        applied = self.table.version.notes.get(market, [])
-        new = sorted(set(snapshots).difference(applied))
+    def snapshots(self, market: str) -> list[str]:
+        """The snapshots of a market that are applied, in order."""
+        return self.table.version.notes.get(market, [])
+
+    def apply(self, market: str, listed: DataFrame) -> None:
+        """Close, extend and open periods from the snapshots in ``listed`` that are new."""
+        applied = self.snapshots(market)
+        new = dates_of(listed, besides=applied)
         if not new:
             return
-        if applied and new[0] < applied[-1]:
-            raise ValueError(f"snapshot {new[0]} of market {market} is older than {applied[-1]}")
-
-        # A stored period that is still open meets a new one that starts with the first snapshot.
-        still_open = F.col("valid_to").isNull()
-        stored = self.table.read([market]).withColumns(
-            {
-                "period": F.when(still_open, new[0]).otherwise(F.col("valid_from")),
-                "valid_to": F.coalesce("valid_to", F.lit(new[0])),
-            }
-        )
-        added = listing_periods(market, listed, new).withColumn("period", F.col("valid_from"))
-        periods = (
-            stored.unionByName(added)
-            .groupBy("market", "company_name", "period")
-            .agg(
-                F.min("valid_from").alias("valid_from"),
-                F.max_by("valid_to", "valid_from").alias("valid_to"),
-                F.sum("snapshot_count").cast("int").alias("snapshot_count"),
-            )
-        )
+        periods = listing_periods(market, listed, new)
+        if applied:
+            if new[0] < applied[-1]:
+                raise ValueError(f"snapshot {new[0]} of {market} is older than {applied[-1]}")
+            periods = _continued(self.table.read([market]), periods, new[0])
         self.table.commit(periods, [market], **{market: applied + new})
 
 
 def listing_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the periods that show when each company joined and left each market's list.
 
-    Any backlog of snapshots is applied in one pass, and then the newest as in a weekly run.
+    Only the snapshots that are new since the last run are read, in one pass however many they are.
     """
     history = ListingHistory(spark, f"{output_dir(spark, out_dir)}/listing_history")
     for market, listed in read_snapshots(spark, data_dir).items():
-        snapshots = dates_of(listed)
-        history.apply(market, listed, snapshots[:-1])
-        history.apply(market, listed, snapshots[-1:])
+        history.apply(market, listed)
     return history.read()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from noticemill.functions.labels import listing_label
 from noticemill.operators.skew import HotKeys, lookup_join
+from noticemill.session import side_by_side
 from noticemill.sources.tables import read_newest, read_table
 
 # Each market's code and the table of its snapshots.
@@ -18,19 +19,25 @@ def read_snapshots(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def newest_lists(spark: SparkSession, data_dir: str, required: bool = False) -> DataFrame:
     """(company_name, market) of both lists, each at its own newest snapshot, repeats kept."""
-    a_shares, hong_kong = (
-        read_newest(spark, data_dir, table, required).select(
-            "company_name", F.lit(market).alias("market")
-        )
-        for market, table in MARKET_TABLES.items()
-    )
+
+    def newest(market: str) -> DataFrame:
+        snapshot = read_newest(spark, data_dir, MARKET_TABLES[market], required)
+        return snapshot.select("company_name", F.lit(market).alias("market"))
+
+    a_shares, hong_kong = side_by_side(spark, newest, MARKET_TABLES)
     return a_shares.union(hong_kong)
 
 
+def market_flags() -> list[Column]:
+    """Aggregates: ``in_a`` and ``in_h`` tell whether some row has that ``market``; never null."""
+    market = F.col("market")
+    return [F.bool_or(market.eqNullSafe(code)).alias(f"in_{code}") for code in MARKET_TABLES]
+
+
 def listed_companies(lists: DataFrame) -> DataFrame:
     """One (company_name, in_a, in_h) row per non-null name, so that a join cannot repeat rows."""
-    flags = (F.bool_or(F.col("market") == code).alias(f"in_{code}") for code in MARKET_TABLES)
-    return lists.where(F.col("company_name").isNotNull()).groupBy("company_name").agg(*flags)
+    named = lists.where(F.col("company_name").isNotNull())
+    return named.groupBy("company_name").agg(*market_flags())
 
 
 def read_listed(spark: SparkSession, data_dir: str, required: bool = False) -> DataFrame:

@@ -1,6 +1,6 @@
 """Where labelling by exact company name goes wrong, and which listed company was meant."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from noticemill.functions.dates import greatest_dt, least_dt
@@ -9,7 +9,7 @@ from noticemill.functions.text import normal_name, present
 from noticemill.operators.matching import one_edit_pairs
 from noticemill.operators.ranking import number_rows
 from noticemill.operators.skew import balanced_join, find_hot_keys
-from noticemill.plans.listings.lists import MARKET_TABLES, read_listed
+from noticemill.plans.listings.lists import MARKET_TABLES, market_flags, newest_lists, read_listed
 from noticemill.sources.scratch import materialize
 from noticemill.sources.tables import read_table
 
@@ -22,11 +22,22 @@ def _usage(landed: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _unmatched_names(landed: DataFrame, listed: DataFrame) -> DataFrame:
-    """(event_subject, row_count) of the subjects that equal no listed name, computed once."""
-    subjects = _usage(landed.where(present("event_subject")), "event_subject")
-    unmatched = subjects.join(listed, F.col("event_subject") == F.col("company_name"), "anti")
-    return materialize(unmatched.select("event_subject", "row_count"), "unmatched")
+def _unmatched_and_listed(landed: DataFrame, lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(event_subject, row_count) of the subjects that equal no listed name, and the listed names.
+
+    Both come from one aggregate over all names, which is stored because matching reads it again.
+    """
+    subjects = landed.select(F.col("event_subject").alias("company_name"))
+    names = materialize(
+        subjects.unionByName(lists, allowMissingColumns=True)
+        .where(present("company_name"))
+        .groupBy("company_name")
+        .agg(F.count("*").alias("row_count"), *market_flags()),
+        "names",
+    )
+    is_listed = F.col("in_a") | F.col("in_h")
+    unmatched = names.where(~is_listed).withColumnRenamed("company_name", "event_subject")
+    return unmatched.select("event_subject", "row_count"), names.where(is_listed).drop("row_count")
 
 
 def unconfirmed_markets(landed: DataFrame, listed: DataFrame) -> DataFrame:
@@ -42,9 +53,9 @@ def unconfirmed_markets(landed: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def normal_form_matches(landed: DataFrame, listed: DataFrame) -> DataFrame:
+def normal_form_matches(landed: DataFrame, lists: DataFrame) -> DataFrame:
     """Unmatched subjects with each listed name that has the same non-empty normal form."""
-    unmatched = _unmatched_names(landed, listed)
+    unmatched, listed = _unmatched_and_listed(landed, lists)
     subjects = unmatched.withColumn("normal_name", normal_name("event_subject"))
     markets = F.concat_ws(",", *(F.when(F.col(f"in_{market}"), market) for market in MARKET_TABLES))
     names = listed.select(
@@ -54,15 +65,12 @@ def normal_form_matches(landed: DataFrame, listed: DataFrame) -> DataFrame:
     return pairs.select("event_subject", "company_name", "normal_name", "markets", "row_count")
 
 
-def one_typo_matches(landed: DataFrame, listed: DataFrame) -> DataFrame:
+def one_typo_matches(landed: DataFrame, lists: DataFrame) -> DataFrame:
     """Unmatched subjects with each listed name that is one character away."""
-    subjects = _unmatched_names(landed, listed)
-    names = listed.where(present("company_name")).select("company_name")
-    pairs = materialize(one_edit_pairs(subjects.select("event_subject"), names), "near_names")
-    candidates = pairs.groupBy("event_subject").agg(F.count("*").alias("candidate_count"))
-    return pairs.join(candidates.join(subjects, "event_subject"), "event_subject").select(
-        "event_subject", "company_name", "candidate_count", "row_count"
-    )
+    unmatched, listed = _unmatched_and_listed(landed, lists)
+    pairs = one_edit_pairs(unmatched, listed.select("company_name"))
+    candidates = F.count("*").over(Window.partitionBy("event_subject")).alias("candidate_count")
+    return pairs.select("event_subject", "company_name", candidates, "row_count")
 
 
 def names_by_company(landed: DataFrame) -> DataFrame:
@@ -84,13 +92,13 @@ def listing_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed companies missed only because of spaces, letter case or full-width characters."""
     landed = read_table(spark, data_dir, "landed_events")
-    return normal_form_matches(landed, read_listed(spark, data_dir))
+    return normal_form_matches(landed, newest_lists(spark, data_dir))
 
 
 def listing_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed companies that an event subject misses by one mistyped character."""
     landed = read_table(spark, data_dir, "landed_events")
-    return one_typo_matches(landed, read_listed(spark, data_dir))
+    return one_typo_matches(landed, newest_lists(spark, data_dir))
 
 
 def company_name_history(spark: SparkSession, data_dir: str) -> DataFrame:

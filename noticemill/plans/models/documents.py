@@ -5,11 +5,14 @@ Models choose a vocabulary of bounded size from counts first. Only its terms are
 however long an announcement is, its set cannot outgrow the vocabulary.
 """
 
+import json
+
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noticemill.operators.matching import text_windows
+from noticemill.operators.sizes import on_every_core
 from noticemill.plans.text.phrases import phrases
 from noticemill.plans.vocabulary import of_types
 
@@ -31,7 +34,11 @@ def term_occurrences(lines: DataFrame) -> DataFrame:
 
 def term_sets(lines: DataFrame, terms: list[str]) -> DataFrame:
     """(news_id, terms) with those of ``terms`` that an announcement holds, perhaps none."""
-    found = term_occurrences(lines).where(F.col("term").isin(terms)).select("news_id", "term")
+    # As one JSON literal, since each of thousands of separate ones would cost calls into the JVM.
+    listed = F.explode(F.from_json(F.lit(json.dumps(terms)), "array<string>")).alias("term")
+    wanted = F.broadcast(lines.sparkSession.range(1, numPartitions=1).select(listed))
+    occurrences = term_occurrences(on_every_core(lines))
+    found = occurrences.join(wanted, "term", "semi").select("news_id", "term")
     with_empty = found.unionByName(lines.select("news_id"), allowMissingColumns=True)
     return with_empty.groupBy("news_id").agg(F.collect_set("term").alias("terms"))
 

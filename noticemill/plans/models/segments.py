@@ -1,6 +1,6 @@
 """Peer groups of companies with a similar mix of event types, by k-means."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from noticemill.functions.text import present
 from noticemill.plans.results.grouping import EVENT_KEY
 from noticemill.plans.vocabulary import type_names
+from noticemill.session import side_by_side
 from noticemill.sources.scratch import stage
 from noticemill.sources.tables import read_table
 
@@ -28,6 +29,14 @@ def event_profiles(landed: DataFrame, types: list[str], least_events: int) -> Da
     )
 
 
+def _best_fit(vectors: DataFrame, segments: int, attempts: int) -> KMeansModel:
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, predictionCol="segment", seed=seed).fit(vectors)
+
+    fits = side_by_side(vectors.sparkSession, fit, range(attempts))
+    return min(fits, key=lambda model: model.summary.trainingCost)
+
+
 def segment_companies(
     landed: DataFrame,
     vocabulary: DataFrame,
@@ -44,11 +53,7 @@ def segment_companies(
     placed = profiles.rows.withColumn("segment", F.lit(0))
     if profiles.measured["size"]:
         vectors = profiles.rows.withColumn("features", array_to_vector(F.col("profile")))
-        fits = (
-            KMeans(k=segments, predictionCol="segment", seed=seed).fit(vectors)
-            for seed in range(attempts)
-        )
-        placed = min(fits, key=lambda model: model.summary.trainingCost).transform(vectors)
+        placed = _best_fit(vectors, segments, attempts).transform(vectors)
 
     mean_profile = F.array(*(F.avg(F.col("profile")[index]) for index in range(len(types))))
     centres = placed.groupBy("segment").agg(mean_profile.alias("centre"))

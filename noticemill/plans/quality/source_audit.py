@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from noticemill.functions.dates import cutoff_of, run_dt, seconds_between
 from noticemill.functions.labels import is_stock_news
+from noticemill.functions.text import names_that_hold
 from noticemill.operators.skew import lookup_join
 from noticemill.plans.ingest.pull import pair_with_announcements, stock_announcements
 from noticemill.sources.tables import read_table
@@ -68,22 +69,25 @@ def pull_outcomes(events: DataFrame, announcements: DataFrame) -> DataFrame:
 
 
 def repeated_announcements(announcements: DataFrame) -> DataFrame:
-    """Each news_id with several rows, and the columns in which those rows disagree."""
+    """Each news_id with several rows, and the columns in which those rows disagree.
+
+    Few ids are repeated, so they are found by a plain count before any text is compared.
+    """
 
     def differs(name: str) -> Column:
         some_null = F.count(name).between(1, F.count("*") - 1)
         return some_null | (F.min(name) != F.max(name))
 
     identified = announcements.where(F.col("news_id").isNotNull())
-    versions = identified.groupBy("news_id", *_COMPARED).count()
-    differing = F.array_compact(F.array(*(F.when(differs(name), name) for name in _COMPARED)))
-    summary = versions.groupBy("news_id").agg(
+    repeated = identified.groupBy("news_id").count().where(F.col("count") > 1).drop("count")
+    copies = lookup_join(identified, repeated, ["news_id"], "semi")
+    versions = copies.groupBy("news_id", *_COMPARED).count()
+    return versions.groupBy("news_id").agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("version_count"),
-        differing.alias("differing"),
+        names_that_hold(**{name: differs(name) for name in _COMPARED}).alias("differing"),
         F.size(F.collect_set(run_dt("pubdate"))).cast("bigint").alias("run_dates"),
     )
-    return summary.where(F.col("row_count") > 1)
 
 
 def _source_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -25,13 +25,18 @@ def run_day(
     announcements: DataFrame,
     listed: DataFrame,
     warehouse: Warehouse,
+    *,
     single_file: bool = True,
+    export_listing_labels: bool = False,
 ) -> int:
     """Land, group, label, store and export one run date; return the number of exported events.
 
     Every stage replaces its own output for the date, so after a failure the job is simply run
     again. The manifest is withdrawn before the export is touched and written after it, so whoever
     delivers the file can wait for the manifest alone.
+
+    The table labels a company by the lists. The export labels it by its announcement's news type,
+    unless ``export_listing_labels`` asks for the table's labels.
     """
     dt = to_dt(run_date)
     land_window(warehouse.landing, events, announcements, run_date)
@@ -41,7 +46,8 @@ def run_day(
 
     if dt in warehouse.manifests.dates():
         warehouse.manifests.clear_date(dt)
-    write_export(grouped.rows, warehouse.export_folder(dt), single_file)
+    exported = warehouse.results.read([dt]) if export_listing_labels else grouped.rows
+    write_export(exported, warehouse.export_folder(dt), single_file)
     grouped.discard()
 
     row_count = grouped.measured["row_count"]

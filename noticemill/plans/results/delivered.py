@@ -3,64 +3,57 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticemill.functions.csv_text import csv_fields, csv_records, csv_value
+from noticemill.functions.csv_text import csv_fields, csv_value
 from noticemill.functions.text import parse_list
+from noticemill.operators.projection import with_computed
 from noticemill.plans.results.export import with_notice
 from noticemill.plans.results.grouping import CORE_COLUMNS
 from noticemill.sources.dated import store_by_date
+from noticemill.sources.exports import read_export_records
 from noticemill.sources.schemas import EXPORT_HEADERS, RESULT_LISTS
-from noticemill.sources.tables import read_table
 from noticemill.sources.warehouse import Warehouse, output_dir
 
 
-def _records(export_files: DataFrame) -> DataFrame:
-    """Each file's records as ``fields``, numbered from its header's 0. Empty files give null."""
-    numbered = F.posexplode_outer(csv_records("csv_text")).alias("number", "record")
-    records = export_files.select("file_id", "dt", numbered)
-    return records.withColumn("fields", csv_fields("record"))
+def _split(records: DataFrame) -> DataFrame:
+    """Add each record's ``fields`` and whether it is ``skipped``; null for a file's own row."""
+    has_too_many = F.when(F.col("record").isNotNull(), F.size("fields") > len(EXPORT_HEADERS))
+    return with_computed(records, fields=csv_fields("record")).withColumn("skipped", has_too_many)
 
 
-def _has_too_many_fields() -> Column:
-    return F.size("fields") > len(EXPORT_HEADERS)
-
-
-def count_records(export_files: DataFrame) -> DataFrame:
+def count_records(records: DataFrame) -> DataFrame:
     """Each date's manifest. Records with too many fields are skipped; short ones count."""
-    is_data = F.col("number") > 0
+    skipped = F.col("skipped")
     counts = (
-        _records(export_files)
-        .select("dt", F.when(is_data, _has_too_many_fields()).alias("skipped"))
+        _split(records)
         .groupBy("dt")
         .agg(
-            F.count_if(F.col("skipped").isNull()).alias("file_count"),
-            F.count_if(~F.col("skipped")).alias("row_count"),
-            F.count_if("skipped").alias("skipped_count"),
+            F.count_if(skipped.isNull()).alias("file_count"),
+            F.count_if(~skipped).alias("row_count"),
+            F.count_if(skipped).alias("skipped_count"),
         )
     )
     return with_notice(counts)
 
 
-def parse_records(export_files: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame) -> DataFrame:
     """The countable records as event rows, with their lists restored and empty fields null."""
 
     def column(name: str) -> Column:
-        value = csv_value(F.get("fields", list(EXPORT_HEADERS).index(name)))
-        return value.alias(name)
+        return csv_value(F.get("fields", list(EXPORT_HEADERS).index(name))).alias(name)
 
-    records = _records(export_files).where((F.col("number") > 0) & ~_has_too_many_fields())
     exported = (column(name) for name in CORE_COLUMNS if name != "dt")
-    values = records.select("file_id", "dt", *exported)
+    values = _split(records).where(~F.col("skipped")).select("file_id", "dt", *exported)
     return values.withColumns({name: parse_list(F.col(name)) for name in RESULT_LISTS})
 
 
 def export_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the records of the delivered exports and store each date's hand-off notice."""
     manifests = Warehouse.under(spark, out_dir).manifests
-    counted = count_records(read_table(spark, data_dir, "export_files"))
+    counted = count_records(read_export_records(spark, data_dir))
     return manifests.read(manifests.replace_dates(counted))
 
 
 def export_reimport(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the delivered exports back into a typed table partitioned by date."""
-    events = parse_records(read_table(spark, data_dir, "export_files"))
+    events = parse_records(read_export_records(spark, data_dir))
     return store_by_date(events, f"{output_dir(spark, out_dir)}/reimported_events")

@@ -33,13 +33,16 @@ class EventHistory:
         """The history."""
         return self.table.read()
 
+    def dates(self) -> list[str]:
+        """The dates that are merged."""
+        return self.table.version.notes.get("dates", [])
+
     def merge(self, landed: DataFrame, dates: Iterable[str]) -> None:
         """Add some dates of ``landed``, in any order, reading no others.
 
         The merged dates are committed together with the rows, so none is ever counted twice.
         """
-        merged = self.table.version.notes.get("dates", [])
-        new = sorted(set(dates).difference(merged))
+        new = sorted(set(dates).difference(self.dates()))
         if not new:
             return
         days = (
@@ -60,7 +63,7 @@ class EventHistory:
                 F.min("first_id").alias("first_id"),
             )
         )
-        self.table.commit(history, dates=sorted(merged + new))
+        self.table.commit(history, dates=sorted(self.dates() + new))
 
 
 def fresh_events(landed: DataFrame, dt: str | None, quiet_days: int = 7) -> DataFrame:
@@ -82,8 +85,8 @@ def event_history_upsert(
     Any backlog of dates is merged in one pass, and then the newest as in a daily run.
     """
     landed = read_table(spark, data_dir, "landed_events")
-    dates = dates_of(landed)
     history = EventHistory(spark, f"{output_dir(spark, out_dir)}/event_history")
+    dates = dates_of(landed, besides=history.dates())
     history.merge(landed, dates[:-1])
     history.merge(landed, dates[-1:])
     return history.read()

@@ -12,6 +12,7 @@ from noticemill.operators.skew import find_hot_keys, lookup_join
 from noticemill.plans.listings.history import listing_periods
 from noticemill.plans.listings.lists import read_listed, read_snapshots, with_listing_label
 from noticemill.plans.results.grouping import CORE_COLUMNS, group_events
+from noticemill.session import side_by_side
 from noticemill.sources.tables import dates_of, read_newest, read_table
 from noticemill.sources.warehouse import Warehouse
 
@@ -31,9 +32,11 @@ def results_as_of_each_date(landed: DataFrame, snapshots: Mapping[str, DataFrame
     A company's snapshots are first reduced to its few listing periods, so that all dates and both
     markets need a single join by name.
     """
-    a_shares, hong_kong = (
-        listing_periods(market, listed, dates_of(listed)) for market, listed in snapshots.items()
-    )
+
+    def periods_of(market: str) -> DataFrame:
+        return listing_periods(market, snapshots[market], dates_of(snapshots[market]))
+
+    a_shares, hong_kong = side_by_side(landed.sparkSession, periods_of, snapshots)
     periods = (
         a_shares.union(hong_kong)
         .groupBy(F.col("company_name").alias("event_subject"))

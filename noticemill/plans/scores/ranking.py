@@ -1,12 +1,13 @@
 """Which of a company's records to believe: live ones first, then the most recently published.
 
 Publication dates are compared as the text that they arrive in, which orders ISO dates correctly.
+The ranking can parse them instead, for records that mix several ways of writing a date.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticemill.functions.records import is_live
+from noticemill.functions.records import any_date, is_live
 from noticemill.functions.text import present
 from noticemill.operators.ranking import number_rows
 from noticemill.sources.csv_files import read_csv, write_csv
@@ -18,18 +19,28 @@ from noticemill.sources.warehouse import output_dir
 RECORD_COLUMNS = ["qiye_id", "qiye_status", "pub_date", "score"]
 
 
-def rank_records(records: DataFrame) -> DataFrame:
+def rank_records(records: DataFrame, parse_dates: bool = False) -> DataFrame:
     """Every record with ``rk``, its number within its company. Empty text counts as null."""
     cleaned = records.select([F.nullif(name, F.lit("")).alias(name) for name in RECORD_COLUMNS])
-    ranked = number_rows(cleaned, ["qiye_id"], [is_live().desc(), F.desc_nulls_last("pub_date")])
+    published = any_date("pub_date") if parse_dates else F.col("pub_date")
+    # A sort on expressions would evaluate them again for every comparison.
+    keyed = cleaned.withColumns({"is_live": is_live(), "published": published})
+    ranked = number_rows(keyed, ["qiye_id"], [F.desc("is_live"), F.desc_nulls_last("published")])
     return ranked.select(*RECORD_COLUMNS, F.col("position").alias("rk"))
 
 
-def rank_csv(spark: SparkSession, source: str, target: str, single_file: bool = True) -> DataFrame:
+def rank_csv(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    *,
+    single_file: bool = True,
+    parse_dates: bool = False,
+) -> DataFrame:
     """Rank the records of headered CSV files into the new folder ``target``; read them back."""
     # CSV is parsed once; the ranking then samples and scans a copy that can be split and pruned.
     records = stage(read_csv(spark, source).select(RECORD_COLUMNS), "records")
-    write_csv(rank_records(records.rows), target, single_file)
+    write_csv(rank_records(records.rows, parse_dates), target, single_file)
     records.discard()
     written = read_csv(spark, target, [*RECORD_COLUMNS, "rk"])
     return written.withColumn("rk", F.col("rk").cast("int"))

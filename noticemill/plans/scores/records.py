@@ -4,20 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticemill.functions.records import any_date, is_live, iso_date, score_value
-from noticemill.functions.text import present
+from noticemill.functions.text import names_that_hold, present
+from noticemill.operators.projection import with_computed
 from noticemill.sources.tables import read_table
 from noticemill.sources.warehouse import output_dir
 
 
 def scored_records(scores: DataFrame) -> DataFrame:
     """(qiye_id, record_date, is_live, score) of records with an id, ISO date and valid score."""
-    typed = scores.where(present("qiye_id")).select(
-        "qiye_id",
-        iso_date("pub_date").alias("record_date"),
-        is_live().alias("is_live"),
-        score_value("score").alias("score"),
+    identified = scores.where(present("qiye_id"))
+    typed = with_computed(identified, record_date=iso_date("pub_date"), score=score_value("score"))
+    return typed.select("qiye_id", "record_date", is_live().alias("is_live"), "score").dropna(
+        subset=["record_date", "score"]
     )
-    return typed.dropna()
 
 
 def daily_scores(scores: DataFrame) -> DataFrame:
@@ -35,9 +34,9 @@ def daily_scores(scores: DataFrame) -> DataFrame:
 
 def daily_status(scores: DataFrame) -> DataFrame:
     """Per company and ISO date with a stated status: whether any, and all, records are live."""
+    stated = scores.where(present("qiye_id", "qiye_status"))
     return (
-        scores.where(present("qiye_id", "qiye_status"))
-        .withColumn("record_date", iso_date("pub_date"))
+        with_computed(stated, record_date=iso_date("pub_date"))
         .dropna(subset="record_date")
         .groupBy("qiye_id", "record_date")
         .agg(F.bool_or(is_live()).alias("is_live"), F.bool_and(is_live()).alias("all_live"))
@@ -53,12 +52,12 @@ def check_records(scores: DataFrame) -> DataFrame:
             "score_value": score_value("score"),
         }
     )
-    problems = F.array(
-        F.when(~present("qiye_id"), "no_id"),
-        F.when(F.col("record_date").isNull(), "bad_date"),
-        F.when(F.col("score_value").isNull(), "bad_score"),
+    problems = names_that_hold(
+        no_id=~present("qiye_id"),
+        bad_date=F.col("record_date").isNull(),
+        bad_score=F.col("score_value").isNull(),
     )
-    return typed.withColumn("problems", F.array_compact(problems))
+    return typed.withColumn("problems", problems)
 
 
 def score_csv_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from noticemill.functions.text import present
 from noticemill.operators.matching import contained_names
+from noticemill.operators.sizes import on_every_core
 from noticemill.plans.listings.lists import read_listed
 from noticemill.sources.tables import read_table
 
@@ -13,7 +14,7 @@ def find_mentions(lines: DataFrame, listed: DataFrame, events: DataFrame) -> Dat
     """Each announcement with every listed name in its lines, and whether an event names it too."""
     names = listed.where(present("company_name")).select("company_name")
     mentions = (
-        contained_names(lines, ["news_id", "line_no"], "line_text", names)
+        contained_names(on_every_core(lines), ["news_id", "line_no"], "line_text", names)
         .groupBy("news_id", "company_name")
         .agg(
             F.count_distinct("line_no").alias("line_count"), F.min("line_no").alias("first_line_no")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticemill.functions.dates import dt_day
-from noticemill.functions.text import ascii_lower, has_site, present, url_host
+from noticemill.functions.text import ascii_lower, present, url_host
+from noticemill.operators.projection import with_computed
 from noticemill.operators.ranking import top_per_group
 from noticemill.plans.results.grouping import EVENT_KEY
 from noticemill.sources.scratch import stage
@@ -31,23 +32,24 @@ def most_reported(landed: DataFrame, per_day: int = 20) -> DataFrame:
 
 def site_shares(landed: DataFrame) -> DataFrame:
     """Each web site's links and events, the events that it alone has, and its share of all."""
-    hosts = landed.where(has_site("url")).withColumn("host", url_host("url"))
+    hosts = with_computed(landed, host=url_host("url")).where(present("host"))
     links = hosts.withColumn("site", ascii_lower(F.col("host")))
     sightings = links.select(*EVENT_KEY, "site").distinct()
-    by_site = sightings.groupBy("site").agg(F.count("*").alias("event_count"))
-    # Events with several sites fall under a null site here, so the counts add up to all events.
-    sole = (
-        sightings.groupBy(*EVENT_KEY)
-        .agg(F.when(F.count("*") == 1, F.max("site")).alias("site"))
-        .groupBy("site")
-        .agg(F.count("*").alias("sole_count"))
+    # Events with several sites fall under a null site here, so their counts add up to all events.
+    only_site = F.when(F.count("*") == 1, F.max("site")).alias("site")
+    counted = {
+        "url_count": links.select("site", "url").distinct(),
+        "event_count": sightings,
+        "sole_count": sightings.groupBy(*EVENT_KEY).agg(only_site),
+    }
+    urls, events, sole_events = (
+        rows.select("site", F.lit(name).alias("counted")) for name, rows in counted.items()
     )
-    urls = links.groupBy("site").agg(F.count_distinct("url").alias("url_count"))
-    counts = stage(
-        urls.join(by_site, "site").join(sole, "site", "full"), "sites", events=F.sum("sole_count")
-    )
-    share = F.col("event_count") / F.lit(counts.measured["events"])
-    return counts.rows.where(F.col("site").isNotNull()).fillna(0).withColumn("event_share", share)
+    tallies = (F.count_if(F.col("counted") == name).alias(name) for name in counted)
+    by_site = urls.union(events).union(sole_events).groupBy("site").agg(*tallies)
+    sites = stage(by_site, "sites", events=F.sum("sole_count"))
+    share = F.col("event_count") / F.lit(sites.measured["events"])
+    return sites.rows.where(F.col("site").isNotNull()).withColumn("event_share", share)
 
 
 def frequent_subjects(landed: DataFrame, least_share: float = 0.005) -> DataFrame:
@@ -131,5 +133,5 @@ def approx_coverage_counts(
     """
     landed = read_table(spark, data_dir, "landed_events")
     summaries = CoverageSummaries(spark, f"{output_dir(spark, out_dir)}/coverage_summaries")
-    summaries.summarise(landed, set(dates_of(landed)).difference(summaries.dates()))
+    summaries.summarise(landed, dates_of(landed, besides=summaries.dates()))
     return summaries.rolling(days=30)

@@ -45,19 +45,17 @@ def episodes(landed: DataFrame, longest_gap: int = 3) -> DataFrame:
 
     def with_episode(rows: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(*_SERIES).orderBy("day")
-        episode = Window.partitionBy(*_SERIES, "start")
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         gap = F.coalesce(F.col("day") - F.lag("day").over(in_order), F.lit(longest_gap + 1))
         opening_day = F.when(F.col("gap") > longest_gap, F.col("day"))
-        return (
-            rows.withColumn("gap", gap)
-            .withColumn("start", F.max(opening_day).over(in_order))
-            .withColumn("end", F.max("day").over(episode))
-            .withColumn("active_days", F.count_if(F.col("gap") > 0).over(episode))
-        )
+        return rows.withColumn("gap", gap).withColumn("start", F.max(opening_day).over(so_far))
 
     def counted(rows: DataFrame) -> DataFrame:
-        episode = rows.groupBy(*_SERIES, "start", "end", "active_days")
-        return episode.agg(F.count_distinct("url").alias("url_count"))
+        return rows.groupBy(*_SERIES, "start").agg(
+            F.max("day").alias("end"),
+            F.count_if(F.col("gap") > 0).alias("active_days"),
+            F.count_distinct("url").alias("url_count"),
+        )
 
     rows = landed.where(present(*_SERIES)).select(*_SERIES, dt_day().alias("day"), "url")
     hot = find_hot_keys(rows, _SERIES)
@@ -65,7 +63,8 @@ def episodes(landed: DataFrame, longest_gap: int = 3) -> DataFrame:
     if hot:
         heavy = hot.heavy(rows, _SERIES)
         days = with_episode(heavy.drop("url").distinct())
-        found = found.union(counted(heavy.join(F.broadcast(days), [*_SERIES, "day"])))
+        links = heavy.join(F.broadcast(days.drop("gap")), [*_SERIES, "day"])
+        found = found.union(counted(days.unionByName(links, allowMissingColumns=True)))
     edges = (day_dt(edge).alias(f"{edge}_dt") for edge in ("start", "end"))
     return found.select(*_SERIES, *edges, "active_days", "url_count")
 
@@ -73,25 +72,22 @@ def episodes(landed: DataFrame, longest_gap: int = 3) -> DataFrame:
 def follow_ups(landed: DataFrame, within_days: int = 7) -> DataFrame:
     """How often an event of one type is followed by one of another at the same company.
 
-    Each event claims only the earlier days for which it is the first of its type to follow. An
-    equality join on the day then meets every counted case exactly once, with nothing to discard.
+    No events are paired: a window gives each one the set of types of the days after it.
     """
-    events = landed.where(present(*_SERIES)).select(*_SERIES, dt_day().alias("day")).distinct()
-    previous = F.lag("day").over(Window.partitionBy(*_SERIES).orderBy("day"))
-    claims = events.withColumn("since", F.greatest(previous, F.col("day") - within_days)).select(
-        "subject_id",
-        F.col("event_type").alias("next_type"),
-        F.explode(F.sequence("since", F.col("day") - 1)).alias("day"),
-    )
-    firsts = events.withColumnRenamed("event_type", "first_type")
-    followed = (
-        firsts.join(claims, ["subject_id", "day"])
+    events = landed.where(present(*_SERIES)).select(*_SERIES, "dt").distinct()
+    after = Window.partitionBy("subject_id").orderBy(dt_day()).rangeBetween(1, within_days)
+    # Every event also counts under a null type, which gives each type's total in the same pass.
+    counted_under = F.explode(F.array_append("next_types", F.lit(None).cast("string")))
+    total = F.max("followed_count").over(Window.partitionBy("first_type"))
+    return (
+        events.withColumn("next_types", F.collect_set("event_type").over(after))
+        .select(F.col("event_type").alias("first_type"), counted_under.alias("next_type"))
         .groupBy("first_type", "next_type")
         .agg(F.count("*").alias("followed_count"))
+        .withColumn("first_count", total)
+        .where(F.col("next_type").isNotNull())
+        .withColumn("follow_rate", F.col("followed_count") / F.col("first_count"))
     )
-    totals = firsts.groupBy("first_type").agg(F.count("*").alias("first_count"))
-    rate = F.col("followed_count") / F.col("first_count")
-    return followed.join(totals, "first_type").withColumn("follow_rate", rate)
 
 
 def event_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

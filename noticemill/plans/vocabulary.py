@@ -1,13 +1,18 @@
-"""The vocabulary of event types, which tells good news from bad."""
+"""The vocabulary of event types, which tells good news from bad.
 
-from pyspark.sql import DataFrame
+A vocabulary of the usual few dozen types becomes part of the query itself, so it needs no join and
+a filter on it reaches the scan. A longer one is joined.
+"""
+
+from collections import defaultdict
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from noticemill.functions.labels import NEGATIVE
-from noticemill.operators.skew import broadcast_if_small
+from noticemill.operators.skew import lookup_join
 
-# Jobs that keep one value per event type refuse a vocabulary longer than this.
-_MOST_TYPES = 1000
+_MOST_LISTED_TYPES = 1000
 
 
 def negative_types(vocabulary: DataFrame) -> DataFrame:
@@ -17,18 +22,32 @@ def negative_types(vocabulary: DataFrame) -> DataFrame:
 
 def with_sentiment(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add ``event_property`` by exact ``event_type``; empty for an unknown or null type."""
-    joined = rows.join(broadcast_if_small(vocabulary), "event_type", "left")
-    return joined.fillna({"event_property": ""})
+    entries = _entries_if_few(vocabulary)
+    if entries is None:
+        return lookup_join(rows, vocabulary, ["event_type"]).fillna({"event_property": ""})
+    types = defaultdict(list)
+    for entry in entries:
+        types[entry.event_property].append(entry.event_type)
+    cases = (F.when(F.col("event_type").isin(names), value) for value, names in types.items())
+    return rows.withColumn("event_property", F.coalesce(*cases, F.lit("")))
 
 
 def of_types(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The rows whose ``event_type`` is exactly in the vocabulary."""
-    return rows.join(broadcast_if_small(vocabulary.select("event_type")), "event_type", "semi")
+    entries = _entries_if_few(vocabulary)
+    if entries is None:
+        return lookup_join(rows, vocabulary.select("event_type"), ["event_type"], "semi")
+    return rows.where(F.col("event_type").isin([entry.event_type for entry in entries]))
 
 
 def type_names(vocabulary: DataFrame) -> list[str]:
-    """The vocabulary's event types, sorted."""
-    found = vocabulary.select("event_type").take(_MOST_TYPES + 1)
-    if len(found) > _MOST_TYPES:
-        raise ValueError(f"the vocabulary has more than {_MOST_TYPES} event types")
-    return sorted(row.event_type for row in found)
+    """The event types, sorted, for jobs that keep a value per type and so need them to be few."""
+    entries = _entries_if_few(vocabulary)
+    if entries is None:
+        raise ValueError(f"the vocabulary has more than {_MOST_LISTED_TYPES} event types")
+    return sorted(entry.event_type for entry in entries)
+
+
+def _entries_if_few(vocabulary: DataFrame) -> list[Row] | None:
+    entries = vocabulary.take(_MOST_LISTED_TYPES + 1)
+    return entries if len(entries) <= _MOST_LISTED_TYPES else None

@@ -1,13 +1,23 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for, and running steps side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Outcome = TypeVar("Outcome")
+
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line behind every column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With isolation, compiling generated code asks the session over the network for class files.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Loops and reruns use more generated classes than the hundred that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # Applied where the cluster's own configuration says nothing.
@@ -31,3 +41,12 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         if not configured.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+def side_by_side(
+    spark: SparkSession, step: Callable[[Item], Outcome], items: Collection[Item]
+) -> list[Outcome]:
+    """Run a step for each of a few items at once, so that their Spark jobs share the cluster."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+        return [future.result() for future in running]

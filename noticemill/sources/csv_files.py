@@ -1,8 +1,8 @@
 """Headered UTF-8 CSV that spreadsheets read, and that reads back exactly as it was written."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
+from noticemill.functions.csv_text import has_open_quote
 from noticemill.sources import files
 from noticemill.sources.schemas import TEXT, schema_of
 
@@ -25,7 +25,7 @@ def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -
 
     A large file is split over many tasks, unless some value holds a line break.
     """
-    multi_line = _has_open_quotes(spark, path)
+    multi_line = not spark.read.text(path).where(has_open_quote("value")).isEmpty()
     reader = spark.read.options(**_DIALECT, multiLine=multi_line, nullValue=_NULL_TEXT)
     if columns is not None:
         reader = reader.schema(schema_of(**dict.fromkeys(columns, TEXT)))
@@ -48,12 +48,6 @@ def write_csv(
         _writer(rows.repartition(1)).mode(mode).csv(folder)
 
 
-def _has_open_quotes(spark: SparkSession, path: str) -> bool:
-    """Whether a line ends inside a quoted value, which leaves it an odd number of quotes."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-
-
 def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**_DIALECT, lineSep="\n")
 

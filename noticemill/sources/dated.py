@@ -7,17 +7,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from noticemill import settings
 from noticemill.sources import files
 
-# Session setting: the catalog database in which tables are registered.
-CATALOG_DATABASE = "spark.noticemill.catalogDatabase"
-
 _DATE_FOLDERS = "dt=" + "[0-9]" * 8
 
 
 def catalog_name(spark: SparkSession, table: str, path: str) -> str:
     """The table in the configured database, or else under a name particular to its location."""
-    if database := spark.conf.get(CATALOG_DATABASE, None):
+    if database := settings.CATALOG_DATABASE.of(spark):
         return f"{database}.{table}"
     return f"{table}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
 

@@ -1,0 +1,28 @@
+"""The standard vocabulary of event types, for installations that keep no table of their own."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from noticemill.functions.labels import NEGATIVE, NEUTRAL, POSITIVE
+from noticemill.sources.schemas import INPUT_TABLES
+
+# The event types that the extraction assigns, by sentiment.
+STANDARD_TYPES = {
+    POSITIVE: """
+        企业合作 重大交易 并购重组 企业盈利 产品发布/升级 股权融资 债权融资 债务重组 企业荣誉
+        人才引进
+    """.split(),
+    NEGATIVE: """
+        停业破产 安全事故 工程质量 信息泄露 企业亏损 大量裁员 组织架构变动 制假售假 虚假宣传
+        环境污染 行业处罚 高管负面 财务欺诈 履行连带担保责任 歇业停业 重组失败 业绩下滑 资产负面
+        资金困难 账户风险 实际控制人变更 评级调整 涉嫌传销诈骗 涉嫌非法集资 信息披露违规
+        实际控制人涉及诉讼 证券交易违规 产品反馈 企业退市 股权变动 债务抵押 品牌声誉
+        实际控制人涉诉仲裁
+    """.split(),
+    NEUTRAL: "产品销售 股权投资 债权投资 对外股票减持 对外股票增持".split(),
+}
+
+
+def standard_vocabulary(spark: SparkSession) -> DataFrame:
+    """The standard types in the layout of the ``event_types`` table."""
+    entries = [(name, sentiment) for sentiment, names in STANDARD_TYPES.items() for name in names]
+    return spark.createDataFrame(entries, INPUT_TABLES["event_types"])

@@ -5,13 +5,15 @@ CSV reader cannot tell an empty string from a null in it.
 """
 
 import operator
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from noticemill.functions.records import whole_number
+from noticemill import settings
+from noticemill.operators.projection import with_computed
 from noticemill.sources import files
 from noticemill.sources.dated import DatedTable
 from noticemill.sources.schemas import LANDED_EVENTS, TEXT, schema_of
@@ -23,6 +25,8 @@ RESERVED = "\n\r" + SEPARATOR
 
 FIELDS = [field for field in LANDED_EVENTS if field.name != "dt"]
 
+_SPLIT = f"split(line_text, '{SEPARATOR}')"
+_WHOLE_NUMBER = r"\A-?[0-9]+\z"
 _COMPLETE_MARK = "_SUCCESS"
 
 
@@ -47,26 +51,23 @@ def format_line() -> Column:
     return F.concat_ws(SEPARATOR, *(F.coalesce(text, F.lit(NULL_MARK)) for text in texts))
 
 
-def split_line(line: str) -> Column:
-    """The fields of a landing line, as text."""
-    return F.split(line, SEPARATOR)
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Add the ``fields`` of each ``line_text``, as text."""
+    return with_computed(lines, fields=F.expr(_SPLIT))
 
 
-def field_text(fields: str, name: str) -> Column:
-    """One field of a split line by its column name; null if the line is too short."""
-    return F.get(fields, LANDED_EVENTS.names.index(name))
+def typed_field(name: str) -> str:
+    """SQL for one landed column of a split line. A missing or malformed field is null."""
+    text = f"get(fields, {LANDED_EVENTS.names.index(name)})"
+    kind = LANDED_EVENTS[name].dataType.simpleString()
+    if kind == "string":
+        return f"nullif({text}, r'{NULL_MARK}')"
+    return f"CASE WHEN {text} RLIKE r'{_WHOLE_NUMBER}' THEN try_cast({text} AS {kind}) END"
 
 
-def typed_fields(fields: str) -> list[Column]:
-    """The landed columns of a split line. A missing or malformed field is null."""
-
-    def typed(field: StructField) -> Column:
-        text = field_text(fields, field.name)
-        if field.dataType == TEXT:
-            return F.nullif(text, F.lit(NULL_MARK))
-        return whole_number(text, field.dataType)
-
-    return [typed(field).alias(field.name) for field in FIELDS]
+def typed_fields() -> list[str]:
+    """SQL for all the landed columns of a split line, under their names."""
+    return [f"{typed_field(field.name)} AS {field.name}" for field in FIELDS]
 
 
 class LandingTable(DatedTable):
@@ -82,6 +83,16 @@ class LandingTable(DatedTable):
         complete = {*self._dates_matching(f"dt=*/{_COMPLETE_MARK}"), *self.registered_dates()}
         return [dt for dt in super().dates() if dt in complete]
 
+    def register(self, dates: Iterable[str] | None = None) -> None:
+        """In a shared database, also give SQL users the typed columns as ``<name>_typed``."""
+        super().register(dates)
+        if settings.CATALOG_DATABASE.of(self.spark):
+            self.spark.sql(
+                f"CREATE VIEW IF NOT EXISTS {self.name}_typed AS "
+                f"SELECT {', '.join(typed_fields())}, dt "
+                f"FROM (SELECT {_SPLIT} AS fields, dt FROM {self.name})"
+            )
+
     def _publish(self, dates: list[str]) -> None:
         for dt in dates:
             files.write_text(self.spark, f"{self._folder(dt)}/{_COMPLETE_MARK}")
@@ -94,5 +105,4 @@ class LandingTable(DatedTable):
         return rows.select(format_line().alias("line_text"), "dt")
 
     def _decode(self, stored: DataFrame) -> DataFrame:
-        split = stored.withColumn("fields", split_line("line_text"))
-        return split.select(*typed_fields("fields"), "dt")
+        return split_lines(stored).selectExpr(*typed_fields(), "dt")

@@ -3,26 +3,28 @@
 ``data_dir`` says where they are:
 
 * A folder holds each as ``<name>.parquet``, a file or a folder, perhaps split by dt. Where the
-  daily job has written to the same folder, its landing text and its exports stand in for a missing
-  ``landed_events`` and ``export_files``.
+  daily job has written to the same folder, its landing text stands in for a missing
+  ``landed_events``.
 * ``catalog:<database>`` names a catalog database that holds each as a table or view.
+
+In either place, the standard vocabulary stands in for a missing ``event_types``.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noticemill import settings
 from noticemill.functions.dates import greatest_dt
 from noticemill.sources import files
 from noticemill.sources.dated import catalog_dates
+from noticemill.sources.event_types import standard_vocabulary
+from noticemill.sources.landing import LandingTable
 from noticemill.sources.schemas import INPUT_TABLES
-from noticemill.sources.warehouse import EXPORTS_FOLDER, LANDING_FOLDER, Warehouse
-
-# Session setting: how many bytes of new files one micro-batch of a stream takes at most.
-STREAM_BATCH_BYTES = "spark.noticemill.streamBatchBytes"
-_DEFAULT_STREAM_BATCH_BYTES = 256 * 1024**3
+from noticemill.sources.warehouse import LANDING_FOLDER
 
 _CATALOG = "catalog:"
-_STAND_INS = {"landed_events": LANDING_FOLDER, "export_files": EXPORTS_FOLDER}
 
 
 class NoPartitionError(LookupError):
@@ -37,21 +39,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def is_stored(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether an input table exists under its own name."""
+    if table := _catalog_table(data_dir, name):
+        return spark.catalog.tableExists(table)
+    return files.exists(spark, table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table."""
+    if name == "event_types" and not is_stored(spark, data_dir, name):
+        return standard_vocabulary(spark)
     if table := _catalog_table(data_dir, name):
         return _conformed(spark.table(table), name)
-    if folder := _stand_in(spark, data_dir, name):
-        warehouse = Warehouse.under(spark, data_dir)
-        return warehouse.landing.read() if folder == LANDING_FOLDER else warehouse.read_exports()
-    stored = spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
-    return _conformed(stored, name)
+    if folder := _landing_instead(spark, data_dir, name):
+        return LandingTable(spark, folder).read()
+    schema = INPUT_TABLES[name]
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(schema.names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files."""
-    batch_bytes = spark.conf.get(STREAM_BATCH_BYTES, str(_DEFAULT_STREAM_BATCH_BYTES))
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.option("maxBytesPerTrigger", settings.STREAM_BATCH_BYTES.of(spark))
     if table := _catalog_table(data_dir, name):
         return _conformed(reader.table(table), name)
     path = table_path(data_dir, name)
@@ -61,9 +70,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _conformed(reader.schema(INPUT_TABLES[name]).parquet(path), name)
 
 
-def dates_of(rows: DataFrame) -> list[str]:
-    """The distinct dts of some rows, in order. The calendar bounds their number."""
-    return sorted(row.dt for row in rows.select("dt").distinct().collect())
+def dates_of(rows: DataFrame, besides: Collection[str] = ()) -> list[str]:
+    """The distinct dts of some rows, in order. The calendar bounds their number.
+
+    The partitions named in ``besides`` are left out and not read.
+    """
+    others = rows.where(~F.col("dt").isin(list(besides))) if besides else rows
+    return sorted(row.dt for row in others.select("dt").distinct().collect())
 
 
 def newest_dt(spark: SparkSession, data_dir: str, name: str) -> str | None:
@@ -72,8 +85,7 @@ def newest_dt(spark: SparkSession, data_dir: str, name: str) -> str | None:
     if table := _catalog_table(data_dir, name):
         partitions = catalog_dates(spark, table)
     else:
-        folder = _stand_in(spark, data_dir, name)
-        path = f"{data_dir}/{folder}" if folder else table_path(data_dir, name)
+        path = _landing_instead(spark, data_dir, name) or table_path(data_dir, name)
         partitions = [found.removeprefix("dt=") for found in files.find(spark, path, "dt=*")]
     if not partitions:
         return rows.agg(greatest_dt(F.col("dt"))).first()[0]
@@ -94,11 +106,11 @@ def _catalog_table(data_dir: str, name: str) -> str | None:
     return f"{place.removeprefix(_CATALOG)}.{name}" if place.startswith(_CATALOG) else None
 
 
-def _stand_in(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    folder = _STAND_INS.get(name)
-    if folder and files.exists(spark, f"{data_dir}/{folder}"):
-        return None if files.exists(spark, table_path(data_dir, name)) else folder
-    return None
+def _landing_instead(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    if name != "landed_events" or is_stored(spark, data_dir, name):
+        return None
+    folder = f"{data_dir}/{LANDING_FOLDER}"
+    return folder if files.exists(spark, folder) else None
 
 
 def _conformed(rows: DataFrame, name: str) -> DataFrame:

@@ -8,12 +8,12 @@ that it can affect.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from noticemill.functions.dates import date_dt, seconds_between, shift_dt
-from noticemill.operators.skew import balanced_join, lookup_join
+from noticemill.operators.skew import balanced_join, find_hot_keys, lookup_join
 from noticemill.plans.ingest.pull import stock_announcements
 from noticemill.sources.schemas import BIGINT, TEXT, WALL_CLOCK, schema_of
 from noticemill.sources.tables import stream_table
@@ -32,20 +32,34 @@ def _matches_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, table_path(folder), _MATCHES, part_by="dt")
 
 
+def _is_in_time() -> Column:
+    return F.col("at").between(F.col("pubdate"), F.col("pubdate") + F.lit(timedelta(days=1)))
+
+
+def _match_heavy(announcements: DataFrame, events: DataFrame) -> DataFrame:
+    """An outer join in two parts, since one task would otherwise get all events of a news_id."""
+    matched = balanced_join(announcements, events, ["news_id"]).where(_is_in_time())
+    key = ["news_id", "pubdate"]
+    unmatched = lookup_join(announcements, matched.select(key).distinct(), key, "anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
 def _match_days(arrivals: VersionedTable, days: list[str]) -> DataFrame:
     """The matches and unmatched announcements of some publication days."""
-    is_event = F.col("auto_inc").isNotNull()
+    is_event, key = F.col("auto_inc").isNotNull(), ["news_id"]
+    in_reach = arrivals.read({*days, *(shift_dt(dt, 1) for dt in days)})
     published = arrivals.read(days).where(~is_event)
     announcements = published.select("news_id", F.col("at").alias("pubdate"), "dt")
-    events = arrivals.read({*days, *(shift_dt(dt, 1) for dt in days)}).where(is_event).drop("dt")
-    matched = (
-        balanced_join(announcements, events, ["news_id"])
-        .where(F.col("at").between(F.col("pubdate"), F.col("pubdate") + F.lit(timedelta(days=1))))
-        .withColumn("delay_seconds", seconds_between(F.col("pubdate"), F.col("at")))
-    )
-    key = ["news_id", "pubdate"]
-    unmatched = lookup_join(announcements, matched.select(key).distinct(), key, "anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    events = in_reach.where(is_event).drop("dt")
+
+    hot = find_hot_keys(in_reach, key)
+    ordinary = hot.light(events, key).withColumnRenamed("news_id", "source_id")
+    belongs = (F.col("news_id") == F.col("source_id")) & _is_in_time()
+    found = hot.light(announcements, key).join(ordinary, belongs, "left").drop("source_id")
+    if hot:
+        heavy = _match_heavy(hot.heavy(announcements, key), hot.heavy(events, key))
+        found = found.unionByName(heavy)
+    return found.withColumn("delay_seconds", seconds_between(F.col("pubdate"), F.col("at")))
 
 
 def start_matching(

@@ -5,8 +5,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from noticemill.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS
 from noticemill.session import build_session
+from noticemill.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SMALL_INPUT_BYTES
 from tests.odd_tables import odd_tables
 from tests.support import settings, write_tables
 
@@ -24,6 +24,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # A zone with summer time, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
@@ -39,8 +42,9 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
     with settings(
         spark,
         {
-            HOT_KEY_ROWS: 4,
-            BROADCAST_BYTES: 0,
+            HOT_KEY_ROWS.key: 4,
+            BROADCAST_BYTES.key: 0,
+            SMALL_INPUT_BYTES.key: 0,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
         },

@@ -6,10 +6,10 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from noticemill.operators.skew import BROADCAST_BYTES
 from noticemill.plans.ingest.pull import land_missing_dates, land_window, pull_window
 from noticemill.plans.ingest.raw_lines import quarantine_lines
 from noticemill.plans.ingest.replica import copy_source_events
+from noticemill.settings import BROADCAST_BYTES
 from noticemill.sources.database import SourceDatabase
 from noticemill.sources.warehouse import Warehouse
 from tests.support import file_states, frame, plan_of, settings, tuples
@@ -144,7 +144,7 @@ def test_the_database_returns_only_the_window(spark, source):
 def test_a_small_window_spares_the_events_a_shuffle(spark, source):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert "hashpartitioning" not in plan_of(pull_window(*source, date(2021, 4, 30)))
-        with settings(spark, {BROADCAST_BYTES: 0}):
+        with settings(spark, {BROADCAST_BYTES.key: 0}):
             assert "Broadcast" not in plan_of(pull_window(*source, date(2021, 4, 30)))
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from noticemill.operators import skew
 from noticemill.operators.gather import Gather
 from noticemill.operators.ranking import number_rows, top_per_group
+from noticemill.operators.sizes import fits_broadcast
+from noticemill.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.support import in_order, plan_of, settings, tuples
 
 
@@ -31,7 +33,7 @@ def largest_task_share(rows):
 
 def test_a_sample_finds_the_heavy_key_alone(spark):
     rows = spark.range(90_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
-    with settings(spark, {skew.HOT_KEY_ROWS: 10_000}):
+    with settings(spark, {HOT_KEY_ROWS.key: 10_000}):
         hot = skew.find_hot_keys(rows, ["key"])
     assert tuples(rows.where(hot.holds(["key"])).distinct()) == [(None,)]
     assert not skew.find_hot_keys(rows, ["key"])
@@ -68,9 +70,9 @@ def test_exact_copies_are_spread_over_tasks(spark, as_if_huge):
 
 def test_broadcast_follows_the_measured_size(spark):
     wide = spark.createDataFrame([("x" * 1000,)], "text string")
-    with settings(spark, {skew.BROADCAST_BYTES: 500}):
-        assert not skew.fits_broadcast(wide)
-        assert skew.fits_broadcast(wide.select(F.length("text").alias("length")))
+    with settings(spark, {BROADCAST_BYTES.key: 500}):
+        assert not fits_broadcast(wide)
+        assert fits_broadcast(wide.select(F.length("text").alias("length")))
 
 
 def test_rows_are_numbered_in_order_without_gaps(spark, at_any_size):

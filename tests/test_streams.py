@@ -5,7 +5,8 @@ from datetime import datetime
 import pytest
 
 from noticemill.jobs import JOBS
-from noticemill.sources.tables import STREAM_BATCH_BYTES, stream_table
+from noticemill.settings import STREAM_BATCH_BYTES
+from noticemill.sources.tables import stream_table
 from noticemill.streaming.monitors import read_volumes, start_volumes
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -47,7 +48,7 @@ def run_in_instalments(spark, tmp_path, name, streamed):
     for table in streamed:
         add_file(data_dir, table, tables[table][1::3])
         add_file(data_dir, table, tables[table][2::3])
-    with settings(spark, {STREAM_BATCH_BYTES: 1}):
+    with settings(spark, {STREAM_BATCH_BYTES.key: 1}):
         return JOBS[name](spark, str(data_dir), str(out_dir)), str(data_dir)
 
 

@@ -16,6 +16,7 @@ from noticemill.plans.scores.ranking import rank_csv
 from noticemill.plans.text.phrases import tokenize_files
 from noticemill.sources import files
 from noticemill.sources.csv_files import read_csv, write_csv
+from noticemill.sources.exports import records_of_texts
 from noticemill.sources.tables import read_table
 from tests.support import assert_ranked, frame, in_order, sample_dir, settings, table_rows, tuples
 
@@ -115,6 +116,6 @@ def test_huge_fields_and_broken_quotes_do_not_fail(spark):
     # Deliberately corrupted files, made up for the test, beside a sound one with a huge field.
     texts = ['h\n"' + 'a""\n' * 100_000 + '",x', 'h\nGG1,"open\nGG2,y', 'h\na"b,"c"d,"']
     exports = [{"file_id": n, "dt": "20210101", "csv_text": text} for n, text in enumerate(texts)]
-    rows = tuples(parse_records(frame(spark, "export_files", exports)))
+    rows = tuples(parse_records(records_of_texts(frame(spark, "export_files", exports))))
     assert rows[0][:4] == (0, "20210101", 'a"\n' * 100_000, "x")
     assert {row[0] for row in rows} == {0, 1, 2}

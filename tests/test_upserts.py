@@ -35,10 +35,10 @@ def test_listing_periods_grow_one_snapshot_at_a_time(spark, odd_dir, tmp_path):
     for market, table in MARKET_TABLES.items():
         listed = read_table(spark, odd_dir, table)
         for dt in dates_of(listed) * 2:
-            history.apply(market, listed.where(F.col("dt") == dt), [dt])
+            history.apply(market, listed.where(F.col("dt") == dt))
     assert_matches_sql(history.read(), odd_dir, STATEMENTS["listing_history"])
     with pytest.raises(ValueError, match="older"):
-        history.apply("h", listed, ["20200101"])
+        history.apply("h", listed.withColumn("dt", F.lit("20200101")))
 
 
 def test_the_replica_follows_the_source(spark, tmp_path):
