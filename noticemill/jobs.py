@@ -16,6 +16,7 @@ from noticemill.plans.listings.names import (
     listing_label_conflicts,
     listing_name_match,
 )
+from noticemill.plans.listings.short_names import company_short_names
 from noticemill.plans.models.classifier import event_type_classifier
 from noticemill.plans.models.closure import closure_risk_model
 from noticemill.plans.models.forecast import score_forecast
@@ -52,6 +53,7 @@ from noticemill.plans.results.enrichment import (
 )
 from noticemill.plans.results.export import event_export_csv
 from noticemill.plans.results.history import event_history_upsert, new_events_today
+from noticemill.plans.results.links import event_links
 from noticemill.plans.results.restatement import result_restatement
 from noticemill.plans.results.table import event_result, event_result_backfill
 from noticemill.plans.scores.around_events import event_status_asof, score_change_around_events
@@ -64,6 +66,7 @@ from noticemill.plans.trends.coverage import (
     approx_coverage_counts,
     approx_frequent_subjects,
     hottest_events,
+    search_yield,
     source_site_share,
 )
 from noticemill.plans.trends.sentiment import (
@@ -91,6 +94,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         export_manifest,
         export_reimport,
         event_row_context,
+        event_links,
         event_sentiment_heat,
         two_company_events,
         event_original_text,
@@ -107,6 +111,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         listing_name_match,
         listing_fuzzy_match,
         company_name_history,
+        company_short_names,
         delisting_precursors,
         landing_reconcile,
         landing_profile,
@@ -119,6 +124,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         announcement_conflicts,
         hottest_events,
         source_site_share,
+        search_yield,
         approx_frequent_subjects,
         approx_coverage_counts,
         company_daily_sentiment,

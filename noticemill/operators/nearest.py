@@ -1,46 +1,25 @@
-"""Shortest distances from many origins at once.
+"""The nearest origin above each node of a hierarchy with shared children and cycles.
 
-Only the newest finds move on at each step, and what arrives at a hub is cut down before it is
-shuffled.
+Most nodes of a hierarchy have one link into them, and chains of such nodes can be long. Those
+chains are skipped first, by pointer jumping. The search then runs only among the origins and the
+nodes where several links meet, and one last join reaches all the others.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noticemill.operators.links import both_directions, following
+from noticemill.operators.links import following
 from noticemill.operators.ranking import top_per_group
 from noticemill.operators.skew import find_hot_keys, lookup_join
-from noticemill.sources.scratch import read_staged, stage
+from noticemill.sources.scratch import stage
 
 _NEAREST_FIRST = ["hops", "origin"]
 
 
-def nearest_origin(ties: DataFrame, origins: DataFrame) -> DataFrame:
-    """(node, origin, hops) for every node that undirected (src, dst) ties connect to an origin.
-
-    ``origins`` holds distinct nodes. Equally near origins go to the least, and an origin is its
-    own nearest. The search is breadth-first, so each tie is followed once in either direction.
-    """
-    links = stage(both_directions(ties).distinct(), "links")
-    start = _at_distance_zero(origins)
-    levels = [stage(start, "level", size=F.count("*"))]
-    with following(links.rows) as step:
-        while levels[-1].measured["size"]:
-            arrivals = step(levels[-1].rows).withColumn("hops", F.col("hops") + 1)
-            # Over undirected ties a search can only fall back to the last two distances.
-            offers = _marked(read_staged(levels[-2:]), arrivals)
-            found = top_per_group(offers, ["node"], _NEAREST_FIRST, 1).where("is_new")
-            levels.append(stage(found.select(start.columns), "level", size=F.count("*")))
-    links.discard()
-    return read_staged(levels)
-
-
 def nearest_other_origin(links: DataFrame, origins: DataFrame) -> DataFrame:
     """(node, origin, hops) for every node that (src, dst) links lead to from another origin.
 
-    This is made for hierarchies, where most nodes have one link into them and chains are long.
-    Such chains are skipped first, so the search runs only among the origins and the nodes where
-    several links meet, and one last join reaches all the others.
+    ``origins`` holds distinct nodes, and equally near origins go to the least.
     """
     paths = _skip_chains(links, origins)
     starts = paths.select(F.col("src").alias("dst")).distinct()
@@ -52,15 +31,6 @@ def nearest_other_origin(links: DataFrame, origins: DataFrame) -> DataFrame:
     return top_per_group(others, ["node"], _NEAREST_FIRST, 1).drop("rk")
 
 
-def _at_distance_zero(origins: DataFrame) -> DataFrame:
-    return origins.select("node", F.col("node").alias("origin"), F.lit(0).alias("hops"))
-
-
-def _marked(known: DataFrame, arrivals: DataFrame) -> DataFrame:
-    old, new = known.withColumn("is_new", F.lit(False)), arrivals.withColumn("is_new", F.lit(True))
-    return old.unionByName(new)
-
-
 def _skip_chains(links: DataFrame, origins: DataFrame) -> DataFrame:
     """(src, dst, length): each link, extended backward over relays until it starts at none.
 
@@ -102,20 +72,22 @@ def _two_nearest(paths: DataFrame, origins: DataFrame) -> DataFrame:
     Two are kept so that one is left for an origin whose own name comes back to it over a cycle.
     """
     stored = stage(paths, "junction_paths")
-    start = _at_distance_zero(origins).withColumn("is_new", F.lit(True))
-    best, changed = start, True
+    at_home = {"origin": F.col("node"), "hops": F.lit(0), "is_new": F.lit(True)}
+    best = stage(origins.select("node").withColumns(at_home), "nearest", new=F.count("*"))
     # Doubling the distance makes room for the flag, so an equally near find does not count as new.
     least = F.min(2 * F.col("hops") + F.col("is_new").cast("int"))
     with following(stored.rows) as step:
-        while changed:
-            moved = step(best.where("is_new")).withColumn("hops", F.col("hops") + F.col("length"))
+        while best.measured["new"]:
+            moved = step(best.rows.where("is_new"))
+            arrivals = moved.withColumn("hops", F.col("hops") + F.col("length")).drop("length")
             offers = (
-                _marked(best, moved.drop("length"))
+                best.rows.withColumn("is_new", F.lit(False))
+                .unionByName(arrivals)
                 .groupBy("node", "origin")
                 .agg(F.shiftright(least, 1).alias("hops"), (least % 2 == 1).alias("is_new"))
             )
             nearest = top_per_group(offers, ["node"], _NEAREST_FIRST, 2).drop("rk")
-            found = stage(nearest, "nearest", new=F.count_if("is_new"))
-            best, changed = found.rows, found.measured["new"]
+            beaten, best = best, stage(nearest, "nearest", new=F.count_if("is_new"))
+            beaten.discard()
     stored.discard()
-    return best.drop("is_new")
+    return best.rows.drop("is_new")

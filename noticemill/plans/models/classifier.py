@@ -36,7 +36,7 @@ def telling_terms(labelled_lines: DataFrame) -> list[str]:
     """
     occurrences = term_occurrences(labelled_lines.select("known_type", "line_text"))
     counts = stage(occurrences.groupBy("term", "known_type").count(), "terms", total=F.sum("count"))
-    # One row per event type of the vocabulary.
+    # One row per event type, whose number known_types has checked.
     shares = counts.rows.groupBy("known_type").agg(
         (F.sum("count") / F.lit(counts.measured["total"])).alias("type_share")
     )

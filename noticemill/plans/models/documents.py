@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from noticemill.operators.matching import text_windows
 from noticemill.operators.sizes import on_every_core
 from noticemill.plans.text.phrases import phrases
-from noticemill.plans.vocabulary import of_types
+from noticemill.plans.vocabulary import type_names
 
 # Set phrases of business Chinese are mostly four characters long.
 TERM_WIDTH = 4
@@ -23,7 +23,8 @@ TERM_WIDTH = 4
 def known_types(events: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """(news_id, known_type): the type of each announcement's first event of a known type."""
     first_type = F.min_by("event_type", "auto_inc").alias("known_type")
-    return of_types(events, vocabulary).groupBy("news_id").agg(first_type)
+    typed = events.where(F.col("event_type").isin(type_names(vocabulary)))
+    return typed.groupBy("news_id").agg(first_type)
 
 
 def term_occurrences(lines: DataFrame) -> DataFrame:

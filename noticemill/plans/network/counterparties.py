@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from noticemill.functions.records import is_live
 from noticemill.functions.text import present
-from noticemill.operators.nearest import nearest_origin
+from noticemill.operators.breadth_first import nearest_origin
 from noticemill.operators.pagerank import pagerank
 from noticemill.sources.tables import read_table
 

@@ -11,6 +11,7 @@ from noticemill.functions.labels import news_type_label
 from noticemill.operators.gather import Gather
 from noticemill.operators.skew import find_hot_keys, lookup_join, null_safe_join
 from noticemill.plans.listings.lists import read_listed, with_listing_label
+from noticemill.plans.listings.short_names import usual_short_names
 from noticemill.plans.network.ownership import nearest_listed_owners
 from noticemill.plans.results.enrichment import announcement_texts
 from noticemill.plans.results.grouping import EVENT_GROUPS, EVENT_KEY, result_rows
@@ -52,18 +53,25 @@ def _first_event_texts(groups: DataFrame, events: DataFrame, lines: DataFrame) -
 def enriched_results(
     landed: DataFrame,
     listed: DataFrame,
-    register: DataFrame,
+    owners: DataFrame,
+    short_names: DataFrame,
     vocabulary: DataFrame,
     events: DataFrame,
     lines: DataFrame,
 ) -> DataFrame:
-    """Result rows by date, type and both companies. What is not known is an empty string."""
+    """Result rows by date, type and both companies. What is not known is an empty string.
+
+    ``owners`` are as :func:`nearest_listed_owners` gives them and ``short_names`` as
+    :func:`usual_short_names` does.
+    """
     groups = materialize(_groups_with_heat(landed), "groups")
-    owners = materialize(nearest_listed_owners(register, listed), "owners")
+    owners = materialize(owners, "owners")
     texts = _first_event_texts(groups, events, lines)
 
     rows = with_sentiment(lookup_join(groups, texts, ["id"]), vocabulary)
-    filled = ["event_main", "event_property", "event_repeat_count", "event_object", "object_id"]
+    named = short_names.select("subject_id", "short_name").toDF("object_id", "event_object_short")
+    rows = lookup_join(rows, named, ["object_id"], hot=find_hot_keys(groups, ["object_id"]))
+    filled = ["event_main", "event_property", "event_repeat_count", "event_object", *named.columns]
     for side, unlisted in (("subject", news_type_label()), ("object", F.lit(""))):
         name, company, label = f"event_{side}", f"{side}_id", f"{side}_type"
         owner = [f"{side}_ass_public_company", f"with_event_{side}_relation"]
@@ -79,10 +87,12 @@ def event_result_enriched(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the newest date's result with second companies, owners, sentiment, heat and text."""
+    listed = read_listed(spark, data_dir, required=True)
     results = enriched_results(
         read_newest(spark, data_dir, "landed_events", required=True),
-        read_listed(spark, data_dir, required=True),
-        read_table(spark, data_dir, "company_groups"),
+        listed,
+        nearest_listed_owners(read_table(spark, data_dir, "company_groups"), listed),
+        usual_short_names(read_table(spark, data_dir, "landed_events")),
         read_table(spark, data_dir, "event_types"),
         read_table(spark, data_dir, "announcement_events"),
         read_table(spark, data_dir, "announcement_lines"),

@@ -38,6 +38,12 @@ WITH RECURSIVE grouped AS (
     FROM announcement_events JOIN announcement_lines USING (news_id)
     WHERE auto_inc IN (SELECT id FROM grouped)
     GROUP BY auto_inc
+), short_names AS (
+    SELECT subject_id AS object_id, stock_name AS short_name
+    FROM landed_events WHERE subject_id <> '' AND stock_name <> '' AND unique_id <> ''
+    GROUP BY subject_id, stock_name
+    QUALIFY row_number() OVER (PARTITION BY subject_id
+                               ORDER BY count(DISTINCT unique_id) DESC, stock_name) = 1
 )
 SELECT 'GG' || id AS id, stock_name AS event_subject_short, event_subject, subject_id,
        coalesce(subject_label.label,
@@ -45,7 +51,8 @@ SELECT 'GG' || id AS id, stock_name AS event_subject_short, event_subject, subje
            AS subject_type,
        coalesce(subject_owner.name, '') AS subject_ass_public_company,
        coalesce(subject_owner.relation, '') AS with_event_subject_relation,
-       '' AS event_object_short, coalesce(event_object, '') AS event_object, object_id,
+       coalesce(short_name, '') AS event_object_short,
+       coalesce(event_object, '') AS event_object, object_id,
        coalesce(object_label.label, '') AS object_type,
        coalesce(object_owner.name, '') AS object_ass_public_company,
        coalesce(object_owner.relation, '') AS with_event_object_relation,
@@ -58,4 +65,5 @@ LEFT JOIN labels subject_label ON event_subject = subject_label.company_name
 LEFT JOIN labels object_label ON event_object = object_label.company_name
 LEFT JOIN owners subject_owner ON subject_id = subject_owner.company
 LEFT JOIN owners object_owner ON object_id = object_owner.company
+LEFT JOIN short_names USING (object_id)
 LEFT JOIN texts ON id = auto_inc

@@ -1,4 +1,4 @@
-"""How widely events are reported, by which sites, and about whom."""
+"""How widely events are reported, by which sites and searches, and about whom."""
 
 from collections.abc import Collection
 
@@ -30,26 +30,37 @@ def most_reported(landed: DataFrame, per_day: int = 20) -> DataFrame:
     return top.select("dt", "rk", "event_type", "subject_id", "url_count")
 
 
-def site_shares(landed: DataFrame) -> DataFrame:
-    """Each web site's links and events, the events that it alone has, and its share of all."""
-    hosts = with_computed(landed, host=url_host("url")).where(present("host"))
-    links = hosts.withColumn("site", ascii_lower(F.col("host")))
-    sightings = links.select(*EVENT_KEY, "site").distinct()
-    # Events with several sites fall under a null site here, so their counts add up to all events.
-    only_site = F.when(F.count("*") == 1, F.max("site")).alias("site")
+def _supplier_shares(rows: DataFrame, supplier: str, item: str, item_count: str) -> DataFrame:
+    """Each supplier's distinct items and events, the events that it alone has, and its share."""
+    sightings = rows.select(*EVENT_KEY, supplier).distinct()
+    # Events with several suppliers fall under a null one here, so the counts add up to all events.
+    only_supplier = F.when(F.count("*") == 1, F.max(supplier)).alias(supplier)
     counted = {
-        "url_count": links.select("site", "url").distinct(),
+        item_count: rows.where(present(item)).select(supplier, item).distinct(),
         "event_count": sightings,
-        "sole_count": sightings.groupBy(*EVENT_KEY).agg(only_site),
+        "sole_count": sightings.groupBy(*EVENT_KEY).agg(only_supplier),
     }
-    urls, events, sole_events = (
-        rows.select("site", F.lit(name).alias("counted")) for name, rows in counted.items()
+    items, events, sole_events = (
+        found.select(supplier, F.lit(name).alias("counted")) for name, found in counted.items()
     )
     tallies = (F.count_if(F.col("counted") == name).alias(name) for name in counted)
-    by_site = urls.union(events).union(sole_events).groupBy("site").agg(*tallies)
-    sites = stage(by_site, "sites", events=F.sum("sole_count"))
-    share = F.col("event_count") / F.lit(sites.measured["events"])
-    return sites.rows.where(F.col("site").isNotNull()).withColumn("event_share", share)
+    by_supplier = items.union(events).union(sole_events).groupBy(supplier).agg(*tallies)
+    suppliers = stage(by_supplier, "suppliers", events=F.sum("sole_count"))
+    share = F.col("event_count") / F.lit(suppliers.measured["events"])
+    return suppliers.rows.where(F.col(supplier).isNotNull()).withColumn("event_share", share)
+
+
+def site_shares(landed: DataFrame) -> DataFrame:
+    """Each web site's links and events, the events that it alone has, and its share of all."""
+    hosts = with_computed(landed, host=url_host("url")).where(present("host"))
+    links = hosts.withColumn("site", ascii_lower(F.col("host")))
+    return _supplier_shares(links, "site", "url", "url_count")
+
+
+def search_shares(landed: DataFrame) -> DataFrame:
+    """Each search's source documents and events, those it alone found, and its share of all."""
+    found = landed.where(present("search_id"))
+    return _supplier_shares(found, "search_id", "unique_id", "source_count")
 
 
 def frequent_subjects(landed: DataFrame, least_share: float = 0.005) -> DataFrame:
@@ -119,6 +130,11 @@ def source_site_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_shares(read_table(spark, data_dir, "landed_events"))
 
 
+def search_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each upstream search finds, and how many events would be lost without it."""
+    return search_shares(read_table(spark, data_dir, "landed_events"))
+
+
 def approx_frequent_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies that dominate the feed, whose link lists swell the result."""
     return frequent_subjects(read_table(spark, data_dir, "landed_events"))

@@ -17,7 +17,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "tests",
         {
-            "spark.master": "local[*]",
+            # A task gets a second attempt, as it does on a cluster.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "4",
             "spark.checkpoint.dir": str(folder / "checkpoints"),

@@ -4,10 +4,13 @@ import csv
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from noticemill.jobs import JOBS
-from noticemill.plans.results import daily
+from noticemill.plans.listings.lists import read_listed
+from noticemill.plans.results import daily, export
 from noticemill.sources.schemas import EVENT_RESULT
+from noticemill.sources.tables import read_table
 from noticemill.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.support import add_file, file_states, tuples
@@ -34,6 +37,25 @@ def fail(*_):
     raise OSError("stopped")
 
 
+def run_day(spark, data_dir, folder, **options):
+    tables = ("announcement_events", "announcements")
+    source = (read_table(spark, data_dir, name) for name in tables)
+    warehouse = Warehouse.under(spark, str(folder))
+    daily.run_day(date(2021, 4, 30), *source, read_listed(spark, data_dir), warehouse, **options)
+    return outputs(spark, folder)
+
+
+def lost_once(rows):
+    """Rows whose tasks all fail on their first attempt, after they have passed their rows on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 def test_table_export_and_manifest_agree_and_other_dates_stay(spark, odd_dir, tmp_path):
     daily.daily_announcement_run(spark, odd_dir, str(tmp_path), date(2021, 4, 29))
     states = file_states(tmp_path)
@@ -64,6 +86,29 @@ def test_a_failed_export_withdraws_the_manifest_until_a_rerun(
     assert outputs(spark, tmp_path) == first
 
 
+def test_lost_tasks_change_neither_rows_nor_count(
+    spark, at_any_size, odd_dir, tmp_path, monkeypatch
+):
+    undisturbed = run_day(spark, odd_dir, tmp_path / "undisturbed")
+
+    def disturbed(write):
+        return lambda rows, *args, **options: write(lost_once(rows), *args, **options)
+
+    monkeypatch.setattr(daily, "stage", disturbed(daily.stage))
+    monkeypatch.setattr(export, "write_csv", disturbed(export.write_csv))
+    assert run_day(spark, odd_dir, tmp_path / "disturbed") == undisturbed
+
+
+def test_the_export_carries_the_listing_labels_only_on_request(spark, odd_dir, tmp_path):
+    def labels_agree(**options):
+        results, records, _ = run_day(spark, odd_dir, tmp_path, **options)
+        stored = sorted([value or "" for value in row[:5]] for row in results)
+        return stored == [row[:5] for row in records]
+
+    assert not labels_agree()
+    assert labels_agree(export_listing_labels=True)
+
+
 def test_a_failed_pull_stops_the_later_stages(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(daily, "land_window", fail)
     with pytest.raises(OSError):

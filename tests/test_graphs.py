@@ -4,9 +4,10 @@ import random
 
 import pytest
 
-from noticemill.operators import hierarchy
+from noticemill.operators import breadth_first, hierarchy
+from noticemill.operators.breadth_first import nearest_origin
 from noticemill.operators.components import connected_components
-from noticemill.operators.nearest import nearest_origin, nearest_other_origin
+from noticemill.operators.nearest import nearest_other_origin
 from noticemill.operators.pagerank import pagerank
 from tests.support import in_order, tuples
 
@@ -66,6 +67,23 @@ def test_nearest_origin_over_ties(spark, at_any_size):
     assert tuples(found) == nearest_by_brute_force(links + reverse(links), origins, itself=True)
 
 
+@pytest.mark.parametrize("free_paths", [0, 10_000_000])
+def test_a_long_search_doubles_its_stride_without_missing_a_node(spark, monkeypatch, free_paths):
+    monkeypatch.setattr(breadth_first, "_FREE_PATHS", free_paths)
+    # The two origins meet in the middle of a chain, from which a ring and a tangle hang.
+    ring = [("c0016", "r0000"), *chain("r", 21), ("r0021", "r0000"), ("r0009", "t0")]
+    links, origins = chain("c", 32) + ring + tangle(20, 30) + chain("x", 9), ["c0000", "c0032"]
+    found = nearest_origin(edges(spark, links), nodes(spark, origins))
+    assert tuples(found) == nearest_by_brute_force(links + reverse(links), origins, itself=True)
+
+
+def test_a_chain_of_thousands_is_skipped_and_a_ring_without_origin_is_left(spark):
+    ring = [*chain("r", 4), ("r0004", "r0000"), ("r0002", "below"), ("r0003", "c0700")]
+    links, origins = chain("c", 2000) + ring + [("c0010", "c1500")], ["c0003", "c1900"]
+    found = nearest_other_origin(edges(spark, links), nodes(spark, origins))
+    assert tuples(found) == nearest_by_brute_force(links, origins, itself=False)
+
+
 def test_an_origin_on_a_cycle_finds_another(spark, at_any_size):
     cycle = [("a", "x"), ("x", "a"), ("far", "y"), ("y", "z"), ("z", "x")]
     cycle += [("only", "w"), ("w", "only")]
@@ -116,11 +134,11 @@ def test_pagerank(spark, at_any_size):
     names = {node for link in links for node in link}
     targets = {node: {end for start, end in links if start == node} for node in names}
     ranks = dict.fromkeys(targets, 1 / len(targets))
-    for _ in range(3):
+    for _ in range(7):
         received = dict.fromkeys(targets, 0.0)
         for node, rank in ranks.items():
             for target in targets[node] or targets:
                 received[target] += rank / len(targets[node] or targets)
         ranks = {node: 0.15 / len(targets) + 0.85 * value for node, value in received.items()}
-    found = pagerank(edges(spark, links), iterations=3, damping=0.85)
+    found = pagerank(edges(spark, links), iterations=7, damping=0.85)
     assert dict(tuples(found.select("node", "rank"))) == pytest.approx(ranks, rel=1e-12)

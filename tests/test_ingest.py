@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from noticemill.plans.ingest.pull import land_missing_dates, land_window, pull_window
 from noticemill.plans.ingest.raw_lines import quarantine_lines
 from noticemill.plans.ingest.replica import copy_source_events
-from noticemill.settings import BROADCAST_BYTES
+from noticemill.settings import BROADCAST_BYTES, CATALOG_DATABASE
 from noticemill.sources.database import SourceDatabase
 from noticemill.sources.warehouse import Warehouse
 from tests.support import file_states, frame, plan_of, settings, tuples
@@ -50,6 +50,17 @@ def test_a_window_is_landed_as_delimited_text_and_registered(landing, source, tm
     assert landing.registered_dates() == ["20210430"]
 
 
+def test_sql_users_see_the_landing_table_typed(spark, source, tmp_path):
+    spark.sql("CREATE DATABASE shared")
+    with settings(spark, {CATALOG_DATABASE.key: "shared"}):
+        landing = Warehouse.under(spark, str(tmp_path)).landing
+        for day in (29, 30):
+            land_window(landing, *source, date(2021, 4, day))
+            typed = spark.table("shared.landing_typed")
+            assert (typed.dtypes, tuples(typed)) == (landing.read().dtypes, tuples(landing.read()))
+    assert typed.count() == 3
+
+
 def test_catching_up_replaces_a_half_written_date_and_spares_landed_ones(landing, source, tmp_path):
     land_window(landing, *source, date(2021, 4, 29))
     before = file_states(tmp_path / "landing/dt=20210429")

@@ -12,12 +12,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from noticemill.plans.results.delivered import export_reimport, parse_records
-from noticemill.plans.scores.ranking import rank_csv
+from noticemill.plans.scores.ranking import rank_csv, rank_records
 from noticemill.plans.text.phrases import tokenize_files
 from noticemill.sources import files
 from noticemill.sources.csv_files import read_csv, write_csv
-from noticemill.sources.exports import records_of_texts
+from noticemill.sources.exports import records_of_files, records_of_texts
 from noticemill.sources.tables import read_table
+from tests.odd_tables import HEADER
 from tests.support import assert_ranked, frame, in_order, sample_dir, settings, table_rows, tuples
 
 ON_ONE_LINE = [None, "", " ", " x ", "a,b", '"', 'a""b', '"a"', "\\", "\\N", "#", "\0", "𠮷"]
@@ -75,6 +76,18 @@ def test_ranking_finds_its_columns_by_header(spark, tmp_path):
     assert tuples(ranked) == [("c", "存续", "2020", "1", 1), ("c", "注销", "2021-01-02", "007", 2)]
 
 
+def test_dates_rank_as_text_unless_they_are_parsed(spark, at_any_size):
+    written = ["2021-10-01", "2021/3/5", "20210401", "2021年1月2日", "2021-02-30"]
+    records = frame(spark, "company_scores", [{"pub_date": text} for text in written])
+
+    def newest_first(parse_dates):
+        ranked = rank_records(records, parse_dates).select("rk", "pub_date")
+        return [text for _, text in tuples(ranked)]
+
+    assert newest_first(parse_dates=False) == sorted(written, reverse=True)
+    assert newest_first(parse_dates=True) == [written[index] for index in (0, 2, 1, 3, 4)]
+
+
 def test_tokens_keep_empties_and_are_spread_over_files(spark, tmp_path):
     lines = ["a，b。，c：", "", " x, Y. ", "：", "𠮷" * 20_000] * 4
     (tmp_path / "in.txt").write_text("\n".join(lines), encoding="utf-8")
@@ -112,6 +125,25 @@ def test_reimport_agrees_with_the_csv_module(spark, odd_dir, tables):
     assert tuples(export_reimport(spark, data_dir)) == in_order(expected)
 
 
+def test_exported_files_read_like_their_texts(spark, odd_dir, tmp_path):
+    filled = [file for file in table_rows(odd_dir, "export_files") if file["csv_text"]]
+    for file in filled:
+        folder = tmp_path / "all exports" / file["dt"]
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"{file['file_id']}.csv").write_bytes(file["csv_text"].encode())
+    from_files = records_of_files(spark, str(tmp_path / "all exports"))
+    from_texts = records_of_texts(frame(spark, "export_files", filled))
+    assert tuples(from_files.drop("file_id")) == tuples(from_texts.drop("file_id"))
+
+
+def test_a_plain_export_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "20210101").mkdir()
+    (tmp_path / "20210101/a.csv").write_text(HEADER + "\nGG1,x" * 2000, encoding="utf-8")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        tasks = tuples(records_of_files(spark, str(tmp_path)).select(F.spark_partition_id()))
+    assert len(tasks) == 2001 and len(set(tasks)) > 4
+
+
 def test_huge_fields_and_broken_quotes_do_not_fail(spark):
     # Deliberately corrupted files, made up for the test, beside a sound one with a huge field.
     texts = ['h\n"' + 'a""\n' * 100_000 + '",x', 'h\nGG1,"open\nGG2,y', 'h\na"b,"c"d,"']
