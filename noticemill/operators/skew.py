@@ -5,8 +5,8 @@ join to an aggregate does not, and it never splits a window or a list. So heavy
 sample and spread explicitly. Where there are none, every operator here gives the plain plan.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,21 +24,24 @@ SALT = "_salt"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the heavy values of some key, and how many ways each is spread.
+    """The hashes of the heavy values of some key, each with the number of ways it is spread.
 
     They only steer where rows are processed: a missed key or a hash collision cannot change a
     result. Keys found in a table's raw rows also serve for any aggregate of those rows.
     """
 
-    hashes: frozenset[int]
-    ways: int
+    ways: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.ways)
+
+    def heavier_than(self, other: "HotKeys") -> "HotKeys":
+        """The keys that are spread more ways here than in ``other``."""
+        return HotKeys({key: n for key, n in self.ways.items() if n > other.ways.get(key, 1)})
 
     def holds(self, keys: Sequence[str]) -> Column:
         """Whether a row's key is heavy; never null."""
-        return F.xxhash64(*keys).isin(sorted(self.hashes))
+        return F.xxhash64(*keys).isin(list(self.ways))
 
     def light(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key is light enough for one task."""
@@ -55,30 +58,40 @@ class HotKeys:
         exact copies, and unlike a random number it is the same when a lost task runs again.
         """
         source = F.xxhash64(by) if by else F.spark_partition_id()
-        return F.when(self.holds(keys), F.pmod(source, self.ways).cast("int")).otherwise(0)
+        return F.pmod(source, self._ways_of(keys)).cast("int")
 
     def salts(self, keys: Sequence[str]) -> Column:
         """Every salt that :meth:`scatter` may give to the rows of this row's key."""
-        return F.sequence(F.lit(0), F.when(self.holds(keys), self.ways - 1).otherwise(0))
+        return F.sequence(F.lit(0), self._ways_of(keys) - 1)
+
+    def _ways_of(self, keys: Sequence[str]) -> Column:
+        if not self:
+            return F.lit(1)
+        entries = ", ".join(f"{key}L, {ways}" for key, ways in self.ways.items())
+        return F.when(self.holds(keys), F.expr(f"map({entries})")[F.xxhash64(*keys)]).otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Sample the key columns of ``rows``, which should be cheap to scan, for heavy values."""
-    spark = rows.sparkSession
+    """Sample the key columns of ``rows``, which should be cheap to scan, for heavy values.
+
+    Each is spread just enough ways for its shares to be light, so whatever a join has to copy for
+    every share stays a tiny fraction of ``rows``.
+    """
     if is_small(rows):
-        return HotKeys(frozenset(), shuffle_partitions(spark))
-    heavy = settings.HOT_KEY_ROWS.of(spark)
+        return HotKeys({})
+    heavy = settings.HOT_KEY_ROWS.of(rows.sparkSession)
     hits = min(heavy, _SAMPLE_HITS)
     heaviest = (
         rows.select(*keys)
         .sample(hits / heavy, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
+        .groupBy(F.xxhash64(*keys))
         .count()
         .where(F.col("count") >= hits)
         .orderBy(F.desc("count"))
         .take(_MOST_HOT_KEYS)
     )
-    return HotKeys(frozenset(row.key_hash for row in heaviest), shuffle_partitions(spark))
+    tasks = shuffle_partitions(rows.sparkSession)
+    return HotKeys({key: min(count // hits + 1, tasks) for key, count in heaviest})
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -113,9 +126,10 @@ def lookup_join(
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join of two tables either of which may have heavy keys."""
-    hot_left = find_hot_keys(left, keys)
-    hot_right = find_hot_keys(right, keys)
-    hot_right = replace(hot_right, hashes=hot_right.hashes - hot_left.hashes)
+    hot_left, hot_right = find_hot_keys(left, keys), find_hot_keys(right, keys)
+    # A key that is heavy on both sides is split on the heavier one and copied on the other.
+    hot_right = hot_right.heavier_than(hot_left)
+    hot_left = hot_left.heavier_than(hot_right)
     if not hot_left and not hot_right:
         return left.join(right, list(keys))
 

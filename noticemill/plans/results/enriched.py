@@ -14,7 +14,7 @@ from noticemill.plans.listings.lists import read_listed, with_listing_label
 from noticemill.plans.listings.short_names import usual_short_names
 from noticemill.plans.network.ownership import nearest_listed_owners
 from noticemill.plans.results.enrichment import announcement_texts
-from noticemill.plans.results.grouping import EVENT_GROUPS, EVENT_KEY, result_rows
+from noticemill.plans.results.grouping import COMPANY_FIRST, EVENT_GROUPS, result_rows
 from noticemill.plans.vocabulary import with_sentiment
 from noticemill.sources.dated import store_by_date
 from noticemill.sources.scratch import materialize
@@ -22,7 +22,7 @@ from noticemill.sources.tables import read_newest, read_table
 from noticemill.sources.warehouse import output_dir
 
 _GROUPS = Gather(
-    keys=(*EVENT_KEY, "object_id"),
+    keys=(*COMPANY_FIRST, "object_id"),
     first=(*EVENT_GROUPS.first, "event_object"),
     distinct=EVENT_GROUPS.distinct,
     repeated=EVENT_GROUPS.repeated,

@@ -8,12 +8,14 @@ from noticemill.functions.text import present
 from noticemill.operators.gather import Gather
 from noticemill.operators.skew import HotKeys, find_hot_keys, lookup_join, null_safe_join
 from noticemill.plans.listings.lists import read_listed, with_listing_label
-from noticemill.plans.results.grouping import EVENT_KEY
+from noticemill.plans.results.grouping import COMPANY_FIRST, EVENT_KEY
 from noticemill.plans.vocabulary import with_sentiment
 from noticemill.sources.tables import read_table
 
 _PAIR_GROUPS = Gather(
-    keys=(*EVENT_KEY, "object_id"), first=("id", "event_subject", "event_object"), distinct="url"
+    keys=(*COMPANY_FIRST, "object_id"),
+    first=("id", "event_subject", "event_object"),
+    distinct="url",
 )
 
 # A very long announcement is joined up in blocks of this many line numbers first.
@@ -27,7 +29,7 @@ def rows_with_group_counts(landed: DataFrame) -> DataFrame:
     instead, and their counts are sent to the rows.
     """
     hot = find_hot_keys(landed, EVENT_KEY)
-    event = Window.partitionBy(*EVENT_KEY)
+    event = Window.partitionBy(*COMPANY_FIRST)
     url = F.col("url")
     is_new_url = url.isNotNull() & ~url.eqNullSafe(F.lag(url).over(event.orderBy(url)))
     counted = (
@@ -76,7 +78,8 @@ def group_company_pairs(landed: DataFrame, listed: DataFrame) -> DataFrame:
         hot = find_hot_keys(rows, [name])
         events = with_listing_label(events, listed, name, label, F.lit(""), hot)
     return events.select(
-        *_PAIR_GROUPS.keys,
+        *EVENT_KEY,
+        "object_id",
         event_id().alias("id"),
         "event_subject",
         "event_object",

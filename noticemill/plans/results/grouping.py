@@ -10,10 +10,12 @@ from noticemill.operators.gather import Gather
 from noticemill.sources.schemas import EVENT_RESULT
 
 EVENT_KEY = ("dt", "event_type", "subject_id")
+# The same key for steps that sort, which go faster the more the first column tells rows apart.
+COMPANY_FIRST = ("subject_id", "event_type", "dt")
 
 # The row with the least id speaks for its group, so the table and the export always agree.
 EVENT_GROUPS = Gather(
-    keys=EVENT_KEY,
+    keys=COMPANY_FIRST,
     first=("id", "event_subject", "stock_name", "news_type"),
     distinct="url",
     repeated=("unique_id",),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from noticemill.functions.labels import event_id
 from noticemill.operators.ranking import number_rows
 from noticemill.operators.skew import find_hot_keys
-from noticemill.plans.results.grouping import EVENT_KEY
+from noticemill.plans.results.grouping import COMPANY_FIRST, EVENT_KEY
 from noticemill.sources.tables import read_table
 
 
@@ -23,7 +23,7 @@ def numbered_links(landed: DataFrame) -> DataFrame:
     links = linked.groupBy(*EVENT_KEY, "url").agg(
         F.count("*").alias("row_count"), F.min("id").alias("id")
     )
-    return number_rows(links, EVENT_KEY, ["url"], find_hot_keys(landed, EVENT_KEY)).select(
+    return number_rows(links, COMPANY_FIRST, ["url"], find_hot_keys(landed, COMPANY_FIRST)).select(
         *EVENT_KEY,
         "position",
         F.col("group_size").alias("link_count"),

@@ -9,7 +9,7 @@ from noticemill.functions.dates import dt_day
 from noticemill.functions.text import ascii_lower, present, url_host
 from noticemill.operators.projection import with_computed
 from noticemill.operators.ranking import top_per_group
-from noticemill.plans.results.grouping import EVENT_KEY
+from noticemill.plans.results.grouping import COMPANY_FIRST, EVENT_KEY
 from noticemill.sources.scratch import stage
 from noticemill.sources.tables import dates_of, read_table
 from noticemill.sources.versioned import VersionedTable
@@ -38,7 +38,7 @@ def _supplier_shares(rows: DataFrame, supplier: str, item: str, item_count: str)
     counted = {
         item_count: rows.where(present(item)).select(supplier, item).distinct(),
         "event_count": sightings,
-        "sole_count": sightings.groupBy(*EVENT_KEY).agg(only_supplier),
+        "sole_count": sightings.groupBy(*COMPANY_FIRST).agg(only_supplier),
     }
     items, events, sole_events = (
         found.select(supplier, F.lit(name).alias("counted")) for name, found in counted.items()

@@ -72,9 +72,10 @@ def start_matching(
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(arrivals):
-            batch.commit(arrivals, batch.rows, replacing=[])
+            batch.commit(arrivals, batch.rows)
         if batch.is_new_to(matches):
-            days = sorted({*batch.dates, *(shift_dt(dt, -1) for dt in batch.dates)})
+            arrived = arrivals.version.written
+            days = sorted({*arrived, *(shift_dt(dt, -1) for dt in arrived)})
             batch.commit(matches, _match_days(arrivals, days), days)
 
     published = stock_announcements(announcements).select("news_id", F.col("pubdate").alias("at"))

@@ -8,7 +8,7 @@ from noticemill.sources.schemas import BIGINT, INT, TEXT, TEXT_LIST, schema_of
 from noticemill.sources.tables import stream_table
 from noticemill.sources.versioned import VersionedTable
 from noticemill.sources.warehouse import output_dir
-from noticemill.streaming.runner import Batch, for_each_batch, start, table_path
+from noticemill.streaming.runner import Batch, for_each_batch, start, table_path, with_dates
 
 _GROUPS = schema_of(
     dt=TEXT,
@@ -38,12 +38,17 @@ def start_results(landed: DataFrame, folder: str, every: str | None = None) -> S
     def apply(batch: Batch) -> None:
         if not batch.is_new_to(table):
             return
-        groups = batch.rows
-        if set(batch.dates).intersection(table.parts()):
-            groups = EVENT_GROUPS.merge(table.read(batch.dates).unionByName(groups))
-        batch.commit(table, groups, batch.dates)
+        groups = EVENT_GROUPS.of_rows(batch.rows)
+        if not table.parts():
+            # The first batch, which holds the whole backlog, has nothing to be merged with.
+            batch.commit(table, groups)
+            return
+        with with_dates(table.spark, groups) as (groups, dates):
+            if set(dates).intersection(table.parts()):
+                groups = EVENT_GROUPS.merge(table.read(dates).unionByName(groups))
+            batch.commit(table, groups, dates)
 
-    return start(for_each_batch(landed, apply, EVENT_GROUPS.of_rows), folder, every)
+    return start(for_each_batch(landed.select(_GROUPS.names), apply), folder, every)
 
 
 def read_results(spark: SparkSession, folder: str) -> DataFrame:

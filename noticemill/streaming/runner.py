@@ -5,7 +5,8 @@ same folder resumes, and a fresh start needs a fresh folder.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,37 +41,37 @@ def pin_setting(spark: SparkSession, folder: str, name: str, value: list[str]) -
 
 @dataclass(frozen=True)
 class Batch:
-    """The stored rows of one micro-batch, and the dts that occur in them."""
+    """One micro-batch."""
 
-    number: int
     rows: DataFrame
-    dates: list[str]
+    number: int
 
     def is_new_to(self, table: VersionedTable) -> bool:
         """False for a batch that the table committed just before the stream stopped."""
         return self.number > table.version.notes.get("batch", -1)
 
-    def commit(self, table: VersionedTable, rows: DataFrame, replacing: Sequence[str]) -> None:
+    def commit(self, table: VersionedTable, rows: DataFrame, replacing: Sequence[str] = ()) -> None:
         """Commit to a table together with this batch's number, in few files per date."""
         table.commit(rows.hint("rebalance", "dt"), replacing, batch=self.number)
 
 
-def for_each_batch(
-    stream: DataFrame,
-    apply: Callable[[Batch], None],
-    reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataStreamWriter:
-    """A writer that computes each micro-batch once, through ``reduce``, and applies it if any."""
-    spark = stream.sparkSession
-
-    def on_batch(rows: DataFrame, number: int) -> None:
-        staged = stage(reduce(rows), "batch", dates=F.collect_set("dt"))
-        if dates := sorted(staged.measured["dates"]):
-            # The caller's session has adaptive execution, which the stream's own turns off.
-            apply(Batch(number, spark.read.schema(staged.rows.schema).parquet(staged.path), dates))
-        staged.discard()
+def for_each_batch(stream: DataFrame, apply: Callable[[Batch], None]) -> DataStreamWriter:
+    """A writer that hands each micro-batch to ``apply``."""
+    return stream.writeStream.foreachBatch(lambda rows, number: apply(Batch(rows, number)))
 
-    return stream.writeStream.foreachBatch(on_batch)
+
+@contextmanager
+def with_dates(spark: SparkSession, rows: DataFrame) -> Iterator[tuple[DataFrame, list[str]]]:
+    """Compute a batch's rows once, and give them together with the dts that occur in them.
+
+    They are read back through ``spark``, because a stateful stream's own session runs without
+    adaptive execution.
+    """
+    staged = stage(rows, "batch", dates=F.collect_set("dt"))
+    try:
+        yield spark.read.schema(rows.schema).parquet(staged.path), sorted(staged.measured["dates"])
+    finally:
+        staged.discard()
 
 
 def upsert_updates(
@@ -79,8 +80,10 @@ def upsert_updates(
     """A writer that stores the changed rows of a streaming aggregate, rewriting only their dts."""
 
     def apply(batch: Batch) -> None:
-        if batch.is_new_to(table):
-            unchanged = null_safe_join(table.read(batch.dates), batch.rows, keys, "anti")
-            batch.commit(table, unchanged.unionByName(batch.rows), batch.dates)
+        # A replayed batch is computed too, since that is what brings the stream's state up to date.
+        with with_dates(table.spark, batch.rows) as (changed, dates):
+            if dates and batch.is_new_to(table):
+                unchanged = null_safe_join(table.read(dates), changed, keys, "anti")
+                batch.commit(table, unchanged.unionByName(changed), dates)
 
     return for_each_batch(aggregated, apply).outputMode("update")

@@ -39,6 +39,14 @@ def test_a_sample_finds_the_heavy_key_alone(spark):
     assert not skew.find_hot_keys(rows, ["key"])
 
 
+def test_a_key_is_spread_in_proportion_to_its_rows(spark):
+    rows = spark.range(1000).select((F.col("id") < 150).alias("key"))
+    with settings(spark, {HOT_KEY_ROWS.key: 100, "spark.sql.shuffle.partitions": 64}):
+        hot = skew.find_hot_keys(rows, ["key"])
+    shares = rows.select("key", F.size(hot.salts(["key"]))).distinct()
+    assert dict(tuples(shares)) == {True: 2, False: 9}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_join_equals_a_plain_join(spark, as_if_huge, how):
     rows = keyed(spark, "left", ["hot"] * 30 + [None] * 20 + ["lone"] * 10 + ["a", "b", ""])
