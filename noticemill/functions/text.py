@@ -10,8 +10,7 @@ PHRASE_DELIMITERS = "，。："
 
 # Tab, space, no-break space and ideographic space.
 _SPACES = "\t \u00a0\u3000"
-_WEB_SCHEMES = ("http://", "https://")
-_HOST_ENDS = "/:?#"
+_WEB_HOST = r"(?i)\Ahttps?://([^/:?#]+)"
 _ASCII_FORMS = "".join(map(chr, range(0x21, 0x7F)))
 _FULL_WIDTH_FORMS = "".join(map(chr, range(0xFF01, 0xFF5F)))
 
@@ -34,9 +33,8 @@ def split_phrases(text: str, delimiters: str = PHRASE_DELIMITERS) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """Turn A to Z into lower case and leave every other letter alone."""
-    only_ascii = F.octet_length(text) == F.length(text)
-    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(only_ascii, F.lower(text)).otherwise(letter_by_letter)
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(text.rlike("[A-Z]"), lowered).otherwise(text)
 
 
 def normal_name(name: str) -> Column:
@@ -49,15 +47,8 @@ def normal_name(name: str) -> Column:
 
 
 def url_host(url: str) -> Column:
-    """The host of an http or https url as it is written, perhaps empty; null for other text."""
-    after_scheme = (
-        F.when(F.lower(F.left(url, F.lit(len(scheme)))) == scheme, F.lit(len(scheme) + 1))
-        for scheme in _WEB_SCHEMES
-    )
-    host = F.substr(url, F.coalesce(*after_scheme))
-    for end in _HOST_ENDS:
-        host = F.substring_index(host, end, 1)
-    return host
+    """The host of an http or https url as it is written; empty for any other text."""
+    return F.regexp_extract(url, _WEB_HOST, 1)
 
 
 def names_that_hold(**conditions: Column) -> Column:

@@ -2,18 +2,19 @@
 
 Where a child has several parents, sums cannot simply be passed upward, since a descendant must
 count once however many paths it has. That needs each descendant paired with its ancestors. To keep
-those pairs few, plain subtrees are first folded into the node that they hang from.
+those pairs few, plain subtrees of any depth are first folded into the node that they hang from.
+Only shared children, cycles and the nodes above them are then paired.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noticemill.operators.skew import balanced_join, lookup_join
-from noticemill.sources.scratch import materialize, read_staged, stage
+from noticemill.session import side_by_side
+from noticemill.sources.scratch import Staged, materialize, read_staged, stage
 
-# Folding stops at a hierarchy this small, or when a pass removes less than this share of it.
+# A hierarchy this small is paired without folding.
 _FOLD_ABOVE_LINKS = 10_000
-_LEAST_FOLDED_SHARE = 0.1
 # Known paths serve as shortcuts only while no node has more ancestors than this.
 _MOST_SHORTCUTS = 256
 
@@ -27,21 +28,14 @@ def descendant_totals(
     ``depth`` is the greatest of the descendants' shortest distances. A node is never its own
     descendant.
     """
-    remaining = stage(
-        links.where(F.col("child") != F.col("parent")).distinct(), "links", size=F.count("*")
-    )
-    nothing_below = dict.fromkeys(("descendants", "depth", "amount_below"), F.lit(0))
-    totals = materialize(amounts.withColumns(nothing_below), "totals")
-
-    while (size := remaining.measured["size"]) > fold_above:
-        leaves = materialize(_leaf_links(remaining.rows), "leaves")
-        totals = materialize(_add_descendants(totals, leaves), "totals")
-        rest = lookup_join(remaining.rows, leaves.select("child"), ["child"], "anti")
-        remaining = stage(rest, "links", size=F.count("*"))
-        if remaining.measured["size"] > size * (1 - _LEAST_FOLDED_SHARE):
-            break
-
-    return _add_descendants(totals, shortest_paths(remaining.rows)).where(F.col("descendants") > 0)
+    distinct = links.where(F.col("child") != F.col("parent")).distinct()
+    stored = stage(distinct, "links", size=F.count("*"))
+    nothing_below = dict.fromkeys(("descendants", "depth", "amount_below", "knots"), F.lit(0))
+    totals, tangled = materialize(amounts.withColumns(nothing_below), "totals"), stored.rows
+    if stored.measured["size"] > fold_above:
+        totals, tangled = _fold_subtrees(totals, stored.rows)
+    whole = _add_descendants(totals, shortest_paths(tangled), totals)
+    return whole.where(F.col("descendants") > 0).drop("knots")
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
@@ -76,38 +70,65 @@ def _has_few_ancestors(paths: DataFrame) -> bool:
     return paths.groupBy("child").count().where(F.col("count") > _MOST_SHORTCUTS).isEmpty()
 
 
-def _leaf_links(links: DataFrame) -> DataFrame:
-    """The links, as paths of one hop, of the nodes that have one parent and no children."""
-    ends = F.array(
-        F.struct("child", "parent"),
-        F.struct(F.col("parent").alias("child"), F.lit(None).alias("parent")),
-    )
-    return (
-        links.select(F.inline(ends))
-        .groupBy("child")
-        .agg(F.max("parent").alias("parent"), F.count("*").alias("links"))
-        .where((F.col("links") == 1) & F.col("parent").isNotNull())
-        .select("child", "parent", F.lit(1).alias("hops"))
-    )
+def _fold_subtrees(totals: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The totals with every plain subtree added, and the links that lie outside those subtrees."""
+    sharing = links.groupBy("child").agg((F.count("*") > 1).alias("is_shared"))
+    marked = materialize(lookup_join(links, sharing, ["child"], "inner"), "links")
+    shared = marked.where("is_shared").select("child", "parent")
+    sole = marked.where(~F.col("is_shared")).select("child", "parent", F.lit(1).alias("hops"))
+
+    # A link to a shared child is a knot, and a subtree is plain if it holds none.
+    knots = shared.select(F.col("parent").alias("node"), F.lit(1).alias("knots"))
+    own = _summed(totals.unionByName(knots, allowMissingColumns=True).fillna(0))
+    subtrees, unfinished = _subtree_totals(materialize(own, "subtrees"), sole)
+    knotted = subtrees.where(F.col("knots") > 0).select("node").union(unfinished).toDF("child")
+
+    folded = _add_descendants(totals, sole.join(knotted, "child", "anti"), subtrees)
+    tangled = shared.union(sole.join(knotted, "child", "semi").drop("hops"))
+    return materialize(folded, "totals"), materialize(tangled, "links")
+
 
+def _subtree_totals(totals: DataFrame, sole: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Totals over links that are their child's only one, and the nodes whose totals are not whole.
 
-def _add_descendants(totals: DataFrame, paths: DataFrame) -> DataFrame:
-    """Add each path's child, with all that was folded into it, to the totals of its parent."""
-    below = lookup_join(paths, totals.withColumnRenamed("node", "child"), ["child"]).fillna(0)
+    Each pass adds a node's totals so far to its ancestor one jump up and doubles the jump. Jumps
+    around a cycle never run out, so the passes end when their number no longer falls.
+    """
+
+    def counted(rows: DataFrame) -> Staged:
+        return stage(rows, "subtrees", size=F.count("*"))
+
+    jumps, before = counted(sole), None
+    while jumps.measured["size"] not in (0, before):
+        before = jumps.measured["size"]
+        first = jumps.rows.select("child", F.col("parent").alias("via"))
+        doubled = lookup_join(first, jumps.rows.withColumnRenamed("child", "via"), ["via"], "inner")
+        longer = doubled.select("child", "parent", (2 * F.col("hops")).alias("hops"))
+        deeper = _add_descendants(totals, jumps.rows, totals)
+        jumps, summed = side_by_side(sole.sparkSession, counted, [longer, deeper])
+        totals = summed.rows
+    return totals, jumps.rows.select("parent").distinct()
+
+
+def _add_descendants(totals: DataFrame, paths: DataFrame, brought: DataFrame) -> DataFrame:
+    """Add each path's child, with all that it has in ``brought``, to the totals of its parent."""
+    below = lookup_join(paths, brought.withColumnRenamed("node", "child"), ["child"]).fillna(0)
     added = below.select(
         F.col("parent").alias("node"),
         F.lit(0).alias("amount"),
         (F.col("descendants") + 1).alias("descendants"),
         (F.col("depth") + F.col("hops")).alias("depth"),
         (F.col("amount") + F.col("amount_below")).alias("amount_below"),
+        "knots",
     )
-    return (
-        totals.unionByName(added)
-        .groupBy("node")
-        .agg(
-            F.sum("amount").alias("amount"),
-            F.sum("descendants").alias("descendants"),
-            F.max("depth").alias("depth"),
-            F.sum("amount_below").alias("amount_below"),
-        )
+    return _summed(totals.unionByName(added))
+
+
+def _summed(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("node").agg(
+        F.sum("amount").alias("amount"),
+        F.sum("descendants").alias("descendants"),
+        F.max("depth").alias("depth"),
+        F.sum("amount_below").alias("amount_below"),
+        F.sum("knots").alias("knots"),
     )

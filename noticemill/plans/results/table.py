@@ -78,5 +78,7 @@ def event_result_backfill(
     """Rebuild the result of every landed date, with the listing labels that held on that date."""
     landed = read_table(spark, data_dir, "landed_events")
     results = Warehouse.under(spark, out_dir).results
-    dates = results.replace_dates(results_as_of_each_date(landed, read_snapshots(spark, data_dir)))
+    rebuilt = results_as_of_each_date(landed, read_snapshots(spark, data_dir))
+    # A quiet date gets one file, and a heavy date is split over many tasks.
+    dates = results.replace_dates(rebuilt.hint("rebalance", "dt"))
     return results.read(dates).select(*CORE_COLUMNS)

@@ -49,11 +49,7 @@ class DatedTable:
 
     def read(self, dates: Iterable[str] | None = None) -> DataFrame:
         """The rows of some dates, by default of all. Only their folders are listed."""
-        folders = [self._folder(dt) for dt in (self.dates() if dates is None else dates)]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        reader = self.spark.read.format(self.file_format).schema(self._stored_schema())
-        return self._decode(reader.option("basePath", self.path).load(folders))
+        return self._decode(self._load(self.dates() if dates is None else dates))
 
     def replace_date(self, dt: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of one date. No rows leave the date empty."""
@@ -68,12 +64,11 @@ class DatedTable:
     def replace_dates(self, rows: DataFrame) -> list[str]:
         """Replace every date that occurs in ``rows``, and return those dates.
 
-        The rebalance gives each date files of a sensible size: a quiet date gets one, and a
-        heavy date is split over many tasks.
+        Nothing is shuffled: each task writes one file per date that it holds. Rows that a shuffle
+        has scattered over very many dates should be rebalanced by dt first.
         """
         written = Observation()
-        by_date = rows.hint("rebalance", "dt")
-        self._overwrite(by_date.observe(written, F.collect_set("dt").alias("dates")))
+        self._overwrite(rows.observe(written, F.collect_set("dt").alias("dates")))
         dates = sorted(written.get["dates"])
         self._publish(dates)
         return dates
@@ -101,6 +96,13 @@ class DatedTable:
         """The dates that the catalog knows, in order."""
         return catalog_dates(self.spark, self.name) if self.name else []
 
+    def _load(self, dates: Iterable[str]) -> DataFrame:
+        folders = [self._folder(dt) for dt in dates]
+        if not folders:
+            return self.spark.createDataFrame([], self._stored_schema()).limit(0)
+        reader = self.spark.read.format(self.file_format).schema(self._stored_schema())
+        return reader.option("basePath", self.path).load(folders)
+
     def _overwrite(self, rows: DataFrame) -> None:
         """Dynamic overwrite writes aside and swaps folders last, so a failure changes nothing."""
         (

@@ -83,6 +83,11 @@ class LandingTable(DatedTable):
         complete = {*self._dates_matching(f"dt=*/{_COMPLETE_MARK}"), *self.registered_dates()}
         return [dt for dt in super().dates() if dt in complete]
 
+    def lines(self) -> DataFrame:
+        """(line_id, dt, line_text) of all dates, unparsed. The ids hold for one run only."""
+        line_id = F.monotonically_increasing_id().alias("line_id")
+        return self._load(self.dates()).select(line_id, "dt", "line_text")
+
     def register(self, dates: Iterable[str] | None = None) -> None:
         """In a shared database, also give SQL users the typed columns as ``<name>_typed``."""
         super().register(dates)

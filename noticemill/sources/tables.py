@@ -2,10 +2,10 @@
 
 ``data_dir`` says where they are:
 
-* A folder holds each as ``<name>.parquet``, a file or a folder, perhaps split by dt. Where the
-  daily job has written to the same folder, its landing text stands in for a missing
-  ``landed_events``.
 * ``catalog:<database>`` names a catalog database that holds each as a table or view.
+* A folder holds each as ``<name>.parquet``, a file or a folder, perhaps split by dt, or else as
+  headered ``<name>.csv``. Where the daily job has written to the same folder, its landing text
+  stands in for a missing ``landed_events`` or ``landing_lines``.
 
 In either place, the standard vocabulary stands in for a missing ``event_types``.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from noticemill import settings
 from noticemill.functions.dates import greatest_dt
 from noticemill.sources import files
+from noticemill.sources.csv_files import read_csv
 from noticemill.sources.dated import catalog_dates
 from noticemill.sources.event_types import standard_vocabulary
 from noticemill.sources.landing import LandingTable
@@ -25,6 +26,7 @@ from noticemill.sources.schemas import INPUT_TABLES
 from noticemill.sources.warehouse import LANDING_FOLDER
 
 _CATALOG = "catalog:"
+_LANDING_READERS = {"landed_events": LandingTable.read, "landing_lines": LandingTable.lines}
 
 
 class NoPartitionError(LookupError):
@@ -53,7 +55,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if table := _catalog_table(data_dir, name):
         return _conformed(spark.table(table), name)
     if folder := _landing_instead(spark, data_dir, name):
-        return LandingTable(spark, folder).read()
+        return _LANDING_READERS[name](LandingTable(spark, folder))
+    if not is_stored(spark, data_dir, name) and files.exists(spark, f"{data_dir}/{name}.csv"):
+        return _conformed(read_csv(spark, f"{data_dir}/{name}.csv"), name)
     schema = INPUT_TABLES[name]
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(schema.names)
 
@@ -107,7 +111,7 @@ def _catalog_table(data_dir: str, name: str) -> str | None:
 
 
 def _landing_instead(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    if name != "landed_events" or is_stored(spark, data_dir, name):
+    if name not in _LANDING_READERS or is_stored(spark, data_dir, name):
         return None
     folder = f"{data_dir}/{LANDING_FOLDER}"
     return folder if files.exists(spark, folder) else None

@@ -117,6 +117,26 @@ def test_descendants_count_once(spark, fold_above):
     assert tuples(found) == totals_by_brute_force(links, amounts)
 
 
+def test_folding_leaves_cycles_and_shared_children_whole(spark, as_if_huge):
+    ring = [*chain("r", 4), ("r0004", "r0000"), *chain("below", 11), ("below0011", "r0002")]
+    links = ring + chain("c", 3) + [("shared", "c0000"), ("shared", "c0002"), ("leaf", "shared")]
+    amounts = {child: len(child) for child, _ in links}
+    found = hierarchy.descendant_totals(
+        edges(spark, links, "child string, parent string"),
+        spark.createDataFrame(list(amounts.items()), "node string, amount bigint"),
+        fold_above=0,
+    )
+    assert tuples(found) == totals_by_brute_force(links, amounts)
+
+
+def test_a_chain_too_long_to_pair_is_folded(spark):
+    length = 50_000
+    links = spark.range(length).selectExpr("string(id) AS child", "string(id + 1) AS parent")
+    found = hierarchy.descendant_totals(links, links.selectExpr("child AS node", "2L AS amount"))
+    expected = [(str(n), 2 * (n < length), n, n, 2 * n) for n in range(1, length + 1)]
+    assert tuples(found) == in_order(expected)
+
+
 def test_paths_stay_whole_when_a_node_has_very_many_ancestors(spark):
     links = chain("c", 7) + [("c0000", f"owner{n}") for n in range(254)]
     expected = [

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from noticemill.plans.ingest.pull import land_missing_dates, land_window, pull_window
-from noticemill.plans.ingest.raw_lines import quarantine_lines
+from noticemill.plans.ingest.raw_lines import landing_quarantine, quarantine_lines
 from noticemill.plans.ingest.replica import copy_source_events
 from noticemill.settings import BROADCAST_BYTES, CATALOG_DATABASE
 from noticemill.sources.database import SourceDatabase
@@ -103,6 +103,16 @@ def test_each_line_is_accepted_or_quarantined(spark, tmp_path):
     assert stored("counts", "accepted_count", "rejected_count") == [(2, 0)]
 
 
+def test_landing_files_are_checked_where_they_lie(spark, landing, source, tmp_path):
+    land_window(landing, *source, date(2021, 4, 30))
+    # A made-up line that was cut short.
+    (tmp_path / "landing/dt=20210430/part-cut.txt").write_text("9\x01甲", encoding="utf-8")
+    rejected = landing_quarantine(spark, str(tmp_path), str(tmp_path))
+    assert tuples(rejected.drop("line_id")) == [("20210430", "too_few_fields", 2, "9\x01甲")]
+    accepted = spark.read.parquet(str(tmp_path / "checked_landing/accepted"))
+    assert tuples(accepted.select("id")) == [(2,), (3,)]
+
+
 def embedded_database(ranges, column_types=None, **tables):
     """An in-memory Derby database inside Spark's own process."""
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"

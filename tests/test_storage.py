@@ -11,7 +11,7 @@ from noticemill.plans.ingest.partitions import catalog_partitions
 from noticemill.sources import scratch
 from noticemill.sources.dated import DatedTable, catalog_name
 from noticemill.sources.schemas import LISTED
-from noticemill.sources.tables import NoPartitionError, newest_dt, read_newest
+from noticemill.sources.tables import NoPartitionError, newest_dt, read_newest, read_table
 from noticemill.sources.versioned import VersionedTable
 from tests.support import file_states, plan_of, tuples
 
@@ -88,6 +88,13 @@ def test_inputs_can_be_catalog_tables_of_other_types(spark):
     assert newest_dt(spark, "catalog:inputs", "listed_h") == "20210101"
 
 
+def test_an_input_can_be_csv_with_its_columns_in_any_order(spark, tmp_path):
+    text = 'line_text,note,line_no,news_id\n"甲,乙",x,1,007\n"",,first,\n'
+    (tmp_path / "announcement_lines.csv").write_text(text, encoding="utf-8")
+    lines = read_table(spark, str(tmp_path), "announcement_lines")
+    assert tuples(lines) == [("007", 1, "甲,乙"), (None, None, "")]
+
+
 def test_a_commit_rewrites_only_the_named_parts(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), LISTED, part_by="dt")
     assert tuples(table.read()) == []
