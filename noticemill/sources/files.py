@@ -8,8 +8,13 @@ from pyspark.sql import SparkSession
 _CONCAT = "fs.capability.paths.concat"
 
 
+def _path_class(spark: SparkSession):
+    """Named in one piece, because each step of a dotted name would be a search of the classpath."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -85,7 +90,7 @@ def concatenate(spark: SparkSession, folder: str, names: list[str]) -> str:
     file_system, location = _locate(spark, joined)
     sources = (_locate(spark, f"{folder}/{name}")[1] for name in names)
     filled = [source for source in sources if file_system.getFileStatus(source).getLen()]
-    parts = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(filled))
+    parts = spark.sparkContext._gateway.new_array(_path_class(spark), len(filled))
     for index, source in enumerate(filled):
         parts[index] = source
     _without_checksums(file_system).create(location).close()

@@ -19,7 +19,7 @@ from noticemill import settings
 from noticemill.functions.dates import greatest_dt
 from noticemill.sources import files
 from noticemill.sources.csv_files import read_csv
-from noticemill.sources.dated import catalog_dates
+from noticemill.sources.dated import DatedTable, catalog_dates
 from noticemill.sources.event_types import standard_vocabulary
 from noticemill.sources.landing import LandingTable
 from noticemill.sources.schemas import INPUT_TABLES
@@ -54,8 +54,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return standard_vocabulary(spark)
     if table := _catalog_table(data_dir, name):
         return _conformed(spark.table(table), name)
-    if folder := _landing_instead(spark, data_dir, name):
-        return _LANDING_READERS[name](LandingTable(spark, folder))
+    if landing := _landing_instead(spark, data_dir, name):
+        return _LANDING_READERS[name](landing)
     if not is_stored(spark, data_dir, name) and files.exists(spark, f"{data_dir}/{name}.csv"):
         return _conformed(read_csv(spark, f"{data_dir}/{name}.csv"), name)
     schema = INPUT_TABLES[name]
@@ -85,24 +85,32 @@ def dates_of(rows: DataFrame, besides: Collection[str] = ()) -> list[str]:
 
 def newest_dt(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """A table's greatest dt, or None if it is empty. Partitions are listed and not scanned."""
-    rows = read_table(spark, data_dir, name)
-    if table := _catalog_table(data_dir, name):
-        partitions = catalog_dates(spark, table)
-    else:
-        path = _landing_instead(spark, data_dir, name) or table_path(data_dir, name)
-        partitions = [found.removeprefix("dt=") for found in files.find(spark, path, "dt=*")]
-    if not partitions:
-        return rows.agg(greatest_dt(F.col("dt"))).first()[0]
-    filled = (dt for dt in reversed(partitions) if not rows.where(F.col("dt") == dt).isEmpty())
-    return next(filled, None)
+    return _newest(spark, data_dir, name)[0]
 
 
 def read_newest(spark: SparkSession, data_dir: str, name: str, required: bool = False) -> DataFrame:
     """The rows of a table's greatest dt. An empty table is an error only if ``required``."""
-    dt = newest_dt(spark, data_dir, name)
+    dt, rows = _newest(spark, data_dir, name)
     if dt is None and required:
         raise NoPartitionError(f"{name} in {data_dir}")
-    return read_table(spark, data_dir, name).where(F.col("dt") == dt)
+    return rows.where(F.col("dt") == dt)
+
+
+def _newest(spark: SparkSession, data_dir: str, name: str) -> tuple[str | None, DataFrame]:
+    """The greatest dt, and rows that include all of it. The files of older folders go unlisted."""
+    table = _catalog_table(data_dir, name)
+    if not table:
+        folders = DatedTable(spark, table_path(data_dir, name), INPUT_TABLES[name])
+        if name == "landed_events":
+            folders = _landing_instead(spark, data_dir, name) or folders
+        for dt in reversed(folders.dates()):
+            if not (rows := folders.read([dt])).isEmpty():
+                return dt, rows
+    rows = read_table(spark, data_dir, name)
+    if partitions := table and catalog_dates(spark, table):
+        filled = (dt for dt in reversed(partitions) if not rows.where(F.col("dt") == dt).isEmpty())
+        return next(filled, None), rows
+    return rows.agg(greatest_dt(F.col("dt"))).first()[0], rows
 
 
 def _catalog_table(data_dir: str, name: str) -> str | None:
@@ -110,11 +118,11 @@ def _catalog_table(data_dir: str, name: str) -> str | None:
     return f"{place.removeprefix(_CATALOG)}.{name}" if place.startswith(_CATALOG) else None
 
 
-def _landing_instead(spark: SparkSession, data_dir: str, name: str) -> str | None:
+def _landing_instead(spark: SparkSession, data_dir: str, name: str) -> LandingTable | None:
     if name not in _LANDING_READERS or is_stored(spark, data_dir, name):
         return None
     folder = f"{data_dir}/{LANDING_FOLDER}"
-    return folder if files.exists(spark, folder) else None
+    return LandingTable(spark, folder) if files.exists(spark, folder) else None
 
 
 def _conformed(rows: DataFrame, name: str) -> DataFrame:

@@ -76,6 +76,7 @@ def test_the_newest_filled_folder_is_read_alone(spark, tmp_path):
     newest = read_newest(spark, str(tmp_path), "listed_a")
     assert tuples(newest) == [("new", "20210108")]
     assert "= 20210108)], PushedFilters: []" in plan_of(newest)
+    assert all("dt=20210108" in path for path in newest.inputFiles())
 
 
 def test_inputs_can_be_catalog_tables_of_other_types(spark):
