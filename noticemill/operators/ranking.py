@@ -77,6 +77,6 @@ def sliced_running_total(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     summed = sliced.withColumn("position", F.sum(weight).over(so_far))
-    # Callers pass heavy groups only, so there is one offset per shuffle partition and heavy key.
-    raised = null_safe_join(summed, F.broadcast(offsets), [*keys, _SLICE], "inner")
+    # The join needs the partitioning that the window has made, so only the offsets move for it.
+    raised = null_safe_join(summed, offsets, [*keys, _SLICE], "inner")
     return raised.withColumn("position", F.col("position") + F.col(_OFFSET)).drop(_SLICE, _OFFSET)
