@@ -16,6 +16,8 @@ from noticemill.llm import arrays
 # Up to these levels, shingles are indexed singly and in pairs; above them, in triples.
 _CLASS_LEVELS = (4, 10)
 _CLASSES = len(_CLASS_LEVELS) + 1
+# Under a lower similarity, cells would have to be so large that their combinations explode.
+_COMBINE_FROM_PERCENT = 60
 
 
 def prefix_signatures(
@@ -33,6 +35,8 @@ def prefix_signatures(
     # They are few enough for the shingles that they hold back to be fewer than those shared.
     bands = range(least_shared.bit_length(), len(shingles).bit_length() + 1)
     cell_counts = {(percent << band - 1) // 400 for band in bands}
+    if percent < _COMBINE_FROM_PERCENT:
+        cell_counts = {0}
     found = [part for n in cell_counts for part in _combinations(shingles, levels, least_shared, n)]
     signatures, reaches = (np.concatenate(side) for side in zip(*found))
     widest_first = np.lexsort((-reaches, signatures))
