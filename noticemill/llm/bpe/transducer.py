@@ -56,7 +56,7 @@ class Transducer(NamedTuple):
 
         rows = [(n * _SYMBOLS + s, to, out) for state, n in states.items() for s, out, to in state]
         return cls(
-            *np.array(rows, np.int64).reshape(-1, 3).T,
+            *np.array(sorted(rows), np.int64).reshape(-1, 3).T,
             arrays.offsets_of(np.array([len(ids) for ids in outputs])),
             np.fromiter(itertools.chain.from_iterable(outputs), np.int64),
         )

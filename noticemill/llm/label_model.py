@@ -27,6 +27,7 @@ _BELIEVED_RATES = np.array([0.02, 0.5])
 # The belief weighs as much as so many documents and so great a part of the corpus.
 _BELIEF_DOCUMENTS, _BELIEF_PART = 4, 0.005
 
+_TREES_TRIED = 2
 _MOST_ITERATIONS = 500
 _SETTLED = 1e-7
 
@@ -72,10 +73,12 @@ def fit_label_model(
 
     voters = patterns.votes.shape[1]
     believed = np.broadcast_to(_BELIEVED_RATES, (voters, _STATES, 2))
-    model = patterns.maximise(LabelModel(_BELIEVED_SHARE, np.arange(voters), believed))
-    if correlated:
-        # The independent rates become the belief, from which only evidence moves a voter away.
-        model = patterns.maximise(LabelModel(model.share, patterns.tree(model), model.rates))
+    model = LabelModel(_BELIEVED_SHARE, np.arange(voters), believed)
+    if not correlated:
+        return patterns.maximise(model, model.parents)
+    # The tree comes first. Without it, two voters that always agree would be taken for the truth.
+    for _ in range(_TREES_TRIED):
+        model = patterns.maximise(model, patterns.tree(model))
     return model
 
 
@@ -95,22 +98,31 @@ class _Patterns:
         bad = np.where(self.labels < 0, bad, self.labels)
         return self.counts[:, None] * np.stack([1 - bad, bad], axis=1)
 
-    def maximise(self, belief: LabelModel) -> LabelModel:
-        """Expectation-maximisation, starting from a belief and smoothed towards it."""
+    def maximise(self, model: LabelModel, parents: np.ndarray) -> LabelModel:
+        """Expectation-maximisation from a first model, with the given dependencies.
+
+        A voter's overall rates are smoothed towards the belief, and its rates for each vote of its
+        parent, only slightly, towards the overall ones.
+        """
         strength = _BELIEF_DOCUMENTS + _BELIEF_PART * self.counts.sum()
-        independent = belief.parents == np.arange(len(belief.parents))
-        given = (self.votes[:, belief.parents, None] == np.arange(_STATES)) | independent[:, None]
+        independent = parents == np.arange(len(parents))
+        given = self.votes[:, parents, None] == np.arange(_STATES)
         flagged = given & (self.votes == FLAG)[..., None]
         voted = given & (self.votes != ABSTAIN)[..., None]
-        model = belief
+
+        def smoothed(hits: np.ndarray, trials: np.ndarray, towards: np.ndarray) -> np.ndarray:
+            return (hits + strength * towards) / (trials + strength)
+
         for _ in range(_MOST_ITERATIONS):
             masses = self.masses(model)
             flags, turns = (np.einsum("pjv,py->jvy", cases, masses) for cases in (flagged, voted))
-            rates = (flags + strength * belief.rates) / (turns + strength)
+            overall = smoothed(flags.sum(axis=1), turns.sum(axis=1), _BELIEVED_RATES)[:, None]
+            conditional = (flags + _BELIEF_DOCUMENTS * overall) / (turns + _BELIEF_DOCUMENTS)
+            rates = np.where(independent[:, None, None], overall, conditional)
             # A voter may be useless, but its flag never speaks for a document.
             rates = np.maximum.accumulate(rates, axis=-1)
-            share = (masses[:, 1].sum() + strength * belief.share) / (masses.sum() + strength)
-            earlier, model = model, LabelModel(share, belief.parents, rates)
+            share = smoothed(masses[:, 1].sum(), masses.sum(), _BELIEVED_SHARE)
+            earlier, model = model, LabelModel(share, parents, rates)
             if np.abs(rates - earlier.rates).max() < _SETTLED:
                 break
         return model

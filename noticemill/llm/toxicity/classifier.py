@@ -169,8 +169,8 @@ def _feature_table(examples: DataFrame, features: Features, most: int) -> pa.Tab
             listed = [arrays.lists(part[order], offsets) for part in parts]
             yield pa.StructArray.from_arrays(listed, ["columns", "values"])
 
-    described = examples.select(F.xxhash64("text").alias("lot"), "toxic", sparse("text").alias("row"))
-    described = stage(described, "features")
+    lot = F.xxhash64("text").alias("lot")
+    described = stage(examples.select(lot, "toxic", sparse("text").alias("row")), "features")
     table = described.rows.orderBy("lot").limit(most).select("toxic", "row.*").toArrow()
     described.discard()
     return table
