@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noticemill.operators.skew import SALT, find_hot_keys
+from noticemill.operators.skew import SALT, HotKeys, find_hot_keys
 
 
 def _concatenated(name: str) -> Column:
@@ -27,14 +27,14 @@ class Gather:
     distinct: str
     repeated: Sequence[str] = ()
 
-    def of_rows(self, rows: DataFrame) -> DataFrame:
+    def of_rows(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """One row per group of ``rows``.
 
         A heavy group is split by the hash of its distinct column, so that many tasks deduplicate
         and sort disjoint shares of it. The task that builds its row only merges sorted runs, and
         receives nothing but what that row has to hold.
         """
-        hot = find_hot_keys(rows, self.keys)
+        hot = find_hot_keys(rows, self.keys) if hot is None else hot
         light = self._group(hot.light(rows, self.keys), self.keys, F.collect_set, F.collect_list)
         if not hot:
             return light
@@ -48,6 +48,11 @@ class Gather:
             groups, self.keys, lambda name: F.array_distinct(_concatenated(name)), _concatenated
         )
 
+    def precedence(self) -> Column:
+        """A struct that holds the ``first`` columns, and is least for a group's first row."""
+        nulls_last = ((F.isnull(name).alias(f"no_{name}"), name) for name in self.first)
+        return F.struct(*(part for pair in nulls_last for part in pair))
+
     def _group(
         self,
         rows: DataFrame,
@@ -55,11 +60,8 @@ class Gather:
         collect_distinct: Callable[[str], Column],
         collect_all: Callable[[str], Column],
     ) -> DataFrame:
-        nulls_last = [
-            part for name in self.first for part in (F.isnull(name).alias(f"no_{name}"), name)
-        ]
         grouped = rows.groupBy(*keys).agg(
-            F.min(F.struct(*nulls_last)).alias("_first"),
+            F.min(self.precedence()).alias("_first"),
             F.sort_array(collect_distinct(self.distinct)).alias(self.distinct),
             *(F.sort_array(collect_all(name)).alias(name) for name in self.repeated),
         )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noticemill.operators.sizes import fits_broadcast, total_bytes
-from noticemill.operators.skew import lookup_join
+from noticemill.operators.skew import lookup_join, sift
 from noticemill.sources.scratch import stage
 
 # A name is looked up by as many of its first characters as the greatest of these that it has.
@@ -66,7 +66,7 @@ def text_windows(rows: DataFrame, text: str, widths: Sequence[int]) -> DataFrame
     Windows that start near the end of the text are cut short by it.
     """
     blocks = (
-        rows.where(F.length(text) >= min(widths))
+        rows.where(F.col(text) != "")
         .withColumn("_from", F.explode(F.sequence(F.lit(1), F.length(text), F.lit(_BLOCK))))
         .withColumn("_block", F.substring(text, F.col("_from"), F.lit(_BLOCK + max(widths) - 1)))
     )
@@ -104,8 +104,9 @@ def contained_names(
     if fits_broadcast(stored.rows, stored.measured["size"]):
         hits = windows.join(F.broadcast(beginnings), "window")
         return cuts(hits).join(F.broadcast(wanted), name, "semi").select(*keys, name)
-    # The positions are shuffled without their text, which is joined back to the hits alone.
-    hits = lookup_join(windows.drop(text), beginnings, ["window"], "inner")
+    # Only likely positions are shuffled, without their text, which is joined back to the hits.
+    likely = stage(sift(windows.drop(text), stored.rows, "window"), "positions").rows
+    hits = lookup_join(likely, beginnings, ["window"], "inner")
     candidates = stage(cuts(hits.join(texts, list(keys))), "cuts").rows
     return lookup_join(candidates, wanted, [name], "semi").select(*keys, name)
 

@@ -45,6 +45,11 @@ def fits_broadcast(rows: DataFrame, measured: int | None = None) -> bool:
     return size <= settings.BROADCAST_BYTES.of(rows.sparkSession)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark ``rows``, which should be cheap to scan, for broadcast if their measured size allows."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def on_every_core(rows: DataFrame) -> DataFrame:
     """Deal out rows that are costly to process if their files are too small to occupy every core.
 

@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from noticemill import settings
 from noticemill.operators.sizes import is_small, shuffle_partitions
 
-# A key that is not among this many heaviest holds less than a thousandth of the rows.
-_MOST_HOT_KEYS = 1000
+# A key can be heavy only from this part of a fair task on, which also bounds the number of them.
+_KEYS_PER_TASK = 4
 # How often the sample is expected to show a key that is just heavy enough.
 _SAMPLE_HITS = 100
 
+# A sieve has this many words of 64 bits.
+_SIEVE_WORDS = 2**20
+
 SALT = "_salt"
 
 
@@ -48,7 +51,7 @@ class HotKeys:
         return rows.where(~self.holds(keys)) if self else rows
 
     def heavy(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The other rows, which have at most a thousand keys between them."""
+        """The other rows, whose keys are at most a few per task."""
         return rows.where(self.holds(keys))
 
     def scatter(self, keys: Sequence[str], by: str | None = None) -> Column:
@@ -77,21 +80,49 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     Each is spread just enough ways for its shares to be light, so whatever a join has to copy for
     every share stays a tiny fraction of ``rows``.
     """
+    return find_hot_key_sets(rows, [keys])[0]
+
+
+def find_hot_key_sets(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[HotKeys]:
+    """The heavy values of several keys, from one sample."""
     if is_small(rows):
-        return HotKeys({})
+        return [HotKeys({}) for _ in key_sets]
     heavy = settings.HOT_KEY_ROWS.of(rows.sparkSession)
-    hits = min(heavy, _SAMPLE_HITS)
+    hits, tasks = min(heavy, _SAMPLE_HITS), shuffle_partitions(rows.sparkSession)
     heaviest = (
-        rows.select(*keys)
+        rows.select(*dict.fromkeys(key for keys in key_sets for key in keys))
         .sample(hits / heavy, seed=0)
-        .groupBy(F.xxhash64(*keys))
+        .select(F.posexplode(F.array(*(F.xxhash64(*keys) for keys in key_sets))))
+        .groupBy("pos", "col")
         .count()
         .where(F.col("count") >= hits)
         .orderBy(F.desc("count"))
-        .take(_MOST_HOT_KEYS)
+        .take(_KEYS_PER_TASK * tasks * len(key_sets))
+    )
+
+    def spread(counts: dict[int, int]) -> HotKeys:
+        least = sum(counts.values()) / (_KEYS_PER_TASK * tasks)
+        return HotKeys({key: min(n // hits + 1, tasks) for key, n in counts.items() if n >= least})
+
+    places = range(len(key_sets))
+    return [spread({key: n for at, key, n in heaviest if at == place}) for place in places]
+
+
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, most of the rows whose ``key`` is not in ``wanted``, and no others.
+
+    Each wanted key sets two bits in one word of a Bloom filter, whose size is fixed.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 12), _SIEVE_WORDS)
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(place, 64).cast("int"))
+        for place in (hashed, F.shiftright(hashed, 6))
     )
-    tasks = shuffle_partitions(rows.sparkSession)
-    return HotKeys({key: min(count // hits + 1, tasks) for key, count in heaviest})
+    bits = first.bitwiseOR(second)
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(sieve), passes, "semi")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -46,7 +46,7 @@ def read_listed(spark: SparkSession, data_dir: str, required: bool = False) -> D
 
 
 def with_listing_label(
-    rows: DataFrame, listed: DataFrame, name: str, label: str, unlisted: Column, hot: HotKeys
+    rows: DataFrame, listed: DataFrame, name: str, label: str, unlisted: Column, hot: HotKeys | None
 ) -> DataFrame:
     """Set the column ``label`` by the lists that hold the company in the column ``name``."""
     found = lookup_join(rows, listed.withColumnRenamed("company_name", name), [name], hot=hot)

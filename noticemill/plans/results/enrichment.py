@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from noticemill.functions.labels import event_id, news_type_label
 from noticemill.functions.text import present
 from noticemill.operators.gather import Gather
-from noticemill.operators.skew import HotKeys, find_hot_keys, lookup_join, null_safe_join
+from noticemill.operators.sizes import broadcast_if_small
+from noticemill.operators.skew import HotKeys, find_hot_keys, lookup_join
 from noticemill.plans.listings.lists import read_listed, with_listing_label
 from noticemill.plans.results.grouping import COMPANY_FIRST, EVENT_KEY
 from noticemill.plans.vocabulary import with_sentiment
+from noticemill.sources.scratch import materialize
 from noticemill.sources.tables import read_table
 
 _PAIR_GROUPS = Gather(
@@ -49,7 +51,9 @@ def rows_with_group_counts(landed: DataFrame) -> DataFrame:
             F.count_distinct(url).alias("group_urls"),
             F.count("unique_id").alias("group_sources"),
         )
-        counted = counted.unionByName(null_safe_join(heavy, F.broadcast(counts), EVENT_KEY, "left"))
+        counts = broadcast_if_small(materialize(counts, "counts"))
+        heavy = lookup_join(heavy, counts, EVENT_KEY, null_safe=True, hot=hot)
+        counted = counted.unionByName(heavy)
     return counted.select(
         "dt",
         event_id().alias("id"),

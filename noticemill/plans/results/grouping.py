@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from noticemill.functions.labels import ANNOUNCEMENT_SOURCE, event_id, news_type_label
 from noticemill.operators.gather import Gather
+from noticemill.operators.skew import HotKeys
 from noticemill.sources.schemas import EVENT_RESULT
 
 EVENT_KEY = ("dt", "event_type", "subject_id")
@@ -53,6 +54,6 @@ def result_rows(groups: DataFrame, also_filled: Sequence[str] = ()) -> DataFrame
     return groups.select([filled.get(name, F.lit("")).alias(name) for name in EVENT_RESULT.names])
 
 
-def group_events(landed: DataFrame) -> DataFrame:
+def group_events(landed: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The result rows of landed rows, before the lists of listed companies are consulted."""
-    return result_rows(EVENT_GROUPS.of_rows(landed))
+    return result_rows(EVENT_GROUPS.of_rows(landed, hot))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from noticemill.functions.dates import to_dt
 from noticemill.functions.labels import listing_label
-from noticemill.operators.skew import find_hot_keys, lookup_join
+from noticemill.operators.skew import HotKeys, find_hot_key_sets, lookup_join
 from noticemill.plans.listings.history import listing_periods
 from noticemill.plans.listings.lists import read_listed, read_snapshots, with_listing_label
-from noticemill.plans.results.grouping import CORE_COLUMNS, group_events
+from noticemill.plans.results.grouping import COMPANY_FIRST, CORE_COLUMNS, group_events
 from noticemill.session import side_by_side
 from noticemill.sources.tables import dates_of, read_newest, read_table
 from noticemill.sources.warehouse import Warehouse
@@ -19,9 +19,14 @@ from noticemill.sources.warehouse import Warehouse
 DEFAULT_RUN_DATE = date(2021, 4, 29)
 
 
-def label_subjects(events: DataFrame, listed: DataFrame, landed: DataFrame) -> DataFrame:
-    """Let the lists overrule the news type's label on ``events`` grouped from ``landed``."""
-    hot = find_hot_keys(landed, ["event_subject"])
+def _grouped(landed: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """The grouped events and their heavy company names, for which one sample is taken."""
+    groups, names = find_hot_key_sets(landed, [COMPANY_FIRST, ["event_subject"]])
+    return group_events(landed, groups), names
+
+
+def label_subjects(events: DataFrame, listed: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Let the lists overrule the news type's label on grouped ``events``."""
     by_news_type = F.col("subject_type")
     return with_listing_label(events, listed, "event_subject", "subject_type", by_news_type, hot)
 
@@ -51,8 +56,7 @@ def results_as_of_each_date(landed: DataFrame, snapshots: Mapping[str, DataFrame
             & (period.valid_to.isNull() | (F.col("dt") < period.valid_to)),
         )
 
-    events = group_events(landed)
-    hot = find_hot_keys(landed, ["event_subject"])
+    events, hot = _grouped(landed)
     found = lookup_join(events, periods, ["event_subject"], hot=hot)
     label = listing_label(listed_on("a"), listed_on("h"), F.col("subject_type"))
     return found.withColumn("subject_type", label).select(events.columns)
@@ -68,7 +72,8 @@ def event_result(
     landed = read_newest(spark, data_dir, "landed_events", required=True)
     listed = read_listed(spark, data_dir, required=True)
     results = Warehouse.under(spark, out_dir).results
-    results.replace_date(to_dt(run_date), label_subjects(group_events(landed), listed, landed))
+    events, hot = _grouped(landed)
+    results.replace_date(to_dt(run_date), label_subjects(events, listed, hot))
     return results.read([to_dt(run_date)])
 
 

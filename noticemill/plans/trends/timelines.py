@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from noticemill.functions.dates import day_dt, dt_day, least_dt
 from noticemill.functions.text import present
-from noticemill.operators.skew import find_hot_keys
+from noticemill.operators.sizes import broadcast_if_small
+from noticemill.operators.skew import find_hot_keys, lookup_join
+from noticemill.sources.scratch import materialize
 from noticemill.sources.tables import read_table
 
 _SERIES = ("subject_id", "event_type")
@@ -62,8 +64,8 @@ def episodes(landed: DataFrame, longest_gap: int = 3) -> DataFrame:
     found = counted(with_episode(hot.light(rows, _SERIES)))
     if hot:
         heavy = hot.heavy(rows, _SERIES)
-        days = with_episode(heavy.drop("url").distinct())
-        links = heavy.join(F.broadcast(days.drop("gap")), [*_SERIES, "day"])
+        days = materialize(with_episode(heavy.drop("url").distinct()), "days")
+        links = lookup_join(heavy, broadcast_if_small(days.drop("gap")), [*_SERIES, "day"])
         found = found.union(counted(days.unionByName(links, allowMissingColumns=True)))
     edges = (day_dt(edge).alias(f"{edge}_dt") for edge in ("start", "end"))
     return found.select(*_SERIES, *edges, "active_days", "url_count")

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from noticemill.jobs import JOBS
+from noticemill.operators import matching
 from noticemill.operators.projection import with_computed
 from noticemill.operators.sizes import is_small, on_every_core
 from noticemill.plans.ingest.pull import pull_window
@@ -71,6 +72,22 @@ def test_grouping_gives_the_lists_that_a_window_would(at_any_size, landed):
     assert tuples(grouped) == tuples(by_window)
 
 
+def test_the_backfill_samples_its_input_once(spark, as_if_huge, odd_dir, landed, monkeypatch):
+    taken, sample = [], type(landed).sample
+    monkeypatch.setattr(type(landed), "sample", lambda *a, **k: taken.append(a) or sample(*a, **k))
+    JOBS["event_result_backfill"](spark, odd_dir)
+    assert len(taken) == 1
+
+
+def test_only_positions_where_a_name_may_begin_are_shuffled(spark, as_if_huge, monkeypatch):
+    shuffled, join = [], matching.lookup_join
+    monkeypatch.setattr(matching, "lookup_join", lambda *a: shuffled.append(a[0]) or join(*a))
+    texts = spark.createDataFrame([(1, "无关文字" * 5000 + "甲乙丙公司")], "number int, text string")
+    names = spark.createDataFrame([("甲乙丙公司",), ("丁戊",)], "name string")
+    assert tuples(matching.contained_names(texts, ["number"], "text", names)) == [(1, "甲乙丙公司")]
+    assert [rows.count() for rows in shuffled] == [1, 1]
+
+
 def test_a_computed_column_is_not_copied_into_filters(landed):
     parts = with_computed(landed.select("id", "url"), url=F.split("url", "/"))
     filtered = parts.where(F.size("url").between(2, 3))

@@ -47,6 +47,20 @@ def test_a_key_is_spread_in_proportion_to_its_rows(spark):
     assert dict(tuples(shares)) == {True: 2, False: 9}
 
 
+def test_the_number_of_heavy_keys_follows_the_number_of_tasks(spark):
+    rows = spark.range(15_000).select((F.col("id") % 1500).alias("key"), F.lit(0).alias("same"))
+    for tasks, heavy in ((8000, 1500), (4, 0)):
+        with settings(spark, {HOT_KEY_ROWS.key: 10, "spark.sql.shuffle.partitions": tasks}):
+            keys, same = skew.find_hot_key_sets(rows, [["key"], ["same"]])
+        assert (len(keys.ways), len(same.ways)) == (heavy, 1)
+
+
+def test_a_sieve_keeps_every_wanted_row_and_few_others(spark):
+    sifted = skew.sift(spark.range(200_000), spark.range(0, 200_000, 100), "id")
+    assert sifted.where("id % 100 = 0").count() == 2000
+    assert sifted.count() < 2020
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_join_equals_a_plain_join(spark, as_if_huge, how):
     rows = keyed(spark, "left", ["hot"] * 30 + [None] * 20 + ["lone"] * 10 + ["a", "b", ""])
