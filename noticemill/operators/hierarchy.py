@@ -11,17 +11,13 @@ from pyspark.sql import functions as F
 
 from noticemill.operators.skew import balanced_join, lookup_join
 from noticemill.session import side_by_side
-from noticemill.sources.scratch import Staged, materialize, read_staged, stage
+from noticemill.sources.scratch import materialize, read_staged, stage
 
-# A hierarchy this small is paired without folding.
-_FOLD_ABOVE_LINKS = 10_000
 # Known paths serve as shortcuts only while no node has more ancestors than this.
 _MOST_SHORTCUTS = 256
 
 
-def descendant_totals(
-    links: DataFrame, amounts: DataFrame, fold_above: int = _FOLD_ABOVE_LINKS
-) -> DataFrame:
+def descendant_totals(links: DataFrame, amounts: DataFrame) -> DataFrame:
     """(node, amount, descendants, depth, amount_below) for every node that has descendants.
 
     ``links`` holds non-null (child, parent) and ``amounts`` at most one (node, amount) per node.
@@ -29,11 +25,9 @@ def descendant_totals(
     descendant.
     """
     distinct = links.where(F.col("child") != F.col("parent")).distinct()
-    stored = stage(distinct, "links", size=F.count("*"))
     nothing_below = dict.fromkeys(("descendants", "depth", "amount_below", "knots"), F.lit(0))
-    totals, tangled = materialize(amounts.withColumns(nothing_below), "totals"), stored.rows
-    if stored.measured["size"] > fold_above:
-        totals, tangled = _fold_subtrees(totals, stored.rows)
+    own = materialize(amounts.withColumns(nothing_below), "totals")
+    totals, tangled = _fold_subtrees(own, materialize(distinct, "links"))
     whole = _add_descendants(totals, shortest_paths(tangled), totals)
     return whole.where(F.col("descendants") > 0).drop("knots")
 
@@ -92,22 +86,22 @@ def _subtree_totals(totals: DataFrame, sole: DataFrame) -> tuple[DataFrame, Data
     """Totals over links that are their child's only one, and the nodes whose totals are not whole.
 
     Each pass adds a node's totals so far to its ancestor one jump up and doubles the jump. Jumps
-    around a cycle never run out, so the passes end when their number no longer falls.
+    into a cycle never run out, so the passes end when the number of nodes that they reach no longer
+    falls. Only the nodes of the cycles are then left.
     """
 
-    def counted(rows: DataFrame) -> Staged:
-        return stage(rows, "subtrees", size=F.count("*"))
+    def stored(rows: DataFrame) -> DataFrame:
+        return materialize(rows, "subtrees")
 
-    jumps, before = counted(sole), None
-    while jumps.measured["size"] not in (0, before):
-        before = jumps.measured["size"]
-        first = jumps.rows.select("child", F.col("parent").alias("via"))
-        doubled = lookup_join(first, jumps.rows.withColumnRenamed("child", "via"), ["via"], "inner")
+    jumps, before = sole, None
+    while (reached := jumps.select("parent").distinct().count()) not in (0, before):
+        first = jumps.select("child", F.col("parent").alias("via"))
+        doubled = lookup_join(first, jumps.withColumnRenamed("child", "via"), ["via"], "inner")
         longer = doubled.select("child", "parent", (2 * F.col("hops")).alias("hops"))
-        deeper = _add_descendants(totals, jumps.rows, totals)
-        jumps, summed = side_by_side(sole.sparkSession, counted, [longer, deeper])
-        totals = summed.rows
-    return totals, jumps.rows.select("parent").distinct()
+        deeper = _add_descendants(totals, jumps, totals)
+        jumps, totals = side_by_side(sole.sparkSession, stored, [longer, deeper])
+        before = reached
+    return totals, jumps.select("parent").distinct()
 
 
 def _add_descendants(totals: DataFrame, paths: DataFrame, brought: DataFrame) -> DataFrame:

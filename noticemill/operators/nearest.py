@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from noticemill.operators.links import following
 from noticemill.operators.ranking import top_per_group
+from noticemill.operators.sizes import fits_broadcast, total_bytes
 from noticemill.operators.skew import find_hot_keys, lookup_join
-from noticemill.sources.scratch import stage
+from noticemill.sources.scratch import read_staged, stage
 
 _NEAREST_FIRST = ["hops", "origin"]
 
@@ -70,24 +71,35 @@ def _two_nearest(paths: DataFrame, origins: DataFrame) -> DataFrame:
     """(node, origin, hops) for the two nearest origins of each node, over (src, dst, length) paths.
 
     Two are kept so that one is left for an origin whose own name comes back to it over a cycle.
+    Each pass looks only at the nodes that get an offer, and writes only the finds that improve.
     """
     stored = stage(paths, "junction_paths")
-    at_home = {"origin": F.col("node"), "hops": F.lit(0), "is_new": F.lit(True)}
-    best = stage(origins.select("node").withColumns(at_home), "nearest", new=F.count("*"))
-    # Doubling the distance makes room for the flag, so an equally near find does not count as new.
-    least = F.min(2 * F.col("hops") + F.col("is_new").cast("int"))
+    at_home = origins.select("node", F.col("node").alias("origin"), F.lit(0).alias("hops"))
+    finds = [stage(at_home, "nearest", new=F.count("*"))]
     with following(stored.rows) as step:
-        while best.measured["new"]:
-            moved = step(best.rows.where("is_new"))
+        while finds[-1].measured["new"]:
+            moved = step(finds[-1].rows)
             arrivals = moved.withColumn("hops", F.col("hops") + F.col("length")).drop("length")
-            offers = (
-                best.rows.withColumn("is_new", F.lit(False))
-                .unionByName(arrivals)
-                .groupBy("node", "origin")
-                .agg(F.shiftright(least, 1).alias("hops"), (least % 2 == 1).alias("is_new"))
-            )
-            nearest = top_per_group(offers, ["node"], _NEAREST_FIRST, 2).drop("rk")
-            beaten, best = best, stage(nearest, "nearest", new=F.count_if("is_new"))
-            beaten.discard()
+            offers = stage(arrivals, "offers", size=total_bytes(arrivals))
+            offered = offers.rows.select("node")
+            fits = fits_broadcast(offered, offers.measured["size"])
+            offered = F.broadcast(offered) if fits else offered.distinct()
+            known = read_staged(finds).join(offered, "node", "semi")
+            better = _best_two(known, offers.rows).where("is_new").drop("is_new")
+            finds.append(stage(better, "nearest", new=F.count("*")))
+            offers.discard()
     stored.discard()
-    return best.rows.drop("is_new")
+    return _best_two(read_staged(finds), finds[-1].rows).drop("is_new")
+
+
+def _best_two(known: DataFrame, offers: DataFrame) -> DataFrame:
+    """The two nearest origins of each node, and whether an offer ``is_new`` among them."""
+    # Doubling the distance makes room for the flag, so an equally near find does not count as new.
+    least = F.min(2 * F.col("hops") + F.col("offered"))
+    shortest = (
+        known.withColumn("offered", F.lit(0))
+        .unionByName(offers.withColumn("offered", F.lit(1)))
+        .groupBy("node", "origin")
+        .agg(F.shiftright(least, 1).alias("hops"), (least % 2 == 1).alias("is_new"))
+    )
+    return top_per_group(shortest, ["node"], _NEAREST_FIRST, 2).drop("rk")

@@ -62,9 +62,12 @@ def _weighted_links(links: DataFrame, degrees: DataFrame, node_count: int) -> Da
     own = lookup_join(own, targets, ["dst"], "inner", hot=find_hot_keys(links, ["dst"]))
     pooled = targets.withColumns({"src": F.lit(_POOL), "weight": F.lit(1 / node_count)})
     receivers = F.when(F.col("to_sink"), F.array("dst", F.lit(_POOL))).otherwise(F.array("dst"))
+    # Without sinks the pool holds nothing, but it must stay: it alone leads to every node.
+    idle = links.sparkSession.range(1).select(F.lit(_POOL), F.lit(_POOL), F.lit(0.0))
     return (
         own.unionByName(pooled)
-        .withColumn("dst", F.explode(receivers))
+        .select("src", F.explode(receivers).alias("dst"), "weight")
+        .union(idle)
         .groupBy("src", "dst")
         .agg(F.sum("weight").alias("weight"))
     )

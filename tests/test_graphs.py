@@ -103,8 +103,7 @@ def totals_by_brute_force(links, amounts):
     return in_order(rows)
 
 
-@pytest.mark.parametrize("fold_above", [0, 10_000])
-def test_descendants_count_once(spark, fold_above):
+def test_descendants_count_once(spark):
     diamond = [("d", "l"), ("d", "r"), ("l", "top"), ("r", "top"), ("d", "top"), ("d", "d")]
     tree = [(f"b{n}", f"b{n // 3}") for n in range(1, 120)] + [("b0", "d")]
     links = diamond * 2 + tree + chain("c", 40) + tangle(15, 22)
@@ -112,7 +111,6 @@ def test_descendants_count_once(spark, fold_above):
     found = hierarchy.descendant_totals(
         edges(spark, links, "child string, parent string"),
         spark.createDataFrame(list(amounts.items()), "node string, amount bigint"),
-        fold_above,
     )
     assert tuples(found) == totals_by_brute_force(links, amounts)
 
@@ -124,7 +122,6 @@ def test_folding_leaves_cycles_and_shared_children_whole(spark, as_if_huge):
     found = hierarchy.descendant_totals(
         edges(spark, links, "child string, parent string"),
         spark.createDataFrame(list(amounts.items()), "node string, amount bigint"),
-        fold_above=0,
     )
     assert tuples(found) == totals_by_brute_force(links, amounts)
 
@@ -137,6 +134,18 @@ def test_a_chain_too_long_to_pair_is_folded(spark):
     assert tuples(found) == in_order(expected)
 
 
+def test_a_long_chain_below_a_cycle_is_folded_too(spark, monkeypatch):
+    length, paired, pair_up = 12_000, [], hierarchy.shortest_paths
+    monkeypatch.setattr(hierarchy, "shortest_paths", lambda own: paired.append(own) or pair_up(own))
+    links = [(str(n), str(n + 1)) for n in range(length)] + [("12000", "x"), ("x", "12000")]
+    links = edges(spark, links, "child string, parent string")
+    found = hierarchy.descendant_totals(links, links.selectExpr("child AS node", "2L AS amount"))
+    expected = [(str(n), 2, n, n, 2 * n) for n in range(1, length)]
+    expected += [("12000", 2, 12_001, 12_000, 24_002), ("x", 2, 12_001, 12_001, 24_002)]
+    assert tuples(found) == in_order(expected)
+    assert paired[0].count() == 2
+
+
 def test_paths_stay_whole_when_a_node_has_very_many_ancestors(spark):
     links = chain("c", 7) + [("c0000", f"owner{n}") for n in range(254)]
     expected = [
@@ -149,16 +158,27 @@ def test_paths_stay_whole_when_a_node_has_very_many_ancestors(spark):
     assert tuples(found) == in_order(expected)
 
 
-def test_pagerank(spark, at_any_size):
-    links = tangle(12, 20) + [("hub", f"t{n}") for n in range(12)] + [("t1", "sink")] * 2
+def pagerank_by_brute_force(links, iterations):
     names = {node for link in links for node in link}
     targets = {node: {end for start, end in links if start == node} for node in names}
     ranks = dict.fromkeys(targets, 1 / len(targets))
-    for _ in range(7):
+    for _ in range(iterations):
         received = dict.fromkeys(targets, 0.0)
         for node, rank in ranks.items():
             for target in targets[node] or targets:
                 received[target] += rank / len(targets[node] or targets)
         ranks = {node: 0.15 / len(targets) + 0.85 * value for node, value in received.items()}
-    found = pagerank(edges(spark, links), iterations=7, damping=0.85)
-    assert dict(tuples(found.select("node", "rank"))) == pytest.approx(ranks, rel=1e-12)
+    return ranks
+
+
+def test_pagerank(spark, at_any_size):
+    links = tangle(12, 20) + [("hub", f"t{n}") for n in range(12)] + [("t1", "sink")] * 2
+    found = pagerank(edges(spark, links), iterations=20, damping=0.85).select("node", "rank")
+    assert dict(tuples(found)) == pytest.approx(pagerank_by_brute_force(links, 20), rel=1e-12)
+
+
+def test_pagerank_without_a_sink_keeps_nodes_that_nothing_links_to(spark):
+    links = [("a", "b"), ("b", "c"), ("c", "b")]
+    ranks = dict(tuples(pagerank(edges(spark, links), 20, damping=0.85).select("node", "rank")))
+    assert ranks == pytest.approx(pagerank_by_brute_force(links, 20), rel=1e-12)
+    assert (ranks["a"], sum(ranks.values())) == pytest.approx((0.05, 1))
