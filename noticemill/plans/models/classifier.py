@@ -1,25 +1,20 @@
-"""Learn event types from announcement text with naive Bayes."""
+"""Learn event types from announcement text with naive Bayes.
+
+The model is two Parquet tables: one row per type, and one per term that tells types apart. It is
+trained by counting and applied by a join, so it never has to fit in one machine's memory.
+"""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noticemill.operators.projection import with_computed
 from noticemill.operators.skew import lookup_join
-from noticemill.plans.models.documents import (
-    known_types,
-    term_occurrences,
-    term_sets,
-    term_vectorizer,
-)
+from noticemill.plans.models.documents import WEIGHT, known_types, term_occurrences
 from noticemill.sources.metrics import report_metrics
 from noticemill.sources.scratch import materialize, stage
 from noticemill.sources.tables import read_table
 from noticemill.sources.warehouse import output_dir
 
-_MOST_TERMS = 4096
 _SMOOTHING = 0.1
 
 
@@ -28,56 +23,99 @@ def is_held_out() -> Column:
     return F.right("news_id", F.lit(1)).isin("0", "1", "2")
 
 
-def telling_terms(labelled_lines: DataFrame) -> list[str]:
-    """The terms whose spread over the types differs most from that of all text.
+def document_terms(lines: DataFrame) -> DataFrame:
+    """The distinct (news_id, term) of announcements."""
+    return materialize(term_occurrences(lines.select("news_id", "line_text")).distinct(), "terms")
+
 
-    Terms are ordered by the log-likelihood ratio of the two spreads, less what chance would give
-    for the number of types in which they occur.
+def telling_terms(labelled_terms: DataFrame) -> DataFrame:
+    """(term, uses) for all terms whose spread over the types differs from that of all text.
+
+    It differs if the log-likelihood ratio of the two spreads exceeds what chance would give for the
+    number of types in which the term occurs. ``uses`` lists each such type with its count.
     """
-    occurrences = term_occurrences(labelled_lines.select("known_type", "line_text"))
-    counts = stage(occurrences.groupBy("term", "known_type").count(), "terms", total=F.sum("count"))
-    # One row per event type, whose number known_types has checked.
+    counted = labelled_terms.groupBy("term", "known_type").count()
+    counts = stage(counted, "counts", total=F.sum("count"))
     shares = counts.rows.groupBy("known_type").agg(
         (F.sum("count") / F.lit(counts.measured["total"])).alias("type_share")
     )
     count, total = F.col("count"), F.sum("count")
     ratio = F.sum(count * F.log(count / F.col("type_share"))) - total * F.log(total)
-    best = (
-        counts.rows.join(F.broadcast(shares), "known_type")
+    is_telling = (F.round(ratio - 2 * F.count("*"), 6) > 0) & (total > 1)
+    return (
+        lookup_join(counts.rows, shares, ["known_type"], "inner")
         .groupBy("term")
-        .agg(F.round(ratio - 2 * F.count("*"), 6).alias("evidence"), total.alias("total"))
-        .where((F.col("evidence") > 0) & (F.col("total") > 1))
-        .orderBy(F.desc("evidence"), "term")
-        .take(_MOST_TERMS)
+        .agg(is_telling.alias("tells"), F.collect_list(F.struct("known_type", count)).alias("uses"))
+        .where("tells")
+        .drop("tells")
     )
-    counts.discard()
-    return [row.term for row in best]
 
 
-def train_classifier(documents: DataFrame, terms: list[str]) -> PipelineModel:
-    """Fit a model to (terms, known_type) rows whose sets were made with ``terms``."""
-    types = sorted(row.known_type for row in documents.select("known_type").distinct().collect())
-    if not types:
+def train_classifier(terms: DataFrame, labels: DataFrame, model_path: str) -> None:
+    """Fit a model to documents' terms and their (news_id, known_type), and save it."""
+    if labels.isEmpty():
         raise ValueError("no announcement has both text and a known event type to learn from")
-    vectorizer = term_vectorizer(terms)
-    label = F.array_position(F.lit(types), F.col("known_type")) - 1
-    examples = vectorizer.transform(documents.withColumn("label", label))
-    bayes = NaiveBayes(smoothing=_SMOOTHING).fit(examples)
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
-    return PipelineModel([vectorizer, bayes, namer])
-
+    telling = telling_terms(lookup_join(terms, labels, ["news_id"], "inner"))
+    telling = stage(telling, "telling", size=F.count("*"))
+
+    def gain(use: Column) -> Column:
+        over_unseen = F.log1p(use["count"] / _SMOOTHING).cast(WEIGHT)
+        return F.struct(use["known_type"].alias("type"), over_unseen.alias("gain"))
+
+    uses = telling.rows.select(F.inline("uses")).groupBy("known_type").sum("count")
+    mass = F.zeroifnull("sum(count)") + _SMOOTHING * max(telling.measured["size"], 1)
+    types = labels.groupBy("known_type").count().join(uses, "known_type", "left")
+    tables = {
+        "terms": telling.rows.select("term", F.transform("uses", gain).alias("gains")),
+        "types": types.select(
+            F.col("known_type").alias("type"),
+            F.log("count").alias("prior"),
+            F.log(_SMOOTHING / mass).alias("unseen"),
+        ),
+    }
+    for name, rows in tables.items():
+        rows.write.mode("overwrite").parquet(f"{model_path}/{name}")
+    telling.discard()
+
+
+def classify(model_path: str, documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """Give (news_id, ...) rows a ``predicted_type`` and a ``confidence`` by their terms."""
+    read = documents.sparkSession.read.parquet
+    # Each known term also counts once under a null type.
+    counted = F.array_append("gains", F.expr(f"struct(NULL AS type, CAST(1 AS {WEIGHT}) AS gain)"))
+    has_type = F.col("type").isNotNull()
+    evidence = (
+        lookup_join(terms, read(f"{model_path}/terms"), ["term"], "inner")
+        .select("news_id", F.inline(counted))
+        .groupBy("news_id", "type")
+        .agg(F.sum("gain").cast("double").alias("gain"))
+        .groupBy("news_id")
+        .agg(
+            F.max(F.when(~has_type, F.col("gain"))).alias("known_terms"),
+            F.collect_list(F.when(has_type, F.struct("type", "gain"))).alias("gains"),
+        )
+        .withColumn("gains", F.map_from_entries("gains"))
+    )
 
-def classify(model: PipelineModel, documents: DataFrame) -> DataFrame:
-    """Give (terms, ...) rows a ``predicted_type`` and a ``confidence`` in place of their terms."""
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    kept = (name for name in documents.columns if name != "terms")
-    return model.transform(documents).select(*kept, "predicted_type", confidence)
+    def scored(kind: Column) -> Column:
+        gain = F.zeroifnull(F.col("gains")[kind["type"]])
+        score = kind["prior"] + kind["unseen"] * F.zeroifnull("known_terms") + gain
+        return F.struct(score.alias("score"), kind["type"].alias("type"))
+
+    # One entry per type of the vocabulary.
+    types = read(f"{model_path}/types").agg(F.collect_list(F.struct("*")))
+    weighed = documents.join(evidence, "news_id", "left").withColumn("types", types.scalar())
+    ranked = with_computed(weighed, scores=F.sort_array(F.transform("types", scored), asc=False))
+    best = F.col("scores")[0]
+    odds = F.aggregate("scores", F.lit(0.0), lambda total, s: total + F.exp(s.score - best.score))
+    return ranked.select(
+        *documents.columns, best["type"].alias("predicted_type"), (1 / odds).alias("confidence")
+    )
 
 
 def predict_event_types(model_path: str, lines: DataFrame) -> DataFrame:
     """(news_id, predicted_type, confidence) for announcements, from a saved model."""
-    model = PipelineModel.load(model_path)
-    return classify(model, term_sets(lines, model.stages[0].vocabulary))
+    return classify(model_path, lines.select("news_id").distinct(), document_terms(lines))
 
 
 def event_type_classifier(
@@ -87,16 +125,16 @@ def event_type_classifier(
     folder = f"{output_dir(spark, out_dir)}/event_type_classifier"
     lines = read_table(spark, data_dir, "announcement_lines")
     events = read_table(spark, data_dir, "announcement_events")
-    labels = materialize(known_types(events, read_table(spark, data_dir, "event_types")), "labels")
+    labels = known_types(events, read_table(spark, data_dir, "event_types"))
+    documents = lines.select("news_id").distinct().join(labels, "news_id", "left")
+    documents, terms = materialize(documents, "documents"), document_terms(lines)
     for_training = F.col("known_type").isNotNull() & ~is_held_out()
+    train_classifier(terms, documents.where(for_training), f"{folder}/model")
 
-    terms = telling_terms(lookup_join(lines, labels.where(for_training), ["news_id"], "inner"))
-    documents = materialize(term_sets(lines, terms).join(labels, "news_id", "left"), "documents")
-    model = train_classifier(documents.where(for_training), terms)
-    model.write().overwrite().save(f"{folder}/model")
-
+    asked = documents.where(~for_training)
+    their_terms = lookup_join(terms, asked.select("news_id"), ["news_id"], "semi")
     predictions = stage(
-        classify(model, documents.where(~for_training)),
+        classify(f"{folder}/model", asked, materialize(their_terms, "terms")),
         "predictions",
         held_out=F.count("known_type"),
         accuracy=F.avg((F.col("predicted_type") == F.col("known_type")).cast("double")),

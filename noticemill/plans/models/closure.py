@@ -58,10 +58,13 @@ def closure_features(
     )
 
 
-def train_closure_model(features: DataFrame, statuses: DataFrame, as_of: date) -> PipelineModel:
-    """Learn from the features at earlier cut-offs and the closures seen by ``as_of``."""
+def train_closure_model(
+    features: DataFrame, statuses: DataFrame, cutoffs: Sequence[date]
+) -> PipelineModel:
+    """Learn from the features at earlier cut-offs and the closures seen by the last one."""
+    as_of = max(cutoffs)
     closures = (
-        hindsight.outcomes_known_by(statuses.where(~F.col("all_live")), as_of)
+        hindsight.outcomes_known_by(statuses.where(~F.col("all_live")), cutoffs)
         .select(*hindsight.KEY, F.lit(1).alias("label"))
         .distinct()
     )
@@ -108,12 +111,12 @@ def closure_risk_model(
     scores = read_table(spark, data_dir, "company_scores")
     landed = read_table(spark, data_dir, "landed_events")
     vocabulary = read_table(spark, data_dir, "event_types")
-    cutoffs = [run_date, *hindsight.training_cutoffs(run_date)]
     statuses = materialize(daily_status(scores), "statuses")
+    cutoffs = [run_date, *hindsight.training_cutoffs(statuses, run_date)]
     events = with_sentiment(hindsight.recent_events(landed, cutoffs), vocabulary)
     features = closure_features(statuses, daily_scores(scores), events, cutoffs)
     features = materialize(features, "features")
-    train_closure_model(features, statuses, run_date).write().overwrite().save(f"{folder}/model")
+    train_closure_model(features, statuses, cutoffs).write().overwrite().save(f"{folder}/model")
     # Scoring uses the saved model, as later runs do; it also leaves the training summary behind.
     model = PipelineModel.load(f"{folder}/model")
 

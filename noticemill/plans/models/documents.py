@@ -1,49 +1,30 @@
 """Announcements as sets of terms.
 
-Chinese has no spaces between words, so a term is any run of a few characters within a phrase.
-Models choose a vocabulary of bounded size from counts first. Only its terms are then shuffled, and
-however long an announcement is, its set cannot outgrow the vocabulary.
+Chinese has no spaces between words, so a term is any run of a few characters within a phrase, or a
+whole phrase that is shorter. Terms and their weights are tables, so their number has no limit.
 """
 
-import json
-
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noticemill.operators.matching import text_windows
 from noticemill.operators.sizes import on_every_core
 from noticemill.plans.text.phrases import phrases
-from noticemill.plans.vocabulary import type_names
+from noticemill.plans.vocabulary import of_types
 
 # Set phrases of business Chinese are mostly four characters long.
 TERM_WIDTH = 4
+# Weights of this type add up exactly, so a sum does not depend on the order of its rows.
+WEIGHT = "decimal(8, 4)"
 
 
 def known_types(events: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """(news_id, known_type): the type of each announcement's first event of a known type."""
     first_type = F.min_by("event_type", "auto_inc").alias("known_type")
-    typed = events.where(F.col("event_type").isin(type_names(vocabulary)))
-    return typed.groupBy("news_id").agg(first_type)
+    return of_types(events, vocabulary).groupBy("news_id").agg(first_type)
 
 
 def term_occurrences(lines: DataFrame) -> DataFrame:
     """One row per ``term`` of each line, in place of its ``line_text``."""
-    windows = text_windows(phrases(lines), "token", [TERM_WIDTH])
+    windows = text_windows(phrases(on_every_core(lines)), "token", [TERM_WIDTH])
     return windows.drop("token", "start").withColumnRenamed("window", "term")
-
-
-def term_sets(lines: DataFrame, terms: list[str]) -> DataFrame:
-    """(news_id, terms) with those of ``terms`` that an announcement holds, perhaps none."""
-    # As one JSON literal, since each of thousands of separate ones would cost calls into the JVM.
-    listed = F.explode(F.from_json(F.lit(json.dumps(terms)), "array<string>")).alias("term")
-    wanted = F.broadcast(lines.sparkSession.range(1, numPartitions=1).select(listed))
-    occurrences = term_occurrences(on_every_core(lines))
-    found = occurrences.join(wanted, "term", "semi").select("news_id", "term")
-    with_empty = found.unionByName(lines.select("news_id"), allowMissingColumns=True)
-    return with_empty.groupBy("news_id").agg(F.collect_set("term").alias("terms"))
-
-
-def term_vectorizer(terms: list[str]) -> CountVectorizerModel:
-    """Turns ``terms`` into a ``features`` vector. Without a vocabulary it is one zero."""
-    return CountVectorizerModel.from_vocabulary(terms or [""], "terms", "features")

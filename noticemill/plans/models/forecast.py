@@ -25,14 +25,14 @@ def _mean_score() -> Column:
 
 def forecast_scores(daily: DataFrame, landed: DataFrame, as_of: date) -> DataFrame:
     """(qiye_id, last_score, predicted_score) from daily scores and events up to ``as_of``."""
-    cutoffs = [as_of, *hindsight.training_cutoffs(as_of)]
+    cutoffs = [as_of, *hindsight.training_cutoffs(daily, as_of)]
     activity = (
         hindsight.recent_events(landed, cutoffs)
         .groupBy(hindsight.KEY)
         .agg(F.log1p(F.count("*")).alias("activity"))
     )
     outcomes = (
-        hindsight.outcomes_known_by(daily, as_of)
+        hindsight.outcomes_known_by(daily, cutoffs)
         .groupBy(hindsight.KEY)
         .agg(_mean_score().alias("outcome"))
     )

@@ -20,17 +20,22 @@ HORIZON_DAYS = 60
 KEY = ["qiye_id", "cutoff"]
 
 _CUTOFF_SPACING_DAYS = 30
-_TRAINING_CUTOFFS = 6
 # Scores lose weight with age on this time scale.
 _MEMORY_DAYS = 90
 # A trend is drawn toward zero unless the records are spread over well more days than this.
 _TREND_DAMPING_DAYS = 100
 
 
-def training_cutoffs(as_of: date) -> list[date]:
-    """The earlier cut-offs to learn from, a month apart."""
-    steps = range(1, _TRAINING_CUTOFFS + 1)
-    return [as_of - timedelta(days=_CUTOFF_SPACING_DAYS * step) for step in steps]
+def training_cutoffs(daily: DataFrame, as_of: date) -> list[date]:
+    """The cut-offs to learn from, a month apart and back to the first ``record_date``.
+
+    One that no record follows within the horizon is left out, so a stray ancient date adds few.
+    """
+    month = F.floor(F.datediff(F.lit(as_of), "record_date") / _CUTOFF_SPACING_DAYS)
+    months = {row[0] for row in daily.where(month >= 0).select(month).distinct().collect()}
+    reach = range(1, HORIZON_DAYS // _CUTOFF_SPACING_DAYS + 1)
+    steps = {month + back for month in months for back in reach if month + back <= max(months)}
+    return [as_of - timedelta(days=_CUTOFF_SPACING_DAYS * step) for step in sorted(steps)]
 
 
 def at_cutoffs(rows: DataFrame, day: Column, cutoffs: Sequence[date]) -> DataFrame:
@@ -43,10 +48,10 @@ def at_cutoffs(rows: DataFrame, day: Column, cutoffs: Sequence[date]) -> DataFra
     return repeated.withColumn("age", F.datediff("cutoff", day))
 
 
-def outcomes_known_by(daily: DataFrame, as_of: date) -> DataFrame:
-    """For each training cut-off, the daily records within the horizon after it, up to ``as_of``."""
-    known = daily.where(F.col("record_date") <= as_of)
-    repeated = at_cutoffs(known, F.col("record_date"), training_cutoffs(as_of))
+def outcomes_known_by(daily: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    """For each cut-off, the daily records within the horizon after it, up to the last cut-off."""
+    known = daily.where(F.col("record_date") <= max(cutoffs))
+    repeated = at_cutoffs(known, F.col("record_date"), cutoffs)
     return repeated.where(F.col("age").between(-HORIZON_DAYS, -1))
 
 

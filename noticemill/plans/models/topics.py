@@ -5,41 +5,55 @@ clusters: a theme that they mostly share one type with is a gap in the extractio
 few of them fall into is a candidate for a new type.
 """
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from noticemill.operators.projection import with_computed
 from noticemill.operators.ranking import top_per_group
-from noticemill.plans.models.documents import (
-    known_types,
-    term_occurrences,
-    term_sets,
-    term_vectorizer,
-)
-from noticemill.sources.scratch import materialize, stage
+from noticemill.operators.skew import lookup_join
+from noticemill.plans.models.documents import WEIGHT, known_types, term_occurrences
+from noticemill.sources.scratch import Staged, materialize, stage
 from noticemill.sources.tables import read_table
 
-_MOST_TERMS = 4096
+# All terms are projected onto this many random directions, which keeps the angles between texts.
+_DIMENSIONS = 256
+# What is left of the weight of a term that is likely a formula, or part of a company's name.
+_FORMULA_WEIGHT = 0.1
+_NAME_WEIGHT = 0.02
+# Clusters whose centres have at least this cosine are one theme.
+_SAME_THEME = 0.8
 _TERMS_SHOWN = 5
 
 
-def subject_terms(lines: DataFrame, events: DataFrame) -> list[str]:
-    """The commonest terms that say what an announcement is about.
+def term_weights(terms: DataFrame, documents: Staged, events: DataFrame) -> DataFrame:
+    """(term, weight): how much each term says about the subject of an untyped announcement.
 
-    Such a term is used both in titles and in bodies, which rules out the formulas of either, and is
-    not part of a company's name.
+    A term weighs more if it recurs without being everywhere, and if untyped announcements favour
+    it. One that is used only in titles or only in bodies may be a formula, and weighs less.
     """
-    in_title = F.col("line_no") == 1
     usage = (
-        term_occurrences(lines)
+        lookup_join(terms, documents.rows, ["news_id"], "inner")
         .groupBy("term")
-        .agg(F.least(F.count_if(in_title), F.count_if(~in_title)).alias("uses"))
-        .where(F.col("uses") > 0)
+        .agg(
+            F.count("*").alias("uses"),
+            F.count_if(F.col("known_type").isNull()).alias("untyped_uses"),
+            (F.bool_or("in_title") & F.bool_or("in_body")).alias("in_both"),
+        )
     )
     names = events.select(F.explode(F.array("event_subject", "event_object")).alias("line_text"))
-    chosen = usage.join(term_occurrences(names.distinct()).distinct(), "term", "anti")
-    return [row.term for row in chosen.orderBy(F.desc("uses"), "term").take(_MOST_TERMS)]
+    of_names = term_occurrences(names.distinct()).distinct().withColumn("in_name", F.lit(True))
+    uses = F.col("uses")
+    weight = (
+        F.log(uses + 0.1)
+        * F.log((documents.measured["all"] + 1) / uses)
+        * F.sqrt((F.col("untyped_uses") + 1) / (uses + 2))
+        * F.when(F.col("in_both"), 1).otherwise(_FORMULA_WEIGHT)
+        * F.when(F.col("in_name"), _NAME_WEIGHT).otherwise(1)
+    )
+    return usage.join(of_names, "term", "left").select("term", weight.cast(WEIGHT).alias("weight"))
 
 
 def find_topics(
@@ -47,34 +61,69 @@ def find_topics(
 ) -> DataFrame:
     """One row per theme, with its size, terms, an example and the known type closest to it.
 
-    Announcements without any subject term are counted under a null topic.
+    Announcements without any term are counted under a null topic.
     """
-    terms = subject_terms(lines, events)
-    has_terms, untyped = F.size("terms") > 0, F.col("known_type").isNull()
-    documents = stage(
-        term_sets(lines, terms).join(known_types(events, vocabulary), "news_id", "left"),
-        "documents",
-        clustered=F.count_if(has_terms & untyped),
+    untyped, in_title = F.col("known_type").isNull(), F.col("line_no") == 1
+    labels = known_types(events, vocabulary)
+    documents = lines.select("news_id").distinct().join(labels, "news_id", "left")
+    documents = stage(documents, "documents", all=F.count("*"))
+    terms = materialize(
+        term_occurrences(lines)
+        .groupBy("news_id", "term")
+        .agg(F.bool_or(in_title).alias("in_title"), F.bool_or(~in_title).alias("in_body")),
+        "terms",
     )
+    weighted = lookup_join(terms, term_weights(terms, documents, events), ["term"], "inner")
+    weighted = materialize(weighted.select("news_id", "term", "weight"), "terms")
+
+    vectors = _projected(weighted).join(documents.rows, "news_id")
+    vectors = stage(vectors, "vectors", clustered=F.count_if(untyped))
     placed = documents.rows.withColumn("topic", F.lit(None).cast("int"))
-    if documents.measured["clustered"]:
-        counts = term_vectorizer(terms).transform(documents.rows)
-        vectors = Normalizer(inputCol="features", outputCol="direction").transform(counts)
-        kmeans = KMeans(featuresCol="direction", k=most_topics, distanceMeasure="cosine", seed=0)
-        model = kmeans.fit(vectors.where(has_terms & untyped))
-        model.setPredictionCol("topic")
-        clustered = model.transform(vectors.where(has_terms)).select(placed.columns)
-        placed = materialize(placed.where(~has_terms).union(clustered), "topics")
-    return _describe(placed.where(untyped), placed.where(~untyped))
-
-
-def _describe(members: DataFrame, typed: DataFrame) -> DataFrame:
+    if vectors.measured["clustered"]:
+        kmeans = KMeans(k=most_topics, distanceMeasure="cosine", seed=0)
+        model = kmeans.fit(vectors.rows.where(untyped))
+        topic = F.lit(_themes(model.clusterCenters()))[F.col("prediction")].alias("topic")
+        topics = model.transform(vectors.rows).select("news_id", topic)
+        placed = materialize(documents.rows.join(topics, "news_id", "left"), "topics")
+    return _describe(placed.where(untyped), placed.where(~untyped), weighted)
+
+
+def _projected(weighted: DataFrame) -> DataFrame:
+    """(news_id, features) with each term added, under a hashed sign, to a hashed dimension."""
+    hashed = F.xxhash64("term")
+    signed = F.when(hashed < 0, -F.col("weight")).otherwise(F.col("weight"))
+    cells = (
+        weighted.groupBy("news_id", F.pmod(hashed, _DIMENSIONS).alias("dimension"))
+        .agg(F.sum(signed).cast("double").alias("value"))
+        .where(F.col("value") != 0)
+        .groupBy("news_id")
+        .agg(F.collect_list(F.struct("dimension", "value")).alias("cells"))
+    )
+    dimensions = F.sequence(F.lit(0), F.lit(_DIMENSIONS - 1))
+    dense = F.transform(dimensions, lambda at: F.zeroifnull(F.col("cells")[at.cast("bigint")]))
+    mapped = with_computed(cells, cells=F.map_from_entries("cells"))
+    return mapped.select("news_id", array_to_vector(dense).alias("features"))
+
+
+def _themes(centres: list[np.ndarray]) -> list[int]:
+    """For each cluster, the theme of the first one that points nearly the same way."""
+    themes: list[int] = []
+    for own, cosines in enumerate(np.inner(centres, centres)):
+        alike = np.flatnonzero(cosines[:own] >= _SAME_THEME)
+        themes.append(themes[alike[0]] if len(alike) else own)
+    return themes
+
+
+def _describe(members: DataFrame, typed: DataFrame, weighted: DataFrame) -> DataFrame:
     sizes = members.groupBy("topic").agg(
         F.count("*").alias("announcement_count"), F.min("news_id").alias("example_news_id")
     )
-    term_counts = members.withColumn("term", F.explode("terms")).groupBy("topic", "term").count()
+    by_topic = lookup_join(weighted, members, ["news_id"], "inner").groupBy("topic", "term")
+    totals = by_topic.agg(F.sum("weight").alias("weight"))
     top_terms = (
-        top_per_group(term_counts, ["topic"], [F.desc("count"), "term"], _TERMS_SHOWN)
+        top_per_group(totals, ["topic"], [F.desc("weight"), "term"], _TERMS_SHOWN)
+        .withColumn("best", F.max("weight").over(Window.partitionBy("topic")))
+        .where(4 * F.col("weight") >= F.col("best"))
         .groupBy("topic")
         .agg(F.sort_array(F.collect_list(F.struct("rk", "term")))["term"].alias("top_terms"))
     )

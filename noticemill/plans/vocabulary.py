@@ -41,11 +41,8 @@ def of_types(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def type_names(vocabulary: DataFrame) -> list[str]:
-    """The event types, sorted, for jobs that keep a value per type and so need them to be few."""
-    entries = _entries_if_few(vocabulary)
-    if entries is None:
-        raise ValueError(f"the vocabulary has more than {_MOST_LISTED_TYPES} event types")
-    return sorted(entry.event_type for entry in entries)
+    """The event types, sorted, for jobs that keep a value per type."""
+    return sorted(entry.event_type for entry in vocabulary.select("event_type").collect())
 
 
 def _entries_if_few(vocabulary: DataFrame) -> list[Row] | None:

@@ -6,8 +6,6 @@
 * A folder holds each as ``<name>.parquet``, a file or a folder, perhaps split by dt, or else as
   headered ``<name>.csv``. Where the daily job has written to the same folder, its landing text
   stands in for a missing ``landed_events`` or ``landing_lines``.
-
-In either place, the standard vocabulary stands in for a missing ``event_types``.
 """
 
 from collections.abc import Collection
@@ -20,7 +18,6 @@ from noticemill.functions.dates import greatest_dt
 from noticemill.sources import files
 from noticemill.sources.csv_files import read_csv
 from noticemill.sources.dated import DatedTable, catalog_dates
-from noticemill.sources.event_types import standard_vocabulary
 from noticemill.sources.landing import LandingTable
 from noticemill.sources.schemas import INPUT_TABLES
 from noticemill.sources.warehouse import LANDING_FOLDER
@@ -50,8 +47,6 @@ def is_stored(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table."""
-    if name == "event_types" and not is_stored(spark, data_dir, name):
-        return standard_vocabulary(spark)
     if table := _catalog_table(data_dir, name):
         return _conformed(spark.table(table), name)
     if landing := _landing_instead(spark, data_dir, name):
@@ -62,6 +57,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(schema.names)
 
 
+def read_afresh(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table with the files that it has now. A catalog would remember the earlier ones."""
+    if table := _catalog_table(data_dir, name):
+        spark.catalog.refreshTable(table)
+    return read_table(spark, data_dir, name)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files."""
     reader = spark.readStream.option("maxBytesPerTrigger", settings.STREAM_BATCH_BYTES.of(spark))

@@ -4,7 +4,7 @@ import json
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -12,6 +12,7 @@ import pytest
 from noticemill.jobs import JOBS
 from noticemill.plans.models.classifier import predict_event_types
 from noticemill.plans.models.closure import predict_closure_risk
+from noticemill.plans.models.hindsight import training_cutoffs
 from noticemill.sources.tables import read_table
 from tests.odd_tables import VOCABULARY, odd_tables
 from tests.support import run_sql, sample_dir, table_rows, tuples, write_tables
@@ -73,6 +74,48 @@ def test_held_out_types_do_not_reach_the_classifier(spark, odd_dir, tmp_path):
     assert all(name in VOCABULARY and 0 <= confidence <= 1 for _, name, confidence in original)
 
 
+def announcement_tables(folder, documents):
+    """Tables for made-up (news_id, event type, lines) announcements."""
+    lines = [
+        {"news_id": news_id, "line_no": line_no, "line_text": text}
+        for news_id, _, texts in documents
+        for line_no, text in enumerate(texts, 1)
+    ]
+    events = [
+        {"auto_inc": number, "news_id": news_id, "event_type": name}
+        for number, (news_id, name, _) in enumerate(documents)
+    ]
+    tables = {"announcement_lines": lines, "announcement_events": events}
+    return write_tables(folder, **tables, event_types=odd_tables()["event_types"])
+
+
+def test_the_weakest_of_thousands_of_terms_and_a_short_phrase_decide(spark, tmp_path):
+    def terms(mark):
+        return "，".join(f"{mark}{number:03x}" for number in range(2500))
+
+    documents = [(f"g{n}x", "盈利", [terms("甲")]) for n in range(7)]
+    documents += [(f"b{n}x", "处罚", [terms("乙"), "责令改正。罚款" * (n < 3)]) for n in range(5)]
+    documents += [("rare", None, ["责令改正"]), ("short", None, ["罚款"]), ("blank", None, [""])]
+    found = JOBS["event_type_classifier"](spark, announcement_tables(tmp_path, documents))
+    predicted = dict(tuples(found.select("news_id", "predicted_type")))
+    assert predicted == {"rare": "处罚", "short": "处罚", "blank": "盈利"}
+
+
+def test_a_theme_that_no_title_names_is_found(spark, tmp_path):
+    documents = [(f"k{n}", "盈利" if n % 2 else None, ["净利上升", "净利上升"]) for n in range(60)]
+    documents += [(f"u{n}", None, [f"第{n}号", "碳排交易。"]) for n in range(30)]
+    topics = JOBS["announcement_topics"](spark, announcement_tables(tmp_path, documents))
+    found = tuples(topics.select("top_terms", "announcement_count", "closest_type"))
+    assert found == [(["净利上升"], 30, "盈利"), (["碳排交易"], 30, None)]
+
+
+def test_all_history_gives_cut_offs_but_a_stray_date_adds_none(spark):
+    as_of = date(2021, 4, 30)
+    days = [as_of - timedelta(days=age) for age in range(-40, 731, 10)] + [date(1500, 2, 28)]
+    daily = spark.createDataFrame([(day,) for day in days], "record_date date")
+    assert training_cutoffs(daily, as_of) == [as_of - timedelta(days=30 * n) for n in range(1, 27)]
+
+
 def test_closure_risk_ranks_closing_companies_higher_and_can_be_reloaded(spark, tmp_path):
     data_dir = sample_dir("sf0.1")
     rows = tuples(JOBS["closure_risk_model"](spark, data_dir, str(tmp_path)))

@@ -1,6 +1,7 @@
-"""The vocabulary of event types, whether it is short, long or the standard one."""
+"""The vocabulary of event types, whether it is short, long or missing."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from noticemill.plans.vocabulary import negative_types, of_types, type_names, with_sentiment
 from noticemill.sources.tables import read_table
@@ -19,13 +20,11 @@ def test_types_match_exactly_in_a_vocabulary_of_any_length(spark, unused_types):
         (name, entries.get(name, "")) for (name,) in tuples(events)
     ]
     assert tuples(of_types(events, negative_types(vocabulary))) == [("亏损",)] * 2
-    if unused_types:
-        with pytest.raises(ValueError, match="more than 1000"):
-            type_names(vocabulary)
+    assert type_names(vocabulary) == sorted(entries)
 
 
-def test_the_standard_vocabulary_stands_in_for_a_missing_table(spark, tmp_path):
-    vocabulary = read_table(spark, str(tmp_path), "event_types")
-    sizes = vocabulary.distinct().groupBy("event_property").count()
-    assert dict(tuples(sizes)) == {"利好": 10, "利空": 33, "中性": 5}
-    assert len(set(type_names(vocabulary))) == 48
+def test_a_csv_vocabulary_is_read_and_a_missing_one_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="event_types"):
+        read_table(spark, str(tmp_path), "event_types")
+    (tmp_path / "event_types.csv").write_text("event_type,event_property\n盈利,利好\n", "utf-8")
+    assert tuples(read_table(spark, str(tmp_path), "event_types")) == [("盈利", "利好")]
