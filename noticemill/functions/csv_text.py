@@ -19,14 +19,11 @@ def csv_records(text: str) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"\G(?:\A{_BYTE_ORDER_MARK})?+{_RECORD}"), 1)
 
 
-def csv_line(line: str) -> Column:
-    """A line of a CSV file without the byte order mark before it or the CR of a CRLF after it."""
-    return F.regexp_replace(line, rf"\A{_BYTE_ORDER_MARK}|\r\z", "")
-
-
-def has_open_quote(line: str) -> Column:
-    """Whether a quoted value goes on beyond a line, which leaves it an odd number of quotes."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a record that begins with a line has a quoted value that goes on beyond it."""
+    quoted = '"(?:[^"]++|"")*+'
+    whole_fields = rf'(?:(?:{quoted}"|(?!"))[^,]*+,)*+'
+    return line.contains('"') & line.rlike(rf"\A{_BYTE_ORDER_MARK}?+{whole_fields}{quoted}\z")
 
 
 def csv_fields(record: str) -> Column:

@@ -19,18 +19,18 @@ NOTICE_SUBJECT = "%s-公告数据导出"
 NOTICE_MESSAGE = "今天的公告数据已导出，共%d条，详情见附件，请查收，谢谢"
 
 
-def write_export(events: DataFrame, folder: str, single_file: bool = True) -> None:
-    """Replace a date's export with result rows under the business's headers."""
+def write_export(events: DataFrame, folder: str, single_file: bool = True) -> bool:
+    """Replace a date's export with result rows, and return whether they hold line breaks."""
     columns = [
         (list_text(name) if name in RESULT_LISTS else F.col(name)).alias(header)
         for name, header in EXPORT_HEADERS.items()
     ]
-    write_csv(events.select(columns), folder, single_file, mode="overwrite")
+    return write_csv(events.select(columns), folder, single_file, mode="overwrite")
 
 
-def read_export(spark: SparkSession, folder: str) -> DataFrame:
+def read_export(spark: SparkSession, folder: str, line_breaks: bool | None = None) -> DataFrame:
     """The records of an export as text, under the names of the result table's columns."""
-    return read_csv(spark, folder, list(EXPORT_HEADERS.values())).toDF(*EXPORT_HEADERS)
+    return read_csv(spark, folder, list(EXPORT_HEADERS.values()), line_breaks).toDF(*EXPORT_HEADERS)
 
 
 def with_notice(counts: DataFrame) -> DataFrame:
@@ -50,5 +50,5 @@ def event_export_csv(
 ) -> DataFrame:
     """Export the newest landed date's grouped events as one CSV file and read it back."""
     folder = Warehouse.under(spark, out_dir).export_folder(to_dt(run_date))
-    write_export(group_events(read_newest(spark, data_dir, "landed_events", required=True)), folder)
-    return read_export(spark, folder)
+    events = group_events(read_newest(spark, data_dir, "landed_events", required=True))
+    return read_export(spark, folder, line_breaks=write_export(events, folder))

@@ -1,9 +1,12 @@
 """Headered UTF-8 CSV that spreadsheets read, and that reads back exactly as it was written."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from noticemill.functions.csv_text import has_open_quote
+from noticemill.functions.csv_text import csv_fields, csv_value, ends_in_quotes
+from noticemill.operators.projection import with_computed
 from noticemill.sources import files
+from noticemill.sources.csv_records import read_records
 from noticemill.sources.schemas import TEXT, schema_of
 
 # Quotes are doubled rather than escaped with a backslash, and spaces are part of a value.
@@ -17,52 +20,82 @@ _DIALECT = {
 
 # The reader turns whatever equals its null text into null. Making that text two noncharacters
 # keeps a quoted empty string apart from an unquoted empty field, which is still null.
-_NULL_TEXT = "\ufdd0\ufdef"
+_NULL_TEXT = "﷐﷯"
 
 
-def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    columns: list[str] | None = None,
+    line_breaks: bool | None = None,
+) -> DataFrame:
     """Read every column as text, named by the header or else, by position, by ``columns``.
 
-    A large file is split over many tasks, unless some value holds a line break.
+    A large file is split over many tasks. That costs a shuffle if values hold ``line_breaks``, and
+    a scan to find out unless the caller knows.
     """
-    multi_line = not spark.read.text(path).where(has_open_quote("value")).isEmpty()
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line, nullValue=_NULL_TEXT)
+    if line_breaks is None:
+        line_breaks = not spark.read.text(path).where(ends_in_quotes(F.col("value"))).isEmpty()
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, nullValue=_NULL_TEXT)
     if columns is not None:
         reader = reader.schema(schema_of(**dict.fromkeys(columns, TEXT)))
-    return reader.csv(path)
+    rows = reader.csv(path)
+    if not line_breaks:
+        return rows
+
+    # Spark's own reader would give such a file to one task, so it only supplies the names.
+    records = read_records(spark, path).where(F.col("number") > 0)
+    fields = (F.get("fields", index) for index in range(len(rows.columns)))
+    values = [F.when(field == '""', "").otherwise(csv_value(field)) for field in fields]
+    return with_computed(records, fields=csv_fields("record")).select(values).toDF(*rows.columns)
 
 
 def write_csv(
     rows: DataFrame, folder: str, single_file: bool = True, mode: str = "errorifexists"
-) -> None:
-    """Write ``rows`` into a folder, as one file or as one file per task.
+) -> bool:
+    """Write ``rows`` into a folder, and return whether any value holds a line break.
 
+    The rows are written aside and moved in last, so a failed run leaves an earlier export alone.
     Even a single file is written by all tasks, in parts that the file system then joins. Only where
     it cannot, as on an object store, is the writing left to one task.
     """
-    if not single_file:
-        _writer(rows).mode(mode).csv(folder)
-    elif files.can_concatenate(rows.sparkSession, folder):
-        _write_in_parts(rows, folder, mode)
-    else:
-        _writer(rows.repartition(1)).mode(mode).csv(folder)
+    spark, written = rows.sparkSession, Observation()
+    text = F.concat_ws("", *(f"`{name}`" for name, kind in rows.dtypes if kind == "string"))
+    broken = F.count_if(text.contains("\n") | text.contains("\r")).alias("broken")
+    if mode != "overwrite" and files.exists(spark, folder):
+        _start_folder(spark, folder, mode)
+
+    drafts = files.OwnFolders()
+    draft = drafts.new(files.qualified(spark, folder).rpartition("/")[0], "_draft")
+    try:
+        finished = _write_aside(rows.observe(written, broken), draft, single_file)
+        _start_folder(spark, folder, mode)
+        for name, path in finished.items():
+            files.move(spark, path, f"{folder}/{name}")
+    finally:
+        drafts.remove(spark, {draft})
+    return bool(written.get["broken"])
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**_DIALECT, lineSep="\n")
 
 
-def _write_in_parts(rows: DataFrame, folder: str, mode: str) -> None:
-    """Begin the file with its header, and keep it out of sight until the parts have joined it."""
-    spark = rows.sparkSession
-    _writer(rows.limit(0)).mode(mode).csv(folder)
-    (name,) = files.find(spark, folder, "*.csv")
-    files.move(spark, f"{folder}/{name}", f"{folder}/_header")
+def _write_aside(rows: DataFrame, draft: str, single_file: bool) -> dict[str, str]:
+    """Write the files below ``draft``, and return the final name of each with its path there."""
+    spark, parts = rows.sparkSession, f"{draft}/parts"
+    if not (single_file and files.can_concatenate(spark, draft)):
+        _writer(rows.repartition(1) if single_file else rows).csv(parts)
+        return {name: f"{parts}/{name}" for name in files.find(spark, parts, "*.csv")}
 
-    drafts = files.OwnFolders()
-    draft = drafts.new(folder, "_parts")
-    _writer(rows).option("header", False).csv(draft)
-    files.move(spark, f"{folder}/_header", f"{draft}/header")
-    joined = files.concatenate(spark, draft, ["header", *files.find(spark, draft, "part-*")])
-    files.move(spark, joined, f"{folder}/{name}")
-    drafts.remove(spark, {draft})
+    _writer(rows).option("header", False).csv(parts)
+    _writer(spark.createDataFrame([], rows.schema).limit(0)).csv(f"{draft}/header")
+    (name,) = files.find(spark, f"{draft}/header", "*.csv")
+    files.move(spark, f"{draft}/header/{name}", f"{parts}/header")
+    return {name: files.concatenate(spark, parts, ["header", *files.find(spark, parts, "part-*")])}
+
+
+def _start_folder(spark: SparkSession, folder: str, mode: str) -> None:
+    """Let Spark apply the save mode. A partitioned write of no rows leaves no file of rows."""
+    nothing = spark.range(0).withColumn("value", F.lit("")).limit(0).write.partitionBy("id")
+    nothing.option("partitionOverwriteMode", "static").mode(mode).csv(folder)

@@ -7,9 +7,9 @@ more row per file whose record is null, so that a file without records still sho
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticemill.functions.csv_text import csv_line, csv_records, has_open_quote
+from noticemill.functions.csv_text import csv_records
 from noticemill.operators.sizes import on_every_core
-from noticemill.sources.schemas import EXPORT_HEADERS
+from noticemill.sources.csv_records import read_records
 from noticemill.sources.tables import is_stored, read_table
 from noticemill.sources.warehouse import EXPORTS_FOLDER
 
@@ -29,23 +29,13 @@ def records_of_texts(export_files: DataFrame) -> DataFrame:
 
 
 def records_of_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the CSV files in a folder's date folders.
-
-    A file with the usual header and one record per line is split over many tasks. Only a file in
-    which a value holds a line break, or that some other program wrote, has to be read whole.
-    """
-    pattern, path = f"{folder}/*/*.csv", F.col("_metadata.file_path")
-    origin = F.xxhash64(path).alias("file_id"), F.element_at(F.split(path, "/"), -2).alias("dt")
-    lines = spark.read.text(pattern, lineSep="\n")
-    record = csv_line("value")
-    is_header = record == ",".join(EXPORT_HEADERS.values())
-
-    is_plain = (F.count_if(is_header) == 1) & ~F.bool_or(has_open_quote("value"))
-    verdicts = lines.groupBy(path.alias("path")).agg(is_plain.alias("is_plain"))
-    # One row per file, like the listing that Spark already holds.
-    in_plain_file = path.isin([row.path for row in verdicts.where("is_plain").collect()])
-
-    filled = lines.where(in_plain_file & (record != ""))
-    by_line = filled.select(*origin, F.when(~is_header, record))
-    whole = spark.read.text(pattern, wholetext=True).where(~in_plain_file)
-    return records_of_texts(whole.select(*origin, F.col("value").alias("csv_text"))).union(by_line)
+    """The records of the CSV files in a folder's date folders, each split over many tasks."""
+    pattern, file = f"{folder}/*/*.csv", F.col("file")
+    listed = spark.read.format("binaryFile").load(pattern)
+    records = read_records(spark, pattern).where(F.col("number") > 0)
+    own_rows = listed.select(F.col("_metadata.file_path").alias("file"))
+    return records.unionByName(own_rows, allowMissingColumns=True).select(
+        F.xxhash64(file).alias("file_id"),
+        F.element_at(F.split(file, "/"), -2).alias("dt"),
+        "record",
+    )

@@ -19,7 +19,16 @@ from noticemill.sources.csv_files import read_csv, write_csv
 from noticemill.sources.exports import records_of_files, records_of_texts
 from noticemill.sources.tables import read_table
 from tests.odd_tables import HEADER
-from tests.support import assert_ranked, frame, in_order, sample_dir, settings, table_rows, tuples
+from tests.support import (
+    assert_ranked,
+    file_states,
+    frame,
+    in_order,
+    sample_dir,
+    settings,
+    table_rows,
+    tuples,
+)
 
 ON_ONE_LINE = [None, "", " ", " x ", "a,b", '"', 'a""b', '"a"', "\\", "\\N", "#", "\0", "𠮷"]
 LINE_BREAKS = ["a\r\nb", "\r", "\n", '"\n"']
@@ -53,6 +62,32 @@ def test_one_file_is_written_and_read_by_many_tasks(spark, tmp_path):
     assert len({reader for _, reader in tasks}) > 4
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, line_end):
+    values = ["plain"] * 40 + ['a\n"b",\n\nc', "\n", "long\n" * 600, ',"\r\n",']
+    records = [(str(number), value) for number, value in enumerate(values * 5)]
+    with (tmp_path / "in.csv").open("w", encoding="utf-8-sig", newline="") as text:
+        csv.writer(text, lineterminator=line_end).writerows([("number", "a\nnote"), *records])
+        text.write(f'{line_end}stray,5" disk{line_end}last,')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        rows = read_csv(spark, str(tmp_path / "in.csv"))
+        assert rows.columns == ["number", "a\nnote"]
+        assert tuples(rows) == in_order([*records, ("stray", '5" disk'), ("last", None)])
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+            tasks = read_csv(spark, str(tmp_path / "in.csv")).select(F.spark_partition_id())
+            assert len(set(tuples(tasks))) > 4
+
+
+@pytest.mark.parametrize("single_file", [True, False])
+def test_a_failed_rerun_leaves_the_earlier_export(spark, tmp_path, single_file):
+    write_csv(spark.range(3), str(tmp_path / "out"), single_file)
+    before = file_states(tmp_path)
+    failing = spark.range(3).select(F.raise_error("stopped").cast("string").alias("id"))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        write_csv(failing, str(tmp_path / "out"), single_file, mode="overwrite")
+    assert file_states(tmp_path) == before
+
+
 def test_a_failed_write_leaves_no_file_that_looks_complete(spark, tmp_path):
     failing = spark.range(3).select(F.raise_error("stopped").cast("string").alias("value"))
     with pytest.raises((PySparkException, Py4JJavaError)):
