@@ -1,69 +1,80 @@
 """What has been reported before: a running history per company and event type, and what is new."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticemill.functions.dates import dt_day, greatest_dt, least_dt
-from noticemill.sources.schemas import BIGINT, TEXT, schema_of
-from noticemill.sources.tables import dates_of, newest_dt, read_table
-from noticemill.sources.versioned import VersionedTable
+from noticemill.functions.dates import dt_day, greatest_dt
+from noticemill.operators.projection import with_computed
+from noticemill.operators.sizes import shuffle_partitions
+from noticemill.sources.changes import changed_dates, date_fingerprints
+from noticemill.sources.keyed import KeyedTable
+from noticemill.sources.tables import newest_dt, read_table
 from noticemill.sources.warehouse import output_dir
 
 _KEY = ("event_type", "subject_id")
-_HISTORY = schema_of(
-    event_type=TEXT,
-    subject_id=TEXT,
-    first_dt=TEXT,
-    last_dt=TEXT,
-    active_days=BIGINT,
-    row_count=BIGINT,
-    first_id=BIGINT,
-)
+_STORED = """event_type string, subject_id string,
+    days array<struct<dt: string, row_count: bigint, first_id: bigint>>"""
 
 
 class EventHistory:
-    """One stored row per event type and company, into which landed dates are merged."""
+    """One stored row per event type and company, into which landed dates are merged.
+
+    A row keeps a small summary of each of its dates, so that a reloaded date can be replaced.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, _HISTORY)
+        self.table = KeyedTable(spark, path, _STORED, _KEY, shuffle_partitions(spark))
 
     def read(self) -> DataFrame:
         """The history."""
-        return self.table.read()
+        total = F.aggregate("days.row_count", F.lit(0).cast("bigint"), lambda rows, n: rows + n)
+        return self.table.read().select(
+            *_KEY,
+            F.array_min("days.dt").alias("first_dt"),
+            F.array_max("days.dt").alias("last_dt"),
+            F.size("days").cast("bigint").alias("active_days"),
+            total.alias("row_count"),
+            F.array_min("days.first_id").alias("first_id"),
+        )
 
-    def dates(self) -> list[str]:
-        """The dates that are merged."""
-        return self.table.version.notes.get("dates", [])
+    def fingerprints(self) -> dict[str, str | None]:
+        """The dates that are merged, each with the fingerprint that it had then."""
+        return self.table.notes().get("fingerprints", {})
 
-    def merge(self, landed: DataFrame, dates: Iterable[str]) -> None:
+    def merge(
+        self, landed: DataFrame, dates: Iterable[str], fingerprints: Mapping[str, str] | None = None
+    ) -> None:
         """Add some dates of ``landed``, in any order, reading no others.
 
-        The merged dates are committed together with the rows, so none is ever counted twice.
+        A date that was merged before is replaced, so none is ever counted twice.
         """
-        new = sorted(set(dates).difference(self.dates()))
-        if not new:
+        if not (dates := sorted(set(dates))):
             return
-        days = (
-            landed.where(F.col("dt").isin(new))
-            .groupBy(*_KEY, "dt")
-            .agg(F.count("*").alias("row_count"), F.min("id").alias("first_id"))
-            .withColumns({"first_dt": F.col("dt"), "last_dt": F.col("dt"), "active_days": F.lit(1)})
-        )
-        history = (
-            self.read()
-            .unionByName(days.drop("dt"))
-            .groupBy(*_KEY)
-            .agg(
-                least_dt(F.col("first_dt")).alias("first_dt"),
-                greatest_dt(F.col("last_dt")).alias("last_dt"),
-                F.sum("active_days").alias("active_days"),
-                F.sum("row_count").alias("row_count"),
-                F.min("first_id").alias("first_id"),
-            )
-        )
-        self.table.commit(history, dates=sorted(self.dates() + new))
+        day = F.struct("dt", F.count("*").alias("row_count"), F.min("id").alias("first_id"))
+        days = landed.where(F.col("dt").isin(dates)).groupBy(*_KEY, "dt").agg(day.alias("day"))
+        if again := [dt for dt in dates if dt in self.fingerprints()]:
+            # Wherever such a date is stored, its entry is offered with a negative count.
+            stored = self.table.read().select(*_KEY, F.explode("days").alias("day"))
+            revoked = F.col("day").withField("row_count", -F.col("day.row_count"))
+            stale = stored.where(F.col("day.dt").isin(again)).withColumn("day", revoked)
+            days = days.drop("dt").unionByName(stale)
+        seen = self.fingerprints() | {dt: (fingerprints or {}).get(dt) for dt in dates}
+        batch = days.groupBy(*_KEY).agg(F.collect_list("day").alias("days"))
+        self.table.upsert(batch, _settled, fingerprints=seen)
+
+
+def _settled(rows: DataFrame) -> DataFrame:
+    """Unite each key's days. One with a negative count takes back one entry that equals it."""
+
+    def stands(day: Column, at: Column) -> Column:
+        revoked = F.array_contains("revoked", day.withField("row_count", -day["row_count"]))
+        return (day["row_count"] > 0) & ~(revoked & (F.array_position("days", day) == at + 1))
+
+    united = rows.groupBy(*_KEY).agg(F.flatten(F.collect_list("days")).alias("days"))
+    marked = with_computed(united, revoked=F.filter("days", lambda day: day["row_count"] < 0))
+    return marked.select(*_KEY, F.filter("days", stands).alias("days")).where(F.size("days") > 0)
 
 
 def fresh_events(landed: DataFrame, dt: str | None, quiet_days: int = 7) -> DataFrame:
@@ -82,13 +93,14 @@ def event_history_upsert(
 ) -> DataFrame:
     """Keep the running history of each company's event types.
 
-    Any backlog of dates is merged in one pass, and then the newest as in a daily run.
+    Any backlog of new or reloaded dates is merged in one pass, and then the newest date alone.
     """
     landed = read_table(spark, data_dir, "landed_events")
     history = EventHistory(spark, f"{output_dir(spark, out_dir)}/event_history")
-    dates = dates_of(landed, besides=history.dates())
-    history.merge(landed, dates[:-1])
-    history.merge(landed, dates[-1:])
+    fingerprints = date_fingerprints(landed.select(*_KEY, "id", "dt"))
+    dates = changed_dates(fingerprints, history.fingerprints())
+    history.merge(landed, dates[:-1], fingerprints)
+    history.merge(landed, dates[-1:], fingerprints)
     return history.read()
 
 

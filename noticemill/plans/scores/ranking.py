@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from noticemill.functions.records import any_date, is_live
 from noticemill.functions.text import present
 from noticemill.operators.ranking import number_rows
+from noticemill.operators.sizes import shuffle_partitions
 from noticemill.sources.csv_files import read_csv, write_csv
+from noticemill.sources.keyed import KeyedTable
 from noticemill.sources.scratch import stage
 from noticemill.sources.tables import read_table
-from noticemill.sources.versioned import VersionedTable
 from noticemill.sources.warehouse import output_dir
 
 RECORD_COLUMNS = ["qiye_id", "qiye_status", "pub_date", "score"]
@@ -40,18 +41,26 @@ def rank_csv(
     """Rank the records of headered CSV files into the new folder ``target``; read them back."""
     # CSV is parsed once; the ranking then samples and scans a copy that can be split and pruned.
     records = stage(read_csv(spark, source).select(RECORD_COLUMNS), "records")
-    write_csv(rank_records(records.rows, parse_dates), target, single_file)
+    line_breaks = write_csv(rank_records(records.rows, parse_dates), target, single_file)
     records.discard()
-    written = read_csv(spark, target, [*RECORD_COLUMNS, "rk"])
+    written = read_csv(spark, target, [*RECORD_COLUMNS, "rk"], line_breaks)
     return written.withColumn("rk", F.col("rk").cast("int"))
 
 
+def top_records(records: DataFrame) -> DataFrame:
+    """Each company's first record, with status and score breaking ties, and whether it is live."""
+    best = F.max(F.struct(is_live().alias("is_live"), "pub_date", "qiye_status", "score"))
+    by_company = records.where(present("qiye_id")).groupBy("qiye_id")
+    return by_company.agg(best.alias("best")).select("qiye_id", "best.*")
+
+
 class BestRecords:
     """The top-ranked record of every company, stored and kept up to date batch by batch."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         columns = ", ".join(f"{name} string" for name in RECORD_COLUMNS)
-        self.table = VersionedTable(spark, path, f"{columns}, is_live boolean")
+        schema = f"{columns}, is_live boolean"
+        self.table = KeyedTable(spark, path, schema, ["qiye_id"], shuffle_partitions(spark))
 
     def read(self) -> DataFrame:
         """The best records."""
@@ -63,11 +72,7 @@ class BestRecords:
         Status and score break ties, so the best record is a plain maximum, and neither the order
         of batches nor a repeated batch can change it.
         """
-        records = batch.where(present("qiye_id"))
-        offered = records.select(*RECORD_COLUMNS, is_live().alias("is_live"))
-        best = F.max(F.struct("is_live", "pub_date", "qiye_status", "score")).alias("best")
-        merged = self.read().unionByName(offered).groupBy("qiye_id").agg(best)
-        self.table.commit(merged.select("qiye_id", "best.*"))
+        self.table.upsert(top_records(batch), top_records)
 
 
 def company_best_record_upsert(

@@ -1,6 +1,6 @@
 """How widely events are reported, by which sites and searches, and about whom."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,9 @@ from noticemill.functions.text import ascii_lower, present, url_host
 from noticemill.operators.projection import with_computed
 from noticemill.operators.ranking import top_per_group
 from noticemill.plans.results.grouping import COMPANY_FIRST, EVENT_KEY
+from noticemill.sources.changes import changed_dates, date_fingerprints
 from noticemill.sources.scratch import stage
-from noticemill.sources.tables import dates_of, read_table
+from noticemill.sources.tables import read_table
 from noticemill.sources.versioned import VersionedTable
 from noticemill.sources.warehouse import output_dir
 
@@ -86,11 +87,16 @@ class CoverageSummaries:
         schema = "dt string, row_count bigint, companies binary, urls binary"
         self.table = VersionedTable(spark, path, schema)
 
-    def dates(self) -> list[str]:
-        """The dates that are summarised."""
-        return self.table.version.notes.get("dates", [])
+    def fingerprints(self) -> dict[str, str | None]:
+        """The dates that are summarised, each with the fingerprint that it had then."""
+        return self.table.version.notes.get("fingerprints", {})
 
-    def summarise(self, landed: DataFrame, dates: Collection[str]) -> None:
+    def summarise(
+        self,
+        landed: DataFrame,
+        dates: Collection[str],
+        fingerprints: Mapping[str, str] | None = None,
+    ) -> None:
         """Store, or after a reload replace, the summaries of some dates."""
         if not dates:
             return
@@ -101,7 +107,8 @@ class CoverageSummaries:
         )
         new = landed.where(chosen).groupBy("dt").agg(F.count("*").alias("row_count"), *sketches)
         summaries = self.table.read().where(~chosen).unionByName(new)
-        self.table.commit(summaries, dates=sorted({*self.dates(), *dates}))
+        seen = self.fingerprints() | {dt: (fingerprints or {}).get(dt) for dt in dates}
+        self.table.commit(summaries, fingerprints=seen)
 
     def rolling(self, days: int) -> DataFrame:
         """For each date, the rows and estimated companies and links of the ``days`` up to it."""
@@ -145,9 +152,10 @@ def approx_coverage_counts(
 ) -> DataFrame:
     """Estimated distinct companies and links of the thirty days up to each date.
 
-    Only the dates that have no stored summary yet are read.
+    Only the dates that are new, or were reloaded since their summary was stored, are summarised.
     """
     landed = read_table(spark, data_dir, "landed_events")
     summaries = CoverageSummaries(spark, f"{output_dir(spark, out_dir)}/coverage_summaries")
-    summaries.summarise(landed, dates_of(landed, besides=summaries.dates()))
+    fingerprints = date_fingerprints(landed.select("subject_id", "url", "dt"))
+    summaries.summarise(landed, changed_dates(fingerprints, summaries.fingerprints()), fingerprints)
     return summaries.rolling(days=30)

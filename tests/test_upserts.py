@@ -3,13 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
+from noticemill.jobs import JOBS
 from noticemill.plans.ingest.replica import EventReplica
 from noticemill.plans.listings.history import ListingHistory
 from noticemill.plans.listings.lists import MARKET_TABLES
 from noticemill.plans.results.history import EventHistory
 from noticemill.plans.scores.ranking import BestRecords
+from noticemill.sources.keyed import merge_by_key
 from noticemill.sources.tables import dates_of, read_table
-from tests.support import STATEMENTS, assert_matches_sql, frame, tuples
+from tests.support import STATEMENTS, assert_matches_sql, file_states, frame, tuples
 
 
 def test_event_history_counts_a_date_once_in_any_order(spark, odd_dir, tmp_path):
@@ -30,6 +32,46 @@ def test_best_records_ignore_order_and_repeats(spark, odd_dir, tmp_path):
     assert_matches_sql(best, odd_dir, STATEMENTS["company_best_record_upsert"])
 
 
+@pytest.mark.parametrize("partitions", [[], ["dt"]])
+@pytest.mark.parametrize("name", ["event_history_upsert", "approx_coverage_counts"])
+def test_a_reloaded_date_replaces_what_was_merged_of_it(spark, tmp_path, name, partitions):
+    data_dir, out_dir = str(tmp_path / "the data"), tmp_path / "out"
+
+    def run_on(*rows):
+        landed = [dict(zip(("id", "subject_id", "dt"), row)) for row in rows]
+        writer = frame(spark, "landed_events", landed).write.mode("overwrite")
+        writer.partitionBy(partitions).parquet(f"{data_dir}/landed_events.parquet")
+        return tuples(JOBS[name](spark, data_dir, str(out_dir)))
+
+    settled = [(5, "a", "20210101"), (6, None, "20210102"), (9, "a", "20210104")]
+    run_on(*settled, (1, "a", "20210102"), (2, "gone", "20210102"), (3, "a", "20210103"))
+    reloaded = run_on(*settled, (7, "a", "20210102"), (8, "a", "20210102"), (4, "b", "20210102"))
+    assert reloaded == tuples(JOBS[name](spark, data_dir))
+
+    before = file_states(out_dir)
+    assert tuples(JOBS[name](spark, data_dir, str(out_dir))) == reloaded
+    assert file_states(out_dir) == before
+
+
+def test_a_one_row_batch_rewrites_one_part(spark, tmp_path):
+    companies = [{"qiye_id": f"c{n}", "subject_id": f"c{n}", "dt": "20210101"} for n in range(40)]
+    late = [{**companies[0], "dt": "20210102", "score": "1"}]
+    best, history = BestRecords(spark, f"{tmp_path}/b"), EventHistory(spark, f"{tmp_path}/h")
+    for batch in (companies, late):
+        best.merge(frame(spark, "company_scores", batch))
+        history.merge(frame(spark, "landed_events", batch), [batch[0]["dt"]])
+    for stored in (best, history):
+        version = stored.table.table.version
+        assert (len(version.written), len(version.folders), stored.read().count()) == (1, 4, 40)
+
+
+def test_only_the_keys_of_a_batch_are_merged(spark, at_any_size):
+    stored = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "key string, value bigint")
+    batch = spark.createDataFrame([(None, 10), ("c", 20)], stored.schema)
+    merged = merge_by_key(stored, batch, ["key"], lambda own: own.selectExpr("key", "-value value"))
+    assert set(tuples(merged)) == {("a", 1), ("b", 2), (None, -3), (None, -10), ("c", -20)}
+
+
 def test_listing_periods_grow_one_snapshot_at_a_time(spark, odd_dir, tmp_path):
     history = ListingHistory(spark, str(tmp_path))
     for market, table in MARKET_TABLES.items():
