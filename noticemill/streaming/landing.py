@@ -1,6 +1,7 @@
 """Append-only streams of source events: landing them as they come, and dropping their copies."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,27 +9,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from noticemill.operators.skew import balanced_join, lookup_join, sift
 from noticemill.plans.ingest.pull import landed_form, stock_announcements
 from noticemill.sources.schemas import LANDED_EVENTS
-from noticemill.sources.tables import read_table, stream_table
+from noticemill.sources.scratch import stage
+from noticemill.sources.tables import read_afresh, stream_table
+from noticemill.sources.versioned import VersionedTable
 from noticemill.sources.warehouse import output_dir
-from noticemill.streaming.runner import start, table_path
+from noticemill.streaming.runner import Batch, for_each_batch, start, table_path
 
 _COPY_KEY = ["news_id", "event_type", "subject_id", "object_id"]
 _PASSED_COLUMNS = [*_COPY_KEY, "auto_inc", "created_at"]
 
+# The part of the landing table, beside its dates, for events whose announcement is not stored yet.
+_WAITING = "waiting"
+
+
+def _landing_table(spark: SparkSession, folder: str) -> VersionedTable:
+    schema = f"{LANDED_EVENTS.toDDL()}, news_id string"
+    return VersionedTable(spark, table_path(folder), schema, part_by="dt")
+
+
+def _land(table: VersionedTable, events: DataFrame, announcements: DataFrame, **notes: int) -> None:
+    """Append the events that have an announcement, and let the others wait, in one commit."""
+    offered = stage(events.where(F.col("news_id").isNotNull()), "events")
+    found = stage(sift(announcements, offered.rows, "news_id"), "announcements")
+    landed = landed_form(balanced_join(offered.rows, stock_announcements(found.rows), ["news_id"]))
+    known = found.rows.select("news_id").distinct()
+    unknown = lookup_join(offered.rows, known, ["news_id"], "anti")
+    rows = landed.unionByName(unknown.withColumn("dt", F.lit(_WAITING)), allowMissingColumns=True)
+    table.commit(rows.hint("rebalance", "dt"), [_WAITING], **notes)
+    offered.discard()
+    found.discard()
+
 
 def start_landing(
-    events: DataFrame, announcements: DataFrame, folder: str, every: str | None = None
+    events: DataFrame, announcements: Callable[[], DataFrame], folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each streamed event to the partition of its announcement's run date.
 
-    ``announcements`` is at rest. The join keeps no state, so adaptive execution splits it where it
-    is skewed, and the file sink's log makes every row appear exactly once.
+    ``announcements`` is called for every micro-batch, so it sees what was stored meanwhile. An
+    event without any announcement waits, and is tried again with each batch and at each start.
     """
-    landed = landed_form(events.join(stock_announcements(announcements), "news_id"))
-    writer = landed.writeStream.format("parquet").option("path", table_path(folder))
-    return start(writer.partitionBy("dt"), folder, every)
+    table = _landing_table(events.sparkSession, folder)
+    arriving = events.drop("created_at").withColumnRenamed("auto_inc", "id")
+
+    def waiting() -> DataFrame:
+        return table.read([_WAITING]).select(arriving.columns)
+
+    def apply(batch: Batch) -> None:
+        if batch.is_new_to(table):
+            _land(table, batch.rows.unionByName(waiting()), announcements(), batch=batch.number)
+
+    if _WAITING in table.parts():
+        _land(table, waiting(), announcements())
+    return start(for_each_batch(arriving, apply), folder, every)
+
+
+def read_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed rows as of the stream's last commit."""
+    table = _landing_table(spark, folder)
+    return table.read(set(table.parts()) - {_WAITING}).drop("news_id")
 
 
 def start_dedup(events: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -53,9 +94,9 @@ def stream_ingest_landing(
     """Land events as the source stores them, so that late ones still reach their own date."""
     folder = f"{output_dir(spark, out_dir)}/streamed_landing"
     events = stream_table(spark, data_dir, "announcement_events")
-    announcements = read_table(spark, data_dir, "announcements")
+    announcements = partial(read_afresh, spark, data_dir, "announcements")
     start_landing(events, announcements, folder, every).awaitTermination()
-    return spark.read.schema(LANDED_EVENTS).parquet(table_path(folder)).select(LANDED_EVENTS.names)
+    return read_landed(spark, folder)
 
 
 def stream_event_dedup(

@@ -2,8 +2,8 @@
 
 Spark's outer join of two streams reports an unmatched row only once a watermark has passed, and
 drops what comes later. Here an announcement is reported as unmatched at once and corrected whenever
-its event turns up: both feeds are logged by calendar day, and a micro-batch rematches only the days
-that it can affect.
+its event turns up: both feeds are logged by calendar day, and a micro-batch rematches only its own
+news_ids on the days that it can affect.
 """
 
 from datetime import timedelta
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from noticemill.functions.dates import date_dt, seconds_between, shift_dt
+from noticemill.operators.sizes import broadcast_if_small
 from noticemill.operators.skew import balanced_join, find_hot_keys, lookup_join
 from noticemill.plans.ingest.pull import stock_announcements
 from noticemill.sources.schemas import BIGINT, TEXT, WALL_CLOCK, schema_of
+from noticemill.sources.scratch import stage
 from noticemill.sources.tables import stream_table
 from noticemill.sources.versioned import VersionedTable
 from noticemill.sources.warehouse import output_dir
@@ -36,30 +38,39 @@ def _is_in_time() -> Column:
     return F.col("at").between(F.col("pubdate"), F.col("pubdate") + F.lit(timedelta(days=1)))
 
 
+def _hour(moment: str) -> Column:
+    return 24 * F.unix_date(F.col(moment).cast("date")) + F.hour(moment)
+
+
 def _match_heavy(announcements: DataFrame, events: DataFrame) -> DataFrame:
     """An outer join in two parts, since one task would otherwise get all events of a news_id."""
-    matched = balanced_join(announcements, events, ["news_id"]).where(_is_in_time())
+    # Joining on the hour too keeps the pairs that are far apart in time from being formed.
+    hours = F.explode(F.sequence(_hour("pubdate"), _hour("pubdate") + 24))
+    sides = announcements.withColumn("hour", hours), events.withColumn("hour", _hour("at"))
+    matched = balanced_join(*sides, ["news_id", "hour"]).where(_is_in_time()).drop("hour")
     key = ["news_id", "pubdate"]
     unmatched = lookup_join(announcements, matched.select(key).distinct(), key, "anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
-def _match_days(arrivals: VersionedTable, days: list[str]) -> DataFrame:
-    """The matches and unmatched announcements of some publication days."""
+def _match_days(arrivals: VersionedTable, days: list[str], news_ids: DataFrame) -> DataFrame:
+    """The matches and unmatched announcements of some news_ids on some publication days."""
     is_event, key = F.col("auto_inc").isNotNull(), ["news_id"]
     in_reach = arrivals.read({*days, *(shift_dt(dt, 1) for dt in days)})
-    published = arrivals.read(days).where(~is_event)
+    hot = find_hot_keys(in_reach, key)
+    concerned = lookup_join(in_reach, news_ids, key, "semi", hot=hot)
+    published = concerned.where(~is_event & F.col("dt").isin(days))
     announcements = published.select("news_id", F.col("at").alias("pubdate"), "dt")
-    events = in_reach.where(is_event).drop("dt")
+    events = concerned.where(is_event).drop("dt")
 
-    hot = find_hot_keys(in_reach, key)
     ordinary = hot.light(events, key).withColumnRenamed("news_id", "source_id")
     belongs = (F.col("news_id") == F.col("source_id")) & _is_in_time()
     found = hot.light(announcements, key).join(ordinary, belongs, "left").drop("source_id")
     if hot:
         heavy = _match_heavy(hot.heavy(announcements, key), hot.heavy(events, key))
         found = found.unionByName(heavy)
-    return found.withColumn("delay_seconds", seconds_between(F.col("pubdate"), F.col("at")))
+    delay = seconds_between(F.col("pubdate"), F.col("at"))
+    return found.withColumn("delay_seconds", delay).drop("at")
 
 
 def start_matching(
@@ -76,7 +87,12 @@ def start_matching(
         if batch.is_new_to(matches):
             arrived = arrivals.version.written
             days = sorted({*arrived, *(shift_dt(dt, -1) for dt in arrived)})
-            batch.commit(matches, _match_days(arrivals, days), days)
+            touched = stage(arrivals.read_added().select("news_id").distinct(), "news_ids")
+            news_ids = broadcast_if_small(touched.rows)
+            unchanged = lookup_join(matches.read(days), news_ids, ["news_id"], "anti")
+            rematched = _match_days(arrivals, days, news_ids).hint("rebalance", "dt")
+            matches.commit(unchanged.unionByName(rematched), days, batch=batch.number)
+            touched.discard()
 
     published = stock_announcements(announcements).select("news_id", F.col("pubdate").alias("at"))
     extracted = events.select("news_id", F.col("created_at").alias("at"), "auto_inc").dropna()

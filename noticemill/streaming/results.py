@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from noticemill.plans.results.grouping import CORE_COLUMNS, EVENT_GROUPS, result_rows
+from noticemill.sources.keyed import merge_by_key
 from noticemill.sources.schemas import BIGINT, INT, TEXT, TEXT_LIST, schema_of
 from noticemill.sources.tables import stream_table
 from noticemill.sources.versioned import VersionedTable
@@ -28,13 +29,16 @@ def _groups_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def start_results(landed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Group each micro-batch and merge it into the stored groups of the dates that it touches.
+    """Group each micro-batch and merge it into the stored groups that it touches, and no others.
 
     The table itself is the state. Spark's state store would have to hold every list of every date
     a second time, for good, since any date may still get a row.
     """
     table = _groups_table(landed.sparkSession, folder)
 
+    def regroup(changed: DataFrame) -> DataFrame:
+        return EVENT_GROUPS.merge(changed).hint("rebalance", "dt")
+
     def apply(batch: Batch) -> None:
         if not batch.is_new_to(table):
             return
@@ -44,9 +48,8 @@ def start_results(landed: DataFrame, folder: str, every: str | None = None) -> S
             batch.commit(table, groups)
             return
         with with_dates(table.spark, groups) as (groups, dates):
-            if set(dates).intersection(table.parts()):
-                groups = EVENT_GROUPS.merge(table.read(dates).unionByName(groups))
-            batch.commit(table, groups, dates)
+            merged = merge_by_key(table.read(dates), groups, EVENT_GROUPS.keys, regroup)
+            table.commit(merged, dates, batch=batch.number)
 
     return start(for_each_batch(landed.select(_GROUPS.names), apply), folder, every)
 

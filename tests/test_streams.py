@@ -1,12 +1,15 @@
 """Streams give the batch answer whatever the arrival order, batch boundaries and restarts."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
 from noticemill.jobs import JOBS
 from noticemill.settings import STREAM_BATCH_BYTES
-from noticemill.sources.tables import stream_table
+from noticemill.sources.tables import read_afresh, stream_table
+from noticemill.streaming import matching
+from noticemill.streaming.landing import read_landed, start_landing
 from noticemill.streaming.monitors import read_volumes, start_volumes
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -114,3 +117,46 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     finally:
         query.stop()
     assert read_volumes(spark, folder).count() == 3
+
+
+def test_an_event_is_landed_whenever_its_announcement_comes(spark, tmp_path):
+    data_dir, out_dir = write_tables(tmp_path / "data"), str(tmp_path / "out")
+    folder = f"{out_dir}/streamed_landing"
+
+    def store(table, *numbers):
+        shared = {"news_type": 5, "pubdate": datetime(2021, 5, 1)}
+        rows = [{"auto_inc": number, "news_id": f"n{number}", **shared} for number in numbers]
+        # Written elsewhere first, so that the running stream never sees half a file.
+        add_file(tmp_path / "outbox", table, rows)
+        (written,) = (tmp_path / f"outbox/{table}.parquet").iterdir()
+        written.rename(f"{data_dir}/{table}.parquet/new-{numbers[0]}.parquet")
+
+    announcements = partial(read_afresh, spark, data_dir, "announcements")
+    events = stream_table(spark, data_dir, "announcement_events")
+    query = start_landing(events, announcements, folder, every="1 second")
+    try:
+        for announced, extracted, landed in (([1], [1, 2, 4], [1]), ([2, 3], [3], [1, 2, 3])):
+            store("announcements", *announced)
+            store("announcement_events", *extracted)
+            query.processAllAvailable()
+            assert [row[0] for row in tuples(read_landed(spark, folder))] == landed
+    finally:
+        query.stop()
+    store("announcements", 4)
+    assert JOBS["stream_ingest_landing"](spark, data_dir, out_dir).count() == 4
+
+
+def test_one_new_event_rematches_one_announcement(spark, tmp_path, monkeypatch):
+    noon = datetime(2021, 5, 1, 12)
+    published = [{"news_id": f"n{n}", "news_type": 5, "pubdate": noon} for n in range(30)]
+    data_dir = write_tables(tmp_path / "data", announcements=published)
+    JOBS["stream_announcement_match"](spark, data_dir, str(tmp_path / "out"))
+
+    rematched, match = [], matching._match_days
+    monkeypatch.setattr(
+        matching, "_match_days", lambda *own: rematched.append(match(*own).count()) or match(*own)
+    )
+    event = {"auto_inc": 1, "news_id": "n7", "created_at": noon}
+    add_file(tmp_path / "data", "announcement_events", [event])
+    matches = JOBS["stream_announcement_match"](spark, data_dir, str(tmp_path / "out"))
+    assert (matches.count(), matches.dropna().count(), rematched) == (30, 1, [1])
