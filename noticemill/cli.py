@@ -10,22 +10,29 @@ from pyspark.sql import SparkSession
 
 from noticemill.functions.text import PHRASE_DELIMITERS
 from noticemill.jobs import JOBS
-from noticemill.plans.ingest.partitions import catalog_partitions
+from noticemill.plans.ingest.partitions import catalog_partitions, landing_summary, publish_landing
+from noticemill.plans.ingest.pull import land_run_date
 from noticemill.plans.ingest.replica import copy_source_events
 from noticemill.plans.listings.lists import read_listed
-from noticemill.plans.results.daily import run_day
+from noticemill.plans.results.daily import deliver_day
 from noticemill.plans.scores.ranking import rank_csv
 from noticemill.plans.text.phrases import tokenize_files
-from noticemill.session import build_session
+from noticemill.session import build_session, lasting_catalog
+from noticemill.settings import CATALOG_DATABASE
 from noticemill.sources.database import SourceDatabase
 from noticemill.sources.dated import DatedTable, catalog_name
 from noticemill.sources.schemas import INPUT_TABLES
-from noticemill.sources.scratch import materialize, scratch_scope
-from noticemill.sources.tables import read_table, table_path
+from noticemill.sources.scratch import scratch_scope
+from noticemill.sources.tables import table_path
 from noticemill.sources.warehouse import Warehouse
 
 # Parameters that only some jobs take, and their flags.
-_JOB_OPTIONS = {"out_dir": "--out", "run_date": "--run-date", "every": "--every"}
+_JOB_OPTIONS = {
+    "out_dir": "--out",
+    "run_date": "--run-date",
+    "every": "--every",
+    "database": "--database",
+}
 _ROWS_SHOWN = 50
 
 
@@ -41,17 +48,22 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Pull, land, group, store and export one run date."""
-    if args.database:
-        # The database is asked once; the size check, the join and any retry read these copies.
-        events = materialize(args.database.events(spark, args.run_date), "events")
-        announcements = materialize(args.database.announcements(spark, args.run_date), "window")
-    else:
-        events = read_table(spark, args.data, "announcement_events")
-        announcements = read_table(spark, args.data, "announcements")
     listed = read_listed(spark, args.data, required=True)
     warehouse = Warehouse.under(spark, args.out)
+    land_run_date(warehouse.landing, args.database or args.data, args.run_date)
     options = {"single_file": not args.many_files, "export_listing_labels": args.listing_labels}
-    run_day(args.run_date, events, announcements, listed, warehouse, **options)
+    deliver_day(args.run_date, listed, warehouse, **options)
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land one run date straight from the source database."""
+    land_run_date(Warehouse.under(spark, args.out).landing, args.database, args.run_date)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Register the landing text for SQL, and show its newest dates."""
+    summary = landing_summary(spark, publish_landing(Warehouse.under(spark, args.out).landing))
+    summary.orderBy("dt", "news_type", ascending=False).show(_ROWS_SHOWN)
 
 
 def _rank(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -87,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, action: Callable) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
+        added.add_argument("--catalog", help="keep registered tables in: hive, or a local folder")
         return added
 
     data = {"required": True, "help": "folder of the input tables, or catalog:DATABASE"}
@@ -103,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out", dest="out_dir", help="folder for what the job stores between runs")
     run.add_argument("--run-date", **run_date)
     run.add_argument("--every", help="keep a stream running at an interval such as '5 minutes'")
+    run.add_argument("--database", **database)
     run.add_argument("--save", help="write the result as Parquet into this new folder")
 
     daily = command("daily", _daily)
@@ -113,6 +127,14 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--many-files", **many_files)
     daily.add_argument("--listing-labels", action="store_true", help="label the CSV like the table")
 
+    ingest = command("ingest", _ingest)
+    ingest.add_argument("--run-date", required=True, **run_date)
+    ingest.add_argument("--database", required=True, **database)
+    ingest.add_argument("--out", required=True, help="folder that holds the landing")
+
+    publish = command("publish", _publish)
+    publish.add_argument("--out", required=True, help="folder that holds the landing")
+
     rank = command("rank", _rank)
     rank.add_argument("source", help="headered CSV file or folder")
     rank.add_argument("target", **target)
@@ -158,6 +180,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("noticemill").setLevel(logging.INFO)
-    spark = build_session(f"noticemill {args.command}")
+    catalog = lasting_catalog(args.catalog) if args.catalog else {}
+    spark = build_session(f"noticemill {args.command}", catalog)
+    if catalog and not CATALOG_DATABASE.of(spark):
+        spark.conf.set(CATALOG_DATABASE.key, "noticemill")
     with scratch_scope(spark):
         args.action(spark, args)

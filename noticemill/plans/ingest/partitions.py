@@ -3,11 +3,12 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from noticemill.functions.dates import dt_day
 from noticemill.sources.dated import DatedTable
+from noticemill.sources.landing import LandingTable
 from noticemill.sources.tables import NoPartitionError
 
 
@@ -33,3 +34,28 @@ def catalog_partitions(tables: Mapping[str, DatedTable]) -> DataFrame:
         (dt_day() - F.lag(dt_day()).over(in_order)).alias("days_since_previous"),
         F.lead("dt").over(in_order).isNull().alias("is_newest"),
     )
+
+
+def publish_landing(landing: LandingTable) -> str:
+    """Register the complete date folders, and return the name under which SQL reads their columns.
+
+    Dates that are registered already stay, so this can be repeated whenever folders are added.
+    """
+    landing.register()
+    return f"{landing.name}_typed"
+
+
+def landing_summary(spark: SparkSession, name: str) -> DataFrame:
+    """The rows, ids, companies and links per date and news type of a published landing table."""
+
+    def distinct(column: str) -> Column:
+        return F.count_distinct(F.nullif(column, F.lit("")))
+
+    by_date = spark.table(name).groupBy("dt", "news_type")
+    return by_date.agg(
+        F.count("*").alias("row_count"),
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+        distinct("subject_id").alias("company_count"),
+        distinct("url").alias("url_count"),
+    )

@@ -7,29 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticemill.functions.dates import to_dt
-from noticemill.plans.ingest.pull import DEFAULT_RUN_DATE, land_window
+from noticemill.plans.ingest.pull import DEFAULT_RUN_DATE, land_run_date
 from noticemill.plans.listings.lists import read_listed
 from noticemill.plans.results.export import with_notice, write_export
 from noticemill.plans.results.grouping import CORE_COLUMNS, group_events
 from noticemill.plans.results.table import label_subjects
 from noticemill.sources.scratch import stage
-from noticemill.sources.tables import read_table
 from noticemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def run_day(
+def deliver_day(
     run_date: date,
-    events: DataFrame,
-    announcements: DataFrame,
     listed: DataFrame,
     warehouse: Warehouse,
     *,
     single_file: bool = True,
     export_listing_labels: bool = False,
 ) -> int:
-    """Land, group, label, store and export one run date; return the number of exported events.
+    """Group, label, store and export one landed run date; return the number of exported events.
 
     Every stage replaces its own output for the date, so after a failure the job is simply run
     again. The manifest is withdrawn before the export is touched and written after it, so whoever
@@ -39,10 +36,8 @@ def run_day(
     unless ``export_listing_labels`` asks for the table's labels.
     """
     dt = to_dt(run_date)
-    land_window(warehouse.landing, events, announcements, run_date)
-
     grouped = stage(group_events(warehouse.landing.read([dt])), "events", row_count=F.count("*"))
-    warehouse.results.replace_date(dt, label_subjects(grouped.rows, listed, grouped.rows))
+    warehouse.results.replace_date(dt, label_subjects(grouped.rows, listed))
 
     if dt in warehouse.manifests.dates():
         warehouse.manifests.clear_date(dt)
@@ -51,7 +46,7 @@ def run_day(
     grouped.discard()
 
     row_count = grouped.measured["row_count"]
-    counts = events.sparkSession.range(1, numPartitions=1).select(
+    counts = listed.sparkSession.range(1, numPartitions=1).select(
         F.lit(dt).alias("dt"),
         F.lit(len(warehouse.export_files(dt))).alias("file_count"),
         F.lit(row_count).alias("row_count"),
@@ -70,11 +65,7 @@ def daily_announcement_run(
 ) -> DataFrame:
     """Run the daily job for one date and return the result partition that it stored."""
     warehouse = Warehouse.under(spark, out_dir)
-    run_day(
-        run_date,
-        read_table(spark, data_dir, "announcement_events"),
-        read_table(spark, data_dir, "announcements"),
-        read_listed(spark, data_dir, required=True),
-        warehouse,
-    )
+    listed = read_listed(spark, data_dir, required=True)
+    land_run_date(warehouse.landing, data_dir, run_date)
+    deliver_day(run_date, listed, warehouse)
     return warehouse.results.read([to_dt(run_date)]).select(*CORE_COLUMNS)

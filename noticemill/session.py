@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,6 +33,22 @@ _SQL_DEFAULTS = {
 }
 
 
+def lasting_catalog(place: str) -> dict[str, str]:
+    """The settings for a catalog that outlives the process.
+
+    ``place`` is ``hive`` for the metastore that the cluster is configured with, or else a local
+    folder for an embedded one, which one process at a time can use.
+    """
+    chosen = {"spark.sql.catalogImplementation": "hive"}
+    if place == "hive":
+        return chosen
+    folder = Path(place).resolve()
+    return chosen | {
+        "spark.hadoop.javax.jdo.option.ConnectionURL": f"jdbc:derby:{folder}/metastore;create=true",
+        "spark.sql.warehouse.dir": (folder / "warehouse").as_uri(),
+    }
+
+
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the resources are left to ``spark-submit``."""
     startup = {**_STARTUP_SETTINGS, **(settings or {})}

@@ -1,6 +1,7 @@
 """Tables that lie in one ``dt=yyyyMMdd`` folder per date and are replaced a date at a time."""
 
 import hashlib
+import warnings
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,6 +14,10 @@ from noticemill.sources import files
 _DATE_FOLDERS = "dt=" + "[0-9]" * 8
 
 
+class TransientCatalogWarning(UserWarning):
+    """Tables are being registered in a catalog that ends with this process."""
+
+
 def catalog_name(spark: SparkSession, table: str, path: str) -> str:
     """The table in the configured database, or else under a name particular to its location."""
     if database := settings.CATALOG_DATABASE.of(spark):
@@ -80,6 +85,7 @@ class DatedTable:
 
     def register(self, dates: Iterable[str] | None = None) -> None:
         """Enter the table and some dates, by default all, in the catalog. Safe to repeat."""
+        self._prepare_catalog()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self._stored_schema().toDDL()}) "
             f"USING {self.file_format} PARTITIONED BY (dt) LOCATION :path",
@@ -96,6 +102,21 @@ class DatedTable:
         """The dates that the catalog knows, in order."""
         return catalog_dates(self.spark, self.name) if self.name else []
 
+    def _prepare_catalog(self) -> None:
+        if self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            warnings.warn(
+                "tables and partitions are registered only until this process ends; "
+                "name a lasting catalog with --catalog or spark.sql.catalogImplementation=hive",
+                TransientCatalogWarning,
+            )
+        if database := self.name.rpartition(".")[0]:
+            self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+        if database and self.spark.catalog.tableExists(self.name):
+            facts = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": self.name})
+            place = facts.where(F.col("col_name") == "Location").first()
+            if not place or place.data_type != files.qualified(self.spark, self.path):
+                raise FileExistsError(f"{self.name} is registered, but not for {self.path}")
+
     def _load(self, dates: Iterable[str]) -> DataFrame:
         folders = [self._folder(dt) for dt in dates]
         if not folders:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from noticemill import settings
 from noticemill.operators.projection import with_computed
 from noticemill.sources import files
 from noticemill.sources.dated import DatedTable
@@ -89,9 +88,9 @@ class LandingTable(DatedTable):
         return self._load(self.dates()).select(line_id, "dt", "line_text")
 
     def register(self, dates: Iterable[str] | None = None) -> None:
-        """In a shared database, also give SQL users the typed columns as ``<name>_typed``."""
+        """Also give SQL users the typed columns, as the view ``<name>_typed`` over the text."""
         super().register(dates)
-        if settings.CATALOG_DATABASE.of(self.spark):
+        if not self.spark.catalog.tableExists(f"{self.name}_typed"):
             self.spark.sql(
                 f"CREATE VIEW IF NOT EXISTS {self.name}_typed AS "
                 f"SELECT {', '.join(typed_fields())}, dt "

@@ -7,6 +7,7 @@ import pytest
 from pyspark import TaskContext
 
 from noticemill.jobs import JOBS
+from noticemill.plans.ingest.pull import land_window
 from noticemill.plans.listings.lists import read_listed
 from noticemill.plans.results import daily, export
 from noticemill.sources.schemas import EVENT_RESULT
@@ -41,7 +42,8 @@ def run_day(spark, data_dir, folder, **options):
     tables = ("announcement_events", "announcements")
     source = (read_table(spark, data_dir, name) for name in tables)
     warehouse = Warehouse.under(spark, str(folder))
-    daily.run_day(date(2021, 4, 30), *source, read_listed(spark, data_dir), warehouse, **options)
+    land_window(warehouse.landing, *source, date(2021, 4, 30))
+    daily.deliver_day(date(2021, 4, 30), read_listed(spark, data_dir), warehouse, **options)
     return outputs(spark, folder)
 
 
@@ -110,7 +112,7 @@ def test_the_export_carries_the_listing_labels_only_on_request(spark, odd_dir, t
 
 
 def test_a_failed_pull_stops_the_later_stages(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(daily, "land_window", fail)
+    monkeypatch.setattr(daily, "land_run_date", fail)
     with pytest.raises(OSError):
         daily.daily_announcement_run(spark, odd_dir, str(tmp_path))
     assert not list(tmp_path.iterdir())

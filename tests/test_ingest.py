@@ -1,18 +1,31 @@
 """Landing, catching up, quarantining and pulling from a database."""
 
+import json
+import os
+import subprocess
+import sys
+import textwrap
 import uuid
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from noticemill.plans.ingest.pull import land_missing_dates, land_window, pull_window
+from noticemill.cli import main
+from noticemill.plans.ingest.partitions import landing_summary, publish_landing
+from noticemill.plans.ingest.pull import (
+    ingest_catch_up,
+    land_missing_dates,
+    land_window,
+    pull_window,
+)
 from noticemill.plans.ingest.raw_lines import landing_quarantine, quarantine_lines
 from noticemill.plans.ingest.replica import copy_source_events
 from noticemill.settings import BROADCAST_BYTES, CATALOG_DATABASE
 from noticemill.sources.database import SourceDatabase
+from noticemill.sources.dated import TransientCatalogWarning
 from noticemill.sources.warehouse import Warehouse
-from tests.support import file_states, frame, plan_of, settings, tuples
+from tests.support import file_states, frame, plan_of, settings, tuples, write_tables
 
 PUBLISHED = {
     1: datetime(2021, 4, 29, 16, 19, 59),
@@ -58,9 +71,35 @@ def test_sql_users_see_the_landing_table_typed(spark, source, tmp_path):
             land_window(landing, *source, date(2021, 4, day))
             typed = spark.table("shared.landing_typed")
             assert (typed.dtypes, tuples(typed)) == (landing.read().dtypes, tuples(landing.read()))
+        elsewhere = Warehouse.under(spark, str(tmp_path / "elsewhere")).landing
+        with pytest.raises(FileExistsError, match="shared.landing"):
+            elsewhere.register()
     assert typed.count() == 3
 
 
+def test_the_typed_view_always_exists_and_a_passing_catalog_is_warned_of(spark, landing, source):
+    with pytest.warns(TransientCatalogWarning):
+        land_window(landing, *source, date(2021, 4, 30))
+    summary = landing_summary(spark, publish_landing(landing))
+    assert tuples(summary) == [("20210430", 5, 2, 2, 3, 0, 0)]
+
+
+def test_a_later_process_finds_the_landing_table_by_name(landing, source, tmp_path):
+    def python(*arguments):
+        environment = os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}
+        options = {"cwd": tmp_path, "env": environment, "text": True, "timeout": 300}
+        return subprocess.check_output([sys.executable, *arguments], **options)
+
+    land_missing_dates(landing, *source)
+    python("-m", "noticemill", "publish", "--out", str(tmp_path), "--catalog", "catalog")
+    reading = """
+        from noticemill.session import build_session, lasting_catalog
+        typed = build_session("later", lasting_catalog("catalog")).table("noticemill.landing_typed")
+        print(sorted(row.id for row in typed.where("dt > '20210429'").collect()))
+    """
+    assert python("-c", textwrap.dedent(reading)).splitlines()[-1] == "[2, 3, 4]"
+
+
 def test_catching_up_replaces_a_half_written_date_and_spares_landed_ones(landing, source, tmp_path):
     land_window(landing, *source, date(2021, 4, 29))
     before = file_states(tmp_path / "landing/dt=20210429")
@@ -150,16 +189,34 @@ def test_key_ranges_stay_even_despite_a_large_gap(spark):
     assert max(count for _, count in tuples(pulled.groupBy(F.spark_partition_id()).count())) <= 26
 
 
-def test_the_database_returns_only_the_window(spark, source):
+@pytest.fixture
+def database(source):
+    """The source with each announcement twice, once as other news and once under a padded id."""
     events, announcements = source
+    other_news = announcements.withColumn("news_type", F.lit(1))
+    padded = announcements.withColumn("news_id", F.concat("news_id", F.lit(" ")))
+    crawled = announcements.union(announcements).union(other_news).union(padded)
     # Derby cannot compare the large-object columns that Spark creates for text by default.
     types = "NEWS_ID VARCHAR(64)"
-    twice = announcements.union(announcements)
-    database = embedded_database(7, types, announcement_events=events, announcements=twice)
-    window = database.announcements(spark, date(2021, 4, 30)).select("news_id", "pubdate")
-    assert tuples(window) == [("n2", PUBLISHED[2])] * 2 + [("n3", PUBLISHED[3])] * 2
-    assert tuples(database.events(spark, date(2021, 4, 30)).select("auto_inc")) == [(2,), (3,)]
-    assert database.events(spark, date(2020, 1, 1)).isEmpty()
+    return embedded_database(7, types, announcement_events=events, announcements=crawled)
+
+
+def test_the_database_returns_only_the_stock_news_of_the_window(spark, database):
+    window = database.window(spark, date(2021, 4, 30))
+    assert tuples(window.select("auto_inc", "news_type")) == [(2, 5)] * 2 + [(3, 5)] * 2
+    assert "news_type IN (5, 6) AND pubdate >=" in plan_of(window)
+    assert database.window(spark, date(2020, 1, 1)).isEmpty()
+
+
+def test_dates_are_landed_straight_from_the_database(spark, database, tmp_path):
+    data_dir = write_tables(tmp_path / "data", landed_events=[{"dt": "20210429"}])
+    (tmp_path / "source.json").write_text(json.dumps({"url": database.url}))
+    places = ["--database", str(tmp_path / "source.json"), "--out", str(tmp_path)]
+    main(["ingest", "--run-date", "20210430", *places])
+    before = file_states(tmp_path / "landing/dt=20210430")
+    caught_up = ingest_catch_up(spark, data_dir, str(tmp_path), database).select("id", "dt")
+    assert tuples(caught_up) == sorted([(2, "20210430"), (3, "20210430"), (4, "20210501")] * 2)
+    assert file_states(tmp_path / "landing/dt=20210430") == before
 
 
 def test_a_small_window_spares_the_events_a_shuffle(spark, source):
