@@ -33,11 +33,11 @@ def event_id(number: str = "id") -> Column:
     return F.concat(F.lit(EVENT_ID_PREFIX), F.col(number).cast("string"))
 
 
-def news_type_label() -> Column:
-    """The listing label that the ``news_type`` column implies; empty for other news."""
+def news_type_label(news_type: str = "news_type") -> Column:
+    """The listing label that a column of news types implies; empty for other news."""
     return (
-        F.when(F.col("news_type") == A_SHARE_NEWS, A_SHARE_LABEL)
-        .when(F.col("news_type") == HONG_KONG_NEWS, HONG_KONG_LABEL)
+        F.when(F.col(news_type) == A_SHARE_NEWS, A_SHARE_LABEL)
+        .when(F.col(news_type) == HONG_KONG_NEWS, HONG_KONG_LABEL)
         .otherwise("")
     )
 

@@ -57,9 +57,11 @@ from noticemill.plans.results.links import event_links
 from noticemill.plans.results.restatement import result_restatement
 from noticemill.plans.results.table import event_result, event_result_backfill
 from noticemill.plans.scores.around_events import event_status_asof, score_change_around_events
+from noticemill.plans.scores.groups import group_score_report
 from noticemill.plans.scores.history import company_score_summary, status_transitions
 from noticemill.plans.scores.ranking import company_best_record_upsert
 from noticemill.plans.scores.records import score_csv_validate
+from noticemill.plans.text.amounts import announcement_amounts
 from noticemill.plans.text.mentions import listed_company_mentions
 from noticemill.plans.text.phrases import event_type_phrases, token_counts
 from noticemill.plans.trends.coverage import (
@@ -139,7 +141,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         status_transitions,
         company_best_record_upsert,
         score_csv_validate,
+        group_score_report,
         listed_company_mentions,
+        announcement_amounts,
         token_counts,
         event_type_phrases,
         counterparty_risk_hops,

@@ -1,4 +1,4 @@
-"""Which kinds of event come before a company's name leaves a market's list."""
+"""Which kinds of event come before a company leaves a market's list."""
 
 from collections.abc import Mapping
 
@@ -7,21 +7,47 @@ from pyspark.sql import functions as F
 
 from noticemill.functions.dates import dt_day
 from noticemill.functions.text import present
+from noticemill.operators.skew import lookup_join
 from noticemill.plans.listings.history import listing_periods
 from noticemill.plans.listings.lists import read_snapshots
 from noticemill.plans.vocabulary import of_types
+from noticemill.sources.scratch import materialize
 from noticemill.sources.tables import dates_of, read_table
 
+# Sorts after every dt.
+_STILL_LISTED = "open"
 
-def _periods_with_exit(market: str, listed: DataFrame) -> DataFrame:
-    """A market's listing periods. A name's exit is the end of its last; earlier ends were gaps."""
+
+def _market_periods(market: str, listed: DataFrame) -> DataFrame:
     snapshots = dates_of(listed)
-    return listing_periods(market, listed, snapshots).withColumns(
-        {
-            "exit_dt": F.max_by("valid_to", "valid_from").over(Window.partitionBy("company_name")),
-            "known_until": F.lit(max(snapshots, default=None)).cast("string"),
-        }
+    known_until = F.lit(max(snapshots, default=None)).cast("string")
+    return listing_periods(market, listed, snapshots).withColumn("known_until", known_until)
+
+
+def _with_exit(periods: DataFrame, landed: DataFrame) -> DataFrame:
+    """Add the ``company`` behind each period's name, and its ``exit_dt`` from that market.
+
+    Names that were landed under one subject_id belong to one company. It goes by the name that was
+    listed last, and leaves when that one does. Earlier ends were gaps or renames.
+    """
+    name = ["market", "company_name"]
+    end = F.struct(F.coalesce("valid_to", F.lit(_STILL_LISTED)).alias("dt"), "company_name")
+    own = periods.groupBy(name).agg(F.max(end).alias("end"))
+    aliases = (
+        landed.where(present("subject_id"))
+        .select(F.col("event_subject").alias("company_name"), "subject_id")
+        .distinct()
+    )
+    named = lookup_join(materialize(aliases, "aliases"), own, ["company_name"], "inner")
+    named = materialize(named, "aliases")
+    by_id = named.groupBy("market", "subject_id").agg(F.max("end").alias("end"))
+    shared = lookup_join(named.drop("end"), by_id, ["market", "subject_id"]).drop("subject_id")
+    last = F.max("end")
+    exits = own.unionByName(shared).groupBy(name).agg(
+        last["company_name"].alias("company"),
+        F.nullif(last["dt"], F.lit(_STILL_LISTED)).alias("exit_dt"),
     )
+    return periods.join(exits, name)
 
 
 def exit_rates(
@@ -32,7 +58,8 @@ def exit_rates(
     An event counts only if the market's snapshots cover the whole time after it. ``lift`` is the
     type's exit rate divided by that of the market's companies with any such event.
     """
-    a_shares, hong_kong = (_periods_with_exit(*pair) for pair in snapshots.items())
+    a_shares, hong_kong = (_market_periods(*pair) for pair in snapshots.items())
+    periods = _with_exit(materialize(a_shares.union(hong_kong), "periods"), landed)
     # A name now has at most one row per date and known type, which bounds its share of the join.
     events = (
         of_types(landed.where(present("event_subject")), vocabulary)
@@ -47,10 +74,10 @@ def exit_rates(
     overall = F.when(F.col("event_type").isNull(), F.col("exit_rate"))
     market_rate = F.max(overall).over(Window.partitionBy("market"))
     return (
-        events.join(a_shares.union(hong_kong), "company_name")
+        events.join(periods, "company_name")
         .where(while_listed & (dt_day() + days <= dt_day("known_until")))
         .withColumn("event_type", counted_under)
-        .groupBy("market", "event_type", "company_name")
+        .groupBy("market", "event_type", "company")
         .agg(F.bool_or(left_soon).alias("left"))
         .groupBy("market", "event_type")
         .agg(F.count("*").alias("company_count"), F.count_if("left").alias("exit_count"))

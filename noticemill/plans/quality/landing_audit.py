@@ -78,14 +78,18 @@ def profile_by_date(rows: DataFrame) -> DataFrame:
     )
 
 
-def unusual_volumes(landed: DataFrame, weeks: int = 4, factor: float = 2.0) -> DataFrame:
-    """Every calendar date from the first landed to the last, with a verdict on its number of rows.
+def unusual_volumes(
+    landed: DataFrame, run_date: date, weeks: int = 4, factor: float = 2.0
+) -> DataFrame:
+    """Every calendar date from the first landed to the run date, with a verdict on its rows.
 
     Weekends are quiet, so a date is compared with the median of the same weekday in the ``weeks``
     before, leaving out missing dates. It is low or high if it is off by more than ``factor``.
     """
-    counts = landed.groupBy("dt").count().select(dt_day().alias("day"), "count")
-    calendar = counts.agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
+    due = landed.where(F.col("dt") <= to_dt(run_date))
+    counts = due.groupBy("dt").count().select(dt_day().alias("day"), "count")
+    last = F.unix_date(F.lit(run_date))
+    calendar = counts.agg(F.sequence(F.coalesce(F.min("day"), last), last).alias("days"))
     earlier = Window.partitionBy(F.col("day") % 7).orderBy("day").rangeBetween(-7 * weeks, -7)
     rows, usual = F.col("count"), F.col("usual_count")
     verdict = (
@@ -125,6 +129,8 @@ def landing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_by_date(read_table(spark, data_dir, "landed_events"))
 
 
-def landing_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_volume_check(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Flag the dates that were never landed, or with far fewer or more rows than is usual."""
-    return unusual_volumes(read_table(spark, data_dir, "landed_events"))
+    return unusual_volumes(read_table(spark, data_dir, "landed_events"), run_date)

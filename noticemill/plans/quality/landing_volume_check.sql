@@ -1,7 +1,10 @@
 WITH counts AS (
-    SELECT strptime(dt, '%Y%m%d')::DATE AS day, count(*) AS landed FROM landed_events GROUP BY dt
+    SELECT strptime(dt, '%Y%m%d')::DATE AS day, count(*) AS landed
+    FROM landed_events WHERE dt <= '20210429' GROUP BY dt
 ), calendar AS (
-    SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM counts
+    SELECT unnest(generate_series(coalesce(min(day), DATE '2021-04-29'), DATE '2021-04-29',
+                                  INTERVAL 1 DAY))::DATE AS day
+    FROM counts
 ), compared AS (
     SELECT c.day, landed,
            (SELECT median(e.landed) FROM counts e WHERE c.day - e.day IN (7, 14, 21, 28)) AS usual

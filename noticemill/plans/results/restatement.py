@@ -2,62 +2,73 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticemill.functions.dates import to_dt
-from noticemill.functions.labels import event_id
+from noticemill.functions.labels import event_id, news_type_label
 from noticemill.plans.ingest.pull import pull_window
-from noticemill.plans.results.grouping import EVENT_KEY
+from noticemill.plans.results.grouping import EVENT_GROUPS, EVENT_KEY
 from noticemill.plans.results.table import DEFAULT_RUN_DATE
 from noticemill.sources.tables import read_table
 
 _SIDES = ("old", "new")
+_LIST_CHANGES = ("links_added", "links_removed", "sources_added", "sources_removed")
 
 
 def restated_events(landed: DataFrame, pulled: DataFrame) -> DataFrame:
     """The result rows that are added, dropped or revised when ``pulled`` replaces ``landed``.
 
-    A row is revised if its id, its links or its number of landed rows changes. Links are compared
-    one by one in an aggregate, so no event's list is ever built.
+    A row is revised if any delivered column changes: what its first landed row gives (id, name,
+    short name and label), its links or its sources. Links and sources are compared one by one in an
+    aggregate, so no event's list is ever built.
     """
     old, new = (
-        rows.select(*EVENT_KEY, "url", F.col("id").alias(f"{side}_id"), F.lit(side).alias("side"))
+        rows.select(*EVENT_KEY, "url", "unique_id", EVENT_GROUPS.precedence().alias(side))
         for side, rows in zip(_SIDES, (landed, pulled))
     )
-    first_ids = [F.min(f"{side}_id").alias(f"{side}_id") for side in _SIDES]
-    row_counts = [F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in _SIDES]
-    is_link = F.col("url").isNotNull()
+    firsts = [F.min(side).alias(side) for side in _SIDES]
+    is_link, gained = F.col("list") == "url", F.col("new_rows") - F.col("old_rows")
+
+    def total(among: Column, amount: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(among, amount.cast("bigint"))))
+
+    links, sources = (kind & F.col("item").isNotNull() for kind in (is_link, ~is_link))
     events = (
         old.unionByName(new, allowMissingColumns=True)
-        .groupBy(*EVENT_KEY, "url")
-        .agg(*first_ids, *row_counts)
+        .unpivot([*EVENT_KEY, *_SIDES], ["url", "unique_id"], "list", "item")
+        .groupBy(*EVENT_KEY, "list", "item")
+        .agg(*firsts, *(F.count(side).alias(f"{side}_rows") for side in _SIDES))
         .groupBy(*EVENT_KEY)
         .agg(
-            *first_ids,
-            *(F.sum(f"{side}_rows").alias(f"{side}_rows") for side in _SIDES),
-            F.count_if(is_link & (F.col("old_rows") == 0)).alias("links_added"),
-            F.count_if(is_link & (F.col("new_rows") == 0)).alias("links_removed"),
+            *firsts,
+            *(total(is_link, F.col(f"{side}_rows")).alias(f"{side}_rows") for side in _SIDES),
+            total(links, F.col("old_rows") == 0).alias("links_added"),
+            total(links, F.col("new_rows") == 0).alias("links_removed"),
+            total(sources & (gained > 0), gained).alias("sources_added"),
+            total(sources & (gained < 0), -gained).alias("sources_removed"),
         )
     )
-    is_revised = (
-        ~F.col("old_id").eqNullSafe(F.col("new_id"))
-        | (F.col("old_rows") != F.col("new_rows"))
-        | (F.col("links_added") + F.col("links_removed") > 0)
-    )
+
+    def heading(side: str) -> Column:
+        label = news_type_label(f"{side}.news_type").alias("label")
+        return F.struct(f"{side}.id", f"{side}.event_subject", f"{side}.stock_name", label)
+
     change = (
         F.when(F.col("old_rows") == 0, "added")
         .when(F.col("new_rows") == 0, "dropped")
-        .otherwise("revised")
+        .when(F.col("heading_changed") | (F.greatest(*_LIST_CHANGES) > 0), "revised")
     )
-    return events.where(is_revised).select(
+    stays = F.least("old_rows", "new_rows") > 0
+    compared = events.withColumn("heading_changed", stays & (heading("old") != heading("new")))
+    return compared.where(change.isNotNull()).select(
         *EVENT_KEY,
         change.alias("change"),
-        *(event_id(f"{side}_id").alias(f"{side}_id") for side in _SIDES),
+        *(event_id(f"{side}.id").alias(f"{side}_id") for side in _SIDES),
         "old_rows",
         "new_rows",
-        "links_added",
-        "links_removed",
+        *_LIST_CHANGES,
+        "heading_changed",
     )
 
 

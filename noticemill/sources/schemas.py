@@ -61,6 +61,7 @@ INPUT_TABLES = {
     "announcements": ANNOUNCEMENTS,
     "announcement_events": ANNOUNCEMENT_EVENTS,
     "announcement_lines": schema_of(news_id=TEXT, line_no=INT, line_text=TEXT),
+    "archive_lines": schema_of(unique_id=TEXT, line_no=INT, line_text=TEXT),
     "landed_events": LANDED_EVENTS,
     "landing_lines": schema_of(line_id=BIGINT, dt=TEXT, line_text=TEXT),
     "listed_a": LISTED,

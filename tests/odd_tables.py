@@ -32,6 +32,7 @@ SCORES = [
     *("0", "100", "100.00", "071.5", "50", "50", "50.25", "12.5", "88", "63.75", "99.5", "7"),
     *("100.01", "-1", "1e1", "71,5", "80分", ".5", "5.", "５", "5\n", "N/A", "", None),
 ]
+AMOUNTS = ["1,250万元", "12,50万元", "-3.5亿元和.5元", "1,000,元", "1.2.3元", "５元 7 元", "0元007元", ""]
 TIMES = [
     *(
         datetime(2021, 4, day, 16, 20) + timedelta(seconds=shift)
@@ -152,6 +153,10 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         ),
         "announcement_events": numbered(events, "auto_inc", first=90, step=2),
         "announcement_lines": lines,
+        "archive_lines": [
+            {"unique_id": f"u{number % 3}", "line_no": number, "line_text": text}
+            for number, text in enumerate(AMOUNTS, 1)
+        ],
         "landed_events": with_copies(landed),
         "landing_lines": numbered(landing_lines, "line_id"),
         "listed_a": draw(
