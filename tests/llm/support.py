@@ -59,8 +59,8 @@ def invented_words(chance: random.Random, count: int) -> list[str]:
 
 def prose(chance: random.Random, count: int) -> str:
     """Made-up sentences with function words and stops."""
-    words = [chance.choice(_FILLERS) if chance.random() < 0.3 else word
-             for word in invented_words(chance, count)]
+    words = invented_words(chance, count)
+    words = [chance.choice(_FILLERS) if chance.random() < 0.3 else word for word in words]
     return " ".join(word + "." * (at % 11 == 10) for at, word in enumerate(words))
 
 

@@ -9,7 +9,7 @@ from noticemill.llm.line_dedup import remove_repeated_lines
 from noticemill.llm.queries import repeated_line_removal
 from noticemill.llm.suffix_array import suffix_array
 from tests.llm.support import ODD_DOCS, assert_passed_through, cluttered, corpus, words_of
-from tests.support import in_order, plan_of, sample_dir, table_rows, tuples
+from tests.support import in_order, plan_of, sample_dir, table_rows
 
 
 def by_brute_force(docs, min_lines=2, min_words=50):
@@ -20,7 +20,8 @@ def by_brute_force(docs, min_lines=2, min_words=50):
         worded = [number for number, line in enumerate(lines) if words_of(line)]
         doomed = set()
         for at, number in enumerate(worded):
-            for length in {min_lines, 1 if len(words_of(lines[number])) >= min_words else min_lines}:
+            is_long = len(words_of(lines[number])) >= min_words
+            for length in {min_lines, 1} if is_long else {min_lines}:
                 run = tuple(lines[n] for n in worded[at : at + length])
                 if len(run) == length and run in seen:
                     doomed.update(range(at, at + length))

@@ -34,7 +34,7 @@ def by_brute_force(text):
 
 
 def by_pattern(row):
-    return [(found.kind, found.start, found.end) for found in row.findings if found.kind != "random"]
+    return [(own.kind, own.start, own.end) for own in row.findings if own.kind != "random"]
 
 
 def test_patterns_match_brute_force_on_odd_rows(spark):

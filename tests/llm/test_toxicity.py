@@ -45,7 +45,7 @@ def test_without_labels_it_learns_words_that_no_voter_knows(spark):
 def test_labels_teach_stems_that_carry_over_to_unseen_forms(spark):
     chance = random.Random(17)
     texts = [abusive(chance, SLURS) if n % 8 == 0 else prose(chance, 80) for n in range(800)]
-    labels = spark.createDataFrame([(n, int(n % 8 == 0)) for n in range(200)], "doc_id long, toxic int")
+    labels = spark.range(200).selectExpr("id AS doc_id", "id % 8 = 0 AS toxic")
     model = fit_toxicity(corpus(spark, enumerate(texts)), labels, lexicons={}, patterns={})
     assert flagged(spark, model, texts[200:]) == [n % 8 == 0 for n in range(200, 800)]
     assert flagged(spark, model, [abusive(chance, ["zqxeth", "ZQXIAN"])]) == [True]
@@ -77,8 +77,8 @@ def test_held_out_accuracy(spark):
     rows = {row.doc_id: row for row in toxicity_scores(spark, data_dir).collect()}
     held_out = [own for own in table_rows(data_dir, "labels") if rows[own["doc_id"]].held_out]
     for toxic, least in ((0, 0.99), (1, 0.95)):
-        right = [rows[own["doc_id"]].predicted == toxic for own in held_out if own["toxic"] == toxic]
-        assert np.mean(right) >= least
+        predicted = [rows[own["doc_id"]].predicted for own in held_out if own["toxic"] == toxic]
+        assert np.mean(np.array(predicted) == toxic) >= least
 
 
 def test_held_out_labels_change_no_score(spark, tmp_path):
