@@ -18,6 +18,9 @@ from noticemill.llm import arrays
 
 TERM_BITS = 24
 _STEM_LENGTHS = range(3, 9)
+_ROW_BITS = 32
+# One text is at most this much evidence for a stem, however many forms of it a long text has.
+_MOST_USES = 4
 
 
 class Terms(NamedTuple):
@@ -41,6 +44,15 @@ class Terms(NamedTuple):
             hashes.append(hashed.view(np.int64) * 2 + (stem > 0))
         return cls(found.rows, np.concatenate(words), np.concatenate(hashes))
 
+    def uses(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(term, text, the number of its different words that have the term), sorted by term."""
+        postings = self.hashes << _ROW_BITS | self.word_rows[self.words]
+        is_first = np.zeros(len(self.word_rows), dtype=bool)
+        # The whole words come first among the terms.
+        is_first[np.unique(postings[: len(is_first)], return_index=True)[1]] = True
+        postings, uses = np.unique(postings[is_first[self.words]], return_counts=True)
+        return *np.divmod(postings, 2**_ROW_BITS), np.minimum(uses, _MOST_USES)
+
 
 def alphanumeric_points() -> np.ndarray:
     """Whether each code point can be part of a word."""
@@ -50,38 +62,42 @@ def alphanumeric_points() -> np.ndarray:
 def telling_terms(examples: DataFrame, least_evidence: float, least_lift: float) -> pa.Table:
     """(term, evidence, lift) for the terms that go with toxicity in (text, toxic) examples.
 
-    ``toxic`` is a probability. ``evidence`` is the log-likelihood ratio of a term's toxic share
-    against that of all examples, and ``lift`` how far it lies from there on the way to 1.
+    ``toxic`` is a probability. A text uses a term once for each different word that has it, so a
+    stem with many forms shows in few examples. ``evidence`` is the log-likelihood ratio of the
+    toxic share of a term's uses against that of all text, and ``lift`` how far it lies from there
+    on the way to 1. One toxic text alone is never enough.
     """
     alphanumeric = alphanumeric_points()
 
-    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch["toxic"].to_numpy()
             for texts in arrays.slices([batch["text"]]):
-                terms = Terms.of(texts, alphanumeric)
-                postings = terms.hashes * len(texts) + terms.word_rows[terms.words]
-                term, row = np.divmod(arrays.sorted_distinct(postings), len(texts))
+                term, row, uses = Terms.of(texts, alphanumeric).uses()
                 begins = arrays.run_starts(term)
-                number = np.cumsum(begins) - 1
-                counts, sums = np.bincount(number), np.bincount(number, toxic[row]).astype(float)
-                yield pa.record_batch({"term": term[begins], "texts": counts, "toxic": sums})
+                counts = {"uses": uses, "toxic_uses": uses * toxic[row], "toxic_texts": toxic[row]}
+                sums = {k: np.add.reduceat(n, np.flatnonzero(begins)) for k, n in counts.items()}
+                yield pa.record_batch({"term": term[begins], **sums})
                 toxic = toxic[len(texts) :]
 
+    toxic, uses, length = F.sum("toxic_uses"), F.sum("uses"), F.octet_length("text")
+
     def surprise(count: Column, rate: float) -> Column:
-        return F.zeroifnull(count * F.log(F.try_divide(count, F.sum("texts") * rate)))
+        return F.zeroifnull(count * F.log(F.try_divide(count, uses * rate)))
 
-    base = examples.agg(F.avg("toxic")).first()[0] or 0.0
-    toxic, texts = F.sum("toxic"), F.sum("texts")
+    base = examples.agg(F.try_divide(F.sum(F.col("toxic") * length), F.sum(length))).first()[0] or 0
     return (
         examples.select("text", "toxic")
-        .mapInArrow(count_texts, "term bigint, texts bigint, toxic double")
+        .mapInArrow(count_uses, "term bigint, uses bigint, toxic_uses double, toxic_texts double")
         .groupBy("term")
         .agg(
-            (surprise(toxic, base) + surprise(texts - toxic, 1 - base)).alias("evidence"),
-            F.try_divide(toxic / texts - base, F.lit(1 - base)).alias("lift"),
+            (surprise(toxic, base) + surprise(uses - toxic, 1 - base)).alias("evidence"),
+            F.try_divide(toxic / uses - base, F.lit(1 - base)).alias("lift"),
+            (F.round(F.sum("toxic_texts")) > 1).alias("recurs"),
         )
         .where((F.col("evidence") >= least_evidence) & (F.col("lift") >= least_lift))
+        .where("recurs")
+        .drop("recurs")
         .toArrow()
         .sort_by("term")
     )
