@@ -57,7 +57,6 @@ class SignatureIndex:
 
         buckets = bucket_count(docs, members.measured["slots"] or 0)
         shared = shared_slots(docs, shingling, buckets)
-        shared = shared.groupBy("holder").agg(F.flatten(F.collect_list("shared")).alias("shared"))
         unshared = F.col("slots") - F.size("shared")
         hopeful = (
             classes.rows.join(shared, "holder", "left")

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from noticemill import settings
@@ -34,6 +34,9 @@ _SAMPLE_HITS = 20
 # A shingle that is not among this many commonest makes up less than a millionth of all shingles.
 _MOST_HOT_SHINGLES = 2**20
 
+_PARCEL = "bucket int, halves array<int>, holders array<bigint>"
+_REPLIED = ("halves", "holders", "levels")
+
 
 @dataclass(frozen=True)
 class Shingling:
@@ -134,7 +137,11 @@ def bucket_count(docs: DataFrame, shingles: int) -> int:
 
 
 def shared_slots(docs: DataFrame, shingling: Shingling, buckets: int) -> DataFrame:
-    """(holder, shared): the slots that a set shares with another, each packed with its level."""
+    """(holder, shared): the slots that a set shares with another, each packed with its level.
+
+    Slots travel in parcels to the bucket that counts them, and the shared ones travel on in parcels
+    to the bucket of their set.
+    """
 
     def distinct_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, np.ndarray]]:
         held, size = {}, 0
@@ -162,17 +169,32 @@ def shared_slots(docs: DataFrame, shingling: Shingling, buckets: int) -> DataFra
         begins = np.append(arrays.run_starts(postings >> _HALF), True)
         half, holder = np.divmod(postings[~(begins[:-1] & begins[1:])], 2**_HALF)
         sets = np.diff(np.flatnonzero(np.append(arrays.run_starts(half), True)))
-        slots = parcels["bucket"][0].as_py() << _HALF | half % 2**_HALF
-        shared = slots << _LEVEL_BITS | np.repeat(_level(sets), sets)
-        return pa.table(_packed("holder", holders.dictionary.to_numpy()[holder], shared=shared))
-
-    return (
-        docs.select(whole_text().alias("text"))
-        .mapInArrow(parcels, "bucket int, halves array<int>, holders array<bigint>")
-        .repartitionById(shuffle_partitions(docs.sparkSession), "bucket")
-        .groupBy("bucket")
-        .applyInArrow(count, "holder bigint, shared array<bigint>")
-    )
+        # With a set's slots side by side, its name compresses to almost nothing.
+        order = pc.sort_indices(holder).to_numpy()
+        names = holders.dictionary.to_numpy()[holder[order]]
+        replies = _packed(
+            "bucket",
+            (names % buckets).astype(np.int32),
+            halves=half[order].astype(np.int32),
+            holders=names,
+            levels=np.repeat(_level(sets), sets)[order].astype(np.int8),
+        )
+        sender = pa.repeat(parcels["bucket"][0], replies.num_rows)
+        return pa.table(replies.append_column("sender", sender))
+
+    def gather(replies: pa.Table) -> pa.Table:
+        half, holder, level = (pc.list_flatten(replies[name]).to_numpy() for name in _REPLIED)
+        bucket = np.repeat(replies["sender"].to_numpy(), pc.list_value_length(replies["halves"]))
+        slots = bucket.astype(np.int64) << _HALF | half.view(np.uint32)
+        return pa.table(_packed("holder", holder, shared=slots << _LEVEL_BITS | level))
+
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        tasks = shuffle_partitions(docs.sparkSession)
+        return rows.repartitionById(tasks, "bucket").groupBy("bucket")
+
+    sent = docs.select(whole_text().alias("text")).mapInArrow(parcels, _PARCEL)
+    replied = by_bucket(sent).applyInArrow(count, f"{_PARCEL}, levels array<tinyint>, sender int")
+    return by_bucket(replied).applyInArrow(gather, "holder bigint, shared array<bigint>")
 
 
 def _packed(name: str, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
