@@ -8,6 +8,7 @@ Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
 """
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,17 +22,20 @@ from noticemill.sources.scratch import stage
 
 # A task merges at most this many Arrow batches at a time, which bounds its memory.
 _BATCHES_PER_MERGE = 100
+# A task contracts the graph well only if it holds many edges, so it is given about this many.
+_EDGES_PER_TASK = 200_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, count: int | None = None) -> DataFrame:
     """Map each ``node`` of the non-null (src, dst) text edges to a ``component``.
 
     The component is named after one of its nodes. A self-link adds a node without tying it.
+    ``count`` is the number of edges, if the caller knows it.
     """
     passes = []
     for seed in itertools.count():
         roots = (
-            _local_roots(edges, seed)
+            _local_roots(edges, seed, count)
             .groupBy("node")
             .agg(
                 F.min_by("root", F.xxhash64("root", F.lit(seed))).alias("component"),
@@ -39,8 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 F.collect_set("root").alias("roots"),
             )
         )
-        passes.append(stage(roots, "roots", shared=F.count_if(F.size("roots") > 1)))
-        if not passes[-1].measured["shared"]:
+        passes.append(stage(roots, "roots", ties=F.sum(F.size("roots") - 1)))
+        if not (count := passes[-1].measured["ties"]):
             break
         ties = passes[-1].rows.select("component", F.explode("roots")).toDF("src", "dst")
         edges = ties.where(F.col("src") != F.col("dst")).distinct()
@@ -57,7 +61,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return resolved.rows.select("node", "component")
 
 
-def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
+def _local_roots(edges: DataFrame, seed: int, count: int | None) -> DataFrame:
     """(node, root) for the components that each task sees among its own edges."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,6 +94,8 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
     # The rebalance brings a node's neighbours together, and splits them again for a hub. The sort
     # makes a task that runs again merge the same batches, and so name the same roots.
     spread = both_directions(edges).hint("rebalance", "src")
+    if count:
+        spread = spread.coalesce(math.ceil(count / _EDGES_PER_TASK))
     neighbourhoods = spread.sortWithinPartitions("src", "dst")
     hashed = neighbourhoods.withColumns(
         {f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")}

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from noticemill.operators import breadth_first, hierarchy
+from noticemill.operators import breadth_first, components, hierarchy
 from noticemill.operators.breadth_first import nearest_origin
 from noticemill.operators.components import connected_components
 from noticemill.operators.nearest import nearest_other_origin
@@ -41,7 +41,9 @@ def nodes(spark, names):
     return spark.createDataFrame([(name,) for name in names], "node string")
 
 
-def test_components(spark, at_any_size):
+@pytest.mark.parametrize("edges_per_task", [2, 200_000])
+def test_components(spark, at_any_size, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "_EDGES_PER_TASK", edges_per_task)
     hub = [("hub", f"spoke{n}") for n in range(300)]
     links = chain("c", 600) + hub + tangle(120, 70) + [("self", "self"), ("𠮷", ""), ("𠮷", "")]
     members = {}
