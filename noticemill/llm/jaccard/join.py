@@ -178,7 +178,7 @@ def _merged(groups: Staged | None, links: Staged) -> Staged | None:
     for end, name in (("node", "src"), ("other", "dst")):
         edges = _with_group(edges, groups, end).withColumn(name, F.col("group").cast("string"))
         edges = edges.drop("group")
-    joined = connected_components(edges.select("src", "dst"))
+    joined = connected_components(edges.select("src", "dst"), links.measured["count"])
     joined = joined.select(*(joined[name].cast("bigint") for name in ("node", "component")))
     if groups is not None:
         # A group is named after one of its nodes, which is therefore in both tables.
