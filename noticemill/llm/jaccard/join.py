@@ -102,7 +102,7 @@ def _connect(index: SignatureIndex) -> Staged | None:
         # The set of the commonest shingles is likely the original that the others were made from.
         merit = F.xxhash64("node", F.lit(attempt)) if attempt else F.col("commonness")
         grouped = _with_group(entries, groups)
-        buckets = _open_buckets(grouped, merit)
+        buckets = _open_buckets(grouped, merit, any_joined=groups is not None)
         if not (open_pairs := buckets.measured["pairs"]):
             return groups
         placed = lookup_join(grouped, buckets.rows.drop("pairs"), ["signature"], "inner")
@@ -127,19 +127,17 @@ def _with_group(rows: DataFrame, groups: Staged | None, end: str = "node") -> Da
     return known.withColumn("group", F.coalesce("group", end))
 
 
-def _open_buckets(entries: DataFrame, merit: Column) -> Staged:
+def _open_buckets(entries: DataFrame, merit: Column, any_joined: bool) -> Staged:
     """The signatures held by several groups: the largest, a pivot, and the pairs across groups."""
     contender = F.struct(merit.alias("merit"), "node", "group", "size", "reach")
-    members = F.col("members").cast("double")
-    buckets = (
-        entries.groupBy("signature", "group")
-        .agg(F.count("*").alias("members"), F.max(contender).alias("pivot"))
-        .groupBy("signature")
-        .agg(
-            F.max(F.struct("members", "group"))["group"].alias("main"),
-            F.max("pivot").alias("pivot"),
-            ((F.sum(members) ** 2 - F.sum(members**2)) / 2).alias("pairs"),
-        )
+    members, best = F.col("members"), F.max("pivot").alias("pivot")
+    held = entries.withColumns({"members": F.lit(1.0), "pivot": contender})
+    if any_joined:
+        held = held.groupBy("signature", "group").agg(F.sum(members).alias("members"), best)
+    buckets = held.groupBy("signature").agg(
+        F.max(F.struct(members, "group"))["group"].alias("main"),
+        best,
+        ((F.sum(members) ** 2 - F.sum(members**2)) / 2).alias("pairs"),
     )
     return stage(buckets.where(F.col("pairs") > 0), "buckets", pairs=F.sum("pairs"))
 
