@@ -20,7 +20,7 @@ from noticemill.llm.jaccard.shingles import (
     signed_lists,
 )
 from noticemill.llm.jaccard.signatures import prefix_signatures
-from noticemill.operators.skew import find_hot_keys, lookup_join
+from noticemill.operators.skew import find_hot_keys, lookup_join, sift
 from noticemill.sources.scratch import Staged, stage
 
 
@@ -89,7 +89,7 @@ class SignatureIndex:
         compared = pairs.rows
         for end in ("node", "other"):
             sets = self.sets.rows.select("node", "size", "shingles")
-            sets = sets.toDF(end, f"{end}_size", f"{end}_shingles")
+            sets = sift(sets.toDF(end, f"{end}_size", f"{end}_shingles"), pairs.rows, end)
             hot = find_hot_keys(pairs.rows, [end])
             compared = lookup_join(compared, sets, [end], "inner", hot=hot)
         # As the output of a generator, the intersection is not computed again for the filter.
