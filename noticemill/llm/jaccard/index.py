@@ -20,6 +20,7 @@ from noticemill.llm.jaccard.shingles import (
     signed_lists,
 )
 from noticemill.llm.jaccard.signatures import prefix_signatures
+from noticemill.operators.projection import with_computed
 from noticemill.operators.skew import find_hot_keys, lookup_join, sift
 from noticemill.sources.scratch import Staged, stage
 
@@ -83,8 +84,12 @@ class SignatureIndex:
         """Whether two sets of these sizes are similar if they share so many shingles."""
         return 100 * shared >= self.percent * (size + other_size - shared)
 
-    def verify(self, candidates: DataFrame) -> Staged:
-        """The (node, other) candidates whose sets are similar, with their ``similarity``."""
+    def compare(self, candidates: DataFrame) -> Staged:
+        """Intersect the sets of (node, other) candidates, and count the ``links`` among them.
+
+        Gives ``common``, ``similarity`` and ``is_link``, and as ``rest`` how many of the node's
+        other shingles occur anywhere else.
+        """
         pairs = stage(candidates.select("node", "other").distinct(), "candidates")
         compared = pairs.rows
         for end in ("node", "other"):
@@ -92,14 +97,19 @@ class SignatureIndex:
             sets = sift(sets.toDF(end, f"{end}_size", f"{end}_shingles"), pairs.rows, end)
             hot = find_hot_keys(pairs.rows, [end])
             compared = lookup_join(compared, sets, [end], "inner", hot=hot)
-        # As the output of a generator, the intersection is not computed again for the filter.
-        overlap = F.explode(F.array(F.size(F.array_intersect("node_shingles", "other_shingles"))))
-        shared, sizes = F.col("shared").cast("bigint"), (F.col("node_size"), F.col("other_size"))
-        similar = compared.withColumn("shared", overlap).where(self.suffices(shared, *sizes))
-        similarity = (shared / (sum(sizes) - shared)).alias("similarity")
-        links = stage(similar.select("node", "other", similarity), "links", count=F.count("*"))
+        overlap = F.size(F.array_intersect("node_shingles", "other_shingles")).cast("bigint")
+        common, sizes = F.col("common"), (F.col("node_size"), F.col("other_size"))
+        outcomes = with_computed(compared, common=overlap).select(
+            "node",
+            "other",
+            common,
+            (F.size("node_shingles") - common).alias("rest"),
+            (common / (sum(sizes) - common)).alias("similarity"),
+            self.suffices(common, *sizes).alias("is_link"),
+        )
+        outcomes = stage(outcomes, "compared", links=F.count_if("is_link"))
         pairs.discard()
-        return links
+        return outcomes
 
 
 def _indexed(shingling: Shingling, buckets: int, percent: int) -> Column:

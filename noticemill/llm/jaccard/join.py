@@ -4,6 +4,9 @@ Sets that share a signature are candidates, and every link is verified on the se
 components, a candidate matters only while its two sets are not connected yet. So the sets of a
 signature are first compared with one pivot, which joins a large group of near copies in linear
 work. All candidates that still lie across components are compared at the end, so no link is lost.
+
+What two sets share with a third also bounds what they share with each other. That keeps a set which
+narrowly misses a large group from being compared with all of its members.
 """
 
 import itertools
@@ -18,9 +21,12 @@ from noticemill.operators.components import connected_components
 from noticemill.operators.skew import balanced_join, lookup_join
 from noticemill.sources.scratch import Staged, materialize, stage
 
-# Pivots are tried again only while each try leaves at most this share of the open candidates.
+# Pivots are tried again only while each try leaves at most this share of the pairs of groups.
 _HEADWAY = 0.75
 
+# Entries of a signature that agree in these are candidates for the same others.
+_PROFILE = ("size", "group", "in_main", "reach", "common", "rest")
+
 
 def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row for each input row: doc_id, n_shingles, component_id and component_size.
@@ -61,8 +67,9 @@ def similar_pairs(
     prefer :func:`near_duplicate_components` where the components are all that is needed.
     """
     index = SignatureIndex.build(docs, width, percent)
-    alone = index.entries().withColumns({"group": F.col("node"), "in_main": F.lit(False)})
-    links = index.verify(_across_groups(index, alone)).rows
+    unknown = {"in_main": F.lit(False), "common": F.lit(0), "rest": F.col("size")}
+    alone = _with_group(index.entries(), None).withColumns(unknown)
+    links = index.compare(_across_groups(index, alone)).rows.where("is_link")
     index.sets.discard()
     named = index.classes.rows.select("node", "document")
     for end in ("node", "other"):
@@ -97,26 +104,29 @@ def _membership(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 def _connect(index: SignatureIndex) -> Staged | None:
     """(node, group) for the nodes that have a link, if any has."""
-    entries, groups, open_before = index.entries(), None, math.inf
-    for attempt in itertools.count():
-        # The set of the commonest shingles is likely the original that the others were made from.
-        merit = F.xxhash64("node", F.lit(attempt)) if attempt else F.col("commonness")
-        grouped = _with_group(entries, groups)
-        buckets = _open_buckets(grouped, merit, any_joined=groups is not None)
-        if not (open_pairs := buckets.measured["pairs"]):
+    # The set of the commonest shingles is likely the original that the others were made from.
+    entries, _ = _open_entries(index.entries(), None, F.col("commonness"))
+    if entries is None:
+        return None
+    originals = index.compare(entries.withColumn("other", F.col("pivot.node")))
+    entries = entries.withColumn("original", F.col("pivot.node"))
+    groups, open_before = _merged(None, originals), math.inf
+
+    for attempt in itertools.count(1):
+        # Every group has the same chance to give the pivot, and each try draws twice as many.
+        luck = F.xxhash64("group", F.lit(attempt), F.pmod("signature", 2 ** min(attempt, 32)))
+        entries, open_pairs = _open_entries(entries.drop("group", "in_main", "pivot"), groups, luck)
+        if entries is None:
             return groups
-        placed = lookup_join(grouped, buckets.rows.drop("pairs"), ["signature"], "inner")
-        in_main = F.col("group") == F.col("main")
-        placed = materialize(placed.withColumn("in_main", in_main).drop("main"), "entries")
-        buckets.discard()
+        if not index.sets.measured["entries"] < open_pairs <= _HEADWAY * open_before:
+            break
+        hopeful = entries.where(~F.col("in_main") & _may_link(index, F.struct("*"), F.col("pivot")))
+        compared = index.compare(hopeful.withColumn("other", F.col("pivot.node")))
+        groups, open_before = _merged(groups, compared), open_pairs
 
-        few = attempt > 0 and open_pairs <= index.sets.measured["entries"]
-        if few or open_pairs > _HEADWAY * open_before:
-            return _merged(groups, index.verify(_across_groups(index, placed)))
-        groups = _merged(groups, index.verify(_with_pivots(index, placed)))
-        # A pivot has met every set of its signature. The first may have been a poor choice.
-        entries = placed.where(F.col("node") != F.col("pivot.node")).select(*entries.columns)
-        open_before = open_pairs if attempt else math.inf
+    overlaps = originals.rows.select("node", F.col("other").alias("original"), "common", "rest")
+    profiled = entries.join(overlaps, ["node", "original"]).select("signature", "node", *_PROFILE)
+    return _merged(groups, index.compare(_across_groups(index, materialize(profiled, "entries"))))
 
 
 def _with_group(rows: DataFrame, groups: Staged | None, end: str = "node") -> DataFrame:
@@ -127,61 +137,75 @@ def _with_group(rows: DataFrame, groups: Staged | None, end: str = "node") -> Da
     return known.withColumn("group", F.coalesce("group", end))
 
 
-def _open_buckets(entries: DataFrame, merit: Column, any_joined: bool) -> Staged:
-    """The signatures held by several groups: the largest, a pivot, and the pairs across groups."""
+def _open_entries(
+    entries: DataFrame, groups: Staged | None, merit: Column
+) -> tuple[DataFrame | None, float]:
+    """The entries of the signatures that several groups hold, and how many pairs of groups meet.
+
+    Each gets its ``group``, its signature's ``pivot``, and whether it is ``in_main``, the largest
+    group there.
+    """
+    grouped = _with_group(entries, groups)
     contender = F.struct(merit.alias("merit"), "node", "group", "size", "reach")
-    members, best = F.col("members"), F.max("pivot").alias("pivot")
-    held = entries.withColumns({"members": F.lit(1.0), "pivot": contender})
-    if any_joined:
-        held = held.groupBy("signature", "group").agg(F.sum(members).alias("members"), best)
+    held = grouped.withColumns({"members": F.lit(1), "pivot": contender})
+    best, count = F.max("pivot").alias("pivot"), F.count("*").cast("double")
+    if groups is not None:
+        held = held.groupBy("signature", "group").agg(F.count("*").alias("members"), best)
     buckets = held.groupBy("signature").agg(
-        F.max(F.struct(members, "group"))["group"].alias("main"),
+        F.max(F.struct("members", "group"))["group"].alias("main"),
         best,
-        ((F.sum(members) ** 2 - F.sum(members**2)) / 2).alias("pairs"),
+        (count * (count - 1) / 2).alias("pairs"),
     )
-    return stage(buckets.where(F.col("pairs") > 0), "buckets", pairs=F.sum("pairs"))
+    buckets = stage(buckets.where(F.col("pairs") > 0), "buckets", pairs=F.sum("pairs"))
+    if not buckets.measured["pairs"]:
+        return None, 0
+    placed = lookup_join(grouped, buckets.rows.drop("pairs"), ["signature"], "inner")
+    in_main = F.col("group") == F.col("main")
+    placed = materialize(placed.withColumn("in_main", in_main).drop("main"), "entries")
+    buckets.discard()
+    return placed, buckets.measured["pairs"]
 
 
-def _may_link(index: SignatureIndex, other: Column) -> Column:
-    """Whether an entry and another of its signature are apart, and could share enough."""
-    reach = F.least("reach", other["reach"])
-    return (F.col("group") != other["group"]) & index.suffices(reach, F.col("size"), other["size"])
-
-
-def _with_pivots(index: SignatureIndex, entries: DataFrame) -> DataFrame:
-    pivot = F.col("pivot")
-    return entries.where(_may_link(index, pivot)).withColumn("other", pivot["node"])
+def _may_link(index: SignatureIndex, one: Column, other: Column) -> Column:
+    """Whether two entries of a signature are in different groups, and could share enough."""
+    reach = F.least(one["reach"], other["reach"])
+    return (one["group"] != other["group"]) & index.suffices(reach, one["size"], other["size"])
 
 
 def _across_groups(index: SignatureIndex, entries: DataFrame) -> DataFrame:
-    """All candidates that lie across groups. No two sets of a signature's main group ever meet."""
-    smaller = entries.where(index.suffices(F.col("reach"), F.col("size"), F.col("size")))
-    meets = F.when(F.col("in_main"), F.lit([False])).otherwise(F.lit([False, True]))
-    larger = entries.select(
-        "signature",
-        F.struct("size", "node", "group", "reach").alias("larger"),
-        F.explode(meets).alias("in_main"),
-    )
-    in_order = F.struct("size", "node") < F.struct("larger.size", "larger.node")
-    met = balanced_join(smaller, larger, ["signature", "in_main"])
-    possible = met.where(in_order & _may_link(index, F.col("larger")))
-    return possible.withColumn("other", F.col("larger.node"))
+    """All (node, other) candidates that lie across groups.
 
-
-def _merged(groups: Staged | None, links: Staged) -> Staged | None:
-    """The groups after new links have joined some of them."""
-    if not links.measured["count"]:
+    Profiles are paired first, since a large group has few. Those of the main group never meet.
+    """
+    small, large = F.col("small"), F.col("large")
+    profiled = entries.select("signature", F.struct(*_PROFILE).alias("profile"), "node")
+    profiles = materialize(profiled.drop("node").distinct(), "profiles")
+    smaller = profiles.toDF("signature", "small").withColumn("in_main", small["in_main"])
+    smaller = smaller.where(index.suffices(small["reach"], small["size"], small["size"]))
+    meets = F.when(large["in_main"], F.lit([False])).otherwise(F.lit([False, True]))
+    larger = profiles.toDF("signature", "large").withColumn("in_main", F.explode(meets))
+
+    most = sum(F.least(small[part], large[part]) for part in ("common", "rest"))
+    possible = _may_link(index, small, large) & index.suffices(most, small["size"], large["size"])
+    met = balanced_join(smaller, larger, ["signature", "in_main"]).where((small < large) & possible)
+    for side, end in (("small", "node"), ("large", "other")):
+        holders = profiled.toDF("signature", side, end)
+        met = balanced_join(materialize(met, "profiles"), holders, ["signature", side])
+    return met
+
+
+def _merged(groups: Staged | None, compared: Staged) -> Staged | None:
+    """The groups after the links among some compared pairs have joined them."""
+    if not compared.measured["links"]:
         return groups
-    edges = links.rows
+    edges = compared.rows.where("is_link")
     for end, name in (("node", "src"), ("other", "dst")):
         edges = _with_group(edges, groups, end).withColumn(name, F.col("group").cast("string"))
         edges = edges.drop("group")
-    joined = connected_components(edges.select("src", "dst"), links.measured["count"])
+    joined = connected_components(edges.select("src", "dst"), compared.measured["links"])
     joined = joined.select(*(joined[name].cast("bigint") for name in ("node", "component")))
     if groups is not None:
         # A group is named after one of its nodes, which is therefore in both tables.
         moved = lookup_join(groups.rows, joined.toDF("group", "into"), ["group"])
         joined = joined.union(moved.select("node", F.coalesce("into", "group"))).distinct()
-    merged = stage(joined.toDF("node", "group"), "groups")
-    links.discard()
-    return merged
+    return stage(joined.toDF("node", "group"), "groups")

@@ -100,21 +100,43 @@ def test_all_pairs_match_brute_force(spark, width, percent):
     assert tuples(membership) == in_order(zip([doc[0] for doc in docs], first))
 
 
-def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs of sets that each step intersects."""
+    counts, compare = [], SignatureIndex.compare
+
+    def counting(index, candidates):
+        outcomes = compare(index, candidates)
+        counts.append(outcomes.rows.count())
+        return outcomes
+
+    monkeypatch.setattr(SignatureIndex, "compare", counting)
+    return counts
+
+
+def near_copies(chance, words, count):
+    edits = zip(chance.choices(range(len(words)), k=count), invented_words(chance, count))
+    return [" ".join([*words[:at], word, *words[at + 1 :]]) for at, word in edits]
+
+
+def test_large_groups_that_narrowly_miss_each_other_cost_linear_work(spark, compared):
+    chance = random.Random(21)
+    body, footer = invented_words(chance, 150), invented_words(chance, 45)
+    texts = near_copies(chance, body, 600) + near_copies(chance, body + footer, 600)
+    # Other texts make the footer common, so no prefix shows that only one group has it.
+    texts += [" ".join(invented_words(chance, 30) + footer) for _ in range(2000)]
+    found = near_duplicate_components(corpus(spark, enumerate(texts))).where("component_size > 1")
+    assert Counter(row.component_id for row in found.collect()) == {0: 600, 600: 600}
+    assert sum(compared) < 20 * 1200
+
+
+def test_a_large_group_of_near_copies_costs_linear_work(spark, compared):
     chance = random.Random(12)
     original = invented_words(chance, 150)
-    edits = (chance.randrange(150) for _ in range(1500))
-    texts = [" ".join([*original[:at], f"n{n}", *original[at + 1 :]]) for n, at in enumerate(edits)]
+    texts = near_copies(chance, original, 1500)
     # This one holds every signature of the group and belongs to another.
     quoting = " ".join(original + invented_words(chance, 45))
     docs = list(enumerate([*texts, quoting, quoting + " more"]))
-    compared, verify = [], SignatureIndex.verify
-
-    def counting(index, candidates):
-        compared.append(candidates.select("node", "other").distinct().count())
-        return verify(index, candidates)
-
-    monkeypatch.setattr(SignatureIndex, "verify", counting)
     found = near_duplicate_components(corpus(spark, docs)).collect()
     assert Counter(row.component_id for row in found) == {0: 1500, 1500: 2}
     assert sum(compared) < 12 * len(docs)
