@@ -24,6 +24,12 @@ def slices(batches: Iterable[pa.Array], size: int = _SLICE_BYTES) -> Iterator[pa
         edges = [*np.flatnonzero(run_starts(offsets_of(lengths)[:-1] // size)), len(texts)]
         for start, end in zip(edges, edges[1:]):
             yield texts[start:end]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give freed Arrow buffers back to the system. A worker would keep them between tasks."""
+    pa.default_memory_pool().release_unused()
 
 
 def character_kinds() -> np.ndarray:

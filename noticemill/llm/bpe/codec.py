@@ -26,7 +26,7 @@ from noticemill.sources.scratch import scratch_root
 # Only words up to this many bytes enter the lexicon, which with their number bounds its size.
 _LONGEST_ENTRY = 48
 # Each distinct word of a slice is encoded once, so larger slices than usual pay off.
-_SLICE_BYTES = 2**22
+_SLICE_BYTES = 2**21
 
 
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Vocabulary:

@@ -28,7 +28,7 @@ _LEVEL_BITS = 6
 _ROLLING_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # One task sorts this many shingles at a time, and one that reads texts sends off this many at once.
 _BUCKET_SHINGLES = 2**22
-_PARCEL_SHINGLES = 2**20
+_PARCEL_SHINGLES = 2**19
 # How often the sample is expected to show a shingle that is just common enough to be left out.
 _SAMPLE_HITS = 20
 # A shingle that is not among this many commonest makes up less than a millionth of all shingles.
@@ -162,16 +162,12 @@ def shared_slots(docs: DataFrame, shingling: Shingling, buckets: int) -> DataFra
             yield _packed("bucket", bucket.astype(np.int32), halves=halves, holders=holders)
 
     def count(parcels: pa.Table) -> pa.Table:
-        holders = pc.list_flatten(parcels["holders"]).dictionary_encode().combine_chunks()
-        postings = pc.list_flatten(parcels["halves"]).to_numpy().astype(np.int64) << _HALF
-        postings |= holders.indices.to_numpy()
-        postings = arrays.sorted_distinct(postings)
-        begins = np.append(arrays.run_starts(postings >> _HALF), True)
-        half, holder = np.divmod(postings[~(begins[:-1] & begins[1:])], 2**_HALF)
+        holders = pc.unique(pc.list_flatten(parcels["holders"]))
+        half, holder = np.divmod(_shared_postings(parcels, holders), 2**_HALF)
         sets = np.diff(np.flatnonzero(np.append(arrays.run_starts(half), True)))
         # With a set's slots side by side, its name compresses to almost nothing.
         order = pc.sort_indices(holder).to_numpy()
-        names = holders.dictionary.to_numpy()[holder[order]]
+        names = holders.to_numpy()[holder[order]]
         replies = _packed(
             "bucket",
             (names % buckets).astype(np.int32),
@@ -197,6 +193,21 @@ def shared_slots(docs: DataFrame, shingling: Shingling, buckets: int) -> DataFra
     return by_bucket(replied).applyInArrow(gather, "holder bigint, shared array<bigint>")
 
 
+def _shared_postings(parcels: pa.Table, holders: pa.Array) -> np.ndarray:
+    """A bucket's distinct (half, holder's place) in order, where a half has several holders."""
+    postings = np.concatenate(pc.list_flatten(parcels["halves"]).chunks, dtype=np.int64)
+    postings <<= _HALF
+    postings |= pc.index_in(pc.list_flatten(parcels["holders"]), holders).to_numpy()
+    arrays.release_memory()
+    postings.sort()
+    # The upper halves, without a copy.
+    new_half = arrays.run_starts(postings.view(np.int32)[int(np.little_endian) :: 2])
+    further = arrays.run_starts(postings) & ~new_half
+    halves = postings[further] >> _HALF << _HALF
+    further[np.searchsorted(postings, halves)] = True
+    return postings[further]
+
+
 def _packed(name: str, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One row for each distinct key, with that key's values of every column as a list."""
     order = pc.sort_indices(keys).to_numpy()
