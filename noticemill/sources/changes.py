@@ -21,9 +21,10 @@ def date_fingerprints(rows: DataFrame) -> dict[str, str]:
         folders = sorted({unquote(place[1]) for place in places})
         listing = rows.sparkSession.read.format("binaryFile").load(folders).drop("content")
         rows = listing.withColumn("dt", F.regexp_extract("path", _DATE_FOLDER, 2))
-    # Unlike a hash of the bare values, one of JSON notices which column a null is in.
-    hashed = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)")
-    return dict(rows.groupBy("dt").agg(F.sum(hashed).cast("string")).collect())
+    # A hash skips nulls, so their places are hashed too. Its halves add up without overflow.
+    hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    sums = (F.sum(half) for half in (F.shiftright(hashed, 32), hashed % 2**31))
+    return dict(rows.groupBy("dt").agg(F.concat_ws(" ", *sums)).collect())
 
 
 def changed_dates(now: Mapping[str, str], seen: Mapping[str, str | None]) -> list[str]:

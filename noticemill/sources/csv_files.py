@@ -63,15 +63,18 @@ def write_csv(
     text = F.concat_ws("", *(f"`{name}`" for name, kind in rows.dtypes if kind == "string"))
     broken = F.count_if(text.contains("\n") | text.contains("\r")).alias("broken")
     if mode != "overwrite" and files.exists(spark, folder):
-        _start_folder(spark, folder, mode)
+        _apply_save_mode(spark, folder, mode)
 
     drafts = files.OwnFolders()
     draft = drafts.new(files.qualified(spark, folder).rpartition("/")[0], "_draft")
     try:
-        finished = _write_aside(rows.observe(written, broken), draft, single_file)
-        _start_folder(spark, folder, mode)
+        finished = _write_aside(rows.observe(written, broken), rows.limit(0), draft, single_file)
+        if files.exists(spark, folder):
+            _apply_save_mode(spark, folder, mode)
+        files.make_folder(spark, folder)
         for name, path in finished.items():
             files.move(spark, path, f"{folder}/{name}")
+        files.write_text(spark, f"{folder}/_SUCCESS")
     finally:
         drafts.remove(spark, {draft})
     return bool(written.get["broken"])
@@ -81,7 +84,9 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**_DIALECT, lineSep="\n")
 
 
-def _write_aside(rows: DataFrame, draft: str, single_file: bool) -> dict[str, str]:
+def _write_aside(
+    rows: DataFrame, header: DataFrame, draft: str, single_file: bool
+) -> dict[str, str]:
     """Write the files below ``draft``, and return the final name of each with its path there."""
     spark, parts = rows.sparkSession, f"{draft}/parts"
     if not (single_file and files.can_concatenate(spark, draft)):
@@ -89,13 +94,13 @@ def _write_aside(rows: DataFrame, draft: str, single_file: bool) -> dict[str, st
         return {name: f"{parts}/{name}" for name in files.find(spark, parts, "*.csv")}
 
     _writer(rows).option("header", False).csv(parts)
-    _writer(spark.createDataFrame([], rows.schema).limit(0)).csv(f"{draft}/header")
+    _writer(header).csv(f"{draft}/header")
     (name,) = files.find(spark, f"{draft}/header", "*.csv")
     files.move(spark, f"{draft}/header/{name}", f"{parts}/header")
     return {name: files.concatenate(spark, parts, ["header", *files.find(spark, parts, "part-*")])}
 
 
-def _start_folder(spark: SparkSession, folder: str, mode: str) -> None:
-    """Let Spark apply the save mode. A partitioned write of no rows leaves no file of rows."""
+def _apply_save_mode(spark: SparkSession, folder: str, mode: str) -> None:
+    """Let Spark refuse or replace a folder. A partitioned write of no rows adds no CSV file."""
     nothing = spark.range(0).withColumn("value", F.lit("")).limit(0).write.partitionBy("id")
     nothing.option("partitionOverwriteMode", "static").mode(mode).csv(folder)

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticemill.operators.sizes import broadcast_if_small
+from noticemill.operators.sizes import broadcast_if_small, is_small, shuffle_partitions
 from noticemill.operators.skew import null_safe_join
 from noticemill.sources.scratch import stage
 from noticemill.sources.versioned import VersionedTable
@@ -20,7 +20,8 @@ def merge_by_key(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], merge: Merge
 ) -> DataFrame:
     """Merge a batch with the stored rows of its keys. The other rows are passed through."""
-    offered = broadcast_if_small(batch.select(*keys))
+    offered = batch.select(*keys)
+    offered = offered if is_small(offered) else broadcast_if_small(offered)
     met, others = (null_safe_join(stored, offered, keys, how) for how in ("semi", "anti"))
     return others.unionByName(merge(met.unionByName(batch)))
 
@@ -32,7 +33,7 @@ class KeyedTable:
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], buckets: int
     ) -> None:
         self.keys = keys
-        self.table = VersionedTable(spark, path, f"{schema}, {_BUCKET} bigint", part_by=_BUCKET)
+        self.table = VersionedTable(spark, path, f"{schema}, {_BUCKET} int", part_by=_BUCKET)
         self.buckets = self.notes().get("buckets", buckets)
 
     def notes(self) -> dict[str, Any]:
@@ -44,18 +45,22 @@ class KeyedTable:
         return self.table.read().drop(_BUCKET)
 
     def upsert(self, batch: DataFrame, merge: Merge, **notes: Any) -> None:
-        """Merge in a batch of one row per key, rewriting only the buckets that its keys fall in."""
-        bucket = F.pmod(F.xxhash64(*self.keys), self.buckets)
-        placed = batch.withColumn(_BUCKET, bucket)
-        if not self.table.parts():
-            self.table.commit(placed.hint("rebalance", _BUCKET), buckets=self.buckets, **notes)
-            return
+        """Merge in a batch that is grouped by key, rewriting only the buckets of its keys."""
+
+        def placed(grouped: DataFrame) -> DataFrame:
+            """Spark groups by the same hash, so as many tasks as buckets hold one bucket each."""
+            rows = grouped.withColumn(_BUCKET, F.pmod(F.hash(*self.keys), self.buckets))
+            aligned = self.buckets == shuffle_partitions(rows.sparkSession)
+            return rows if aligned else rows.hint("rebalance", _BUCKET)
 
         def merged(rows: DataFrame) -> DataFrame:
-            return merge(rows.drop(_BUCKET)).withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+            return placed(merge(rows.drop(_BUCKET)))
 
-        offered = stage(placed, "batch", buckets=F.collect_set(F.col(_BUCKET).cast("string")))
-        touched = offered.measured["buckets"]
+        if not self.table.parts():
+            self.table.commit(placed(batch), buckets=self.buckets, **notes)
+            return
+        offered = stage(placed(batch), "batch", buckets=F.collect_set(_BUCKET))
+        touched = {str(bucket) for bucket in offered.measured["buckets"]}
         rows = merge_by_key(self.table.read(touched), offered.rows, self.keys, merged)
         self.table.commit(rows, touched, **notes)
         offered.discard()
