@@ -21,10 +21,12 @@ from noticemill.llm.bpe.transducer import Transducer
 from noticemill.llm.bpe.vocabulary import Vocabulary
 from noticemill.llm.corpus import spare_names, valid_text
 from noticemill.sources import files
-from noticemill.sources.scratch import scratch_root
+from noticemill.sources.scratch import scratch_root, stage
 
 # Only words up to this many bytes enter the lexicon, which with their number bounds its size.
 _LONGEST_ENTRY = 48
+# A word contends only with a share of the corpus that at most this many words per place can have.
+_CONTENDERS = 100
 # Each distinct word of a slice is encoded once, so larger slices than usual pay off.
 _SLICE_BYTES = 2**21
 
@@ -82,17 +84,22 @@ def compile_lexicon(docs: DataFrame, vocabulary: Vocabulary, words: int) -> Tran
     def merged(word: pa.Array) -> pa.Array:
         return vocabulary.merge(word)
 
-    frequent = (
+    counts = stage(
         docs.select(valid_text())
         .mapInArrow(count_words, "word binary, count bigint")
         .where(F.length("word") <= _LONGEST_ENTRY)
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
-        .where(F.col("count") > 1)
-        .orderBy(F.desc("count"), "word")
-        .limit(words)
+        .where(F.col("count") > 1),
+        "words",
+        total=F.sum("count"),
     )
-    entries = frequent.select("word", merged("word")).toArrow()
+    least = (counts.measured["total"] or 0) / (_CONTENDERS * max(words, 1))
+    contenders = counts.rows.where(F.col("count") >= least)
+    frequent = stage(contenders.orderBy(F.desc("count"), "word").limit(words), "frequent")
+    entries = frequent.rows.select("word", merged("word")).toArrow()
+    counts.discard()
+    frequent.discard()
     return Transducer.compile(zip(*(column.to_pylist() for column in entries.columns)))
 
 
