@@ -116,29 +116,33 @@ class Vocabulary:
         spans = [match.span() for text in texts for match in pattern.finditer(utf8, *text)]
         return np.array(spans, np.int64).reshape(-1, 2)
 
-    def _merges_of(self, ids: np.ndarray) -> np.ndarray:
-        return arrays.look_up(self.pairs, self.merges, ids[:-1] << _HALF | ids[1:], _NO_MERGE)
+    def _merges_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return arrays.look_up(self.pairs, self.merges, left << _HALF | right, _NO_MERGE)
 
     def _merge_short(self, owners: np.ndarray, ids: np.ndarray) -> list[tuple]:
         """Make one merge in every word at a time. Gives (word, id) arrays as the words finish."""
-        finished = []
+        finished, merges, stale = [], np.empty_like(ids), np.ones(len(ids), dtype=bool)
         while len(ids):
             firsts = arrays.run_starts(owners)
-            merges = np.append(np.where(firsts[1:], _NO_MERGE, self._merges_of(ids)), _NO_MERGE)
+            merges[stale] = _NO_MERGE
+            pairs = np.flatnonzero(stale[:-1] & ~firsts[1:])
+            merges[pairs] = self._merges_of(ids[pairs], ids[pairs + 1])
             best = np.minimum.reduceat(merges, np.flatnonzero(firsts))[np.cumsum(firsts) - 1]
             going_on = best != _NO_MERGE
             finished.append((owners[~going_on], ids[~going_on]))
             chosen = np.flatnonzero(going_on & (merges == best))
             chosen = chosen[arrays.run_starts(owners[chosen])]
             ids[chosen], going_on[chosen + 1] = merges[chosen] % 2**_HALF, False
-            owners, ids = owners[going_on], ids[going_on]
+            stale[:] = False
+            stale[chosen - 1] = stale[chosen] = True
+            owners, ids, merges, stale = (part[going_on] for part in (owners, ids, merges, stale))
         return finished
 
     def _merge_long(self, word: np.ndarray) -> list[int]:
         """Merge along a linked list, with the possible merges in a heap, in n log n."""
         ids = [*word.tolist(), None]
         before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
-        offers = enumerate(self._merges_of(word).tolist())
+        offers = enumerate(self._merges_of(word[:-1], word[1:]).tolist())
         heap = sorted((merge, at, *ids[at : at + 2]) for at, merge in offers if merge != _NO_MERGE)
         while heap:
             merge, at, left, right = heapq.heappop(heap)
@@ -149,7 +153,7 @@ class Vocabulary:
             before[after[at]] = at
             for start in (before[at], at):
                 if start >= 0 and None not in (pair := (ids[start], ids[after[start]])):
-                    heapq.heappush(heap, (self._merges_of(np.array(pair)).item(), start, *pair))
+                    heapq.heappush(heap, (self._merges_of(*pair).item(), start, *pair))
         return [token for token in ids if token is not None]
 
 
