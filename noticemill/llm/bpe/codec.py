@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from noticemill.llm import arrays
 from noticemill.llm.bpe.transducer import Transducer
 from noticemill.llm.bpe.vocabulary import Vocabulary
-from noticemill.llm.corpus import spare_names, valid_text
+from noticemill.llm.corpus import keep_batches_small, spare_names, valid_text
 from noticemill.sources import files
 from noticemill.sources.scratch import scratch_root, stage
 
@@ -45,6 +45,7 @@ def encode(
     No special token is added, and one that is spelt out in a text gets its id. A null or empty text
     has no ids. Bytes that are not valid UTF-8 are encoded as U+FFFD. Repeated rows stay repeated.
     """
+    keep_batches_small(docs.sparkSession)
     lexicon = _distribute(docs.sparkSession, compile_lexicon(docs, vocabulary, lexicon_words))
     results = {"token_ids": "array<int>"} | ({"decoded": "string"} if round_trip else {})
 

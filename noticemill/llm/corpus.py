@@ -13,6 +13,8 @@ LABELS = "doc_id bigint, quality int, toxic int"
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table of a data folder."""
@@ -24,6 +26,15 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LABELS).parquet(table_path(data_dir, "labels"))
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Bound the Arrow batches of texts, unless the session has a bound of its own.
+
+    A batch exists several times outside the JVM's heap, where executors have the least room.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+
+
 def whole_text() -> Column:
     """A row's text, with null read as empty."""
     return F.coalesce(F.col("text"), F.lit(""))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noticemill.llm import arrays
-from noticemill.llm.corpus import document_key, join_decisions, whole_text
+from noticemill.llm.corpus import document_key, join_decisions, keep_batches_small, whole_text
 from noticemill.llm.jaccard.shingles import (
     Shingling,
     bucket_count,
@@ -44,6 +44,7 @@ class SignatureIndex:
         """Index a corpus. A set with too many unshared shingles is left out, as most sets are."""
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("a shingle has at least one word, and a percentage is in 1..100")
+        keep_batches_small(docs.sparkSession)
         docs = docs.select("doc_id", "text")
         shingling = shingling_of(docs, width)
         members = stage(describe_sets(docs, shingling), "members", slots=F.sum("slots"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noticemill.llm import arrays
-from noticemill.llm.corpus import spare_names, valid_text
+from noticemill.llm.corpus import keep_batches_small, spare_names, valid_text
 from noticemill.llm.expressions import logistic, unit_hash
 from noticemill.llm.label_model import LabelModel, fit_label_model
 from noticemill.llm.toxicity.terms import Terms, telling_terms
@@ -115,6 +115,7 @@ def fit_toxicity(
     text counts once as an example however many copies it has. If nothing in the corpus is toxic,
     or the corpus is empty, every score is low.
     """
+    keep_batches_small(docs.sparkSession)
     drawn = unit_hash("text") * docs.count() < most_examples
     texts = _with_labels(docs, labels, most_examples)
     labelled = texts.where(F.col("toxic").isNotNull()).groupBy("text")
