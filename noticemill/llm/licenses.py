@@ -21,8 +21,9 @@ from pyspark.sql.types import DataType
 from noticemill.llm.corpus import matches_of, spare_names, whole_text
 from noticemill.llm.expressions import let
 
-# A word is a run of ASCII letters and digits and of characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters and digits and of characters beyond ASCII. The JVM tests named
+# classes many times faster than a list of ranges.
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 # Rules of this priority are base phrases, whose labels count even where they are suppressed.
 BASE = 0
@@ -65,12 +66,13 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     rules = standard_rules() if rules is None else rules
     keywords = sorted({rule.keyword for rule in rules})
 
-    def screened(words: Column) -> Column:
-        met = F.filter(words, lambda word: F.lower(word).isin(keywords))
+    def screened(lowered: Column) -> Column:
+        # Spark lowers more than A-Z. That keeps the number of words, and can only add keywords.
+        words = matches_of(_WORD, whole_text())
         return let(
-            F.array_distinct(F.transform(met, lambda word: F.lower(word))),
+            F.array_intersect(lowered, F.lit(keywords)),
             lambda found: F.struct(
-                F.size(words).cast("bigint").alias("n_words"),
+                F.size(lowered).cast("bigint").alias("n_words"),
                 found.alias("keywords"),
                 F.when(F.size(found) > 0, F.concat_ws(" ", words)).alias("words"),
             ),
@@ -80,7 +82,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
         return ~detection["suppressed"] | (detection["priority"] == BASE)
 
     count, found, words = working = spare_names(docs, "count", "keywords", "words")
-    screen = F.inline(F.array(let(matches_of(_WORD, whole_text()), screened)))
+    screen = F.inline(F.array(let(matches_of(_WORD, F.lower(whole_text())), screened)))
     labels = F.filter("detections", stands)["label"]
     best = F.array_max(F.col("detections")["priority"])
     return (
