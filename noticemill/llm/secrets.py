@@ -30,7 +30,7 @@ _ASSIGNMENT = (
 _SHORTEST_ASSIGNED = 12
 _ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 _HEX_RUN = r"[0-9a-f]{16,}"
-_TOKEN_SYMBOL = r"[A-Za-z0-9+/_-]"
+_TOKEN_SYMBOL = r"[\p{Alnum}+/_-]"
 
 # P-values are counted in this many equal bins. The lowest bin is never reported.
 _BINS = 100
