@@ -34,6 +34,8 @@ class KeyedTable:
     ) -> None:
         self.keys = keys
         self.table = VersionedTable(spark, path, f"{schema}, {_BUCKET} int", part_by=_BUCKET)
+        if self.table.parts() and "buckets" not in self.notes():
+            raise ValueError(f"{path} holds a table without buckets; rebuild it in a new folder")
         self.buckets = self.notes().get("buckets", buckets)
 
     def notes(self) -> dict[str, Any]:
