@@ -27,6 +27,7 @@ from noticemill.plans.network.identity import company_identity_clusters
 from noticemill.plans.network.ownership import (
     associated_listed_company,
     company_group_members,
+    cross_holding_circles,
     group_event_rollup,
     related_party_events,
 )
@@ -152,6 +153,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         company_group_members,
         related_party_events,
         associated_listed_company,
+        cross_holding_circles,
         group_event_rollup,
         event_type_classifier,
         closure_risk_model,

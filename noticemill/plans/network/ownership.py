@@ -1,10 +1,11 @@
-"""Who owns whom: corporate groups and their deals, listed owners, and bad news below an owner."""
+"""Who owns whom: groups and their deals, circles, listed owners, and bad news below an owner."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticemill.functions.text import present
 from noticemill.operators.components import connected_components
+from noticemill.operators.cycles import strong_components
 from noticemill.operators.hierarchy import descendant_totals
 from noticemill.operators.nearest import nearest_other_origin
 from noticemill.operators.skew import find_hot_keys, lookup_join
@@ -36,6 +37,26 @@ def corporate_groups(register: DataFrame) -> DataFrame:
     return found.select(F.col("node").alias("qiye_id"), "group_id", "group_size")
 
 
+def ownership_circles(register: DataFrame) -> DataFrame:
+    """The companies that own one another, each with the least id and the size of its circle.
+
+    ``outside_owners`` counts the other companies that directly own a member. A circle without any
+    has no ultimate owner.
+    """
+    links = _holdings(register).select("qiye_id", "parent_id").toDF("src", "dst")
+    members = materialize(strong_components(links), "members")
+    held = lookup_join(links, members.toDF("src", "component"), ["src"], "inner")
+    owners = lookup_join(materialize(held, "held"), members.toDF("dst", "owner_component"), ["dst"])
+    is_outside = ~F.col("owner_component").eqNullSafe(F.col("component"))
+    circles = owners.groupBy("component").agg(
+        F.min("src").alias("circle_id"),
+        F.count_distinct("src").alias("circle_size"),
+        F.count_distinct(F.when(is_outside, F.col("dst"))).alias("outside_owners"),
+    )
+    found = lookup_join(members, circles, ["component"])
+    return found.withColumnRenamed("node", "qiye_id").drop("component")
+
+
 def events_within_groups(landed: DataFrame, register: DataFrame) -> DataFrame:
     """The events between two companies of one corporate group, and how the two are related.
 
@@ -119,6 +140,11 @@ def company_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return corporate_groups(read_table(spark, data_dir, "company_groups"))
 
 
+def cross_holding_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies that own one another, directly or through others, and who else owns them."""
+    return ownership_circles(read_table(spark, data_dir, "company_groups"))
+
+
 def related_party_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events between two companies of one corporate group, which are not at arm's length."""
     landed = read_table(spark, data_dir, "landed_events")

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from noticemill.operators import breadth_first, components, hierarchy
+from noticemill.operators import breadth_first, components, cycles, hierarchy
 from noticemill.operators.breadth_first import nearest_origin
 from noticemill.operators.components import connected_components
 from noticemill.operators.nearest import nearest_other_origin
@@ -54,6 +54,29 @@ def test_components(spark, at_any_size, monkeypatch, edges_per_task):
         assert sorted(found) == sorted(distances(links + reverse(links), component))
 
 
+def test_strong_components(spark, as_if_huge):
+    wheel = [link for n in range(30) for link in (("hub", f"spoke{n}"), (f"spoke{n}", "hub"))]
+    bridged = [("a", "b"), ("b", "a"), ("b", "between"), ("between", "hub"), ("self", "self")]
+    links = wheel + bridged * 2 + tangle(30, 45)
+    reached = {node: distances(links, node) for link in links for node in link}
+    mutual = ({other for other in reached[node] if node in reached[other]} for node in reached)
+    members = {}
+    for node, component in tuples(cycles.strong_components(edges(spark, links))):
+        members.setdefault(component, []).append(node)
+    assert all(component in found for component, found in members.items())
+    expected = {tuple(sorted(group)) for group in mutual if len(group) > 1}
+    assert {tuple(sorted(found)) for found in members.values()} == expected
+
+
+def test_a_long_ring_does_not_take_a_pass_per_link(spark, monkeypatch):
+    length, written, write = 5_000, [], cycles.stage
+    monkeypatch.setattr(cycles, "stage", lambda *a, **k: written.append(a[1]) or write(*a, **k))
+    ring = edges(spark, [(str(n), str((n + 1) % length)) for n in range(length)])
+    sizes = cycles.strong_components(ring).groupBy("component").count()
+    assert [size for _, size in tuples(sizes)] == [length]
+    assert len(written) < 50
+
+
 def nearest_by_brute_force(links, origins, itself):
     best = {}
     for origin in origins:
