@@ -230,3 +230,45 @@ def test_links_are_numbered_in_order(run):
     landed = rows("id url", (3, "b"), (2, "b"), (4, "a"), (1, None))
     found = [row[3:] for row in run("event_links", landed_events=landed)]
     assert found == [(1, 2, "a", 1, "GG4"), (2, 2, "b", 2, "GG2")]
+
+
+def test_a_circle_counts_each_outside_owner_once(run):
+    closed, owned = ["ab", "ba", "ba", "aa"], ["xy", "yz", "zx", "xm", "ym", "zb"]
+    others = ["ma", "kx", "ss", ("a", ""), ("", "a"), ("b", None), (None, "b")]
+    register = rows("qiye_id parent_id", *closed, *owned, *others)
+    assert run("cross_holding_circles", company_groups=register) == [
+        ("a", "a", 2, 0),
+        ("b", "a", 2, 0),
+        ("x", "x", 3, 2),
+        ("y", "x", 3, 2),
+        ("z", "x", 3, 2),
+    ]
+
+
+def test_the_enriched_result_keeps_second_companies_apart(run):
+    dt, a_share, hong_kong = "20210402", "A股上市公司", "港股上市公司"
+    landed = rows(
+        "id stock_name event_subject subject_id event_object object_id url unique_id dt",
+        (1, "乙", "乙公司", "b", None, None, "old", "s0", "20210401"),
+        *[(2, "甲", "甲公司", "a", "乙公司", "b", "u2", "s1", dt)] * 2,
+        (3, "甲", "甲公司", "a", "乙公司", "b", "u1", "s2", dt),
+        (4, "甲", "甲公司", "a", None, None, "u3", "s3", dt),
+        (5, "甲", "甲公司", "a", None, "", "u3", "s4", dt),
+    )
+    register = [("a", "甲公司", "top", "子公司"), ("b", "乙公司", "a", "参股"), ("top", "母公司")]
+    found = run(
+        "event_result_enriched",
+        landed_events=[{**row, "news_type": 5, "event_type": "亏损"} for row in landed],
+        company_groups=rows("qiye_id qiye_name parent_id relation", *register),
+        listed_a=rows("company_name dt", ("母公司", dt)),
+        listed_h=rows("company_name dt", ("乙公司", dt)),
+        announcement_events=rows("auto_inc news_id", (2, "n"), (5, "n")),
+        announcement_lines=rows("news_id line_no line_text", ("n", 2, "正文"), ("n", 1, "标题")),
+    )
+    subject = ("甲", "甲公司", "a", a_share, "母公司", "子公司")
+    second, nobody = ("乙", "乙公司", "b", hong_kong, "母公司", ""), ("",) * 6
+    event = ("亏损", "利空", "2", "公告")
+    assert found == [
+        ("GG2", *subject, *second, *event, ["u1", "u2"], ["s1", "s1", "s2"], "标题\n正文", dt),
+        ("GG4", *subject, *nobody, *event, ["u3"], ["s3", "s4"], "", dt),
+    ]
