@@ -47,7 +47,7 @@ class Features:
         terms = Terms.of(texts, self.voters.alphanumeric)
         signs = self.voters.read(texts, terms)
         hundreds = (signs.words + _PADDING_WORDS) / 100
-        dense = np.log1p(np.hstack([signs.hits, signs.hits / hundreds[:, None], signs.patterns]))
+        dense = np.log1p(np.hstack([signs.peaks, signs.hits / hundreds[:, None], signs.patterns]))
         rows, columns = np.nonzero(dense)
 
         found = among(terms.hashes, self.terms)

@@ -40,20 +40,27 @@ LIKELY = (7.0, 0.5)
 _SURE = (14.0, 0.85)
 # Lexicon words are dense in a text if there is one in so many words.
 _DENSE = 150
+# Any so many consecutive words of a text are a passage.
+_PASSAGE = 300
 
 
 class Signs(NamedTuple):
-    """Per text: its words, its hits in each lexicon and last in any, and the patterns it has."""
+    """Per text: its words, its hits in each lexicon and last in any, and the patterns it has.
+
+    ``peaks`` are the most hits in one passage. Innocent uses of a word add up with the length of a
+    text, but unlike abuse they lie far apart.
+    """
 
     words: np.ndarray
     hits: np.ndarray
+    peaks: np.ndarray
     patterns: np.ndarray
 
     def votes(self) -> np.ndarray:
         """A vote by each lexicon and pattern, and three by the amount of lexicon words."""
         total = self.hits[:, -1]
         dense = total * _DENSE >= self.words
-        amounts = [(total >= 2) & dense, (total >= 4) & dense, total >= 2]
+        amounts = [(total >= 2) & dense, (total >= 4) & dense, self.peaks[:, -1] >= 2]
         flags = np.column_stack([*amounts, self.hits[:, :-1] > 0, self.patterns])
         return np.where(flags, FLAG, PASS).astype(np.int32)
 
@@ -92,10 +99,20 @@ class Voters:
         def per_text(words: np.ndarray | slice) -> np.ndarray:
             return np.bincount(terms.word_rows[words], minlength=len(texts))
 
-        hits = [per_text(arrays.sorted_distinct(terms.words[found[own]])) for own in lexicons]
+        def per_passage(words: np.ndarray) -> np.ndarray:
+            rows, most = terms.word_rows[words], np.zeros(len(texts), np.int64)
+            # A gap after every text keeps a passage from reaching into the next one.
+            places = words + rows * _PASSAGE
+            ahead = np.searchsorted(places, places + _PASSAGE) - np.arange(len(places))
+            np.maximum.at(most, rows, ahead)
+            return most
+
+        struck = [arrays.sorted_distinct(terms.words[found[own]]) for own in lexicons]
+        hits = np.column_stack([per_text(words) for words in struck])
+        peaks = np.column_stack([per_passage(words) for words in struck])
         matched = [pc.match_substring_regex(texts, own, ignore_case=True) for own in self.patterns]
         patterns = np.array(matched, dtype=bool).reshape(-1, len(texts)).T
-        return Signs(per_text(slice(None)), np.column_stack(hits), patterns)
+        return Signs(per_text(slice(None)), hits, peaks, patterns)
 
 
 def among(hashes: np.ndarray, chosen: np.ndarray) -> np.ndarray:

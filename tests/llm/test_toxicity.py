@@ -51,6 +51,16 @@ def test_labels_teach_stems_that_carry_over_to_unseen_forms(spark):
     assert flagged(spark, model, [abusive(chance, ["zqxeth", "ZQXIAN"])]) == [True]
 
 
+def test_a_long_text_is_judged_by_its_worst_passage(spark):
+    chance = random.Random(21)
+    texts = [abusive(chance, INSULTS) if n % 8 == 0 else prose(chance, 80) for n in range(800)]
+    model = fit_toxicity(corpus(spark, enumerate(texts)))
+    chapters = [prose(chance, 1_000) for _ in INSULTS * 2]
+    scattered = " ".join(f"{chapter} {word}" for chapter, word in zip(chapters, INSULTS * 2))
+    outburst = " ".join([*chapters, *INSULTS * 2])
+    assert flagged(spark, model, [scattered, outburst]) == [False, True]
+
+
 def test_odd_rows_and_odd_labels(spark):
     chance = random.Random(18)
     docs = [*ODD_DOCS, (1, prose(chance, 100_000)), *((n, prose(chance, 50)) for n in range(2, 99))]
