@@ -117,7 +117,7 @@ def describe_sets(docs: DataFrame, shingling: Shingling) -> DataFrame:
 
     def described(shingles: np.ndarray) -> dict:
         slots = arrays.run_starts(shingling.countable(shingles) >> _HALF).sum()
-        fingerprint = hashlib.blake2b(shingles, digest_size=16).digest()
+        fingerprint = _fingerprint(shingles)
         holder = _holder(shingles)
         return {"size": len(shingles), "fingerprint": fingerprint, "holder": holder, "slots": slots}
 
@@ -216,8 +216,13 @@ def _packed(name: str, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatc
     return pa.record_batch({name: keys[order[edges[:-1]]], **listed})
 
 
+def _fingerprint(shingles: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingles, digest_size=16).digest()
+
+
 def _holder(shingles: np.ndarray) -> int:
-    return int(shingles.view(np.int64).sum())
+    """A set's 64-bit name. Shingles are linear in their words, so a sum would miss reordering."""
+    return int.from_bytes(_fingerprint(shingles)[:8], signed=True)
 
 
 def _slots(shingles: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:

@@ -85,6 +85,24 @@ def test_components_match_brute_force(spark, at_any_size):
     assert tuples(near_duplicate_components(corpus(spark, docs))) == by_brute_force(docs)
 
 
+@pytest.mark.parametrize("tasks", [1, 4])
+def test_copies_with_swapped_words_or_moved_lines_are_linked(spark, tasks):
+    chance, texts = random.Random(22), []
+    for _ in range(5):
+        words = invented_words(chance, 200)
+        texts.append(" ".join(words))
+        words[50], words[120] = words[120], words[50]
+        texts.append(" ".join(words))
+        lines = [" ".join(invented_words(chance, 30)) for _ in range(8)]
+        texts.append("\n".join(lines))
+        lines.insert(5, lines.pop(2))
+        texts.append("\n".join(lines))
+    docs = list(enumerate(texts))
+    found = tuples(near_duplicate_components(corpus(spark, docs).repartition(tasks, "doc_id")))
+    assert found == by_brute_force(docs)
+    assert {size for *_, size in found} == {2}
+
+
 @pytest.mark.parametrize("width, percent", [(5, 80), (1, 50)])
 def test_all_pairs_match_brute_force(spark, width, percent):
     docs = [*drifting_texts(random.Random(11), families=12), (900, None), (901, "")]
