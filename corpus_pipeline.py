@@ -1,7 +1,7 @@
 """From raw documents to the token ids of a training mix.
 
 Toxic documents go first, so that none of them is the original that a clean copy gives way to.
-Repeated runs of lines and near duplicates go next, so that the mix weighs each source by its own
+Repeated lines and near duplicates go next, so that the mix weighs each source by its own
 words. The mix repeats some documents on purpose, and those copies keep their ``doc_id``.
 """
 
@@ -24,10 +24,10 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of repeated runs of lines, and the documents that were nothing else."""
+    """Delete every later copy of a line, and the documents that were nothing else."""
     (removed,) = spare_names(docs, "removed")
     changed = F.size(removed) > 0
-    cleaned = remove_repeated_lines(docs, runs_column=removed)
+    cleaned = remove_repeated_lines(docs, min_lines=1, runs_column=removed)
     cleaned = cleaned.where(~changed | F.col("text").rlike(WORD))
     length = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", length).drop(removed)

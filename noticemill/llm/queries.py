@@ -73,13 +73,13 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of lines that occur earlier, and which those were."""
+    """Each document's text without the lines that occur earlier, and which those were."""
 
     def add_lines(total: Column, run: Column) -> Column:
         return total + run["last_line"] - run["first_line"] + 1
 
     listed = F.transform("removed", lambda r: F.concat_ws("-", r["first_line"], r["last_line"]))
-    return remove_repeated_lines(read_documents(spark, data_dir)).select(
+    return remove_repeated_lines(read_documents(spark, data_dir), min_lines=1).select(
         "doc_id",
         "text",
         F.aggregate("removed", F.lit(0).cast("bigint"), add_lines).alias("n_removed_lines"),

@@ -46,6 +46,15 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert ids[5] == ids[4] and all(row.lossless and row.n_tokens for row in encoded)
 
 
+def test_a_short_line_that_repeats_on_its_own_stays_only_once(spark, tmp_path):
+    docs = [(1, "one\nRead more"), (2, "two\nRead more\nthree\ntwo"), (3, "Read more")]
+    data_dir = data_folder(spark, tmp_path, docs)
+    given = spark.read.parquet(f"{data_dir}/documents.parquet")
+    stripped = corpus_pipeline.strip_repeated_lines(spark, given, data_dir).collect()
+    found = sorted((row.doc_id, row.text, row.n_chars) for row in stripped)
+    assert found == [(1, "one\nRead more", 13), (2, "two\nthree", 9)]
+
+
 @pytest.mark.parametrize("docs, tokens", [([], []), ([(1, "Hello world")], [[15496, 995]])])
 def test_a_whole_run(spark, tmp_path, docs, tokens):
     result = corpus_pipeline.run(spark, data_folder(spark, tmp_path, docs))

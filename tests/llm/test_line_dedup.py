@@ -93,5 +93,8 @@ def test_the_query_matches_brute_force(spark):
     data_dir = sample_dir("sf0.01")
     docs = [(row["doc_id"], row["text"]) for row in table_rows(data_dir, "documents")]
     rows = repeated_line_removal(spark, data_dir).collect()
-    assert {row.doc_id: row.text for row in rows} == by_brute_force(docs)
+    assert {row.doc_id: row.text for row in rows} == by_brute_force(docs, min_lines=1)
     assert sum(row.n_removed_lines for row in rows) > 0
+    given = {line for _, text in docs for line in text.split("\n") if words_of(line)}
+    left = [line for row in rows for line in row.text.split("\n") if words_of(line)]
+    assert sorted(left) == sorted(given)
