@@ -22,13 +22,16 @@ ENCODINGS = {
 
 # The classes of symbols: small letters, capitals and the rest.
 _CLASSES = ("[a-z]", "[A-Z]", "[^a-zA-Z]")
+# The half of the letters that makes up most of a text in the languages of western Europe.
+_COMMON_LETTERS = "etaoinsrhldcu"
 
 
 def assess_token(token: Column) -> Column:
     """A struct of a token's inferred ``encoding`` and the ``p_value`` of its being random.
 
-    Four nearly independent statistics add up to one chi-squared: the uniformity of the symbols and
-    of their classes, the number of runs of one class, and the correlation of neighbouring symbols.
+    Five nearly independent statistics add up to one chi-squared: the uniformity of the symbols and
+    of their classes, the number of runs of one class, the correlation of neighbouring symbols, and
+    the share of common letters, which gives a short word away.
     The p-value is about uniform for random tokens, and near 0 for words, names and paths.
     """
 
@@ -39,10 +42,15 @@ def assess_token(token: Column) -> Column:
         values = F.transform(symbols, lambda symbol: F.position(symbol, alphabet) - 1)
         counts = F.array(*(F.regexp_count(token, F.lit(kind)) for kind in _CLASSES))
         runs = F.regexp_count(token, F.lit("|".join(f"{kind}+" for kind in _CLASSES)))
+        common = F.regexp_count(token, F.lit(f"(?i)[{_COMMON_LETTERS}]"))
+
+        def of_counts(c: Column) -> Column:
+            spelling = _spelling(common, c[0] + c[1], encoding["common_share"])
+            return _balance(c, shares, length) + _runs(runs, c, length) + spelling
 
         of_values = let(values, lambda v: _uniformity(v, size) + _serial_correlation(v, size))
-        of_classes = let(counts, lambda c: _balance(c, shares, length) + _runs(runs, c, length))
-        freedom = F.size(F.array_remove(shares, 0.0)) + 2
+        of_classes = let(counts, of_counts)
+        freedom = F.size(F.array_remove(shares, 0.0)) + 3
         p_value = let(_normal_score(of_values + of_classes, freedom), _upper_tail)
         return F.struct(encoding["name"].alias("encoding"), p_value.alias("p_value"))
 
@@ -53,10 +61,12 @@ def _infer_encoding(token: Column) -> Column:
     def described(name: str, alphabet: str) -> Column:
         small, capital = (sum(map(test, alphabet)) for test in (str.islower, str.isupper))
         sizes = (small, capital, len(alphabet) - small - capital)
+        common = sum(symbol in _COMMON_LETTERS for symbol in alphabet.lower())
         return F.struct(
             F.lit(name).alias("name"),
             F.lit(alphabet).alias("alphabet"),
             F.lit([size / len(alphabet) for size in sizes]).alias("class_shares"),
+            F.lit(common / (small + capital)).alias("common_share"),
         )
 
     fits = (F.when(token.rlike(f"^[{a}]+$"), described(name, a)) for name, a in ENCODINGS.items())
@@ -96,6 +106,12 @@ def _runs(runs: Column, counts: Column, length: Column) -> Column:
     return F.when(variance > 0, (runs - expected) ** 2 / variance).otherwise(0)
 
 
+def _spelling(common: Column, letters: Column, share: Column) -> Column:
+    """The squared binomial score of the common letters among all letters; without any, its mean."""
+    score = F.try_divide((common - share * letters) ** 2, letters * share * (1 - share))
+    return F.coalesce(score, F.lit(1.0))
+
+
 def _serial_correlation(values: Column, size: Column) -> Column:
     """The squared normal score of the correlation between each symbol's value and the next."""
     mean, variance = (size - 1) / 2, (size**2 - 1) / 12

@@ -37,7 +37,7 @@ _BINS = 100
 
 
 def scan_secrets(
-    docs: DataFrame, shortest_token: int = 20, false_discovery_rate: float = 0.05
+    docs: DataFrame, shortest_token: int = 12, false_discovery_rate: float = 0.05
 ) -> DataFrame:
     """One row for each input row, repeated ones too: ``doc_id`` and its ``findings``.
 
@@ -45,6 +45,8 @@ def scan_secrets(
     for the kind ``random`` also ``encoding`` and ``p_value``. Findings are sorted by start and then
     as in :data:`KINDS`, and those of different kinds may overlap. An assignment's span includes the
     name that is assigned to. A null or empty text has an empty array.
+
+    Tokens are tested from ``shortest_token`` symbols on, by default as few as an assigned secret's.
     """
     text = whole_text()
     tokens = _spans(text, f"{_TOKEN_SYMBOL}{{{shortest_token},}}", "random", assess_token)

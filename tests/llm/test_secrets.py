@@ -76,6 +76,20 @@ def test_random_keys_are_found_and_long_names_are_not(spark):
     assert len(found - set(keys)) <= 0.05 * len(found)
 
 
+def test_short_bare_keys_are_found_among_words_of_their_length(spark):
+    chance, alphabet = random.Random(23), ENCODINGS["base62"]
+    keys = [{"".join(chance.choices(alphabet, k=n)) for _ in range(100)} for n in (12, 16, 19)]
+    stems = "account manager request handler service default factory client transaction".split()
+    pairs = [chance.sample(stems, 2) for _ in range(200)]
+    names = [glue.join(pair) for pair in pairs for glue in ("", "_", "/")]
+    names += ["".join(map(str.title, pair)) for pair in pairs]
+    texts = [f"use {token}, please" for token in sorted(set().union(*keys)) + names]
+    rows = scan_secrets(corpus(spark, enumerate(texts))).collect()
+    found = [texts[r.doc_id][f.start : f.end] for r in rows for f in r.findings if f.p_value]
+    assert min(len(own.intersection(found)) / len(own) for own in keys) >= 0.95
+    assert sum(token in names for token in found) <= 0.05 * len(found)
+
+
 def test_the_threshold_rises_where_other_tokens_crowd_the_low_p_values():
     assert _lowest_reported([10] * 100, 0.05) == 1
     assert _lowest_reported([500] * 20 + [10] * 80, 0.05) == 20
