@@ -140,16 +140,22 @@ def lookup_join(
     *,
     null_safe: bool = False,
     hot: HotKeys | None = None,
+    spread_by: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` that has few rows per key.
 
     ``how`` is inner, left, semi or anti. Pass ``hot`` if sampling ``rows`` would repeat a shuffle.
+    A heavy key is split by the column ``spread_by``, if one is named. The number of ``tasks`` that
+    join is left to Spark unless it is given.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if hot:
-        rows = rows.withColumn(SALT, hot.scatter(keys))
+        rows = rows.withColumn(SALT, hot.scatter(keys, spread_by))
         lookup = lookup.withColumn(SALT, F.explode(hot.salts(keys)))
         keys = [*keys, SALT]
+    if tasks:
+        rows, lookup = rows.repartition(tasks, *keys), lookup.repartition(tasks, *keys)
     if null_safe:
         return null_safe_join(rows, lookup, keys, how).drop(SALT)
     return rows.join(lookup, list(keys), how).drop(SALT)

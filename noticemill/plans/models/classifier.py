@@ -7,9 +7,11 @@ trained by counting and applied by a join, so it never has to fit in one machine
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noticemill.operators.portions import bounded_join, join_by_size, measure_portions
 from noticemill.operators.projection import with_computed
+from noticemill.operators.sizes import fits_broadcast
 from noticemill.operators.skew import lookup_join
-from noticemill.plans.models.documents import WEIGHT, known_types, term_occurrences
+from noticemill.plans.models.documents import WEIGHT, known_types, of_documents, stored_terms
 from noticemill.sources.metrics import report_metrics
 from noticemill.sources.scratch import materialize, stage
 from noticemill.sources.tables import read_table
@@ -25,7 +27,7 @@ def is_held_out() -> Column:
 
 def document_terms(lines: DataFrame) -> DataFrame:
     """The distinct (news_id, term) of announcements."""
-    return materialize(term_occurrences(lines.select("news_id", "line_text")).distinct(), "terms")
+    return stored_terms(lines.select("news_id", "line_text"), lambda found: found.distinct())
 
 
 def telling_terms(labelled_terms: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def train_classifier(terms: DataFrame, labels: DataFrame, model_path: str) -> No
     """Fit a model to documents' terms and their (news_id, known_type), and save it."""
     if labels.isEmpty():
         raise ValueError("no announcement has both text and a known event type to learn from")
-    telling = telling_terms(lookup_join(terms, labels, ["news_id"], "inner"))
+    telling = telling_terms(of_documents(terms, labels))
     telling = stage(telling, "telling", size=F.count("*"))
 
     def gain(use: Column) -> Column:
@@ -78,15 +80,13 @@ def train_classifier(terms: DataFrame, labels: DataFrame, model_path: str) -> No
     telling.discard()
 
 
-def classify(model_path: str, documents: DataFrame, terms: DataFrame) -> DataFrame:
-    """Give (news_id, ...) rows a ``predicted_type`` and a ``confidence`` by their terms."""
-    read = documents.sparkSession.read.parquet
+def _evidence(matches: DataFrame) -> DataFrame:
+    """(news_id, known_terms, gains): the ``gains`` of each document's terms, added up by type."""
     # Each known term also counts once under a null type.
     counted = F.array_append("gains", F.expr(f"struct(NULL AS type, CAST(1 AS {WEIGHT}) AS gain)"))
     has_type = F.col("type").isNotNull()
-    evidence = (
-        lookup_join(terms, read(f"{model_path}/terms"), ["term"], "inner")
-        .select("news_id", F.inline(counted))
+    return (
+        matches.select("news_id", F.inline(counted))
         .groupBy("news_id", "type")
         .agg(F.sum("gain").cast("double").alias("gain"))
         .groupBy("news_id")
@@ -97,13 +97,27 @@ def classify(model_path: str, documents: DataFrame, terms: DataFrame) -> DataFra
         .withColumn("gains", F.map_from_entries("gains"))
     )
 
+
+def classify(model_path: str, documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """Give (news_id, ...) rows a ``predicted_type`` and a ``confidence`` by their terms."""
+    read = documents.sparkSession.read.parquet
+    known, kinds = read(f"{model_path}/terms"), read(f"{model_path}/types")
+    # However few terms a document has, they may speak for every type.
+    portions = measure_portions(terms, "news_id", F.greatest(F.count("*"), F.lit(kinds.count())))
+    if fits_broadcast(known.select("term", F.inline("gains"))):
+        known = F.broadcast(known)
+        evidence = portions.apply(terms, lambda own: _evidence(own.join(known, "term")))
+    else:
+        # Sorted by term, the copies of a term's gains lie together and compress in the shuffle.
+        evidence = portions.apply(bounded_join(terms, known.hint("merge"), "term"), _evidence)
+
     def scored(kind: Column) -> Column:
         gain = F.zeroifnull(F.col("gains")[kind["type"]])
         score = kind["prior"] + kind["unseen"] * F.zeroifnull("known_terms") + gain
         return F.struct(score.alias("score"), kind["type"].alias("type"))
 
     # One entry per type of the vocabulary.
-    types = read(f"{model_path}/types").agg(F.collect_list(F.struct("*")))
+    types = kinds.agg(F.collect_list(F.struct("*")))
     weighed = documents.join(evidence, "news_id", "left").withColumn("types", types.scalar())
     ranked = with_computed(weighed, scores=F.sort_array(F.transform("types", scored), asc=False))
     best = F.col("scores")[0]
@@ -132,7 +146,7 @@ def event_type_classifier(
     train_classifier(terms, documents.where(for_training), f"{folder}/model")
 
     asked = documents.where(~for_training)
-    their_terms = lookup_join(terms, asked.select("news_id"), ["news_id"], "semi")
+    their_terms = join_by_size(terms, asked.select("news_id"), "news_id", "semi")
     predictions = stage(
         classify(f"{folder}/model", asked, materialize(their_terms, "terms")),
         "predictions",

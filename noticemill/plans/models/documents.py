@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noticemill.operators.matching import text_windows
-from noticemill.operators.sizes import on_every_core
+from noticemill.operators.portions import Step, measure_portions
 from noticemill.plans.text.phrases import phrases
 from noticemill.plans.vocabulary import of_types
+from noticemill.sources.scratch import materialize
 
 # Set phrases of business Chinese are mostly four characters long.
 TERM_WIDTH = 4
@@ -26,5 +27,19 @@ def known_types(events: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def term_occurrences(lines: DataFrame) -> DataFrame:
     """One row per ``term`` of each line, in place of its ``line_text``."""
-    windows = text_windows(phrases(on_every_core(lines)), "token", [TERM_WIDTH])
+    windows = text_windows(phrases(lines), "token", [TERM_WIDTH])
     return windows.drop("token", "start").withColumnRenamed("window", "term")
+
+
+def stored_terms(lines: DataFrame, combine: Step) -> DataFrame:
+    """Store what ``combine`` makes of each announcement's term occurrences.
+
+    Nearly every character starts a term, so the lines are first dealt out by their length.
+    """
+    portions = measure_portions(lines, "news_id", F.sum(F.length("line_text")))
+    return materialize(portions.apply(lines, lambda own: combine(term_occurrences(own))), "terms")
+
+
+def of_documents(terms: DataFrame, documents: DataFrame) -> DataFrame:
+    """The stored terms of some documents, each with the columns of its document."""
+    return measure_portions(terms, "news_id", F.count("*")).join(terms, documents, "term")

@@ -29,6 +29,9 @@ BROADCAST_BYTES = Setting("spark.noticemill.broadcastBytes", 32 * 1024**2)
 # Below this size, input files are not searched for heavy keys. Spark would not split them either.
 SMALL_INPUT_BYTES = Setting("spark.noticemill.smallInputBytes", 4 * 1024**2)
 
+# Where tasks are sized by rows, each is given about this many to group or sort.
+TASK_ROWS = Setting("spark.noticemill.taskRows", 1_000_000)
+
 # One micro-batch of a stream takes at most this many bytes of new files.
 STREAM_BATCH_BYTES = Setting("spark.noticemill.streamBatchBytes", 256 * 1024**3)
 
