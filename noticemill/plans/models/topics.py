@@ -11,10 +11,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from noticemill.operators.portions import join_by_size, measure_portions, tasks_for
 from noticemill.operators.projection import with_computed
 from noticemill.operators.ranking import top_per_group
-from noticemill.operators.skew import lookup_join
-from noticemill.plans.models.documents import WEIGHT, known_types, term_occurrences
+from noticemill.plans.models.documents import (
+    WEIGHT,
+    known_types,
+    of_documents,
+    stored_terms,
+    term_occurrences,
+)
 from noticemill.sources.scratch import Staged, materialize, stage
 from noticemill.sources.tables import read_table
 
@@ -35,7 +41,7 @@ def term_weights(terms: DataFrame, documents: Staged, events: DataFrame) -> Data
     it. One that is used only in titles or only in bodies may be a formula, and weighs less.
     """
     usage = (
-        lookup_join(terms, documents.rows, ["news_id"], "inner")
+        of_documents(terms, documents.rows)
         .groupBy("term")
         .agg(
             F.count("*").alias("uses"),
@@ -44,7 +50,9 @@ def term_weights(terms: DataFrame, documents: Staged, events: DataFrame) -> Data
         )
     )
     names = events.select(F.explode(F.array("event_subject", "event_object")).alias("line_text"))
-    of_names = term_occurrences(names.distinct()).distinct().withColumn("in_name", F.lit(True))
+    names = stage(names.distinct(), "names", length=F.sum(F.length("line_text")))
+    dealt = names.rows.repartition(tasks_for(events.sparkSession, names.measured["length"]))
+    of_names = term_occurrences(dealt).distinct().withColumn("in_name", F.lit(True))
     uses = F.col("uses")
     weight = (
         F.log(uses + 0.1)
@@ -63,20 +71,16 @@ def find_topics(
 
     Announcements without any term are counted under a null topic.
     """
-    untyped, in_title = F.col("known_type").isNull(), F.col("line_no") == 1
+    untyped = F.col("known_type").isNull()
     labels = known_types(events, vocabulary)
     documents = lines.select("news_id").distinct().join(labels, "news_id", "left")
     documents = stage(documents, "documents", all=F.count("*"))
-    terms = materialize(
-        term_occurrences(lines)
-        .groupBy("news_id", "term")
-        .agg(F.bool_or(in_title).alias("in_title"), F.bool_or(~in_title).alias("in_body")),
-        "terms",
-    )
-    weighted = lookup_join(terms, term_weights(terms, documents, events), ["term"], "inner")
+    terms = stored_terms(lines.select("news_id", "line_no", "line_text"), _term_places)
+    weights = materialize(term_weights(terms, documents, events), "weights")
+    weighted = join_by_size(terms, weights, "term")
     weighted = materialize(weighted.select("news_id", "term", "weight"), "terms")
 
-    vectors = _projected(weighted).join(documents.rows, "news_id")
+    vectors = _projected(weighted, documents.rows)
     vectors = stage(vectors, "vectors", clustered=F.count_if(untyped))
     placed = documents.rows.withColumn("topic", F.lit(None).cast("int"))
     if vectors.measured["clustered"]:
@@ -88,21 +92,36 @@ def find_topics(
     return _describe(placed.where(untyped), placed.where(~untyped), weighted)
 
 
-def _projected(weighted: DataFrame) -> DataFrame:
-    """(news_id, features) with each term added, under a hashed sign, to a hashed dimension."""
+def _term_places(occurrences: DataFrame) -> DataFrame:
+    """(news_id, term, in_title, in_body): where each announcement uses each of its terms."""
+    in_title = F.col("line_no") == 1
+    return occurrences.groupBy("news_id", "term").agg(
+        F.bool_or(in_title).alias("in_title"), F.bool_or(~in_title).alias("in_body")
+    )
+
+
+def _cells(weighted: DataFrame) -> DataFrame:
+    """(news_id, cells) with each term added, under a hashed sign, to a hashed dimension."""
     hashed = F.xxhash64("term")
     signed = F.when(hashed < 0, -F.col("weight")).otherwise(F.col("weight"))
-    cells = (
+    return (
         weighted.groupBy("news_id", F.pmod(hashed, _DIMENSIONS).alias("dimension"))
         .agg(F.sum(signed).cast("double").alias("value"))
         .where(F.col("value") != 0)
         .groupBy("news_id")
         .agg(F.collect_list(F.struct("dimension", "value")).alias("cells"))
     )
+
+
+def _projected(weighted: DataFrame, documents: DataFrame) -> DataFrame:
+    """(news_id, features, known_type): each announcement's cells as a dense vector."""
+    cells = measure_portions(weighted, "news_id", F.count("*")).apply(weighted, _cells)
+    # K-means draws its first centres by position, so the rows do not stay in their portions.
+    cells = cells.hint("rebalance", "news_id").join(documents, "news_id")
     dimensions = F.sequence(F.lit(0), F.lit(_DIMENSIONS - 1))
     dense = F.transform(dimensions, lambda at: F.zeroifnull(F.col("cells")[at.cast("bigint")]))
-    mapped = with_computed(cells, cells=F.map_from_entries("cells"))
-    return mapped.select("news_id", array_to_vector(dense).alias("features"))
+    mapped = with_computed(cells.sortWithinPartitions("news_id"), cells=F.map_from_entries("cells"))
+    return mapped.select("news_id", array_to_vector(dense).alias("features"), "known_type")
 
 
 def _themes(centres: list[np.ndarray]) -> list[int]:
@@ -118,7 +137,7 @@ def _describe(members: DataFrame, typed: DataFrame, weighted: DataFrame) -> Data
     sizes = members.groupBy("topic").agg(
         F.count("*").alias("announcement_count"), F.min("news_id").alias("example_news_id")
     )
-    by_topic = lookup_join(weighted, members, ["news_id"], "inner").groupBy("topic", "term")
+    by_topic = of_documents(weighted, members).groupBy("topic", "term")
     totals = by_topic.agg(F.sum("weight").alias("weight"))
     top_terms = (
         top_per_group(totals, ["topic"], [F.desc("weight"), "term"], _TERMS_SHOWN)

@@ -70,3 +70,10 @@ def test_the_classifier_groups_terms_in_bounded_tasks(spark, many_terms, broadca
     found, largest = run_in_small_tasks(spark, "event_type_classifier", many_terms, broadcast_bytes)
     assert largest <= 2 * ROWS_PER_TASK
     assert found == tuples(JOBS["event_type_classifier"](spark, many_terms))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, 0])
+def test_topics_group_terms_in_bounded_tasks(spark, many_terms, broadcast_bytes):
+    found, largest = run_in_small_tasks(spark, "announcement_topics", many_terms, broadcast_bytes)
+    assert largest <= 2 * ROWS_PER_TASK
+    assert found == tuples(JOBS["announcement_topics"](spark, many_terms))
