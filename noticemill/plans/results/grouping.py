event_result_backfill: shuffle the landed rows once

Symptom: The backfill shuffled about seven times the bytes that it read.
Evidence: On 36 MB of input, links and sources crossed three shuffles: 89 MB to group, 84 MB to join the lists by name and 80 MB to rebalance by date.
Fix: Rows go once into even slices in date order, where one task groups, labels and writes them. Only names and dates travel to the lists; only one row per date is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 563 -> 619 s, shuffle 2.67 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.05 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 285 -> 319 MB; at 6 GB of input CPU 2030 -> 1928 s, shuffle 16.91 -> 7.93 GB, spill 0.00 -> 0.00 GB, read 6.99 -> 8.04 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 285 -> 705 MB; with hot keys, at 1 GB of input CPU 629 -> 598 s, shuffle 2.52 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.01 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 285 -> 319 MB.

@@ -1,6 +1,7 @@
 """From landed rows to result rows: one per date, event type and company."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from noticemill.functions.labels import ANNOUNCEMENT_SOURCE, event_id, news_type_label
 from noticemill.operators.gather import Gather
 from noticemill.operators.skew import HotKeys
+from noticemill.operators.slices import SLICE, DateSlices
 from noticemill.sources.schemas import EVENT_RESULT
 
 EVENT_KEY = ("dt", "event_type", "subject_id")
@@ -36,11 +38,13 @@ CORE_COLUMNS = (
 )
 
 
-def result_rows(groups: DataFrame, also_filled: Sequence[str] = ()) -> DataFrame:
+def result_rows(
+    groups: DataFrame, also_filled: Sequence[str] = (), kept: Sequence[str] = ()
+) -> DataFrame:
     """Gathered groups in the layout of the result table, labelled by their news type.
 
     Columns that the daily job does not fill are empty strings, unless they are ``also_filled`` in
-    ``groups``.
+    ``groups``. The ``kept`` columns follow those of the table.
     """
     filled = {
         "id": event_id(),
@@ -51,9 +55,30 @@ def result_rows(groups: DataFrame, also_filled: Sequence[str] = ()) -> DataFrame
         "news_source": F.col("unique_id"),
         **{name: F.col(name) for name in (*EVENT_KEY, "event_subject", *also_filled)},
     }
-    return groups.select([filled.get(name, F.lit("")).alias(name) for name in EVENT_RESULT.names])
+    columns = (filled.get(name, F.lit("")).alias(name) for name in EVENT_RESULT.names)
+    return groups.select(*columns, *kept)
 
 
-def group_events(landed: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """The result rows of landed rows, before the lists of listed companies are consulted."""
-    return result_rows(EVENT_GROUPS.of_rows(landed, hot))
+def group_events(
+    landed: DataFrame, hot: HotKeys | None = None, within: Sequence[str] = ()
+) -> DataFrame:
+    """The result rows of landed rows, before the lists of listed companies are consulted.
+
+    The columns ``within`` are grouped by as well, and kept.
+    """
+    groups = replace(EVENT_GROUPS, keys=(*EVENT_GROUPS.keys, *within))
+    return result_rows(groups.of_rows(landed, hot), kept=within)
+
+
+def group_in_slices(slices: DateSlices, landed: DataFrame, hot: HotKeys) -> list[DataFrame]:
+    """The result rows of the light groups, and of any heavy ones, dealt out by ``SLICE``.
+
+    A light group is gathered in its slice's task. A heavy one is gathered by many tasks first. The
+    two stay apart, since after a union Spark no longer knows where their rows lie.
+    """
+    light_rows = slices.deal(slices.mark(hot.light(landed, COMPANY_FIRST)))
+    light = group_events(light_rows, HotKeys({}), within=[SLICE])
+    if not hot:
+        return [light]
+    heavy = group_events(hot.heavy(landed, COMPANY_FIRST), hot)
+    return [light, slices.deal(slices.mark(heavy))]

@@ -1,7 +1,9 @@
 """The result table: grouped events whose companies are labelled from the listing tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
+from functools import partial, reduce
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,20 +11,31 @@ from pyspark.sql import functions as F
 from noticemill.functions.dates import to_dt
 from noticemill.functions.labels import listing_label
 from noticemill.operators.skew import HotKeys, find_hot_key_sets, lookup_join
+from noticemill.operators.slices import SLICE, measure_slices
 from noticemill.plans.listings.history import listing_periods
 from noticemill.plans.listings.lists import read_listed, read_snapshots, with_listing_label
-from noticemill.plans.results.grouping import COMPANY_FIRST, CORE_COLUMNS, group_events
+from noticemill.plans.results.grouping import (
+    COMPANY_FIRST,
+    CORE_COLUMNS,
+    group_events,
+    group_in_slices,
+)
 from noticemill.session import side_by_side
+from noticemill.sources.schemas import EVENT_RESULT
 from noticemill.sources.tables import dates_of, read_newest, read_table
 from noticemill.sources.warehouse import Warehouse
 
 DEFAULT_RUN_DATE = date(2021, 4, 29)
 
+Events = TypeVar("Events")
 
-def _grouped(landed: DataFrame) -> tuple[DataFrame, HotKeys]:
+
+def _grouped(
+    landed: DataFrame, group: Callable[[DataFrame, HotKeys], Events] = group_events
+) -> tuple[Events, HotKeys]:
     """The grouped events and their heavy company names, for which one sample is taken."""
     groups, names = find_hot_key_sets(landed, [COMPANY_FIRST, ["event_subject"]])
-    return group_events(landed, groups), names
+    return group(landed, groups), names
 
 
 def label_subjects(events: DataFrame, listed: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -35,7 +48,9 @@ def results_as_of_each_date(landed: DataFrame, snapshots: Mapping[str, DataFrame
     """Result rows of all dates, labelled by each market's snapshot that was current on the date.
 
     A company's snapshots are first reduced to its few listing periods, so that all dates and both
-    markets need a single join by name.
+    markets need a single join by name. Only names and dates go through that join. The landed rows
+    are shuffled once, into slices in date order, and what the join finds is sent to those slices.
+    So each task of the result holds few dates, and writes few files.
     """
 
     def periods_of(market: str) -> DataFrame:
@@ -56,10 +71,19 @@ def results_as_of_each_date(landed: DataFrame, snapshots: Mapping[str, DataFrame
             & (period.valid_to.isNull() | (F.col("dt") < period.valid_to)),
         )
 
-    events, hot = _grouped(landed)
-    found = lookup_join(events, periods, ["event_subject"], hot=hot)
-    label = listing_label(listed_on("a"), listed_on("h"), F.col("subject_type"))
-    return found.withColumn("subject_type", label).select(events.columns)
+    slices = measure_slices(landed, COMPANY_FIRST)
+    parts, hot = _grouped(landed, partial(group_in_slices, slices))
+    # With dt first, the join leaves the rows in the order that the writer needs.
+    mention = ["dt", SLICE, "event_subject"]
+    mentions = slices.mark(landed).select(mention).distinct()
+    listed = slices.deal(
+        lookup_join(mentions, periods, ["event_subject"], "inner", hot=hot)
+        .select(*mention, listed_on("a").alias("in_a"), listed_on("h").alias("in_h"))
+        .where(F.col("in_a") | F.col("in_h"))
+    )
+    found = reduce(DataFrame.unionByName, (part.join(listed, mention, "left") for part in parts))
+    label = listing_label(F.col("in_a"), F.col("in_h"), F.col("subject_type"))
+    return found.withColumn("subject_type", label).select(EVENT_RESULT.names)
 
 
 def event_result(
@@ -84,6 +108,5 @@ def event_result_backfill(
     landed = read_table(spark, data_dir, "landed_events")
     results = Warehouse.under(spark, out_dir).results
     rebuilt = results_as_of_each_date(landed, read_snapshots(spark, data_dir))
-    # A quiet date gets one file, and a heavy date is split over many tasks.
-    dates = results.replace_dates(rebuilt.hint("rebalance", "dt"))
+    dates = results.replace_dates(rebuilt)
     return results.read(dates).select(*CORE_COLUMNS)

@@ -123,6 +123,20 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """For each shuffle in the physical plan, the names of the columns that it carries."""
+    pending, found = [rows._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
+        if node.nodeName() == "Exchange":
+            found.append(set(node.schema().fieldNames()))
+        children = node.children()
+        pending += [children.apply(index) for index in range(children.size())]
+    return found
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change session settings for a block."""
