event_type_phrases: cut texts into phrases after the join

Symptom: The query shuffled nearly four times the bytes that it read.
Evidence: On 25 MB of input, a million (announcement, phrase) rows were shuffled twice at 29 MB each: to drop repeats, and to join the event types.
Fix: An announcement's lines are shuffled once as one text, joined to its types in place and then cut into distinct phrases. Very long announcements are still spread over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 276 -> 202 s, shuffle 0.93 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 226 -> 161 MB; at 6 GB of input CPU 716 -> 553 s, shuffle 5.49 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 436 -> 394 MB; with hot keys, at 1 GB of input CPU 212 -> 208 s, shuffle 0.93 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 226 -> 161 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from noticemill.functions.text import PHRASE_DELIMITERS, split_phrases
 from noticemill.operators.ranking import top_per_group
-from noticemill.operators.skew import find_hot_keys, lookup_join
+from noticemill.operators.skew import HotKeys, find_hot_keys, lookup_join
 from noticemill.plans.vocabulary import of_types
 from noticemill.sources.tables import read_table
 
@@ -23,9 +23,13 @@ def tokenize_files(
     return spark.read.text(target).toDF("token")
 
 
-def phrases(lines: DataFrame) -> DataFrame:
-    """One row per non-empty ``token`` of each line, in place of its ``line_text``."""
-    tokens = lines.withColumn("token", F.explode(split_phrases("line_text")))
+def phrases(lines: DataFrame, distinct: bool = False) -> DataFrame:
+    """One row per non-empty ``token`` of each line, in place of its ``line_text``.
+
+    With ``distinct``, a token that a line repeats comes once.
+    """
+    pieces = split_phrases("line_text")
+    tokens = lines.withColumn("token", F.explode(F.array_distinct(pieces) if distinct else pieces))
     return tokens.where(F.col("token") != "").drop("line_text")
 
 
@@ -41,6 +45,23 @@ def count_phrases(lines: DataFrame) -> DataFrame:
     )
 
 
+def _held_phrases(lines: DataFrame, types: DataFrame) -> DataFrame:
+    """One row per announcement and ``token`` that it holds, with the announcement's ``types``.
+
+    An announcement meets its types as one text and is cut into phrases afterwards, so it is
+    shuffled once. One with too many lines for a task is cut first, and spread over many.
+    """
+    key = ["news_id"]
+    hot = find_hot_keys(lines, key)
+    text = F.array_join(F.collect_set("line_text"), PHRASE_DELIMITERS[0])
+    texts = hot.light(lines, key).groupBy(key).agg(text.alias("line_text"))
+    light = phrases(lookup_join(texts, types, key, hot=HotKeys({})), distinct=True)
+    if not hot:
+        return light
+    heavy = phrases(hot.heavy(lines, key)).select(*key, "token").distinct()
+    return light.unionByName(lookup_join(heavy, hot.heavy(types, key), key, hot=hot))
+
+
 def telling_phrases(
     lines: DataFrame,
     events: DataFrame,
@@ -51,12 +72,11 @@ def telling_phrases(
     """For each known event type, the phrases whose announcements most often have that type."""
     typed = of_types(events, vocabulary)
     types = typed.groupBy("news_id").agg(F.collect_set("event_type").alias("types"))
-    held = phrases(lines).select("news_id", "token").distinct()
     # Every announcement also counts under a null type, which gives each phrase's total in one pass.
     counted_under = F.array_append(F.coalesce("types", F.array()), F.lit(None).cast("string"))
     total = F.max("type_announcements").over(Window.partitionBy("token"))
     shares = (
-        lookup_join(held, types, ["news_id"], hot=find_hot_keys(lines, ["news_id"]))
+        _held_phrases(lines, types)
         .select("token", F.explode(counted_under).alias("event_type"))
         .groupBy("token", "event_type")
         .agg(F.count("*").alias("type_announcements"))
