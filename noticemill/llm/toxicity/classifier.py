@@ -19,17 +19,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noticemill.llm import arrays
-from noticemill.llm.corpus import keep_batches_small, spare_names, valid_text
+from noticemill.llm.corpus import join_decisions, keep_batches_small, spare_names, valid_text
 from noticemill.llm.expressions import logistic, unit_hash
 from noticemill.llm.label_model import LabelModel, fit_label_model
 from noticemill.llm.toxicity.terms import Terms, telling_terms
 from noticemill.llm.toxicity.voters import LEXICONS, LIKELY, PATTERNS, Voters, among
-from noticemill.sources.scratch import materialize, stage
+from noticemill.sources.scratch import Staged, materialize, stage
 
 # A count becomes a density per hundred words, as if every text were longer by this many.
 _PADDING_WORDS = 50
 _PENALTY = 1.0
 _STEPS = 400
+# Examples are stored about so many to a file, and read by a task for about so many bytes of text.
+_FILE_TEXTS, _TASK_BYTES = 1000, 8 * 1024**2
+_FILE_ROWS_SETTING = "spark.sql.files.maxRecordsPerFile"
 
 
 @dataclass(frozen=True)
@@ -116,24 +119,23 @@ def fit_toxicity(
     or the corpus is empty, every score is low.
     """
     keep_batches_small(docs.sparkSession)
-    drawn = unit_hash("text") * docs.count() < most_examples
+    doc_count = docs.count()
+    drawn = unit_hash("text") * doc_count < most_examples
     texts = _with_labels(docs, labels, most_examples)
-    labelled = texts.where(F.col("toxic").isNotNull()).groupBy("text")
-    labelled = stage(labelled.agg(F.avg("toxic").alias("toxic")), "labelled")
-    voters = Voters.assemble(lexicons, patterns, labelled.rows)
+    labelled = texts.where(F.col("toxic").isNotNull()).select("text", "toxic")
+    labelled = _stage_numbered(labelled, "labelled")
+    voters = Voters.assemble(lexicons, patterns, _one_per_text(labelled, F.avg("toxic")))
     labelled.discard()
 
     voted = texts.select(_votes(voters), "toxic", F.when(drawn, F.col("text")).alias("text"))
-    voted = stage(voted, "votes")
+    voted = _stage_numbered(voted, "votes", rows_per_text=doc_count // max(most_examples, 1))
     label_model = fit_label_model(voted.rows, F.col("votes"), F.col("toxic"), correlated=True)
     posterior = F.coalesce("toxic", label_model.posterior(F.col("votes")))
-    examples = voted.rows.where(F.col("text").isNotNull()).groupBy("text")
-    examples = stage(examples.agg(F.max(posterior).alias("toxic")), "examples")
-    voted.discard()
+    examples = _one_per_text(voted, F.max(posterior))
 
-    features = Features(voters, telling_terms(examples.rows, *LIKELY)["term"].to_numpy())
-    table = _feature_table(examples.rows, features, most_examples)
-    examples.discard()
+    features = Features(voters, telling_terms(examples, *LIKELY)["term"].to_numpy())
+    table = _feature_table(examples, features, most_examples)
+    voted.discard()
     weights, bias = _fit_logistic(table, len(features), label_model.prior_log_odds())
     return ToxicityModel(features, weights, bias, label_model)
 
@@ -148,6 +150,40 @@ def _with_labels(docs: DataFrame, labels: DataFrame | None, most: int) -> DataFr
     return docs.select("doc_id", valid_text()).join(F.broadcast(chosen), "doc_id", "left")
 
 
+def _stage_numbered(rows: DataFrame, label: str, rows_per_text: int = 1) -> Staged:
+    """Store rows with a ``number`` that tells even copies apart, and measure their texts.
+
+    The files are kept small, so that many tasks can share the texts without a shuffle.
+    """
+    numbered = rows.withColumn("number", F.monotonically_increasing_id())
+    conf = rows.sparkSession.conf
+    earlier = conf.get(_FILE_ROWS_SETTING)
+    conf.set(_FILE_ROWS_SETTING, _FILE_TEXTS * max(rows_per_text, 1))
+    try:
+        return stage(numbered, label, text_bytes=F.sum(F.octet_length("text")))
+    finally:
+        conf.set(_FILE_ROWS_SETTING, earlier)
+
+
+def _one_per_text(stored: Staged, toxic: Column) -> DataFrame:
+    """(text, toxic) for each distinct non-null text; ``toxic`` is an aggregate over its copies.
+
+    Only digests are shuffled to choose a copy, and the texts are read where they are stored.
+    """
+    texts = stored.rows.where(F.col("text").isNotNull())
+    chosen = (
+        texts.groupBy(F.unhex(F.sha2("text", 256)))
+        .agg(F.min("number").alias("document"), toxic.alias("toxic"))
+        .select("document", "toxic")
+    )
+    kept = join_decisions(texts.select("number", "text"), F.col("number"), chosen, "inner")
+    # A large corpus leaves a few texts in each of many files. With a task for every few files,
+    # the counts of their terms would hardly combine before the shuffle.
+    needed = (stored.measured["text_bytes"] or 0) // _TASK_BYTES + 1
+    tasks = max(needed, texts.sparkSession.sparkContext.defaultParallelism)
+    return kept.select("text", "toxic").coalesce(tasks)
+
+
 def _votes(voters: Voters) -> Column:
     @F.arrow_udf("array<int>")
     def votes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

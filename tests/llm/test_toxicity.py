@@ -9,9 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from noticemill.llm.queries import toxicity_scores
+from noticemill.llm.toxicity import classifier, voters
 from noticemill.llm.toxicity.classifier import fit_toxicity
+from noticemill.llm.toxicity.terms import telling_terms
+from noticemill.sources.scratch import stage
 from tests.llm.support import ODD_DOCS, assert_passed_through, cluttered, corpus, prose
-from tests.support import in_order, sample_dir, table_rows, tuples
+from tests.support import in_order, sample_dir, shuffled_columns, table_rows, tuples
 
 INSULTS = ["idiot", "Moron,", "scum", "worthless", "loser!"]
 # An invented family of slurs that no voter knows.
@@ -75,6 +78,34 @@ def test_odd_rows_and_odd_labels(spark):
     assert_passed_through(model.reject(table, 0.3))
 
 
+def test_copies_become_one_example_without_a_shuffle_of_texts(spark, monkeypatch):
+    shuffles, examples = [], []
+
+    def watched_stage(rows, label, **aggregates):
+        shuffles.extend(shuffled_columns(rows))
+        return stage(rows, label, **aggregates)
+
+    def watched_terms(rows, *least):
+        shuffles.extend(shuffled_columns(rows))
+        examples.append(tuples(rows))
+        return telling_terms(rows, *least)
+
+    monkeypatch.setattr(classifier, "stage", watched_stage)
+    monkeypatch.setattr("noticemill.llm.corpus.stage", watched_stage)
+    for module in (classifier, voters):
+        monkeypatch.setattr(module, "telling_terms", watched_terms)
+    docs = [*ODD_DOCS, (1, "the very same row")]
+    labels = [(None, 1), (9001, 1), (9002, 0), (9003, None), (9004, 0), (1, 1), (9005, 0)]
+    fit_toxicity(corpus(spark, docs), spark.createDataFrame(labels, "doc_id bigint, toxic int"))
+
+    labelled, drawn = examples
+    means = {"": 0.5, "one id": 0, "the very same row": 1 / 3, "with two texts": 0}
+    assert labelled == list(means.items())
+    assert sorted(text for text, _ in drawn) == sorted({text or "" for _, text in docs})
+    assert [dict(drawn)[text] for text, _ in labelled] == [1, 0, 1, 0]
+    assert not any("text" in columns for columns in shuffles)
+
+
 @pytest.mark.parametrize("count", [0, 200])
 def test_a_corpus_without_toxicity_loses_nothing(spark, count):
     chance = random.Random(19)
